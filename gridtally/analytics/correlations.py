@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.fuels import fuel_family
 from gridtally.schemas import text_schema
 
-_GROUP = ["respondent_code", "timezone", "units"]
+FAMILY_GROUP = ["respondent_code", "timezone", "units"]
 
 
 def family_correlations(readings: DataFrame, min_days: int = 30, families_per_tile: int = 32) -> DataFrame:
@@ -22,14 +22,14 @@ def family_correlations(readings: DataFrame, min_days: int = 30, families_per_ti
     """
     histories = (
         readings.where(F.col("fuel_type_code").isNotNull())
-        .groupBy(*_GROUP, fuel_family().alias("family"), F.unix_date("period").alias("day"))
+        .groupBy(*FAMILY_GROUP, fuel_family().alias("family"), F.unix_date("period").alias("day"))
         .agg(F.sum("amount").cast("double").alias("amount"))
-        .groupBy(*_GROUP, "family")
+        .groupBy(*FAMILY_GROUP, "family")
         .agg(F.collect_list(F.struct("day", "amount")).alias("history"))
         .where(F.size("history") >= min_days)
-        .select(*_GROUP, "family", F.col("history.day").alias("days"), F.col("history.amount").alias("amounts"))
+        .select(*FAMILY_GROUP, "family", F.col("history.day").alias("days"), F.col("history.amount").alias("amounts"))
     )
-    group = Window.partitionBy(*_GROUP)
+    group = Window.partitionBy(*FAMILY_GROUP)
     tiled = (
         histories.withColumn("band", F.ceil(F.row_number().over(group.orderBy("family")) / families_per_tile))
         .withColumn("bands", F.max("band").over(group))
@@ -40,8 +40,8 @@ def family_correlations(readings: DataFrame, min_days: int = 30, families_per_ti
     def correlate(families: pa.Table) -> pa.Table:
         return _correlate_tile(families.sort_by("family"), min_days)
 
-    tile = [*_GROUP, "row_band", "column_band"]
-    schema = f"{text_schema([*_GROUP, 'family_a', 'family_b'])}, days int, correlation double"
+    tile = [*FAMILY_GROUP, "row_band", "column_band"]
+    schema = f"{text_schema([*FAMILY_GROUP, 'family_a', 'family_b'])}, days int, correlation double"
     return tiled.repartition(*tile).groupBy(*tile).applyInArrow(correlate, schema)
 
 
@@ -55,7 +55,7 @@ def _correlate_tile(families: pa.Table, min_days: int) -> pa.Table:
     first, second = np.nonzero(np.triu(np.outer(in_rows, in_columns), 1) & (common_days >= min_days))
     correlations = [_pearson(*amounts[[a, b]][:, present[a] & present[b]]) for a, b in zip(first, second)]
     return (
-        families.select(_GROUP)
+        families.select(FAMILY_GROUP)
         .take(first)
         .append_column("family_a", families["family"].take(first))
         .append_column("family_b", families["family"].take(second))

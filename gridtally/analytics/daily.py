@@ -9,6 +9,7 @@ from gridtally.functions.fuels import NAMED_FAMILIES, RENEWABLE_FAMILIES, fuel_f
 from gridtally.operators.readings import along_series
 from gridtally.schemas import SERIES
 
+PIVOT_KEY = ("period", "respondent_code", "timezone", "units")
 PROFILE_PERCENTILES = (10, 50, 90)
 
 
@@ -19,36 +20,36 @@ def fuel_pivot(readings: DataFrame) -> DataFrame:
     """
     family, amount = F.col("family"), F.col("amount")
     is_named = F.coalesce(family.isin(*NAMED_FAMILIES), F.lit(False))
-    generated = F.when(amount > 0, amount)
+    generated = F.when(amount > 0, amount.cast("double"))
     renewable = F.coalesce(F.sum(F.when(family.isin(*RENEWABLE_FAMILIES), generated)), F.lit(0))
     return (
         readings.withColumn("family", fuel_family())
-        .groupBy("period", "respondent_code", "timezone", "units")
+        .groupBy(*PIVOT_KEY)
         .agg(
             *[F.sum(F.when(family == code, amount)).alias(name) for code, name in NAMED_FAMILIES.items()],
             F.sum(F.when(~is_named, amount)).alias("other_fuels"),
             F.sum(amount).alias("total"),
-            (renewable.cast("double") / F.sum(generated)).alias("renewable_share"),
+            (renewable / F.sum(generated)).alias("renewable_share"),
         )
     )
 
 
 def rolling_stats(readings: DataFrame) -> DataFrame:
     """Each reading with the count and mean of its last 7 and 28 calendar days, and the 28-day maximum."""
-    statistics = {}
-    for days in (7, 28):
-        count = _over_last(days, F.count("*"))
-        statistics[f"days_{days}"] = count.cast("int")
-        statistics[f"mean_{days}"] = _over_last(days, F.sum("amount")).cast("double") / count
-    statistics["max_28"] = F.max("amount").over(along_series().rangeBetween(-27, 0))
-    return readings.withColumns(statistics)
-
-
-def _over_last(days: int, additive: Column) -> Column:
-    """A sliding sum as the difference of two running ones, since Spark sums a sliding frame anew for each row."""
-    until_today = along_series().rangeBetween(Window.unboundedPreceding, 0)
-    before_frame = along_series().rangeBetween(Window.unboundedPreceding, -days)
-    return additive.over(until_today) - F.coalesce(additive.over(before_frame), F.lit(0))
+    by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("period"))
+    week, four_weeks = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-27, 0)
+    # A sliding frame is read anew for every row, and wide decimals are slow to read. So the maximum is taken
+    # over 64-bit integers, and separately over the rare amounts that do not fit in one.
+    narrow = F.col("amount").try_cast("bigint")
+    forms = {"real": F.col("amount").cast("double"), "narrow": narrow, "wide": F.when(narrow.isNull(), F.col("amount"))}
+    return readings.withColumns(forms).select(
+        *readings.columns,
+        F.count("*").over(week).cast("int").alias("days_7"),
+        F.avg("real").over(week).alias("mean_7"),
+        F.count("*").over(four_weeks).cast("int").alias("days_28"),
+        F.avg("real").over(four_weeks).alias("mean_28"),
+        F.greatest(F.max("narrow").over(four_weeks), F.max("wide").over(four_weeks)).alias("max_28"),
+    )
 
 
 def yearly_profile(readings: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.json_values import json_type
-from gridtally.operators.documents import parse_raw
-from gridtally.operators.records import explode_records
+from gridtally.functions.json_values import json_type, record_members
+from gridtally.operators.documents import valid_documents
 from gridtally.schemas import FIELDS, Field
 
 
@@ -18,10 +17,10 @@ def schema_drift(raw: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
 
     ``mapped`` tells whether the key reaches the fact table.
     """
-    members = F.try_variant_get("element", "$", "map<string, variant>")
     return (
-        explode_records(parse_raw(raw))
-        .select("file_name", "loaded_at", F.explode(members).alias("json_key", "value"))
+        valid_documents(raw)
+        .select("file_name", "loaded_at", F.explode(record_members(F.col("json_data"))).alias("members"))
+        .select("file_name", "loaded_at", F.explode("members").alias("json_key", "value"))
         .groupBy("json_key", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("records"),

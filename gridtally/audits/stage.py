@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.json_values import key_path, records_of, text_at
+from gridtally.functions.json_values import field_texts, record_structs
 from gridtally.operators.documents import explode_documents, file_summaries, page_files, parse_files
 from gridtally.operators.paging import DEFAULT_RULES
-from gridtally.operators.records import OK, cast_records, extract_fields, flatten_records
+from gridtally.operators.records import OK, cast_records, flatten_records
 from gridtally.operators.relational import with_costly_columns, with_group_totals
-from gridtally.schemas import FIELDS, TEXT
+from gridtally.schemas import FIELDS, TEXT, Field
 from gridtally.session import checkpoint
 
 MALFORMED_FILE = "malformed_file"
@@ -81,15 +83,12 @@ def repeated_deliveries(files: DataFrame) -> DataFrame:
     Files are compared by a SHA-256 of their sorted records, so no record is shuffled and no pair is formed.
     Each comes with the ``first_file`` of its group by name, and the number of ``copies`` in the group.
     """
-
-    def as_text(element: Column) -> Column:
-        return F.to_json(F.array(*[text_at(element, key_path(field.key)) for field in FIELDS]))
-
-    fingerprint = F.sha2(F.array_join(F.sort_array(F.transform("elements", as_text)), ""), 256)
+    texts = F.transform(_records_of_file(FIELDS), lambda record: F.array(*field_texts(record, FIELDS)))
+    fingerprint = F.sha2(F.to_json(F.sort_array("texts")), 256)
     fingerprints = (
-        with_costly_columns(parse_files(files), {"elements": _elements_of_file()})
-        .where(F.size("elements") > 0)
-        .select("file_name", F.size("elements").cast("bigint").alias("records"), fingerprint.alias("fingerprint"))
+        with_costly_columns(parse_files(files), {"texts": texts})
+        .where(F.size("texts") > 0)
+        .select("file_name", F.size("texts").cast("bigint").alias("records"), fingerprint.alias("fingerprint"))
     )
     groups = with_group_totals(
         checkpoint(fingerprints),
@@ -104,8 +103,8 @@ def rejections(files: DataFrame) -> DataFrame:
     """What a load would refuse: by file, ``reason`` and offending ``bad_text``, the number of ``occurrences``."""
     typed = [field for field in FIELDS if field.type != TEXT]
     # A file without records keeps one empty row, which is how a malformed file gets through the same pass.
-    elements = parse_files(files).select("file_name", "reason", F.explode_outer(_elements_of_file()).alias("element"))
-    records = cast_records(extract_fields(elements, {field.column: field.key for field in typed}), typed)
+    structs = parse_files(files).withColumn("struct", F.explode_outer(_records_of_file(typed)))
+    records = cast_records(structs.select("file_name", "reason", *field_texts(F.col("struct"), typed)), typed)
     return (
         records.withColumn("reason", F.when(F.col("reason").isNull(), F.col("status")).otherwise(MALFORMED_FILE))
         .where(F.col("reason") != OK)
@@ -114,5 +113,5 @@ def rejections(files: DataFrame) -> DataFrame:
     )
 
 
-def _elements_of_file() -> Column:
-    return F.flatten(F.array_compact(F.transform("documents.document", records_of)))
+def _records_of_file(fields: Sequence[Field]) -> Column:
+    return F.flatten(F.transform("documents", lambda text: F.coalesce(record_structs(text, fields), F.array())))

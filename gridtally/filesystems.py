@@ -20,6 +20,9 @@ class Folder:
     def uri(self) -> str:
         return self._fs.makeQualified(self._root).toString()
 
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 

@@ -1,4 +1,4 @@
-"""The bridge to NumPy for the few calculations on a series that Spark has no expression for."""
+"""Expressions over arrays, and the bridge to NumPy for the few that Spark does not have."""
 
 from __future__ import annotations
 
@@ -26,6 +26,11 @@ def map_arrays(function: Callable, returns: str, *arrays: Column) -> Column:
     return F.arrow_udf(on_batch, spark_type)(*arrays)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with all mentions of ``value`` sharing one evaluation."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def as_doubles(array: str) -> Column:
     return F.col(array).cast("array<double>")
 

@@ -1,65 +1,115 @@
-"""Strict JSON parsing, and the parts of a page envelope, as JVM expressions over ``variant`` values."""
+"""Strict JSON checks and the parts of a page envelope, as JVM expressions over JSON text."""
 
 from __future__ import annotations
 
+import re
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Where a page envelope keeps its records and the number of records in the whole run.
-RECORDS_PATH = "$.response.data"
-TOTAL_PATH = "$.response.total"
+from gridtally.functions.arrays import evaluated_once
+from gridtally.schemas import AMOUNT, Field
 
-JSON_WHITESPACE = " \t\r\n"
+# Where a page envelope keeps its records, and the number of records in the whole run.
+RECORDS_PATH = "response.data"
+TOTAL_PATH = "response.total"
 
 # Enough optional digits to write out the smallest double.
 _PLAIN_NUMBER_FORMAT = "0." + "#" * 340
+_SEAL = secrets.token_hex(16)
+
+
+def first_character(text: Column) -> Column:
+    """The first character that is not JSON white space; empty for blank text."""
+    return F.regexp_extract(text, r"[^ \t\r\n]", 0)
 
 
-def strict_json(text: Column) -> Column:
-    """Parse ``text`` if it is exactly one JSON value in which no object repeats a key; otherwise null.
+def is_valid_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value in which no object repeats a key. Never null."""
+    return _is_intact(_parse_sealed(text))
 
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed inside
-    the array ``[text, seal]``, which only has the seal in second place if the text was one whole value.
-    The seal is the text's own hash, so the text does not contain it.
+
+def envelope_figures(text: Column) -> Column:
+    """A struct of an envelope's ``total`` and its number of ``records``, from one parse.
+
+    The total counts only if it is written as 1 to 18 digits, in a string or as a number. Without an array of
+    records their number is 0. Text that is not valid JSON has neither a total nor records.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+    def figures(sealed: Column) -> Column:
+        total = variant_text(F.try_variant_get(sealed, f"$[0].{TOTAL_PATH}", "variant"))
+        whole_total = F.regexp_extract(total, r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
+        # Elements that do not cast become null but still count, and none of them is copied.
+        records = F.array_size(F.try_variant_get(sealed, f"$[0].{RECORDS_PATH}", "array<boolean>"))
+        intact = _is_intact(sealed)
+        return F.struct(
+            F.when(intact, whole_total).alias("total"),
+            F.coalesce(F.when(intact, records), F.lit(0)).cast("bigint").alias("records"),
+        )
 
-    # Passing the parsed value through a lambda makes its two uses share one parse.
-    return F.transform(F.array(sealed), unseal)[0]
+    return evaluated_once(_parse_sealed(text), figures)
 
 
-def strip_whitespace(text: Column) -> Column:
-    """``text`` without the white space that JSON allows around a value."""
-    return F.btrim(text, F.lit(JSON_WHITESPACE))
+def array_elements(valid_array: Column) -> Column:
+    """The JSON text of each element of a JSON array."""
+    return F.transform(F.parse_json(valid_array).cast("array<variant>"), lambda element: F.to_json(element))
 
 
 def on_one_line(valid_json: Column) -> Column:
     """The same JSON without line breaks. Valid JSON has none inside strings, so no value changes."""
     has_break = valid_json.contains("\n") | valid_json.contains("\r")
-    joined = F.regexp_replace(strip_whitespace(valid_json), r"[\r\n][ \t\r\n]*", " ")
-    return F.when(has_break, joined).otherwise(valid_json)
+    return F.when(has_break, F.regexp_replace(valid_json, r"[\r\n][ \t\r\n]*", "")).otherwise(valid_json)
 
 
-def key_path(key: str) -> str:
-    """The path of one top-level key, matched exactly, hyphens and dots included."""
-    return f"$['{key}']" if '"' in key else f'$["{key}"]'
+def record_members(valid_json: Column) -> Column:
+    """An envelope's records as maps from key to variant. A record that is no object is null."""
+    return F.try_variant_get(F.try_parse_json(valid_json), f"$.{RECORDS_PATH}", "array<map<string, variant>>")
 
 
-def text_at(value: Column, path: str) -> Column:
-    """The text at ``path``: a string's content, a number in plain decimal form, anything else as JSON.
+def record_structs(valid_json: Column, fields: Sequence[Field]) -> Column:
+    """An envelope's records as structs for ``field_texts``, or null if it has no array of records.
 
-    A missing key and JSON null both give null.
+    ``from_json`` is several times faster than looking keys up in variants, but it gives up at a record that
+    is no object, and it passes a fraction through a double on the way to text. Envelopes that could suffer
+    from either take the slow way. Amounts, where fractions are normal, stay variants in both ways.
     """
-    text = F.try_variant_get(value, path, "string")
+
+    def from_members(members: Column) -> Column:
+        def as_struct(texts: Column) -> Column:
+            values = [members[f.key] if f.type == AMOUNT else texts[index] for index, f in enumerate(fields)]
+            return F.struct(*values)
+
+        keys = F.lit([field.key for field in fields])
+        return evaluated_once(F.transform(keys, lambda key: variant_text(members[key])), as_struct)
+
+    def choose(parsed: Column) -> Column:
+        by_column = _records_type(fields, [field.column for field in fields])
+        is_exact = parsed["unread"].isNull() & ~_may_have_fraction_as_text(valid_json, fields)
+        slow_way = F.transform(record_members(valid_json), from_members)
+        return F.when(is_exact, parsed["response"]["data"].cast(by_column)).otherwise(slow_way.cast(by_column))
+
+    schema = f"response struct<data: {_records_type(fields, [field.key for field in fields])}>, unread string"
+    return evaluated_once(F.from_json(valid_json, schema, {"columnNameOfCorruptRecord": "unread"}), choose)
+
+
+def field_texts(record: Column, fields: Sequence[Field]) -> list[Column]:
+    """The fields of one of ``record_structs`` as text columns, read as by ``variant_text``.
+
+    Keys are matched exactly. A missing key gives null, and so does every field of a record that is no object.
+    """
+    values = {field: record[field.column] for field in fields}
+    return [(variant_text(v) if field.type == AMOUNT else v).alias(field.column) for field, v in values.items()]
+
+
+def variant_text(value: Column) -> Column:
+    """A string's content, a number in plain decimal form, null for JSON null, and anything else as JSON."""
+    text = value.cast("string")
     # A number sent with an exponent is held as a double, which Spark would print as 1.0E21.
-    is_double = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "DOUBLE"
-    written_out = F.call_function("format_number", text.try_cast("double"), F.lit(_PLAIN_NUMBER_FORMAT))
-    return F.when(text.contains(".") & is_double, written_out).otherwise(text)
+    is_double = text.contains(".") & (F.schema_of_variant(value) == "DOUBLE")
+    written_out = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_NUMBER_FORMAT))
+    return F.when(is_double, written_out).otherwise(text)
 
 
 def json_type(value: Column) -> Column:
@@ -72,19 +122,32 @@ def json_type(value: Column) -> Column:
     )
 
 
-def records_of(document: Column) -> Column:
-    """The envelope's records as an array of variants, or null if it has no array of them."""
-    return F.try_variant_get(document, RECORDS_PATH, "array<variant>")
+def _parse_sealed(text: Column) -> Column:
+    """Parse ``text`` as the first element of the array ``[text, seal]``.
+
+    Spark's parser refuses repeated keys, but it stops after the first value and ignores whatever follows.
+    The seal, a random string that no input contains, is only in second place if the text was one whole value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+
+
+def _is_intact(sealed: Column) -> Column:
+    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_SEAL)
+
+
+def _may_have_fraction_as_text(valid_json: Column, fields: Sequence[Field]) -> Column:
+    """Whether a fraction or exponent follows the key of a text field, or a key that is not plainly spelled."""
+    text_keys = "|".join(re.escape(field.key) for field in fields if field.type != AMOUNT)
+    return valid_json.rlike(rf':(?=\s*+-?\d++[.eE])(?:(?<="(?:{text_keys})":)|(?<!"[\w-]{{1,64}}":))')
 
 
-def record_count(document: Column) -> Column:
-    """The number of records in the envelope, 0 if it has no array of them."""
-    # Elements that do not cast become null but still count, and none of them is copied.
-    placeholders = F.try_variant_get(document, RECORDS_PATH, "array<boolean>")
-    return F.coalesce(F.array_size(placeholders), F.lit(0)).cast("bigint")
+def _records_type(fields: Sequence[Field], names: Sequence[str]) -> str:
+    members = [
+        f"`{name.replace('`', '``')}`: {'variant' if field.type == AMOUNT else 'string'}"
+        for field, name in zip(fields, names)
+    ]
+    return f"array<struct<{', '.join(members)}>>"
 
 
-def reported_total(document: Column) -> Column:
-    """The envelope's total if it is written as 1 to 18 digits, in a string or as a number; otherwise null."""
-    digits = F.regexp_extract(text_at(document, TOTAL_PATH), r"\A[0-9]{1,18}\z", 0)
-    return digits.try_cast("bigint")
+def _named(fields: Sequence[Field], texts: Sequence[Column]) -> Column:
+    return F.struct(*[text.alias(field.column) for field, text in zip(fields, texts)])

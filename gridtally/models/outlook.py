@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from gridtally.functions.arrays import total
 from gridtally.functions.dates import month_of
 from gridtally.functions.fuels import FAMILIES, OTHER_FAMILY, fuel_family
-from gridtally.operators.readings import daily_megawatthours
+from gridtally.operators.readings import PLANT, daily_megawatthours
 from gridtally.session import checkpoint
 
-_PLANT = ["respondent_code", "fuel_type_code"]
 _MIN_DAYS = 7
 _SPIKE_FACTOR = 10
 _LEVEL_MONTHS = 6
@@ -79,19 +78,19 @@ def _daily_rates(readings: DataFrame) -> DataFrame:
     plausible = F.filter("days", lambda amount: F.abs(amount) <= _SPIKE_FACTOR * typical)
     family = F.when(fuel_family().isin(*FAMILIES), fuel_family()).otherwise(OTHER_FAMILY)
     return (
-        daily_megawatthours(readings.dropna(subset=_PLANT))
-        .groupBy(*_PLANT, month_of("period").alias("month"))
+        daily_megawatthours(readings.dropna(subset=PLANT))
+        .groupBy(*PLANT, month_of("period").alias("month"))
         .agg(F.collect_list(F.col("megawatthours").cast("double")).alias("days"))
         .where(F.size("days") >= _MIN_DAYS)
         .withColumn("magnitudes", magnitudes)
         .withColumn("days", plausible)
-        .select(*_PLANT, family.alias("fuel_family"), "month", (total(F.col("days")) / F.size("days")).alias("rate"))
+        .select(*PLANT, family.alias("fuel_family"), "month", (total(F.col("days")) / F.size("days")).alias("rate"))
     )
 
 
 def _seasonal_indexes(rates: DataFrame) -> DataFrame:
     """By family and month of the year, the usual ratio of that month to a plant's mean over a year or more."""
-    plant = Window.partitionBy(*_PLANT)
+    plant = Window.partitionBy(*PLANT)
     usable = (F.count("*").over(plant) >= 12) & (F.min("rate").over(plant) >= 0)
     return (
         rates.withColumn("ratio", F.when(usable, F.try_divide("rate", F.avg("rate").over(plant))))
@@ -159,7 +158,7 @@ def _months_ahead(history: DataFrame, last_month: date | None, months: int) -> D
 
 
 def _by_month() -> WindowSpec:
-    return Window.partitionBy(*_PLANT).orderBy(F.year("month") * 12 + F.month("month"))
+    return Window.partitionBy(*PLANT).orderBy(F.year("month") * 12 + F.month("month"))
 
 
 def _towards_prior(value: Column, prior: float) -> Column:

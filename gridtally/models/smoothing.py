@@ -22,17 +22,11 @@ def smoothed_levels(readings: DataFrame, weight: float = 0.2) -> DataFrame:
     def smooth(amounts: np.ndarray) -> np.ndarray:
         return pd.Series(amounts).ewm(alpha=weight, adjust=False).mean().to_numpy()
 
-    index = F.col("index")
-    amount = F.col("amounts")[index]
     return (
         series_histories(readings)
         .withColumn("levels", map_arrays(smooth, "array<double>", as_doubles("amounts")))
-        .select(*SERIES, "amounts", "levels", F.posexplode("periods").alias("index", "period"))
-        .select(
-            *SERIES,
-            "period",
-            amount.alias("amount"),
-            F.col("levels")[index].alias("level"),
-            (amount - F.get("levels", index - 1)).alias("surprise"),
-        )
+        .withColumn("levels_before", F.slice(F.array_prepend("levels", F.lit(None)), 1, F.size("levels")))
+        .select(*SERIES, F.inline(F.arrays_zip("periods", "amounts", "levels", "levels_before")))
+        .toDF(*SERIES, "period", "amount", "level", "level_before")
+        .select(*SERIES, "period", "amount", "level", (F.col("amount") - F.col("level_before")).alias("surprise"))
     )

@@ -5,76 +5,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.arrays import evaluated_once
 from gridtally.functions.file_names import is_page_file, page_of, run_name_of
-from gridtally.functions.json_values import record_count, reported_total, strict_json, strip_whitespace
-from gridtally.operators.relational import with_costly_columns
+from gridtally.functions.json_values import array_elements, envelope_figures, first_character, is_valid_json
+from gridtally.operators.relational import with_costly_columns, with_struct_fields
 
 
 def parse_files(files: DataFrame, *, multiline: bool = False, strip_outer_array: bool = True) -> DataFrame:
-    """Replace each file's ``content`` by its ``documents`` and, if it is malformed, the ``reason``.
+    """Replace each file's ``content`` by ``documents``, their JSON texts, and if it is malformed a ``reason``.
 
     Each non-blank line must be one JSON value, or with ``multiline`` the whole file. A value that is an
     array gives one document per element. A file is read wholly or not at all, so a malformed one has no
-    documents. A document is a struct of its text, ``json_data``, and its parsed form, ``document``.
+    documents.
     """
     text = F.col("content").cast("string")
-    pieces = F.array(text) if multiline else F.when(text.contains("\n"), F.split(text, "\n")).otherwise(F.array(text))
-    lines = F.filter(
-        F.transform(pieces, lambda piece, index: _line(index + 1, strip_whitespace(piece))),
-        lambda line: line["json_data"] != "",
-    )
-    parsed = F.transform(lines, lambda line: line.withField("document", strict_json(line["json_data"])))
+    pieces = F.array(text)
+    if not multiline:
+        pieces = F.when(text.contains("\n"), F.split(text, r"\r?\n")).otherwise(pieces)
+    is_text = F.is_valid_utf8(text) if dict(files.dtypes)["content"] == "binary" else F.lit(True)
 
-    first_invalid = F.get(F.filter("_lines", lambda line: line["document"].isNull()), 0)["number"]
-    reason = F.when(~F.is_valid_utf8(text), "not UTF-8").otherwise(
-        F.concat(F.lit("invalid JSON from line "), first_invalid.cast("string"))
-    )
-    documents = F.flatten(F.transform("_lines", lambda line: _documents_in(line, strip_outer_array)))
-    return (
-        with_costly_columns(files, {"_lines": parsed})
-        .withColumn("reason", reason)
-        .withColumn("documents", F.when(F.col("reason").isNull(), documents).otherwise(F.array()))
-        .drop("content", "_lines")
-    )
+    def documents_in(piece: Column) -> Column:
+        """Null if the piece is not valid."""
+        start = first_character(piece)
+        stripped = F.when((start == "[") & strip_outer_array, array_elements(piece)).otherwise(F.array(piece))
+        return F.when(start == "", F.array()).when(is_valid_json(piece), stripped)
 
+    def verdict(by_piece: Column) -> Column:
+        bad_line = F.array_position(F.transform(by_piece, F.isnull), True)
+        reason = F.when(bad_line > 0, F.format_string("invalid JSON from line %d", bad_line))
+        return F.struct(reason.alias("reason"), F.coalesce(F.flatten(by_piece), F.array()).alias("documents"))
 
-def _line(number: Column, text: Column) -> Column:
-    return F.struct(number.alias("number"), text.alias("json_data"))
+    not_text = F.struct(F.lit("not UTF-8").alias("reason"), F.array().alias("documents"))
+    parsed = F.when(is_text, evaluated_once(F.transform(pieces, documents_in), verdict)).otherwise(not_text)
+    return with_struct_fields(files, parsed).drop("content")
 
 
-def _document(text: Column, value: Column) -> Column:
-    return F.struct(text.alias("json_data"), value.alias("document"))
+def explode_documents(parsed_files: DataFrame) -> DataFrame:
+    """One row per document of ``parse_files``: its ``json_data``, and the other columns of its file."""
+    return parsed_files.withColumn("json_data", F.explode("documents")).drop("documents", "reason")
+
 
+def file_summaries(parsed_files: DataFrame) -> DataFrame:
+    """Sum up each row of ``parse_files``.
 
-def _documents_in(line: Column, strip_outer_array: bool) -> Column:
-    whole = F.array(_document(line["json_data"], line["document"]))
-    if not strip_outer_array:
-        return whole
-    elements = F.try_variant_get(line["document"], "$", "array<variant>")
-    return F.coalesce(F.transform(elements, lambda element: _document(F.to_json(element), element)), whole)
+    Gives whether the file is ``readable``, its numbers of ``documents`` and ``records``, and the greatest
+    ``total`` that one of its documents reports.
+    """
+    summed_records = F.aggregate("_figures.records", F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+    summary = {
+        "readable": F.col("reason").isNull(),
+        "documents": F.size("_figures").cast("bigint"),
+        "records": summed_records,
+        "total": F.array_max("_figures.total"),
+    }
+    with_figures = with_costly_columns(parsed_files, {"_figures": F.transform("documents", envelope_figures)})
+    return with_figures.withColumns(summary).drop("_figures")
 
 
-def explode_documents(parsed_files: DataFrame) -> DataFrame:
-    """One row per document of ``parse_files``, with the other columns of the file it came from."""
-    return parsed_files.select("*", F.inline("documents")).drop("documents", "reason")
+def valid_documents(raw: DataFrame) -> DataFrame:
+    """The raw rows whose ``json_data`` is valid JSON. The load writes no others, but other writers might."""
+    return raw.where(is_valid_json(F.col("json_data")))
 
 
-def file_summaries(parsed_files: DataFrame) -> DataFrame:
-    """For each row of ``parse_files``: ``readable``, the numbers of ``documents`` and ``records``, and ``total``."""
-    documents = F.col("documents.document")
-    return parsed_files.withColumns(
-        {
-            "readable": F.col("reason").isNull(),
-            "documents": F.size(documents).cast("bigint"),
-            "records": F.aggregate(documents, F.lit(0).cast("bigint"), lambda seen, one: seen + record_count(one)),
-            "total": F.array_max(F.transform(documents, reported_total)),
-        }
-    )
-
-
-def parse_raw(raw: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed ``json_data`` of raw rows. It is null where the text is not valid JSON."""
-    return raw.withColumn("document", strict_json(F.col("json_data")))
+def with_envelope_figures(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the ``total`` and the number of ``records`` of the envelope in ``text``."""
+    return with_struct_fields(rows, envelope_figures(text))
 
 
 def page_files(files: DataFrame) -> DataFrame:

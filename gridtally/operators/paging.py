@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.file_names import page_file_name
-from gridtally.functions.json_values import reported_total, strict_json
-from gridtally.operators.relational import first_rows, with_costly_columns
+from gridtally.operators.documents import with_envelope_figures
+from gridtally.operators.relational import first_rows
 
 ACCEPTED = "accepted"
 COMPLETE = "complete"
@@ -88,7 +88,6 @@ def restart_runs(outcomes: DataFrame) -> DataFrame:
 def judge_answers(answers: DataFrame) -> DataFrame:
     """Each answer's key, ``verdict`` and reported ``total``. Bodies are parsed here and go no further."""
     status = F.col("status")
-    parsed = with_costly_columns(answers, {"document": F.when(status < 400, strict_json(F.col("body")))})
     verdict = (
         F.when(status.isNull(), NO_CONNECTION)
         .when(is_server_error(status), SERVER_ERRORS)
@@ -96,7 +95,7 @@ def judge_answers(answers: DataFrame) -> DataFrame:
         .when(F.col("total").isNull(), BAD_BODY)
         .otherwise(ACCEPTED)
     )
-    with_total = parsed.withColumn("total", reported_total(F.col("document")))
+    with_total = with_envelope_figures(answers, F.when(status < 400, F.col("body")))
     return with_total.select(*ANSWER_KEY, "total", verdict.alias("verdict"))
 
 

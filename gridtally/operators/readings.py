@@ -6,6 +6,7 @@ reading per calendar day, so a window or a list over one series' readings stays
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,23 +17,24 @@ from gridtally.operators.relational import greatest_per_key
 from gridtally.schemas import RECORD_KEY, SERIES
 
 PREFERRED_ZONE = "Eastern"
+PLANT = ("respondent_code", "fuel_type_code")
 
 
-def latest_facts(facts: DataFrame) -> DataFrame:
-    """For each period and series, the amount loaded last. Within one load the greatest wins, null lowest."""
-    return greatest_per_key(facts, RECORD_KEY, ["loaded_at", "amount_generated"])
+def daily_readings(facts: DataFrame, together: Sequence[str] = SERIES) -> DataFrame:
+    """The series, ``period`` and ``amount`` of the fact loaded last; within a load the greatest, null lowest.
 
-
-def daily_readings(facts: DataFrame) -> DataFrame:
-    """The series, ``period`` and ``amount`` of ``latest_facts``, without null periods and null amounts."""
-    latest = latest_facts(facts.where(F.col("period").isNotNull()))
+    Null periods are left out, and so are days whose winning amount is null. ``together`` names the columns
+    by which the readings will be grouped next, which can save a shuffle and never changes the result.
+    """
+    dated = facts.where(F.col("period").isNotNull())
+    latest = greatest_per_key(dated, RECORD_KEY, ["loaded_at", "amount_generated"], together)
     readings = latest.select(*SERIES, "period", F.col("amount_generated").alias("amount"))
     return readings.where(F.col("amount").isNotNull())
 
 
 def along_series() -> WindowSpec:
-    """A window over one series' readings in time order. Its ranges are measured in days."""
-    return Window.partitionBy(*SERIES).orderBy(F.unix_date("period"))
+    """A window over one series' readings in time order."""
+    return Window.partitionBy(*SERIES).orderBy("period")
 
 
 def series_histories(readings: DataFrame, min_days: int = 1) -> DataFrame:
@@ -65,7 +67,7 @@ def daily_megawatthours(readings: DataFrame) -> DataFrame:
     )
     return (
         readings.withColumn("megawatthours", F.col("amount") * factor)
-        .groupBy("period", "respondent_code", "fuel_type_code")
+        .groupBy(*PLANT, "period")
         .agg(zone_choice(F.col("megawatthours")).alias("megawatthours"))
         .where(F.col("megawatthours").isNotNull())
     )

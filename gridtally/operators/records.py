@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.casts import STRICT_CASTS
-from gridtally.functions.json_values import key_path, records_of, text_at
+from gridtally.functions.json_values import field_texts, record_structs
+from gridtally.operators.documents import valid_documents
 from gridtally.operators.relational import with_costly_columns
 from gridtally.schemas import FIELDS, Field
 
@@ -16,27 +18,26 @@ OK = "ok"
 BAD_RECORD_SCHEMA = "file_name string, pos int, reason string, bad_text string, record string"
 
 
-def explode_records(documents: DataFrame) -> DataFrame:
-    """One row per element of each ``document``'s record array: its place ``pos``, from 0, and ``element``."""
-    elements = F.posexplode(records_of(F.col("document"))).alias("pos", "element")
-    return documents.select("*", elements).drop("document", "json_data")
-
-
-def extract_fields(elements: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    """Replace ``element`` by text columns. ``keys`` maps each new column to the JSON key it is read from."""
-    texts = {column: text_at(F.col("element"), key_path(key)) for column, key in keys.items()}
-    return with_costly_columns(elements, texts).drop("element")
+def extract_fields(documents: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
+    """One row per record of each valid ``json_data``: its place ``pos``, from 0, and ``fields`` as text."""
+    records = F.posexplode(record_structs(F.col("json_data"), fields)).alias("pos", "_record")
+    texts = field_texts(F.col("_record"), fields)
+    return documents.select("*", records).select("*", *texts).drop("json_data", "_record")
 
 
 def flatten_records(documents: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
-    """One row per record, with its fields as uncast text under the feed's own names."""
-    return extract_fields(explode_records(documents), {field.feed_column: field.key for field in fields})
+    """``extract_fields`` under the feed's own names, as in a table of uncast records."""
+    return extract_fields(documents, [replace(field, column=field.feed_column) for field in fields])
 
 
 def cast_documents(documents: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """One row per record of ``documents``, cast to fact columns and marked as by ``cast_records``."""
-    texts = extract_fields(explode_records(documents), {field.column: field.key for field in fields})
-    return cast_records(texts, fields)
+    return cast_records(extract_fields(documents, fields), fields)
+
+
+def cast_raw(raw: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
+    """``cast_documents`` for raw rows. One whose text is not valid JSON has no records."""
+    return cast_documents(valid_documents(raw), fields)
 
 
 def cast_feed(feed: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
@@ -51,26 +52,17 @@ def cast_records(texts: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFram
     ``status`` is then ``bad_<key>`` for the first such field instead of ``ok``, ``bad_text`` is that
     field's text, and ``record`` keeps all fields as they came, so that it can be repaired.
     """
-    typed = {field: STRICT_CASTS[field.type](F.col(field.column)) for field in fields if field.type in STRICT_CASTS}
-    failures = [
-        F.when(
-            F.col(field.column).isNotNull() & value.isNull(),
-            F.struct(F.lit(f"bad_{field.key}").alias("status"), F.col(field.column).alias("text")),
-        )
-        for field, value in typed.items()
-    ]
-    first_failure = F.coalesce(*failures, F.lit(None).cast("struct<status: string, text: string>"))
-    as_received = F.to_json(F.struct(*[F.col(field.column).alias(field.key) for field in fields]))
-    verdict = {
-        "status": F.coalesce("_failure.status", F.lit(OK)),
-        "bad_text": F.col("_failure.text"),
-        "record": F.when(F.col("_failure").isNotNull(), as_received),
-    }
+    typed = {field: f"_typed_{field.column}" for field in fields if field.type in STRICT_CASTS}
+    casts = {name: STRICT_CASTS[field.type](F.col(field.column)) for field, name in typed.items()}
+    failed = {field: F.isnotnull(field.column) & F.isnull(name) for field, name in typed.items()}
+    status = F.coalesce(*[F.when(fails, f"bad_{field.key}") for field, fails in failed.items()], F.lit(OK))
+    bad_text = F.coalesce(*[F.when(fails, F.col(field.column)) for field, fails in failed.items()])
+    as_received = F.to_json(F.create_map(*[part for field in fields for part in (F.lit(field.key), field.column)]))
     return (
-        texts.withColumn("_failure", first_failure)
-        .withColumns(verdict)
-        .withColumns({field.column: value for field, value in typed.items()})
-        .drop("_failure")
+        with_costly_columns(texts, casts)
+        .withColumns({"status": status, "bad_text": bad_text, "record": F.when(bad_text.isNotNull(), as_received)})
+        .withColumns({field.column: F.col(name) for field, name in typed.items()})
+        .drop(*casts)
     )
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from gridtally.session import checkpoint
 
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+
+_BYTES_PER_FIELD = 24
 # monotonically_increasing_id() holds the row's place in its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -20,8 +23,12 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     Catalyst pushes a filter below a projection by copying the projected expression into the filter, once
     for each mention. It does not do so with a generator, so the columns are added by one that yields one row.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    return with_struct_fields(rows, F.struct(*[value.alias(name) for name, value in columns.items()]))
+
+
+def with_struct_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """``with_costly_columns`` for columns that are computed together, as the fields of one struct."""
+    return rows.select("*", F.inline(F.array(struct)))
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,16 +38,44 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def with_replaced_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes``, and those of ``rows`` whose keys are not among them."""
-    return join_on_keys(rows, changes, keys, "anti").unionByName(changes.select(rows.columns))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether flat ``rows`` are small enough to send to every executor. Checkpoint them first.
+
+    Spark's own estimate comes from file sizes, and this data is some fifty times larger in memory.
+    """
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts])
+    (size,) = rows.agg(F.expr(f"sum({row_bytes})")).first()
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
+
 
+def sized_for_join(rows: DataFrame) -> DataFrame:
+    """``rows``, set to be broadcast if ``fits_broadcast`` and otherwise to be joined by sorting."""
+    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str]) -> DataFrame:
+
+def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Count whether a shuffle by ``keys`` would give no task more than twice its share. Reads only the keys."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    loads = [load for _, load in rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count().collect()]
+    return max(loads, default=0) * tasks <= 2 * sum(loads)
+
+
+def greatest_per_key(
+    rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], together: Sequence[str] | None = None
+) -> DataFrame:
     """One row per key: the greatest by the columns ``ranked_by`` in turn, null lowest.
 
-    This is an aggregate, so the copies of a key collapse within each task before the shuffle.
+    This is an aggregate, so the copies of a hot key collapse within each task before the shuffle. A caller
+    that goes on to group by some of the keys can name them as ``together``. If they prove to have no hot
+    group, the rows are shuffled by them right away, and one shuffle and one sort serve both steps.
     """
+    if together and spreads_evenly(rows, together):
+        others = [key for key in keys if key not in together]
+        following = F.lead(F.struct(*others)).over(Window.partitionBy(*together).orderBy(*others, *ranked_by))
+        flagged = rows.withColumn("_is_beaten", following.eqNullSafe(F.struct(*others)))
+        return flagged.where(~F.col("_is_beaten")).select(*keys, *ranked_by)
+
     # Spark sorts to aggregate a struct. A leading hash settles most comparisons without reading the text.
     grouped = rows.groupBy(F.xxhash64(*keys), *keys)
     return grouped.agg(F.max(F.struct(*ranked_by)).alias("_greatest")).select(*keys, "_greatest.*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.sinks.landing import restore_files
 from gridtally.sinks.table import Spans, Table
-from gridtally.sources.stage import Stage
+from gridtally.sources.stage import Stage, list_files, read_files
 
 ARCHIVE_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
 
@@ -24,13 +24,29 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, ARCHIVE_SCHEMA, Spans("modified_at", "day"))
 
-    def lacking(self, files: DataFrame) -> DataFrame:
-        """The files, or rows of a listing, that are not archived. A rewritten file is archived once more."""
+    def add(self, files: DataFrame) -> None:
+        """Archive those rows of ``file_name``, ``modified_at`` and ``content`` that are not archived yet."""
+        self._append_verified(self._lacking(files))
+
+    def add_stage(self, stage: Stage) -> None:
+        """``add`` the files of a stage. Only new ones are opened, and the stage is left as it is."""
+        new_files = read_files(self._lacking(list_files(self.table.spark, stage)), stage)
+        if new_files is not None:
+            self._append_verified(new_files)
+
+    def restore(self, stage: Stage) -> None:
+        """Write the newest version of every archived file into a stage."""
+        files = self.table.read()
+        newest = files.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
+        restore_files(files.join(newest, _FILE_VERSION, "semi"), stage)
+
+    def _lacking(self, files: DataFrame) -> DataFrame:
+        """A file that was rewritten counts as lacking, so the archive keeps each of its versions."""
         return files.join(self.table.read(), _FILE_VERSION, "anti")
 
-    def add(self, files: DataFrame) -> None:
-        """Archive the files that are lacking. They are read back and compared before they are committed."""
-        new_files = self.lacking(files).withColumn("content", F.col("content").cast("binary"))
+    def _append_verified(self, files: DataFrame) -> None:
+        """The files are read back and compared with the originals before they are committed."""
+        new_files = files.withColumn("content", F.col("content").cast("binary"))
 
         def verify(written: DataFrame) -> None:
             sides = checksums(new_files).withColumn("side", F.lit(1)).union(
@@ -42,12 +58,6 @@ class Archive:
 
         self.table.append(new_files, audit=verify)
 
-    def restore(self, stage: Stage) -> None:
-        """Write the newest version of every archived file into a stage."""
-        files = self.table.read()
-        newest = files.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
-        restore_files(files.join(newest, _FILE_VERSION, "semi"), stage)
-
 
 def checksums(files: DataFrame) -> DataFrame:
     """Each file's name, modification time, ``size_bytes`` and ``sha256``."""

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import utc_literal
-from gridtally.operators.documents import explode_documents, page_files, parse_files, parse_raw
-from gridtally.operators.records import bad_records, cast_documents, cast_feed, good_facts
-from gridtally.operators.relational import greatest_per_key
+from gridtally.operators.documents import explode_documents, page_files, parse_files
+from gridtally.operators.records import bad_records, cast_documents, cast_feed, cast_raw, good_facts
+from gridtally.operators.relational import greatest_per_key, sized_for_join
 from gridtally.plans.warehouse import Warehouse
 from gridtally.schemas import Field
 from gridtally.session import cached, checkpoint
@@ -44,7 +44,8 @@ def backfill_missed_days(warehouse: Warehouse, feed: DataFrame, loaded_at: datet
         delivered = facts.read_spans(facts.spans_of(offered)).select(RESPONDENT_DAY).distinct()
         missed = checkpoint(offered.select(RESPONDENT_DAY).distinct().join(delivered, RESPONDENT_DAY, "anti"))
         if not missed.isEmpty():
-            facts.append(offered.join(missed, RESPONDENT_DAY, "semi").withColumn("loaded_at", utc_literal(loaded_at)))
+            wanted = offered.join(sized_for_join(missed), RESPONDENT_DAY, "semi")
+            facts.append(wanted.withColumn("loaded_at", utc_literal(loaded_at)))
     return Backfill(missed, facts.added_since(before))
 
 
@@ -68,11 +69,10 @@ def replace_refetched_days(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             F.count("*").alias("rows_inserted"), F.sum("amount_generated").alias("amount_after")
         )
         winners = checkpoint(greatest_per_key(per_run, RESPONDENT_DAY, ["run_name", "rows_inserted", "amount_after"]))
-        inserted = staged.join(winners, [*RESPONDENT_DAY, "run_name"], "semi").select(facts.schema.names)
-
-        starts = facts.spans_of(winners)
-        deleted = facts.read_spans(starts).join(winners, RESPONDENT_DAY, "semi")
-        facts.rewrite(lambda old: old.join(winners, RESPONDENT_DAY, "anti").unionByName(inserted), starts)
+        winning_runs = sized_for_join(winners.select(*RESPONDENT_DAY, "run_name"))
+        days = winners.select(RESPONDENT_DAY)
+        deleted = facts.read_keys(days)
+        facts.replace_keys(days, staged.join(winning_runs, winning_runs.columns, "semi"))
 
     replaced = deleted.groupBy(RESPONDENT_DAY).agg(
         F.count("*").alias("rows_deleted"), F.sum("amount_generated").alias("amount_before")
@@ -94,5 +94,5 @@ def replay_raw(warehouse: Warehouse, fields: Sequence[Field], file_lineage: bool
     # Rows still pending would be counted twice: here, and again by the next append.
     warehouse.append_new_facts()
     widened = Warehouse(warehouse.spark, warehouse.root, fields, warehouse.grain, file_lineage)
-    widened.facts.replace(good_facts(cast_documents(parse_raw(warehouse.raw.read()), fields)))
+    widened.facts.replace(good_facts(cast_raw(warehouse.raw.read(), fields)))
     return widened

@@ -32,7 +32,7 @@ class MonthlyExport:
         """Export anew the month that begins on ``month``, or the rows without a period, and no others."""
         period = F.col("period")
         wanted = period.isNull() if month is None else period.between(month, F.last_day(F.lit(month)))
-        self.data.rewrite(lambda _old: facts.where(wanted), [_first_day(month)])
+        self.data.replace_spans([_first_day(month)], facts.where(wanted))
         others = self.manifest.read().where(~F.col("month").eqNullSafe(month))
         self.manifest.replace(others.unionByName(control_figures(self.read_month(month))))
 

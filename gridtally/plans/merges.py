@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.operators.documents import parse_raw
-from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_documents, good_facts
-from gridtally.operators.relational import greatest_per_key, join_on_keys, with_replaced_keys
+from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw, good_facts
+from gridtally.operators.relational import greatest_per_key, join_on_keys
 from gridtally.operators.rollup import counted_rollup, monthly_rollup
 from gridtally.schemas import FACT_COLUMNS, FACT_SCHEMA, RECORD_KEY, ROLLUP_KEY, ROLLUP_SCHEMA
 from gridtally.session import cached, checkpoint
@@ -36,7 +35,7 @@ class KeyedFacts:
 
     def merge_documents(self, raw: DataFrame) -> DataFrame:
         """``merge`` the facts of raw rows, and quarantine their bad records."""
-        with cached(cast_documents(parse_raw(raw))) as records:
+        with cached(cast_raw(raw)) as records:
             self.bad_records.append_missing(bad_records(records))
             return self.merge(good_facts(records))
 
@@ -45,20 +44,21 @@ class KeyedFacts:
 
         The action is ``inserted`` for a new key, ``updated`` if the amount changed, and otherwise ``kept``.
         """
-        starts = self.table.spans_of(facts)
-        offered = greatest_per_key(facts, RECORD_KEY, _PRECEDENCE)
-        stored = self.table.read_spans(starts).select(*RECORD_KEY, F.struct(*_PRECEDENCE).alias("stored"))
+        offered = checkpoint(greatest_per_key(facts, RECORD_KEY, _PRECEDENCE))
+        stored = self.table.read_keys(offered.select(*RECORD_KEY)).select(
+            *RECORD_KEY, F.struct(*_PRECEDENCE).alias("stored")
+        )
         action = (
             F.when(F.col("stored").isNull(), "inserted")
             .when(F.col("winner.amount_generated").eqNullSafe(F.col("stored.amount_generated")), KEPT)
             .otherwise("updated")
         )
         winners = checkpoint(
-            join_on_keys(offered, stored, RECORD_KEY, "left")
+            join_on_keys(offered, stored.hint("merge"), RECORD_KEY, "left")
             .withColumn("winner", F.greatest(F.struct(*_PRECEDENCE), "stored"))
             .select(*RECORD_KEY, "winner.*", action.alias("action"))
         )
-        self.table.rewrite(lambda old: with_replaced_keys(old, winners, RECORD_KEY), starts)
+        self.table.upsert(winners, RECORD_KEY)
         return winners
 
 
@@ -79,13 +79,12 @@ class MergedRollup:
         ``old_amount`` and ``new_amount``.
         """
         added = checkpoint(counted_rollup(new_facts))
-        starts = self.table.spans_of(added)
-        stored = self.table.read_spans(starts).select(
+        stored = self.table.read_keys(added.select(*ROLLUP_KEY)).select(
             *ROLLUP_KEY, F.lit("update").alias("action"), F.col("amount_generated").alias("old_amount")
         )
         new_amount = F.coalesce(F.col("old_amount") + F.col("amount_generated"), "old_amount", "amount_generated")
         changes = checkpoint(
-            join_on_keys(added, stored, ROLLUP_KEY, "left").select(
+            join_on_keys(added, stored.hint("merge"), ROLLUP_KEY, "left").select(
                 *ROLLUP_KEY,
                 F.coalesce("action", F.lit("insert")).alias("action"),
                 F.col("fact_rows").alias("new_facts"),
@@ -94,5 +93,4 @@ class MergedRollup:
             )
         )
         merged = changes.withColumnRenamed("new_amount", "amount_generated")
-        applied = self.table.rewrite(lambda old: with_replaced_keys(old, merged, ROLLUP_KEY), starts, delivery)
-        return changes if applied else changes.limit(0)
+        return changes if self.table.upsert(merged, ROLLUP_KEY, delivery) else changes.limit(0)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import utc_clock_time, utc_literal
-from gridtally.operators.documents import parse_raw
-from gridtally.operators.records import OK, cast_documents, good_facts
-from gridtally.plans.warehouse import Warehouse
+from gridtally.operators.records import OK, cast_raw, good_facts
+from gridtally.operators.relational import sized_for_join
+from gridtally.plans.warehouse import Refresh, Warehouse
 from gridtally.schemas import AMOUNT, RAW_SCHEMA
 from gridtally.session import cached, checkpoint
 from gridtally.sinks.table import Mark
@@ -33,6 +33,10 @@ class StrictLoads:
         self.log = warehouse.table("load_log", LOAD_LOG_SCHEMA)
         self.rejected = warehouse.table("quarantine/loads", f"{RAW_SCHEMA}, reason string")
 
+    def refresh(self) -> Refresh:
+        """``Warehouse.refresh``, with the pending loads taken all or nothing."""
+        return Refresh(self.append_new_facts(), self.warehouse.publish_rollup())
+
     def append_new_facts(self) -> int:
         """Judge and store the pending loads, and return the number of raw rows in them."""
         return self.warehouse.consume_raw(self._store)
@@ -45,12 +49,11 @@ class StrictLoads:
         self.warehouse.append_facts_of(held, Mark(f"replay of {utc_clock_time(loaded_at).isoformat()}", 0))
 
     def _store(self, raw: DataFrame, mark: Mark) -> None:
-        with cached(cast_documents(parse_raw(raw), self.warehouse.fields)) as records:
+        with cached(cast_raw(raw, self.warehouse.fields)) as records:
             loads = checkpoint(judge_loads(raw, records))
-            committed = records.join(loads.where("committed"), "loaded_at", "semi")
-            self.warehouse.facts.append(good_facts(committed), mark)
-        reasons = loads.where(~F.col("committed")).select("loaded_at", "reason")
-        self.rejected.append(raw.join(reasons, "loaded_at"), mark)
+            verdicts = sized_for_join(loads.select("loaded_at", "committed", "reason"))
+            self.warehouse.facts.append(good_facts(records.join(verdicts, "loaded_at").where("committed")), mark)
+        self.rejected.append(raw.join(verdicts, "loaded_at").where(~F.col("committed")), mark)
         self.log.append(loads, mark)
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import utc_literal
-from gridtally.operators.documents import parse_files, parse_raw
-from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_documents, good_facts
+from gridtally.operators.documents import explode_documents, parse_files
+from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw, good_facts
 from gridtally.operators.rollup import monthly_rollup
 from gridtally.schemas import FIELDS, RAW_SCHEMA, ROLLUP_SCHEMA, Field, fact_schema
-from gridtally.session import cached, checkpoint
+from gridtally.session import cached
 from gridtally.sinks.table import Grain, Mark, Spans, Table
-from gridtally.sources.stage import Stage, list_files, read_files, tasks_to_read
+from gridtally.sources.stage import Stage, list_files, read_files
 from gridtally.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
@@ -96,25 +96,22 @@ class Warehouse:
         Age plays no part, and a loaded file that was rewritten is not loaded again. A malformed file goes to
         quarantine instead, and is tried again only once it has been modified. Only new files are opened.
         """
-        new_files = checkpoint(
+        unloaded = (
             list_files(self.spark, stage)
             .join(self.raw.read(), "file_name", "anti")
             .join(self.bad_files.read(), ["file_name", "modified_at"], "anti")
         )
-        tasks = tasks_to_read(new_files)
-        if not tasks:
+        files = read_files(unloaded, stage)
+        if files is None:
             return False
 
-        files = read_files(new_files.repartition(tasks, "file_name").dropDuplicates(["file_name"]), stage)
-        texts = F.col("documents.json_data").alias("texts")
-        with cached(parse_files(files).select("file_name", "modified_at", "reason", texts)) as parsed:
-            malformed, documents = parsed.agg(F.count("reason"), F.sum(F.size("texts"))).first()
+        with cached(parse_files(files)) as parsed:
+            malformed, documents = parsed.agg(F.count("reason"), F.sum(F.size("documents"))).first()
             if malformed:
                 log.warning("%d malformed files go to %s", malformed, self.bad_files.path)
                 self.bad_files.append(parsed.where(F.col("reason").isNotNull()).hint("rebalance"))
             if documents:
-                rows = parsed.select("file_name", F.explode("texts").alias("json_data"))
-                self.raw.append(rows.withColumn("loaded_at", utc_literal(loaded_at)))
+                self.raw.append(explode_documents(parsed).withColumn("loaded_at", utc_literal(loaded_at)))
                 log.info("loaded %d documents", documents)
         return bool(documents)
 
@@ -124,7 +121,7 @@ class Warehouse:
 
     def append_facts_of(self, raw: DataFrame, mark: Mark) -> None:
         """Flatten and cast raw rows into the fact table and the quarantine, unless ``mark`` was applied."""
-        with cached(cast_documents(parse_raw(raw), self.fields)) as records:
+        with cached(cast_raw(raw, self.fields)) as records:
             self.facts.append(good_facts(records), mark)
             self.bad_records.append(bad_records(records).hint("rebalance"), mark)
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from gridtally.audits.coverage import missing_day_gaps
 from gridtally.functions.dates import utc_clock_time
-from gridtally.functions.json_values import record_count, strict_json
 from gridtally.operators import paging
-from gridtally.operators.documents import file_summaries, parse_files
+from gridtally.operators.documents import file_summaries, parse_files, with_envelope_figures
 from gridtally.plans.extract import Extract, plan_runs
 from gridtally.queries import shared_sql as sql
 from gridtally.queries.fact_audits import MISSING_DAY_GAPS_SQL
@@ -86,15 +85,12 @@ FROM accepted"""
 def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API as a table of pages: what each was asked for, its retries, and the records it really holds."""
     pages = paging.with_bodies(_accepted_pages(spark, data_dir), read_table(spark, data_dir, "api_responses"))
-    records = record_count(strict_json(F.col("body"))).alias("records")
-    return pages.select("run_id", "page", "respondent", "first_day", "last_day", "retries", "total", records)
+    read = with_envelope_figures(pages.drop("total"), F.col("body"))
+    return read.select("run_id", "page", "respondent", "first_day", "last_day", "retries", "total", "records")
 
 
 LAND_JSON_PAGES_SQL = f"""WITH RECURSIVE {_WALK}
-SELECT file_name,
-       strlen(if(regexp_matches(doc, '[\\r\\n]'),
-                 regexp_replace(trim(doc, e' \\t\\r\\n'), '[\\r\\n][ \\t\\r\\n]*', ' ', 'g'), doc)) AS size_bytes
-FROM accepted"""
+SELECT file_name, strlen(regexp_replace(doc, '[\\r\\n][ \\t\\r\\n]*', '', 'g')) AS size_bytes FROM accepted"""
 
 
 def land_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import utc_literal
-from gridtally.functions.json_values import record_count, reported_total
-from gridtally.operators.documents import parse_raw
+from gridtally.operators.documents import with_envelope_figures
 from gridtally.operators.records import cast_feed, good_facts
 from gridtally.operators.rollup import monthly_rollup
 from gridtally.plans.strict import StrictLoads
@@ -223,10 +222,7 @@ def _failing_rollup(facts: DataFrame) -> DataFrame:
 
 
 def _envelope_figures(raw: DataFrame) -> DataFrame:
-    document = F.col("document")
-    return parse_raw(raw).select(
-        "file_name", "loaded_at", reported_total(document).alias("total"), record_count(document).alias("records")
-    )
+    return with_envelope_figures(raw, F.col("json_data")).drop("json_data")
 
 
 def _within(column: str, since: datetime | None, until: datetime | None) -> Column:

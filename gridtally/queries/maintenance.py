@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.operators.documents import parse_raw
-from gridtally.operators.records import cast_documents, good_facts
+from gridtally.operators.records import cast_raw, good_facts
 from gridtally.operators.relational import join_on_keys
 from gridtally.plans import corrections
 from gridtally.plans.export import MonthlyExport
@@ -99,7 +98,7 @@ def merge_rollup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw documents' facts into the stored rollup of the history, and report the groups touched."""
     rollup = MergedRollup(spark, work_folder(spark, "rollup"))
     rollup.rebuild(read_facts(spark, data_dir))
-    new_facts = good_facts(cast_documents(parse_raw(read_table(spark, data_dir, "raw_documents"))))
+    new_facts = good_facts(cast_raw(read_table(spark, data_dir, "raw_documents")))
     return rollup.merge(new_facts, Mark("raw_documents", 1))
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.models import classifier, mixes, next_day, outliers, outlook, peers, seasonal, shifts, smoothing
+from gridtally.operators.readings import PLANT
 from gridtally.queries import shared_sql as sql
 from gridtally.session import work_folder
 from gridtally.sinks.table import Table
@@ -85,4 +86,4 @@ def similar_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciled_monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next twelve months with 90 percent ranges, agreeing across fuels, respondents and the total."""
-    return outlook.monthly_outlook(read_readings(spark, data_dir))
+    return outlook.monthly_outlook(read_readings(spark, data_dir, PLANT))

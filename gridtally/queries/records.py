@@ -8,11 +8,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import records
-from gridtally.operators.documents import parse_raw
+from gridtally.operators.documents import valid_documents
 from gridtally.operators.filters import HOME_RESPONDENT, keep_facet, keep_prior_day
 from gridtally.operators.rollup import with_month
 from gridtally.queries import shared_sql as sql
-from gridtally.schemas import FACT_COLUMNS
+from gridtally.schemas import FACT_COLUMNS, Field
 from gridtally.sources.dataset import read_table
 
 NEW_YEAR_RUN = datetime(2025, 1, 1, 16, 10, tzinfo=UTC)
@@ -50,8 +50,7 @@ SELECT file_name, pos, element ->> '$.quality' AS quality, element ->> '$.note'
 
 def extract_fields(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("quality", "note")) -> DataFrame:
     """Any keys of the raw records as text; by default two that the source adds and the fact table ignores."""
-    elements = records.explode_records(_raw_documents(spark, data_dir))
-    return records.extract_fields(elements, {key: key for key in keys})
+    return records.extract_fields(_raw_documents(spark, data_dir), [Field(key, key) for key in keys])
 
 
 TYPED_CASTS_SQL = f"WITH {sql.facts_of('feed_records')}\nSELECT {sql.FACT_LIST}, status FROM cast_records"
@@ -71,4 +70,4 @@ def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_raw(read_table(spark, data_dir, "raw_documents").drop("loaded_at"))
+    return valid_documents(read_table(spark, data_dir, "raw_documents").drop("loaded_at"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.analytics import daily, monthly
-from gridtally.analytics.correlations import family_correlations
+from gridtally.analytics.correlations import FAMILY_GROUP, family_correlations
 from gridtally.functions.fuels import NAMED_FAMILIES
 from gridtally.operators import rollup
+from gridtally.operators.readings import PLANT
 from gridtally.queries import shared_sql as sql
 from gridtally.session import work_folder
 from gridtally.sinks.table import Table
@@ -56,7 +57,7 @@ FROM chosen GROUP BY ALL"""
 def corrected_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish monthly megawatthours that count each day once, and read the table back."""
     published = Table(spark, work_folder(spark, "corrected-rollup"), monthly.CORRECTED_SCHEMA)
-    published.replace(monthly.corrected_rollup(read_readings(spark, data_dir)))
+    published.replace(monthly.corrected_rollup(read_readings(spark, data_dir, PLANT)))
     return published.read()
 
 
@@ -132,7 +133,7 @@ GROUP BY ALL"""
 
 def daily_fuel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide daily table for dashboards, with one column per fuel family and the renewable share."""
-    return daily.fuel_pivot(read_readings(spark, data_dir))
+    return daily.fuel_pivot(read_readings(spark, data_dir, daily.PIVOT_KEY))
 
 
 ROLLING_DAILY_STATS_SQL = f"""WITH {sql.READINGS}
@@ -205,4 +206,4 @@ HAVING days >= 30"""
 
 def fuel_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fuel families rise together and which displace each other within a respondent."""
-    return family_correlations(read_readings(spark, data_dir))
+    return family_correlations(read_readings(spark, data_dir, FAMILY_GROUP))

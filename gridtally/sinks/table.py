@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Literal, NamedTuple
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.filesystems import Folder
+from gridtally.operators.relational import fits_broadcast, join_on_keys, sized_for_join
 
 Grain = Literal["day", "month"]
 
@@ -93,6 +94,11 @@ class Table:
         """The rows of the days or months that begin at ``starts``. Other folders are not opened."""
         return self._scan(self._in_spans(self._contents(), starts))
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that ``replace_keys`` would delete. Only the spans of ``keys`` are opened."""
+        candidates = self.read_spans(self.spans_of(keys)) if self.spans else self.read()
+        return join_on_keys(candidates, sized_for_join(keys), keys.columns, "semi")
+
     def added_since(self, version: int) -> DataFrame:
         """The rows in folders that were written after ``version``."""
         earlier = set(self._contents(version).folders)
@@ -119,7 +125,7 @@ class Table:
         Like the other changes, returns False and does nothing if ``mark`` was applied before.
         """
         base = self._contents()
-        return self._commit(base, base.folders, rows, mark, audit)
+        return self._commit(base, base.folders, self._laid_out(rows), mark, audit)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add rows as far as the table does not hold them equally often already."""
@@ -127,26 +133,41 @@ class Table:
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> bool:
         """Replace all rows. Readers see the old table or the new one, never a mix."""
-        return self._commit(self._contents(), [], rows, mark)
+        return self._commit(self._contents(), [], self._laid_out(rows), mark)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        starts: Collection[date | None] | None = None,
-        mark: Mark | None = None,
-    ) -> bool:
-        """Replace the rows of some days or months, or of the whole table, by ``change`` of those rows."""
+    def replace_spans(self, starts: Collection[date | None], rows: DataFrame) -> bool:
+        """Replace the days or months that begin at ``starts``, and leave the others as they are."""
         base = self._contents()
-        touched = base.folders if starts is None else self._in_spans(base, starts)
-        kept = sorted(set(base.folders) - set(touched))
-        return self._commit(base, kept, change(self._scan(touched)), mark)
+        return self._commit(base, _without(base.folders, self._in_spans(base, starts)), self._laid_out(rows))
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> bool:
+        """Delete the rows that match a row of ``keys``, nulls included, and insert ``rows`` as one change.
+
+        Only the spans of ``keys`` are rewritten, so the span column must be one of them. ``keys`` is read
+        several times. If it is small, the rows that stay are copied without a shuffle.
+        """
+        base = self._contents()
+        touched = self._in_spans(base, self.spans_of(keys)) if self.spans and base.folders else base.folders
+        if not touched:
+            written = self._laid_out(rows)
+        elif fits_broadcast(keys):
+            staying = join_on_keys(self._scan(touched), keys.hint("broadcast"), keys.columns, "anti")
+            written = self._laid_out(rows).union(self._with_span(staying))
+        else:
+            staying = join_on_keys(self._scan(touched), keys.hint("merge"), keys.columns, "anti")
+            written = self._laid_out(staying.unionByName(rows.select(staying.columns)))
+        return self._commit(base, _without(base.folders, touched), written, mark)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> bool:
+        """``replace_keys`` with the keys of the new rows themselves."""
+        return self.replace_keys(rows.select(*keys), rows, mark)
 
     def _commit(
         self,
         base: _Contents,
         kept: list[str],
         rows: DataFrame,
-        mark: Mark | None,
+        mark: Mark | None = None,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> bool:
         if mark and mark.source in base.positions and mark.position <= base.positions[mark.source]:
@@ -172,15 +193,20 @@ class Table:
             raise ConcurrentChange(f"version {base.version + 1} of {self.path} was written by another job")
         return True
 
+    def _with_span(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*self.schema.names).to(self.schema)
+        return typed.withColumn("span", self.spans.start()) if self.spans else typed
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small span one file and splits a large one over many tasks."""
+        return self._with_span(rows).hint("rebalance", "span") if self.spans else self._with_span(rows)
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write rows below ``folder`` and return the subfolders that hold them."""
-        rows = rows.select(*self.schema.names).to(self.schema)
         if self.spans is None:
             rows.write.parquet(f"{self.path}/{folder}/rows")
             return ["/rows"]
-        # Rebalancing gives a small span one file and splits a large one over many tasks.
-        laid_out = rows.withColumn("span", self.spans.start()).hint("rebalance", "span")
-        laid_out.write.partitionBy("span").parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy("span").parquet(f"{self.path}/{folder}")
         return [f"/{name}" for name in self._folder.names(f"{folder}/span=*")]
 
     def _contents(self, version: int | None = None) -> _Contents:
@@ -210,5 +236,9 @@ class Table:
         return self.path
 
 
+def _without(folders: list[str], dropped: list[str]) -> list[str]:
+    return sorted(set(folders) - set(dropped))
+
+
 def _commit_name(version: int) -> str:
     return f"commit={version:010d}"

@@ -7,16 +7,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.filesystems import Folder
 from gridtally.operators.readings import daily_readings
-from gridtally.schemas import DATASET_TABLES
+from gridtally.schemas import DATASET_TABLES, SERIES
 from gridtally.session import apply_defaults, work_folder
 from gridtally.sinks.table import ANY_FILE_AGE
 
+# A small table has too few row groups to occupy all cores. Where rows are costly to parse, it is spread out.
+_DOCUMENT_TABLES = ("landed_files", "raw_documents")
+_SMALL_BYTES_PER_CORE = 2**19
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset, under its declared schema."""
     apply_defaults(spark)
-    return spark.read.schema(DATASET_TABLES[name]).parquet(_table_path(data_dir, name))
+    path = _table_path(data_dir, name)
+    rows = spark.read.schema(DATASET_TABLES[name]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if name in _DOCUMENT_TABLES and Folder(spark, path).size() < cores * _SMALL_BYTES_PER_CORE:
+        return rows.repartition(cores)
+    return rows
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +34,9 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "generation_facts")
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset's fact history reduced to one reading per series and day."""
-    return daily_readings(read_facts(spark, data_dir))
+def read_readings(spark: SparkSession, data_dir: str, together: Sequence[str] = SERIES) -> DataFrame:
+    """The ``daily_readings`` of a dataset's fact history."""
+    return daily_readings(read_facts(spark, data_dir), together)
 
 
 def stream_table(

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.filesystems import open_location, qualified
+from gridtally.session import checkpoint
 
 FILES_PER_FOLDER = 100_000
 
-_LISTING_SCHEMA = "file_name string, size_bytes bigint, modified_at timestamp_ntz, path string"
+_FILE_SCHEMA = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
+_LISTING_SCHEMA = f"{_FILE_SCHEMA}, path string"
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_BATCH = 8 * 2**20
 # Opening a file takes about as long as reading this much of it.
@@ -55,29 +57,37 @@ def list_files(spark: SparkSession, stage: Stage) -> DataFrame:
 
     Markers and checksums of other writers, and folders whose names start with ``_`` or ``.``, are left out.
     """
-    top_level = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top_level, stage), _LISTING_SCHEMA)
+    # The listing inherits its seed's size estimate. Unlike a range, this seed has none, so Spark never
+    # broadcasts the listing, or files read through it, without having measured them.
+    seed = spark.createDataFrame(spark.sparkContext.parallelize([(1,)], 1), "seed int")
+    top_level = seed.mapInArrow(partial(_list_top_level, stage), _LISTING_SCHEMA)
     spread = top_level.repartition(spark.sparkContext.defaultParallelism, "path")
     return spread.mapInArrow(partial(_open_folders, stage), _LISTING_SCHEMA)
 
 
-def read_files(listing: DataFrame, stage: Stage) -> DataFrame:
-    """Replace ``path`` in rows of ``list_files`` by the file's ``content``, as bytes."""
-    return listing.mapInArrow(
-        partial(_read_contents, stage), listing.drop("path").schema.add("content", "binary")
-    )
-
-
 def read_stage(spark: SparkSession, stage: Stage) -> DataFrame:
-    """Every file of the stage with its ``content``."""
-    return read_files(list_files(spark, stage), stage)
+    """``list_files`` with each file's ``content``, as bytes, in place of its ``path``."""
+    return _with_contents(list_files(spark, stage), stage)
 
 
-def tasks_to_read(listing: DataFrame) -> int:
-    """How many tasks should share the listed files; 0 if there are none."""
-    files, size = listing.agg(F.count("*"), F.sum("size_bytes")).first()
-    work = (size or 0) + files * _OPEN_COST_BYTES
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(work / _BYTES_PER_TASK), min(cores, math.ceil(work / _BYTES_PER_BATCH)))
+def read_files(chosen: DataFrame, stage: Stage) -> DataFrame | None:
+    """``read_stage`` for some rows of the listing, or None if there are none. No other file is opened.
+
+    The choice is fixed here, and shared out among as many tasks as its size calls for.
+    """
+    chosen = checkpoint(chosen)
+    files, size = chosen.agg(F.count("*"), F.sum("size_bytes")).first()
+    if not files:
+        return None
+    work = size + files * _OPEN_COST_BYTES
+    cores = chosen.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(work / _BYTES_PER_TASK), min(cores, math.ceil(work / _BYTES_PER_BATCH)))
+    return _with_contents(chosen.repartition(tasks, "file_name").dropDuplicates(["file_name"]), stage)
+
+
+def _with_contents(listing: DataFrame, stage: Stage) -> DataFrame:
+    in_order = listing.select("file_name", "size_bytes", "modified_at", "path")
+    return in_order.mapInArrow(partial(_read_contents, stage), f"{_FILE_SCHEMA}, content binary")
 
 
 def _list_top_level(stage: Stage, _seed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

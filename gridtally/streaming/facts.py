@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.operators.documents import parse_raw
-from gridtally.operators.records import BAD_RECORD_SCHEMA, OK, bad_records, cast_documents, good_facts
+from gridtally.operators.records import BAD_RECORD_SCHEMA, OK, bad_records, cast_raw, good_facts
 from gridtally.operators.relational import greatest_per_key
 from gridtally.operators.rollup import counted_rollup
 from gridtally.schemas import AMOUNT, FACT_SCHEMA, RECORD_KEY, ROLLUP_KEY, ROLLUP_SCHEMA, SERIES, text_schema
@@ -44,7 +43,7 @@ def distinct_facts(raw: DataFrame, folder: str) -> LiveTable:
     facts = Table(raw.sparkSession, f"{folder}/table", FACT_SCHEMA, Spans("period"))
     quarantine = Table(raw.sparkSession, f"{folder}/quarantine", BAD_RECORD_SCHEMA)
 
-    records = cast_documents(parse_raw(raw))
+    records = cast_raw(raw)
     is_fact = F.col("status") == OK
     unseen_or_bad = records.where(is_fact).dropDuplicates(list(REPEAT_KEY)).union(records.where(~is_fact))
 

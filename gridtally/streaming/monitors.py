@@ -6,7 +6,7 @@ there is no watermark. Bodies are never read.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +80,7 @@ def run_deadlines(
         .where(F.col("run_ts").isNotNull())
         .withColumn("verdict", verdict)
     )
-    return upserted_table(verdicts, folder, DEADLINE_SCHEMA, ["run_id"], Spans("run_ts"))
+    return upserted_table(verdicts, folder, DEADLINE_SCHEMA, ["run_id", "run_ts"], Spans("run_ts"))
 
 
 def outage_episodes(answers: DataFrame, folder: str, gap: timedelta = timedelta(minutes=5)) -> LiveTable:
@@ -101,16 +101,10 @@ def outage_episodes(answers: DataFrame, folder: str, gap: timedelta = timedelta(
         (earliest,) = changed.agg(F.min("first_at")).first()
         if earliest is None:
             return
-
-        def relink(known: DataFrame) -> DataFrame:
-            settled = known.where(F.col("last_at") < utc_literal(earliest - gap))
-            (settled_until,) = settled.agg(F.max("last_at")).first()
-            open_slots = slots.read()
-            if settled_until is not None:
-                open_slots = open_slots.where(F.col("first_at") > utc_literal(settled_until))
-            return settled.unionByName(link_slots(open_slots, gap))
-
-        episodes.rewrite(relink, mark=mark)
+        settled = episodes.read().where(F.col("last_at") < utc_literal(earliest - gap))
+        (settled_until,) = settled.agg(F.max("last_at")).first()
+        unsettled = slots.read().where(F.col("first_at") > utc_literal(settled_until or datetime.min))
+        episodes.replace(settled.unionByName(link_slots(unsettled, gap)), mark)
 
     job = StreamJob("stream", failure_slots(failures, gap), store, f"{folder}/checkpoint", "update")
     return LiveTable(episodes, job)

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridtally.operators.relational import with_replaced_keys
 from gridtally.session import apply_defaults, checkpoint
 from gridtally.sinks.table import Mark, Spans, Table
 
@@ -76,8 +75,7 @@ def upsert(table: Table, keys: Sequence[str], batch: DataFrame, mark: Mark) -> D
     """Store a batch in place of the rows with the same keys, and return the batch for further use."""
     # This runs the batch exactly once, which the stream needs to advance its state even on a replay.
     changed = checkpoint(batch)
-    starts = table.spans_of(changed) if table.spans else None
-    table.rewrite(lambda old: with_replaced_keys(old, changed, keys), starts, mark)
+    table.upsert(changed, keys, mark)
     return changed
 
 
