@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.fuels import NAMED_FAMILIES, RENEWABLE_FAMILIES, fuel_family
@@ -71,7 +71,8 @@ def yearly_profile(readings: DataFrame) -> DataFrame:
             F.max_by("period", F.struct("amount", -F.unix_date("period"))).alias("peak_day"),
             F.max(ramp).alias("max_ramp"),
         )
-        .select(*SERIES, "year", "days", F.element_at("ascending", -1).alias("peak"), "peak_day", *percentiles, "max_ramp")
+        .withColumn("peak", F.element_at("ascending", -1))
+        .select(*SERIES, "year", "days", "peak", "peak_day", *percentiles, "max_ramp")
     )
 
 

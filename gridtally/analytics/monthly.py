@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import month_of
 from gridtally.functions.fuels import fuel_family
 from gridtally.operators.readings import daily_megawatthours
-from gridtally.operators.relational import first_rows, number_rows, with_group_totals
+from gridtally.operators.relational import first_rows, number_rows, spreads_evenly, with_group_totals
 from gridtally.schemas import SERIES
+from gridtally.session import checkpoint
 
 CORRECTED_SCHEMA = "month date, respondent_code string, fuel_type_code string, days int, megawatthours decimal(38,3)"
 
+_PEERS = ("month", "respondent_code", "timezone", "units")
 _TIME_LEVELS = ("month", "quarter", "year")
 
 
@@ -38,24 +40,32 @@ def fuel_mix_share(readings: DataFrame) -> DataFrame:
     """Each fuel's ``share`` and ``fuel_rank`` in a respondent's month, within one zone and unit.
 
     Shares are of the positive amounts, so storage that draws power has a negative one. Ties share a rank.
-    A respondent can have any number of fuel codes, so ranks come from one sort of all rows into ranges and
-    not from a window per respondent.
     """
-    peers = ["month", "respondent_code", "timezone", "units"]
-    ordered = number_rows(monthly_series(readings).drop("days"), [*peers, F.desc("amount"), "fuel_type_code"])
-    position, amount = F.col("position"), F.col("amount")
+    months = checkpoint(monthly_series(readings).drop("days"))
+    ranked = _ranked_in_windows(months) if spreads_evenly(months, _PEERS) else _ranked_in_ranges(months)
+    share = F.col("amount").cast("double") / F.col("generated")
+    return ranked.select("month", *SERIES, "amount", share.alias("share"), F.col("fuel_rank").cast("int"))
+
+
+def _ranked_in_windows(months: DataFrame) -> DataFrame:
+    peers = Window.partitionBy(*_PEERS)
+    fuel_rank = F.rank().over(peers.orderBy(F.desc("amount")))
+    return months.withColumns({"fuel_rank": fuel_rank, "generated": F.sum(_positive_amount()).over(peers)})
+
+
+def _ranked_in_ranges(months: DataFrame) -> DataFrame:
+    """The same for a respondent with too many fuel codes for one task: ranks from one sort of all rows."""
+    position = F.col("position")
     block = F.shiftright(position, 16)
-    in_peers = with_group_totals(
-        ordered, peers, block, {"first_peer": (F.min, position), "generated": (F.sum, F.when(amount > 0, amount))}
-    )
-    in_ties = with_group_totals(in_peers, [*peers, "amount"], block, {"first_tied": (F.min, position)})
-    return in_ties.select(
-        "month",
-        *SERIES,
-        "amount",
-        (amount.cast("double") / F.col("generated")).alias("share"),
-        (F.col("first_tied") - F.col("first_peer") + 1).cast("int").alias("fuel_rank"),
-    )
+    ordered = number_rows(months, [*_PEERS, F.desc("amount"), "fuel_type_code"])
+    of_peers = {"first_peer": (F.min, position), "generated": (F.sum, _positive_amount())}
+    in_peers = checkpoint(with_group_totals(ordered, _PEERS, block, of_peers))
+    in_ties = with_group_totals(in_peers, [*_PEERS, "amount"], block, {"first_tied": (F.min, position)})
+    return in_ties.withColumn("fuel_rank", F.col("first_tied") - F.col("first_peer") + 1)
+
+
+def _positive_amount() -> Column:
+    return F.when(F.col("amount") > 0, F.col("amount"))
 
 
 def top_respondents(readings: DataFrame, count: int = 5) -> DataFrame:

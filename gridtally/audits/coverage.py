@@ -88,8 +88,9 @@ def reconcile_with_source(feed: DataFrame, facts: DataFrame) -> DataFrame:
     return (
         both.groupBy(*RECORD_KEY)
         .agg(F.max("source").alias("source"), F.max("fact").alias("fact"))
-        .select(*RECORD_KEY, source_amount.alias("source_amount"), fact_amount.alias("fact_amount"), status.alias("status"))
+        .withColumns({"source_amount": source_amount, "fact_amount": fact_amount, "status": status})
         .where(F.col("status").isNotNull())
+        .drop("source", "fact")
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import month_of
-from gridtally.operators.readings import zone_choice
+from gridtally.operators.readings import PLANT, zone_choice
+from gridtally.operators.relational import grouped_if_even
 from gridtally.schemas import RECORD_KEY
 
 LABEL_HISTORY_SCHEMA = (
@@ -25,7 +26,7 @@ _LABELLED_CODES = {
 def revision_history(facts: DataFrame) -> DataFrame:
     """One row each time a load gave a day of a series another amount than the load before it did."""
     loads = (
-        facts.where(F.col("period").isNotNull())
+        grouped_if_even(facts.where(F.col("period").isNotNull()), RECORD_KEY)
         .groupBy(*RECORD_KEY, "loaded_at")
         .agg(F.max("amount_generated").alias("new_amount"))
     )
@@ -97,12 +98,16 @@ def overcount(facts: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("loaded_at", "amount_generated"))["amount_generated"]
     readings = (
-        facts.where(F.col("period").isNotNull())
+        grouped_if_even(facts.where(F.col("period").isNotNull()), PLANT)
         .groupBy(F.xxhash64(*RECORD_KEY), *RECORD_KEY)
-        .agg(F.count("*").alias("fact_rows"), F.sum("amount_generated").alias("published"), latest.alias("without_repeats"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.sum("amount_generated").alias("published"),
+            latest.alias("without_repeats"),
+        )
     )
     carried = [F.sum(name).alias(name) for name in ("fact_rows", "published", "without_repeats")]
-    days = readings.groupBy("period", "respondent_code", "fuel_type_code", "units").agg(
+    days = readings.groupBy("period", *PLANT, "units").agg(
         *carried, zone_choice(F.col("without_repeats")).alias("one_zone")
     )
     return days.groupBy(month_of("period").alias("month"), "respondent_code", "units").agg(

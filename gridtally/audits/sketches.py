@@ -20,6 +20,7 @@ QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 # 2**15 HyperLogLog registers give a standard error of 0.6 percent in at most 32 KB.
 _REGISTER_BITS = 15
 _EXACT_DOUBLES = 2**53
+_MOST_TASKS = 10_000
 
 
 def key_summaries(facts: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def key_summaries(facts: DataFrame) -> DataFrame:
     Summaries of different deliveries can be stored side by side; ``distinct_keys`` combines them.
     """
     return (
-        facts.where(F.col("period").isNotNull())
-        .select(month_of("period").alias("month"), _key_hash(SERIES).alias("series"), _key_hash(RECORD_KEY).alias("key"))
+        _to_sketch(facts, "period")
+        .withColumns({"month": month_of("period"), "series": _key_hash(SERIES), "key": _key_hash(RECORD_KEY)})
         .groupBy("month")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -57,7 +58,7 @@ def amount_quantiles(
     Its place in the group's order is off by at most ``rank_error`` of the group's size.
     """
     group = ["fuel_family", "units"]
-    amounts = facts.where(F.col("amount_generated").isNotNull()).select(
+    amounts = _to_sketch(facts, "amount_generated").select(
         fuel_family().alias("fuel_family"), "units", "amount_generated"
     )
     as_double = F.col("amount_generated").cast("double")
@@ -89,13 +90,18 @@ def heavy_respondents(facts: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.lit(math.ceil(35 / min_share)),
     )
     return (
-        facts.where(F.col("respondent_code").isNotNull())
+        _to_sketch(facts, "respondent_code")
         .agg(heaviest.alias("heaviest"), F.count("*").alias("total_rows"))
         .select(F.inline("heaviest").alias("respondent_code", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= reported_share * F.col("total_rows"))
     )
 
 
+def _to_sketch(facts: DataFrame, required: str) -> DataFrame:
+    """The facts that have a value in ``required``, in few enough tasks for one to merge all their sketches."""
+    return facts.where(F.col(required).isNotNull()).coalesce(_MOST_TASKS)
+
+
 def _key_hash(columns: Sequence[str]) -> Column:
     """Spark's hashes skip nulls, so each column also contributes whether it is null."""
     return F.xxhash64(*columns, *[F.isnull(name) for name in columns])

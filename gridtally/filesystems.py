@@ -30,13 +30,13 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The last part of each path that matches a glob, in ascending order."""
-        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or []]
+        """The names that match a glob, in ascending order."""
+        return [self._name_of(match, pattern) for match in self._fs.globStatus(self._child(pattern)) or []]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names(pattern)``, without bringing the others into Python."""
         matches = self._fs.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
+        return self._name_of(matches[-1], pattern) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -59,6 +59,10 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._root, name)
 
+    @staticmethod
+    def _name_of(match, pattern: str) -> str:
+        return "/".join(match.getPath().toString().rsplit("/", pattern.count("/") + 1)[1:])
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme spelled out, so that a task resolves it as Spark itself would."""

@@ -78,8 +78,9 @@ def record_structs(valid_json: Column, fields: Sequence[Field]) -> Column:
 
     def from_members(members: Column) -> Column:
         def as_struct(texts: Column) -> Column:
-            values = [members[f.key] if f.type == AMOUNT else texts[index] for index, f in enumerate(fields)]
-            return F.struct(*values)
+            return F.struct(
+                *[members[field.key] if field.type == AMOUNT else texts[index] for index, field in enumerate(fields)]
+            )
 
         keys = F.lit([field.key for field in fields])
         return evaluated_once(F.transform(keys, lambda key: variant_text(members[key])), as_struct)
@@ -99,8 +100,11 @@ def field_texts(record: Column, fields: Sequence[Field]) -> list[Column]:
 
     Keys are matched exactly. A missing key gives null, and so does every field of a record that is no object.
     """
-    values = {field: record[field.column] for field in fields}
-    return [(variant_text(v) if field.type == AMOUNT else v).alias(field.column) for field, v in values.items()]
+
+    def text_of(field: Field) -> Column:
+        return variant_text(record[field.column]) if field.type == AMOUNT else record[field.column]
+
+    return [text_of(field).alias(field.column) for field in fields]
 
 
 def variant_text(value: Column) -> Column:
@@ -147,7 +151,3 @@ def _records_type(fields: Sequence[Field], names: Sequence[str]) -> str:
         for field, name in zip(fields, names)
     ]
     return f"array<struct<{', '.join(members)}>>"
-
-
-def _named(fields: Sequence[Field], texts: Sequence[Column]) -> Column:
-    return F.struct(*[text.alias(field.column) for field, text in zip(fields, texts)])

@@ -33,7 +33,8 @@ def family_sums(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
         & F.col("respondent_code").isNotNull()
         & F.col("family").isin(*FAMILIES)
     )
-    sums = [F.sum(F.when(F.col("family") == family, F.col("amount").cast("double")).otherwise(0.0)) for family in FAMILIES]
+    amount = F.col("amount").cast("double")
+    sums = [F.sum(F.when(F.col("family") == family, amount).otherwise(0.0)) for family in FAMILIES]
     return generated.groupBy(*keys).agg(F.array(*sums).alias("sums"))
 
 

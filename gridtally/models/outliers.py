@@ -24,11 +24,11 @@ def clipped_outliers(
     """
     clip = partial(_clip, deviations=deviations, max_passes=max_passes)
     removed = map_arrays(clip, "array<struct<index: int, removed_in: int, score: double>>", as_doubles("amounts"))
-    index = F.col("index")
     return (
         series_histories(readings, min_days)
         .select("*", F.inline(removed))
-        .select(*SERIES, F.col("periods")[index].alias("period"), F.col("amounts")[index].alias("amount"), "removed_in", "score")
+        .withColumns({"period": F.get("periods", "index"), "amount": F.get("amounts", "index")})
+        .select(*SERIES, "period", "amount", "removed_in", "score")
     )
 
 

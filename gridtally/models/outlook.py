@@ -141,7 +141,8 @@ def _correlation(errors: DataFrame) -> float:
     forecasts = errors.groupBy("month", "horizon").agg(
         *[F.sum(name).cast("double").alias(name) for name in ("errors", "summed", "squared")]
     )
-    mean_product = F.try_divide(F.sum(F.pow("summed", 2) - F.col("squared")), F.sum(F.col("errors") * (F.col("errors") - 1)))
+    pairs = F.sum(F.col("errors") * (F.col("errors") - 1))
+    mean_product = F.try_divide(F.sum(F.pow("summed", 2) - F.col("squared")), pairs)
     (correlation,) = forecasts.agg(F.try_divide(mean_product * F.sum("errors"), F.sum("squared"))).first()
     return min(max(correlation or 0.0, 0.0), 1.0)
 

@@ -46,8 +46,8 @@ def nearest_mixes(mixes: DataFrame, count: int, tolerance: float, fan_out: int =
         worst = peers.where(F.col("place") == count).select("code", F.col("similarity").alias("worst"))
         promising = searching.join(worst, "code").where(F.col("at_most") > F.col("worst") + tolerance)
         first_inner = F.col("box").cast("bigint") * fan_out
-        inner = promising.select("code", "mix", F.explode(F.sequence(first_inner, first_inner + fan_out - 1)).alias("box"))
-        searching = checkpoint(_visit(inner, boxes))
+        inner = F.explode(F.sequence(first_inner, first_inner + fan_out - 1)).alias("box")
+        searching = checkpoint(_visit(promising.select("code", "mix", inner), boxes))
         peers = checkpoint(_best(searching.unionByName(peers, allowMissingColumns=True), count))
     return peers.select("code", "place", "peer_code", "similarity")
 

@@ -27,7 +27,7 @@ def level_shifts(readings: DataFrame, min_side: int = 28, min_strength: float =
     return (
         series_histories(ranks, 2 * min_side)
         .select(*SERIES, "periods", F.inline(cuts))
-        .select(*SERIES, F.col("periods")[F.col("index")].alias("period"), "depth", "strength")
+        .select(*SERIES, F.get("periods", "index").alias("period"), "depth", "strength")
     )
 
 

@@ -12,6 +12,7 @@ that point and change nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.file_names import page_file_name
 from gridtally.operators.documents import with_envelope_figures
 from gridtally.operators.relational import first_rows
+from gridtally.session import checkpoint
 
 ACCEPTED = "accepted"
 COMPLETE = "complete"
@@ -50,6 +52,11 @@ class PagingRules:
 DEFAULT_RULES = PagingRules()
 
 
+class Paging(NamedTuple):
+    outcomes: DataFrame
+    pages: DataFrame
+
+
 def is_server_error(status: Column) -> Column:
     return status >= 500
 
@@ -85,6 +92,13 @@ def restart_runs(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def follow_runs(runs: DataFrame, answers: DataFrame, rules: PagingRules = DEFAULT_RULES) -> Paging:
+    """Both ``run_outcomes`` and ``accepted_pages``, from one pass over the answers."""
+    steps = checkpoint(page_steps(runs, answers, rules))
+    outcomes = checkpoint(run_outcomes(runs, steps, rules))
+    return Paging(outcomes, accepted_pages(steps, outcomes, rules))
+
+
 def judge_answers(answers: DataFrame) -> DataFrame:
     """Each answer's key, ``verdict`` and reported ``total``. Bodies are parsed here and go no further."""
     status = F.col("status")
@@ -202,6 +216,7 @@ def accepted_pages(steps: DataFrame, outcomes: DataFrame, rules: PagingRules = D
         .select(
             *ANSWER_KEY,
             page.alias("page"),
+            "run_ts",
             "respondent",
             "first_day",
             "last_day",

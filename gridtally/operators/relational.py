@@ -61,6 +61,14 @@ def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
     return max(loads, default=0) * tasks <= 2 * sum(loads)
 
 
+def grouped_if_even(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` now if no group is hot, so that later steps within those groups need no shuffle.
+
+    Otherwise the rows stay where they are, and the next aggregate shrinks them before they move.
+    """
+    return rows.repartition(*keys) if spreads_evenly(rows, keys) else rows
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], together: Sequence[str] | None = None
 ) -> DataFrame:

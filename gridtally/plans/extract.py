@@ -14,7 +14,7 @@ from gridtally.operators.paging import COMPLETE, DEFAULT_RULES, PagingRules
 from gridtally.operators.relational import greatest_per_key
 from gridtally.session import checkpoint
 from gridtally.sinks.landing import land_pages
-from gridtally.sinks.table import Table
+from gridtally.sinks.table import Spans, Table
 from gridtally.sources.api import Api
 from gridtally.sources.stage import Stage
 
@@ -27,14 +27,16 @@ RUN_LOG_SCHEMA = (
     "start_offset bigint, start_attempt int, requests int, server_errors int, pages int, outcome string, "
     "stop_offset bigint, next_attempt int, error string"
 )
-PAGE_LOG_SCHEMA = "run_id bigint, page int, file_name string, retries int, total bigint, downloaded bigint"
+PAGE_LOG_SCHEMA = (
+    "run_id bigint, run_ts timestamp_ntz, page int, file_name string, retries int, total bigint, downloaded bigint"
+)
 
 
 class Extract:
     """Fetches runs from an API into a stage, and keeps two tables under ``log_path``.
 
-    ``run_log`` has one row each time a run is started or resumed, with how and where it ended.
-    ``page_log`` has one row per landed page, with its retries and the run's progress.
+    ``run_log`` has one row each time a run is started or resumed, with the number of that ``job`` and
+    how and where the run ended. ``page_log`` has one row per landed page, with its retries and the run's progress.
     """
 
     def __init__(
@@ -44,7 +46,7 @@ class Extract:
         self.stage = stage
         self.rules = rules
         self.run_log = Table(spark, f"{log_path}/runs", RUN_LOG_SCHEMA)
-        self.page_log = Table(spark, f"{log_path}/pages", PAGE_LOG_SCHEMA)
+        self.page_log = Table(spark, f"{log_path}/pages", PAGE_LOG_SCHEMA, Spans("run_ts"))
 
     def run(self, runs: DataFrame) -> DataFrame:
         """Carry out those of ``runs`` that are not in the log yet, and return their log rows.
@@ -60,24 +62,23 @@ class Extract:
     def failed_runs(self) -> DataFrame:
         """The latest log row of each run that is not complete."""
         logged = self.run_log.read()
-        latest = greatest_per_key(logged, ["run_id"], logged.drop("run_id").columns)
+        latest = greatest_per_key(logged, ["run_id"], ["job", *logged.drop("run_id", "job").columns])
         return latest.where(F.col("outcome") != COMPLETE)
 
     def _fetch_and_land(self, runs: DataFrame) -> DataFrame:
         answers = self.api.answers(runs, self.rules)
-        steps = checkpoint(paging.page_steps(runs, answers, self.rules))
-        outcomes = checkpoint(paging.run_outcomes(runs, steps, self.rules))
-        pages = paging.accepted_pages(steps, outcomes, self.rules)
+        outcomes, pages = paging.follow_runs(runs, answers, self.rules)
 
         failed_writes = land_pages(paging.with_bodies(pages, answers), self.stage)
-        if not failed_writes.isEmpty():
+        if failed_writes.isEmpty():
+            outcomes = outcomes.withColumn("error", F.lit(None))
+        else:
             outcomes, pages = self._end_at_failed_writes(outcomes, pages, failed_writes)
 
         # The run log goes last: a job that stops before it is simply done again.
         self.page_log.append_missing(pages)
         before = self.run_log.version
-        entries = outcomes.withColumn("job", F.lit(before + 1)).to(self.run_log.schema)
-        self.run_log.append(entries)
+        self.run_log.append(outcomes.withColumn("job", F.lit(before + 1)))
         _log_summary(outcomes)
         return self.run_log.added_since(before)
 

@@ -98,7 +98,7 @@ class Warehouse:
         """
         unloaded = (
             list_files(self.spark, stage)
-            .join(self.raw.read(), "file_name", "anti")
+            .join(self.raw.read().select("file_name").distinct(), "file_name", "anti")
             .join(self.bad_files.read(), ["file_name", "modified_at"], "anti")
         )
         files = read_files(unloaded, stage)

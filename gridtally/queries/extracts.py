@@ -15,7 +15,7 @@ from gridtally.plans.extract import Extract, plan_runs
 from gridtally.queries import shared_sql as sql
 from gridtally.queries.fact_audits import MISSING_DAY_GAPS_SQL
 from gridtally.queries.workspace import empty_stage, new_warehouse
-from gridtally.session import checkpoint, work_folder
+from gridtally.session import work_folder
 from gridtally.sinks.landing import land_pages
 from gridtally.sources.api import Api, LiveApi, RecordedApi
 from gridtally.sources.dataset import read_facts, read_table
@@ -173,9 +173,7 @@ def _started_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs = _started_runs(spark, data_dir)
-    steps = checkpoint(paging.page_steps(runs, read_table(spark, data_dir, "api_responses")))
-    return paging.accepted_pages(steps, paging.run_outcomes(runs, steps))
+    return paging.follow_runs(_started_runs(spark, data_dir), read_table(spark, data_dir, "api_responses")).pages
 
 
 def _recording(spark: SparkSession, data_dir: str) -> Api:

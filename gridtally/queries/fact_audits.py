@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.audits import coverage, history, sketches
+from gridtally.audits import consistency, coverage, history, sketches
 from gridtally.audits.drift import schema_drift
 from gridtally.audits.profile import column_profile
+from gridtally.operators.readings import PLANT
 from gridtally.queries import shared_sql as sql
 from gridtally.schemas import FIELDS, TEXT
 from gridtally.session import work_folder
 from gridtally.sinks.table import Table
-from gridtally.sources.dataset import read_facts, read_table
+from gridtally.sources.dataset import read_facts, read_readings, read_table
 
 SCHEMA_DRIFT_PROFILE_SQL = f"""WITH {sql.RAW_RECORDS}
 SELECT member.key AS json_key,
@@ -174,6 +175,34 @@ def rollup_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.overcount(read_facts(spark, data_dir))
 
 
+ZONE_DISAGREEMENTS_SQL = f"""WITH {sql.READINGS}
+SELECT period, respondent_code, fuel_type_code, units,
+       first(timezone ORDER BY amount, timezone NULLS FIRST) AS low_zone, min(amount) AS low_amount,
+       last(timezone ORDER BY amount, timezone NULLS FIRST) AS high_zone, max(amount) AS high_amount
+FROM readings
+GROUP BY ALL
+HAVING (high_amount - low_amount) * 4 > max(abs(amount))"""
+
+
+def zone_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a respondent's time zones disagree by more than a quarter about the same fuel."""
+    return consistency.zone_disagreements(read_readings(spark, data_dir, PLANT))
+
+
+MIXED_UNITS_SQL = f"""WITH {sql.READINGS}
+SELECT month, respondent_code, fuel_type_code, count(*) AS distinct_units,
+       last(units ORDER BY uses, units NULLS FIRST) AS main_units, (sum(uses) - max(uses))::BIGINT AS other_readings
+FROM (SELECT {sql.MONTH} AS month, respondent_code, fuel_type_code, units, count(*) AS uses
+      FROM readings GROUP BY ALL)
+GROUP BY ALL
+HAVING distinct_units > 1"""
+
+
+def mixed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a respondent reported a fuel in several units, which splits its rollup total."""
+    return consistency.mixed_units(read_readings(spark, data_dir, PLANT))
+
+
 FACT_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{field.column}' AS column_name, count(*) AS total_rows, count(*) - count(v) AS null_rows,
        count(DISTINCT v) AS distinct_values, min(v)::VARCHAR AS min_value, max(v)::VARCHAR AS max_value,

@@ -9,16 +9,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-RUNTIME_DEFAULTS = {
-    # Facts compress to a few bytes per row. Spark's 4 MB floor on a split would give a million to one task.
-    "spark.sql.files.openCostInBytes": "131072",
-    # The streams never expire a key, so their state has to live on disk and not on the heap.
+# The streams never expire a key, so their state has to live on disk and not on the heap.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Facts compress to a few bytes per row. At the sizes that fit one machine, Spark's own thresholds would give
+# millions of rows to one task and leave the other cores idle.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+}
+
 
 def build_session(app_name: str = "gridtally", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Master and sizes come from ``spark-submit`` or from ``settings``."""
@@ -33,8 +40,9 @@ def build_session(app_name: str = "gridtally", settings: dict[str, str] | None =
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Set ``RUNTIME_DEFAULTS`` where the session has no value of its own. None of them changes a result."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    """Set the defaults above where the session has no value of its own. None of them changes a result."""
+    defaults = STATE_DEFAULTS | (SINGLE_MACHINE_DEFAULTS if _is_single_machine(spark) else {})
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -47,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gridtally-")
     if context.getCheckpointDir() is None:
@@ -74,3 +82,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -27,11 +27,13 @@ from gridtally.filesystems import Folder
 from gridtally.operators.relational import fits_broadcast, join_on_keys, sized_for_join
 
 Grain = Literal["day", "month"]
+Audit = Callable[[DataFrame], None]
 
 # A file stream skips files that are much older than the newest it has seen, unless it is told not to.
 ANY_FILE_AGE = "36500d"
 
 _CONTENTS_FILE = "_contents.json"
+_DATA_FOLDERS = ("commit=*/rows", "commit=*/span=*", "_pending-*")
 _NULL_SPAN = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -96,8 +98,7 @@ class Table:
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that ``replace_keys`` would delete. Only the spans of ``keys`` are opened."""
-        candidates = self.read_spans(self.spans_of(keys)) if self.spans else self.read()
-        return join_on_keys(candidates, sized_for_join(keys), keys.columns, "semi")
+        return join_on_keys(self._read_spans_of(keys), sized_for_join(keys), keys.columns, "semi")
 
     def added_since(self, version: int) -> DataFrame:
         """The rows in folders that were written after ``version``."""
@@ -106,8 +107,9 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream. Rows of one commit arrive in one batch."""
+        self._folder.create()
         reader = self.spark.readStream.schema(self.schema)
-        return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(self._created_path())
+        return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(self.path)
 
     def spans_of(self, rows: DataFrame) -> list[date | None]:
         """The days or months that ``rows`` fall in. The calendar bounds their number."""
@@ -117,9 +119,12 @@ class Table:
         """The folders of Parquet files that make up the table, for readers other than this class."""
         return [f"{self.path}/{name}" for name in self._contents().folders]
 
-    def append(
-        self, rows: DataFrame, mark: Mark | None = None, audit: Callable[[DataFrame], None] | None = None
-    ) -> bool:
+    def unused_folders(self) -> list[str]:
+        """Replaced rows and failed writes. They are safe to delete once no job is reading or writing them."""
+        written = [name for pattern in _DATA_FOLDERS for name in self._folder.names(pattern)]
+        return [f"{self.path}/{name}" for name in _without(written, self._contents().folders)]
+
+    def append(self, rows: DataFrame, mark: Mark | None = None, audit: Audit | None = None) -> bool:
         """Add rows. ``audit`` sees them as read back from storage, and can raise to stop the commit.
 
         Like the other changes, returns False and does nothing if ``mark`` was applied before.
@@ -129,7 +134,9 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add rows as far as the table does not hold them equally often already."""
-        self.append(rows.to(self.schema).exceptAll(self.read()) if self.version else rows)
+        if self.version:
+            rows = rows.to(self.schema).exceptAll(self._read_spans_of(rows))
+        self.append(rows.hint("rebalance"))
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> bool:
         """Replace all rows. Readers see the old table or the new one, never a mix."""
@@ -163,12 +170,7 @@ class Table:
         return self.replace_keys(rows.select(*keys), rows, mark)
 
     def _commit(
-        self,
-        base: _Contents,
-        kept: list[str],
-        rows: DataFrame,
-        mark: Mark | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        self, base: _Contents, kept: list[str], rows: DataFrame, mark: Mark | None = None, audit: Audit | None = None
     ) -> bool:
         if mark and mark.source in base.positions and mark.position <= base.positions[mark.source]:
             return False
@@ -193,6 +195,9 @@ class Table:
             raise ConcurrentChange(f"version {base.version + 1} of {self.path} was written by another job")
         return True
 
+    def _read_spans_of(self, rows: DataFrame) -> DataFrame:
+        return self.read_spans(self.spans_of(rows)) if self.spans else self.read()
+
     def _with_span(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*self.schema.names).to(self.schema)
         return typed.withColumn("span", self.spans.start()) if self.spans else typed
@@ -207,7 +212,7 @@ class Table:
             rows.write.parquet(f"{self.path}/{folder}/rows")
             return ["/rows"]
         rows.write.partitionBy("span").parquet(f"{self.path}/{folder}")
-        return [f"/{name}" for name in self._folder.names(f"{folder}/span=*")]
+        return [name.removeprefix(folder) for name in self._folder.names(f"{folder}/span=*")]
 
     def _contents(self, version: int | None = None) -> _Contents:
         version = self.version if version is None else version
@@ -231,10 +236,6 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*[f"{self.path}/{name}" for name in folders])
 
-    def _created_path(self) -> str:
-        self._folder.create()
-        return self.path
-
 
 def _without(folders: list[str], dropped: list[str]) -> list[str]:
     return sorted(set(folders) - set(dropped))

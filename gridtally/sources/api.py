@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from gridtally.operators.paging import PagingRules
+from gridtally.operators.relational import fits_broadcast
 from gridtally.schemas import ANSWER_SCHEMA
 from gridtally.sinks.table import Table
 from gridtally.sources.http import Endpoint, fetch_runs
@@ -30,6 +31,10 @@ class RecordedApi:
     recording: DataFrame
 
     def answers(self, runs: DataFrame, rules: PagingRules) -> DataFrame:
+        wanted = runs.select("run_id")
+        # Picking out a few runs spares parsing the others' answers, but is not worth a shuffle of bodies.
+        if fits_broadcast(wanted):
+            return self.recording.join(wanted.hint("broadcast"), "run_id", "semi")
         return self.recording
 
 

@@ -6,15 +6,15 @@ its input is ordered or split into deliveries, and it resumes from its folder af
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.operators.records import BAD_RECORD_SCHEMA, OK, bad_records, cast_raw, good_facts
-from gridtally.operators.relational import greatest_per_key
+from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw, good_facts
+from gridtally.operators.relational import greatest_per_key, join_on_keys
 from gridtally.operators.rollup import counted_rollup
 from gridtally.schemas import AMOUNT, FACT_SCHEMA, RECORD_KEY, ROLLUP_KEY, ROLLUP_SCHEMA, SERIES, text_schema
-from gridtally.session import checkpoint
-from gridtally.sinks.table import Mark, Spans, Table
+from gridtally.session import cached, checkpoint
+from gridtally.sinks.table import Grain, Mark, Spans, Table
 from gridtally.streaming.runner import LiveTable, StreamJob, upserted_table
 
 BOARD_SCHEMA = f"{text_schema(SERIES)}, period date, amount_generated {AMOUNT}, loaded_at timestamp_ntz"
@@ -34,22 +34,27 @@ def latest_readings(facts: DataFrame, folder: str) -> LiveTable:
     return upserted_table(leading, folder, BOARD_SCHEMA, SERIES)
 
 
-def distinct_facts(raw: DataFrame, folder: str) -> LiveTable:
+def distinct_facts(raw: DataFrame, folder: str, grain: Grain = "month") -> LiveTable:
     """The facts of raw documents without those seen before, so that a rerun extract does not double a day.
 
-    A fact repeats another if its period, series and amount are the same; a revised amount is new. Bad
-    records go to the table ``quarantine`` in the same folder.
+    A fact repeats another if its period, series and amount are the same; a revised amount is new. The table
+    itself remembers what was seen, and a delivery looks up only the days or months that it touches. A state
+    store would have to hold an uncompressed second copy of every fact for ever.
     """
-    facts = Table(raw.sparkSession, f"{folder}/table", FACT_SCHEMA, Spans("period"))
-    quarantine = Table(raw.sparkSession, f"{folder}/quarantine", BAD_RECORD_SCHEMA)
-
-    records = cast_raw(raw)
-    is_fact = F.col("status") == OK
-    unseen_or_bad = records.where(is_fact).dropDuplicates(list(REPEAT_KEY)).union(records.where(~is_fact))
+    facts = Table(raw.sparkSession, f"{folder}/table", FACT_SCHEMA, Spans("period", grain))
+    quarantine = quarantine_of(raw.sparkSession, folder)
+    labels = [name for name in facts.schema.names if name not in REPEAT_KEY]
 
     def store(batch: DataFrame, mark: Mark) -> None:
-        batch = checkpoint(batch)
-        facts.append(good_facts(batch), mark)
-        quarantine.append(bad_records(batch).hint("rebalance"), mark)
+        with cached(batch) as records:
+            offered = checkpoint(greatest_per_key(good_facts(records), REPEAT_KEY, labels))
+            quarantine.append(bad_records(records).hint("rebalance"), mark)
+        seen = facts.read_keys(offered.select(*REPEAT_KEY))
+        facts.append(join_on_keys(offered, seen.hint("merge"), REPEAT_KEY, "anti"), mark)
+
+    return LiveTable(facts, StreamJob("stream", cast_raw(raw), store, f"{folder}/checkpoint"))
+
 
-    return LiveTable(facts, StreamJob("stream", unseen_or_bad, store, f"{folder}/checkpoint"))
+def quarantine_of(spark: SparkSession, folder: str) -> Table:
+    """The bad records that ``distinct_facts`` has set aside in ``folder``."""
+    return Table(spark, f"{folder}/quarantine", BAD_RECORD_SCHEMA)

@@ -6,8 +6,10 @@ there is no watermark. Bodies are never read.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,15 +129,13 @@ def link_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
     without a link to the one after closes it, so in time order openings and closings alternate.
     """
     busy = slots.groupBy("slot_start").agg(*_time_range("first_at", "last_at"))
-    borders = F.array(
-        F.struct(F.col("slot_start").alias("border"), F.lit(None).alias("before"), F.col("first_at").alias("after")),
-        F.struct((F.col("slot_start") + gap).alias("border"), F.col("last_at").alias("before"), F.lit(None).alias("after")),
-    )
+    starts = busy.select(F.col("slot_start").alias("border"), F.col("first_at").alias("after"))
+    finishes = busy.select((F.col("slot_start") + gap).alias("border"), F.col("last_at").alias("before"))
     linked = F.coalesce(F.col("after") <= F.col("before") + gap, F.lit(False))
     closing = F.when(F.col("before").isNotNull(), F.col("border") - gap)
     opening = F.when(F.col("after").isNotNull(), F.col("border"))
     ends = (
-        busy.select(F.inline(borders))
+        starts.unionByName(finishes, allowMissingColumns=True)
         .groupBy("border")
         .agg(F.max("before").alias("before"), F.max("after").alias("after"))
         .where(~linked)
@@ -160,7 +160,14 @@ def link_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _once_each(answers: DataFrame) -> DataFrame:
-    return answers.drop("body").dropDuplicates(list(ANSWER_KEY))
+    """Streaming deduplication shuffles every copy of an answer to one task, so copies are thinned out first."""
+
+    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    slim = answers.drop("body")
+    return slim.mapInArrow(distinct_rows, slim.schema).dropDuplicates(list(ANSWER_KEY))
 
 
 def _time_range(earliest: str, latest: str) -> list[Column]:

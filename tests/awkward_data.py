@@ -6,7 +6,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-from tests.support import answer, envelope, fact, record, run
+from tests.support import answer, envelope, fact, landed, record, run
 
 PERIODS = ["2024-12-31", "2024-12-31", "2025-01-01", "2024-02-29", "1500-03-01", None]
 BAD_PERIODS = ["2023-02-29", "2024-12", "2024-1-05", " 2024-12-31", "2024-12-31\n", "0000-01-01", "٢٠٢٤-١٢-٣١", ""]
@@ -121,7 +121,7 @@ def _files(chance: random.Random) -> list[dict]:
     contents |= {f"odd{index}_0.json": text for index, text in enumerate(BROKEN_JSON + NO_RECORDS)}
     contents |= {f"run{index // 3}_{index % 3}.json": _envelope(chance) for index in range(45)}
     times = [datetime(1999, 1, 1), datetime(2025, 2, 28, 23, 59, 59, 999999), datetime(2025, 3, 1)]
-    return [{"file_name": name, "content": text, "modified_at": chance.choice(times)} for name, text in contents.items()]
+    return [landed(name, text, chance.choice(times)) for name, text in contents.items()]
 
 
 def _raw(chance: random.Random, files: list[dict]) -> list[dict]:
@@ -161,7 +161,10 @@ def _facts(chance: random.Random) -> list[dict]:
         for _ in range(1500)
     ]
     rows = [row for row in rows if (row["respondent_code"], row["period"]) != ("CA", date(2024, 12, 31))]
-    revised = [row | {"amount_generated": chance.choice([7, 8, None]), "loaded_at": chance.choice(loads)} for row in rows[:300] * 2]
+    revised = [
+        row | {"amount_generated": chance.choice([7, 8, None]), "loaded_at": chance.choice(loads)}
+        for row in rows[:300] * 2
+    ]
 
     daily = []
     for respondent in ("LONG", None):

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "gridtally tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

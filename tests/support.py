@@ -42,6 +42,10 @@ def envelope(*records, total=None, **format_options) -> str:
     return json.dumps(body, **format_options)
 
 
+def landed(file_name: str, content, modified_at=LOADED_AT) -> dict:
+    return {"file_name": file_name, "modified_at": modified_at, "content": content}
+
+
 def feed_row(**fields) -> dict:
     return {key.replace("-", "_"): value for key, value in record(**fields).items()}
 
@@ -122,7 +126,7 @@ def run_sql(statement: str, data_dir: Path) -> pa.Table:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path) -> None:
     """Same columns, types and rows in any order. Only floating-point columns get a tolerance."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     exact = [field.name for field in actual.schema if field.type != pa.float64()]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()

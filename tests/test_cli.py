@@ -5,7 +5,7 @@ import pytest
 
 from gridtally import cli
 from gridtally.queries.catalog import catalog
-from gridtally.session import RUNTIME_DEFAULTS, apply_defaults, shared_folder, work_folder
+from gridtally.session import SINGLE_MACHINE_DEFAULTS, apply_defaults, shared_folder, work_folder
 from gridtally.sources.http import Endpoint
 from tests.support import bag, envelope, record
 
@@ -61,4 +61,4 @@ def test_defaults_give_way_to_the_sessions_own_settings(spark, setting):
     key = "spark.sql.files.openCostInBytes"
     setting(key, "999")
     apply_defaults(spark)
-    assert key in RUNTIME_DEFAULTS and spark.conf.get(key) == "999"
+    assert key in SINGLE_MACHINE_DEFAULTS and spark.conf.get(key) == "999"

@@ -34,8 +34,12 @@ ONE_RUN = {
 
 def scripted(run_id, *pages):
     """Answers from one list per page, of statuses and, for a good answer, its total as text."""
+
+    def status_and_body(step):
+        return (200, envelope(record(), total=step)) if isinstance(step, str) else (step, None)
+
     return [
-        answer(run_id, 5000 * page, attempt, *((200, envelope(record(), total=step)) if isinstance(step, str) else (step,)))
+        answer(run_id, 5000 * page, attempt, *status_and_body(step))
         for page, steps in enumerate(pages)
         for attempt, step in enumerate(steps, start=1)
     ]
@@ -89,7 +93,8 @@ def test_a_daily_run_lands_the_day_before_under_its_stamp(spark, tmp_path):
     extract.run(frame(spark, [run(1)], "extract_runs"))
     names = [f"2024-03-01_16-10-00_2024-02-29_NY_{page}.json" for page in (0, 1)]
     assert sorted(path.name for path in (tmp_path / "stage").iterdir()) == names
-    assert bag(extract.page_log.read(), "file_name", "retries", "downloaded") == Counter(zip(names, (1, 0), (5000, 5001)))
+    logged = bag(extract.page_log.read(), "file_name", "retries", "downloaded")
+    assert logged == Counter([(names[0], 1, 5000), (names[1], 0, 5001)])
 
 
 def test_a_failed_run_is_reported_and_resumed_where_it_stopped(spark, tmp_path, caplog):
@@ -132,7 +137,7 @@ def test_the_live_client_makes_exactly_the_requests_that_the_rules_count(spark,
 
     live = LiveApi(endpoint, str(tmp_path), connections=3).answers(started, rules)
     recorded = frame(spark, tables["api_responses"], "api_responses")
-    outcomes = [paging.run_outcomes(started, paging.page_steps(started, answers, rules), rules) for answers in (live, recorded)]
+    outcomes = [paging.follow_runs(started, answers, rules).outcomes for answers in (live, recorded)]
     assert bag(outcomes[0]) == bag(outcomes[1])
     assert bag(live, "run_id") == dict(outcomes[1].select("run_id", "requests").collect())
 

@@ -12,7 +12,7 @@ from gridtally.plans.merges import KeyedFacts, MergedRollup
 from gridtally.plans.warehouse import Warehouse
 from gridtally.sinks.table import Mark
 from tests.awkward_data import awkward_tables
-from tests.support import bag, envelope, fact, feed_row, frame, record
+from tests.support import bag, envelope, fact, feed_row, frame, landed, record
 
 LATER = datetime(2024, 3, 1, 16, 25)
 
@@ -25,7 +25,8 @@ def facts(spark):
 @pytest.fixture(params=["month", "day"])
 def warehouse(spark, tmp_path, facts, request):
     made = Warehouse(spark, str(tmp_path), grain=request.param)
-    made.facts.append(facts(fact(amount=1), fact(fuel="WAT", amount=2), fact(respondent="CA", amount=3), fact(None, amount=4)))
+    history = facts(fact(amount=1), fact(fuel="WAT", amount=2), fact(respondent="CA", amount=3), fact(None, amount=4))
+    made.facts.append(history)
     return made
 
 
@@ -49,8 +50,7 @@ def test_the_newest_run_replaces_a_respondents_day(spark, warehouse):
         "2024-02-03_0.json": "{",
         "notes.json": envelope(record(respondent="CA")),
     }
-    rows = [{"file_name": name, "modified_at": LATER, "content": text} for name, text in contents.items()]
-    files = frame(spark, rows, "landed_files")
+    files = frame(spark, [landed(name, text) for name, text in contents.items()], "landed_files")
 
     replace_refetched_days(warehouse, files)
     stored = bag(warehouse.facts.read())
@@ -101,7 +101,9 @@ def test_an_export_reads_back_as_its_input(spark, tmp_path, facts):
     assert bag(spark.read.option("recursiveFileLookup", True).parquet(*folders)) == bag(history)
 
 
-@pytest.mark.parametrize(("month", "amounts"), [(date(2024, 1, 1), [10, 2, 3]), (None, [1, 2]), (date(2024, 2, 1), [1, 20, 3])])
+@pytest.mark.parametrize(
+    ("month", "amounts"), [(date(2024, 1, 1), [10, 2, 3]), (None, [1, 2]), (date(2024, 2, 1), [1, 20, 3])]
+)
 def test_one_month_is_rewritten_without_the_others(spark, tmp_path, facts, month, amounts):
     export = MonthlyExport(spark, str(tmp_path))
     export.write(facts(fact(amount=1), fact(date(2024, 2, 1), amount=2), fact(None, amount=3)))

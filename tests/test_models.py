@@ -97,7 +97,8 @@ def test_the_seasonal_fit_matches_numpy(readings):
     weekdays = [day if (FIRST_DAY + timedelta(days=day)).weekday() < 5 else None for day in range(700)]
     left_out = {"too short": range(364), "no weekends": weekdays}
 
-    found = seasonal_trend(readings(*[series(amounts, name) for name, amounts in (fitted | left_out).items()])).collect()
+    many = [series(amounts, name) for name, amounts in (fitted | left_out).items()]
+    found = seasonal_trend(readings(*many)).collect()
     assert {row.respondent_code for row in found} == set(fitted)
     for row in found:
         rows = series(fitted[row.respondent_code])
@@ -114,7 +115,8 @@ def test_the_seasonal_fit_matches_numpy(readings):
 @pytest.mark.parametrize("families_per_tile", [2, 3, 32])
 def test_correlations_do_not_depend_on_the_tiling(readings, families_per_tile):
     amounts = dict(zip("ABCDEFG", np.random.default_rng(3).integers(0, 100, (7, 40))))
-    found = family_correlations(readings(*[series(amounts[code], fuel=code) for code in amounts]), 30, families_per_tile)
+    many = [series(amounts[code], fuel=code) for code in amounts]
+    found = family_correlations(readings(*many), families_per_tile=families_per_tile)
     rows = sorted(found.select("family_a", "family_b", "correlation").collect())
     assert [row[:2] for row in rows] == list(combinations(amounts, 2))
     assert [row[2] for row in rows] == pytest.approx([np.corrcoef(amounts[a], amounts[b])[0, 1] for a, b, _ in rows])
@@ -133,7 +135,8 @@ def test_the_forecast_beats_repeating_yesterday(sample):
         pairs = [(float(row[column]), float(row.actual)) for row in rows]
         return np.mean([abs(guess - truth) / (abs(guess) + abs(truth) or 1) for guess, truth in pairs])
 
-    assert (result.model_error, result.baseline_error) == pytest.approx((mean_error("forecast"), mean_error("previous")))
+    assert result.model_error == pytest.approx(mean_error("forecast"))
+    assert result.baseline_error == pytest.approx(mean_error("previous"))
     assert result.model_error < 0.95 * result.baseline_error
 
 
@@ -141,7 +144,7 @@ def test_a_forecast_never_sees_its_own_day_or_later_ones(sample):
     new_year = date(2025, 1, 1)
     tampered = sample.withColumn("amount", F.when(F.col("period") >= new_year, 10**9).otherwise(F.col("amount")))
     honest, other = (
-        {row[:5]: row.forecast for row in backtest(rows, CHRISTMAS).forecasts.where(F.col("period") <= new_year).collect()}
+        {row[:5]: row.forecast for row in backtest(rows, CHRISTMAS).forecasts.collect() if row.period <= new_year}
         for rows in (sample, tampered)
     )
     assert other == pytest.approx(honest, rel=1e-9)
@@ -198,8 +201,9 @@ def test_clusters_explain_most_of_the_variety_in_mixes(sample, generation):
 @pytest.mark.parametrize("distinct", [1, 3, 5, 6])
 def test_there_are_fewer_clusters_only_for_fewer_distinct_mixes(readings, distinct):
     crowd = [series([size], f"gas {size}") for size in range(1, 200)]
-    others = [series([amount], f"mixed {n}", fuel) for n in range(1, distinct) for fuel, amount in [("NG", 10**6), ("SUN", n)]]
-    assignments = cluster_months(readings(*crowd, *others)).assignments
+    much_gas = [series([10**6], f"mixed {sun}") for sun in range(1, distinct)]
+    little_sun = [series([sun], f"mixed {sun}", "SUN") for sun in range(1, distinct)]
+    assignments = cluster_months(readings(*crowd, *much_gas, *little_sun)).assignments
     assert set(bag(assignments, "cluster_id")) == set(range(min(distinct, 5)))
     assert len(bag(assignments.where(F.col("respondent_code").startswith("gas")), "cluster_id")) == 1
 
@@ -230,7 +234,7 @@ def test_peers_match_comparing_everyone_with_everyone(spark, size, tolerance):
     sums = chance.dirichlet([0.3] * len(FAMILIES), size) * 1000
     sums[: size // 3] = sums[0]
     codes = [f"R{number}" for number in range(size)]
-    mixes = frame(spark, [{"code": code, "sums": row} for code, row in zip(codes, sums)], "code string, sums array<double>")
+    mixes = spark.createDataFrame(list(zip(codes, sums.tolist())), "code string, sums array<double>")
     assert_near_exact(nearest_mixes(mixes, 5, tolerance).collect(), sums, codes, tolerance)
 
 
@@ -241,7 +245,8 @@ def test_the_outlook_adds_up_at_every_level(sample):
 
     finest = outlook[~outlook.all_respondents & ~outlook.all_fuels]
     for kept in (["respondent_code"], ["fuel_family"], []):
-        level = outlook[(outlook.all_respondents != ("respondent_code" in kept)) & (outlook.all_fuels != ("fuel_family" in kept))]
+        level = outlook[outlook.all_respondents != ("respondent_code" in kept)]
+        level = level[level.all_fuels != ("fuel_family" in kept)]
         summed = finest.groupby(["month", *kept]).forecast.sum()
         assert dict(level.set_index(["month", *kept]).forecast) == pytest.approx(dict(summed))
 
@@ -250,9 +255,10 @@ def test_the_outlook_holds_on_a_year_that_it_has_not_seen(readings):
     chance = np.random.default_rng(4)
     days = [date(2021, 1, 1) + timedelta(days=offset) for offset in range(3 * 365)]
     months = np.array([12 * (day.year - 2021) + day.month - 1 for day in days])
+    season = 1 - 0.4 * np.cos(math.tau * np.arange(36) / 12)
     plants, actual = [series([500] * 400, "closed", "SUN", days[0])], {}
     for number in range(40):
-        rates = chance.uniform(500, 5000) * (1 - 0.4 * np.cos(math.tau * np.arange(36) / 12)) * chance.normal(1, 0.1, 36)
+        rates = chance.uniform(500, 5000) * season * chance.normal(1, 0.1, 36)
         seen = rates[months[:730]] * np.where(chance.random(730) < 0.003, 1000, 1)
         plants.append(series(seen, f"R{number}", "SUN", days[0]))
         actual |= {(f"R{number}", month - 23): rates[month] * np.sum(months == month) for month in range(24, 36)}

@@ -37,7 +37,8 @@ def test_group_totals_do_not_depend_on_the_salt(spark):
 @pytest.mark.parametrize("hot_rows", [0, 5000], ids=["even", "hot key"])
 def test_the_greatest_row_is_the_same_on_either_plan(spark, hot_rows):
     chance = random.Random(1)
-    keys = [(chance.choice([None, *range(200)]), chance.choice([None, 1, 2])) for _ in range(3000)] + [(0, 1)] * hot_rows
+    keys = [(chance.choice([None, *range(200)]), chance.choice([None, 1, 2])) for _ in range(3000)]
+    keys += [(0, 1)] * hot_rows
     values = [(*key, chance.choice([None, 1, 2]), chance.choice([None, 1, 2])) for key in keys]
     rows = spark.createDataFrame(values, "a int, b int, c int, d int")
 

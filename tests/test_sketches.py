@@ -41,11 +41,9 @@ def test_distinct_keys_are_within_five_percent(spark, dataset):
 
 
 def test_summaries_of_overlapping_deliveries_combine(spark, datasets):
-    facts = read_facts(spark, datasets / "sf0.001")
-    once, twice = (
-        sketches.distinct_keys(summaries).where("month IS NULL").first()
-        for summaries in (sketches.key_summaries(facts), sketches.key_summaries(facts).union(sketches.key_summaries(facts)))
-    )
+    summaries = sketches.key_summaries(read_facts(spark, datasets / "sf0.001"))
+    once = sketches.distinct_keys(summaries).where("month IS NULL").first()
+    twice = sketches.distinct_keys(summaries.union(summaries)).where("month IS NULL").first()
     assert twice.fact_rows == 2 * once.fact_rows
     assert twice.distinct_keys == pytest.approx(once.distinct_keys, rel=0.02)
 

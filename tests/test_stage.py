@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.plans.archive import Archive, ArchiveMismatch
 from gridtally.sinks.landing import land_pages, restore_files
 from gridtally.sources.stage import Stage, list_files, read_stage
-from tests.support import bag, envelope, files_under, frame, record
+from tests.support import bag, envelope, files_under, frame, landed, record
 
 FILE_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
 PAGE_SCHEMA = "run_id bigint, page int, file_name string, body string"
@@ -27,8 +27,7 @@ def files(spark):
 
 def pages(spark, *keys):
     body = envelope(record(), indent=2)
-    rows = [{"run_id": run_id, "page": page, "file_name": f"{run_id}_{page}.json", "body": body} for run_id, page in keys]
-    return frame(spark, rows, PAGE_SCHEMA)
+    return spark.createDataFrame([(run_id, page, f"{run_id}_{page}.json", body) for run_id, page in keys], PAGE_SCHEMA)
 
 
 @pytest.mark.parametrize("shards", [1, 3])
@@ -85,7 +84,7 @@ def test_an_archive_restores_the_stage_and_holds_each_file_once(spark, tmp_path,
 def test_an_archive_restores_the_newest_version_of_a_rewritten_file(spark, tmp_path, files):
     archive = Archive(spark, str(tmp_path / "archive"))
     archive.add(files)
-    archive.add(frame(spark, [{"file_name": "plain.json", "modified_at": datetime(2026, 1, 1), "content": b"1"}], FILE_SCHEMA))
+    archive.add(frame(spark, [landed("plain.json", b"1", datetime(2026, 1, 1))], FILE_SCHEMA))
     archive.restore(Stage.at(spark, str(tmp_path / "copy")))
     assert archive.table.read().count() == len(FILES) + 1
     assert (tmp_path / "copy" / "plain.json").read_text() == "1"

@@ -85,7 +85,7 @@ def test_repeats_are_remembered_across_restarts_and_revisions_pass(spark, tmp_pa
         deliver("raw_documents", {"file_name": name, "json_data": document, "loaded_at": LOADED_AT})
         stored = catch_up(facts.distinct_facts, "raw_documents")
     assert bag(stored, "amount_generated") == Counter([13, 14, None])
-    assert bag(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "job" / "quarantine")), "file_name") == Counter(["first", "rerun"])
+    assert bag(facts.quarantine_of(spark, str(tmp_path / "job")).read(), "file_name") == Counter(["first", "rerun"])
 
 
 def test_health_counts_a_repeated_answer_once_however_late(deliver, catch_up):
@@ -107,14 +107,15 @@ def test_an_answer_may_come_before_its_run_and_a_verdict_may_change(deliver, cat
     deliver("api_responses", answer(1, received_at=at(15)), answer(2, received_at=at(1)), answer(9))
     deliver("extract_runs", run(2, run_ts=NOON))
     assert verdicts() == Counter([(2, 1, "in_time")])
-    deliver("api_responses", answer(1, received_at=at(15)), answer(2, 5000, received_at=at(15, 1)), answer(3, status=204))
+    deliver("api_responses", answer(1, received_at=at(15)), answer(2, 5000, received_at=at(15, 1)))
+    deliver("api_responses", answer(3, status=204))
     deliver("extract_runs", run(1, run_ts=NOON), run(3, run_ts=NOON))
     assert verdicts() == Counter([(1, 1, "in_time"), (2, 2, "late"), (3, 0, "unanswered")])
 
 
 def test_a_late_failure_joins_two_episodes(deliver, catch_up):
     def episodes_after(*failures):
-        rows = [answer(run_id, attempt=int(time.timestamp()), status=500, received_at=time) for run_id, time in failures]
+        rows = [answer(run_id, int(time.timestamp()), status=500, received_at=time) for run_id, time in failures]
         deliver("api_responses", answer(0), *rows)
         return sorted(catch_up(monitors.outage_episodes, "api_responses").collect())
 

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from datetime import date
 
@@ -88,6 +89,18 @@ def test_upsert_rewrites_only_the_spans_it_touches(table, rows, monkeypatch, bro
     assert bag(table.read_spans([None]), "amount") == Counter([50, 60])
 
 
+def test_the_table_does_without_its_unused_folders(table, rows):
+    table.append(rows((JANUARY, "a", 1), (FEBRUARY, "a", 2)))
+    table.upsert(rows((FEBRUARY, "a", 20)), ["day", "name"])
+    with pytest.raises(ZeroDivisionError):
+        table.append(rows((JANUARY, "never", 0)), audit=lambda _: 1 / 0)
+
+    assert len(table.unused_folders()) == 2
+    for folder in table.unused_folders():
+        shutil.rmtree(folder)
+    assert bag(table.read(), "amount") == Counter([1, 20])
+
+
 def test_a_table_refuses_another_layout(spark, table, rows):
     table.append(rows((JANUARY, "a", 1)))
     by_day = Table(spark, table.path, SCHEMA, Spans("day", "day"))
@@ -99,5 +112,6 @@ def test_a_table_refuses_another_layout(spark, table, rows):
 
 def test_a_large_span_is_written_by_several_tasks(spark, table, setting):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    table.append(spark.range(100_000, numPartitions=4).selectExpr("date'2024-01-01' day", "string(id) name", "1 amount"))
+    many = spark.range(100_000, numPartitions=4).selectExpr("date'2024-01-01' day", "string(id) name", "1 amount")
+    table.append(many)
     assert len(table.read().inputFiles()) > 1

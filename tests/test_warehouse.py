@@ -82,7 +82,8 @@ def test_old_files_load_rewritten_ones_do_not_and_repaired_ones_do(site):
     kept_whole = envelope(record(unknown_key=[1, 2]))
     site.land(loaded=kept_whole, broken=f"{JANUARY_31}\n{{")
     site.warehouse.load_new_files(site.stage)
-    assert bag(site.warehouse.bad_files.read(), "file_name", "reason") == {("broken.json", "invalid JSON from line 2"): 1}
+    quarantined = bag(site.warehouse.bad_files.read(), "file_name", "reason")
+    assert quarantined == Counter([("broken.json", "invalid JSON from line 2")])
 
     site.land(loaded=FEBRUARY_1, broken=JANUARY_31, ancient=FEBRUARY_1)
     os.utime(site.landing / "ancient.json", (0, 0))
@@ -110,7 +111,8 @@ def test_a_stop_right_after_any_commit_loses_nothing_and_doubles_nothing(site, t
     site.daily()
     after = site.warehouse
     assert bag(after.rollup.read(), "amount_generated") == Counter([101])
-    assert [stored.read().count() for stored in (after.raw, after.facts, after.bad_files, after.bad_records)] == [2, 2, 1, 1]
+    counts = [stored.read().count() for stored in (after.raw, after.facts, after.bad_files, after.bad_records)]
+    assert counts == [2, 2, 1, 1]
 
 
 def test_any_split_into_deliveries_gives_the_same_rollup(spark, tmp_path):
