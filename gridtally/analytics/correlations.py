@@ -53,14 +53,14 @@ def _correlate_tile(families: pa.Table, min_days: int) -> pa.Table:
     present = ~np.isnan(amounts)
     common_days = present.astype(np.float64) @ present.T
     first, second = np.nonzero(np.triu(np.outer(in_rows, in_columns), 1) & (common_days >= min_days))
-    correlations = [_pearson(*amounts[[a, b]][:, present[a] & present[b]]) for a, b in zip(first, second)]
+    correlations = _pearson(amounts[first], amounts[second], present[first] & present[second])
     return (
         families.select(FAMILY_GROUP)
         .take(first)
         .append_column("family_a", families["family"].take(first))
         .append_column("family_b", families["family"].take(second))
         .append_column("days", pa.array(common_days[first, second].astype(np.int32)))
-        .append_column("correlation", pa.array(correlations, pa.float64()))
+        .append_column("correlation", pa.array(correlations, mask=np.isnan(correlations)))
     )
 
 
@@ -73,7 +73,15 @@ def _on_common_calendar(families: pa.Table) -> np.ndarray:
     return matrix
 
 
-def _pearson(left: np.ndarray, right: np.ndarray) -> float | None:
-    if np.ptp(left) == 0 or np.ptp(right) == 0:
-        return None
-    return float(np.corrcoef(left, right)[0, 1])
+def _pearson(left: np.ndarray, right: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Correlate each row of ``left`` with that of ``right`` on their ``common`` days; NaN if one is constant."""
+
+    def centred(rows: np.ndarray) -> np.ndarray:
+        # Taking off the minimum first makes a constant row exactly zero.
+        shifted = rows - rows.min(axis=1, where=common, initial=np.inf, keepdims=True)
+        return np.where(common, shifted - shifted.mean(axis=1, where=common, keepdims=True), 0.0)
+
+    left, right = centred(left), centred(right)
+    with np.errstate(invalid="ignore"):
+        cosines = (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
+    return cosines.clip(-1, 1)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.fuels import NAMED_FAMILIES, RENEWABLE_FAMILIES, fuel_family
-from gridtally.operators.readings import along_series
+from gridtally.operators.readings import along_series, over_days
 from gridtally.schemas import SERIES
 
 PIVOT_KEY = ("period", "respondent_code", "timezone", "units")
@@ -36,19 +36,17 @@ def fuel_pivot(readings: DataFrame) -> DataFrame:
 
 def rolling_stats(readings: DataFrame) -> DataFrame:
     """Each reading with the count and mean of its last 7 and 28 calendar days, and the 28-day maximum."""
-    by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("period"))
-    week, four_weeks = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-27, 0)
     # A sliding frame is read anew for every row, and wide decimals are slow to read. So the maximum is taken
     # over 64-bit integers, and separately over the rare amounts that do not fit in one.
     narrow = F.col("amount").try_cast("bigint")
     forms = {"real": F.col("amount").cast("double"), "narrow": narrow, "wide": F.when(narrow.isNull(), F.col("amount"))}
     return readings.withColumns(forms).select(
         *readings.columns,
-        F.count("*").over(week).cast("int").alias("days_7"),
-        F.avg("real").over(week).alias("mean_7"),
-        F.count("*").over(four_weeks).cast("int").alias("days_28"),
-        F.avg("real").over(four_weeks).alias("mean_28"),
-        F.greatest(F.max("narrow").over(four_weeks), F.max("wide").over(four_weeks)).alias("max_28"),
+        over_days("count(*)", 6).cast("int").alias("days_7"),
+        over_days("avg(real)", 6).alias("mean_7"),
+        over_days("count(*)", 27).cast("int").alias("days_28"),
+        over_days("avg(real)", 27).alias("mean_28"),
+        F.greatest(over_days("max(narrow)", 27), over_days("max(wide)", 27)).alias("max_28"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import month_of
-from gridtally.operators.readings import PLANT
+from gridtally.operators.readings import ALL_ZONES, PLANT
 
 
 def zone_disagreements(readings: DataFrame, tolerance_percent: int = 25) -> DataFrame:
@@ -18,7 +18,7 @@ def zone_disagreements(readings: DataFrame, tolerance_percent: int = 25) -> Data
     reading = F.struct("amount", "timezone")
     low, high = F.col("low.amount"), F.col("high.amount")
     return (
-        readings.groupBy("period", *PLANT, "units")
+        readings.groupBy(*ALL_ZONES, "period")
         .agg(F.min(reading).alias("low"), F.max(reading).alias("high"))
         .where((high - low) * 100 > F.greatest(F.abs(low), F.abs(high)) * tolerance_percent)
         .select(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import month_of
-from gridtally.operators.readings import PLANT, zone_choice
-from gridtally.operators.relational import grouped_if_even
+from gridtally.operators.readings import ALL_ZONES, zone_choice
+from gridtally.operators.relational import grouped_if_even, hash_first
 from gridtally.schemas import RECORD_KEY
 
 LABEL_HISTORY_SCHEMA = (
@@ -30,7 +30,7 @@ def revision_history(facts: DataFrame) -> DataFrame:
         .groupBy(*RECORD_KEY, "loaded_at")
         .agg(F.max("amount_generated").alias("new_amount"))
     )
-    in_turn = Window.partitionBy(*RECORD_KEY).orderBy("loaded_at")
+    in_turn = Window.partitionBy(*hash_first(RECORD_KEY)).orderBy("loaded_at")
     return (
         loads.withColumns({"load": F.row_number().over(in_turn), "old_amount": F.lag("new_amount").over(in_turn)})
         .where((F.col("load") > 1) & ~F.col("new_amount").eqNullSafe(F.col("old_amount")))
@@ -98,8 +98,8 @@ def overcount(facts: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("loaded_at", "amount_generated"))["amount_generated"]
     readings = (
-        grouped_if_even(facts.where(F.col("period").isNotNull()), PLANT)
-        .groupBy(F.xxhash64(*RECORD_KEY), *RECORD_KEY)
+        grouped_if_even(facts.where(F.col("period").isNotNull()), ALL_ZONES)
+        .groupBy(*ALL_ZONES, "period", "timezone")
         .agg(
             F.count("*").alias("fact_rows"),
             F.sum("amount_generated").alias("published"),
@@ -107,9 +107,7 @@ def overcount(facts: DataFrame) -> DataFrame:
         )
     )
     carried = [F.sum(name).alias(name) for name in ("fact_rows", "published", "without_repeats")]
-    days = readings.groupBy("period", *PLANT, "units").agg(
-        *carried, zone_choice(F.col("without_repeats")).alias("one_zone")
-    )
+    days = readings.groupBy(*ALL_ZONES, "period").agg(*carried, zone_choice(F.col("without_repeats")).alias("one_zone"))
     return days.groupBy(month_of("period").alias("month"), "respondent_code", "units").agg(
         *carried, F.sum("one_zone").alias("one_zone")
     )

@@ -5,15 +5,16 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.functions.dates import prior_day, utc_clock_time
 from gridtally.operators.filters import HOME_RESPONDENT
 from gridtally.operators.paging import COMPLETE
 from gridtally.plans.archive import Archive
-from gridtally.plans.extract import Extract, plan_runs
+from gridtally.plans.export import MonthlyExport
+from gridtally.plans.extract import Extract, missed_ranges, plan_runs
 from gridtally.plans.strict import StrictLoads
 from gridtally.plans.warehouse import Warehouse
 from gridtally.queries.catalog import catalog
@@ -44,10 +45,7 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
         report = extract.resume_failed()
     else:
         now = utc_clock_time()
-        first_day = options.first_day or prior_day(now)
-        wishes = [(respondent, first_day, options.last_day or first_day) for respondent in options.respondents]
-        wanted = spark.createDataFrame(wishes, "respondent string, start_day date, end_day date")
-        report = extract.run(plan_runs(wanted, now))
+        report = extract.run(plan_runs(_wanted_ranges(spark, options, now), now))
 
     failed = report.where(report.outcome != COMPLETE)
     if failed.isEmpty():
@@ -56,6 +54,14 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1
 
 
+def _wanted_ranges(spark: SparkSession, options: argparse.Namespace, now: datetime) -> DataFrame:
+    if options.missed_in:
+        return missed_ranges(Warehouse(spark, options.missed_in).facts.read())
+    first_day = options.first_day or prior_day(now)
+    ranges = [(respondent, first_day, options.last_day or first_day) for respondent in options.respondents]
+    return spark.createDataFrame(ranges, "respondent string, start_day date, end_day date")
+
+
 def _list(spark: SparkSession, options: argparse.Namespace) -> None:
     files = list_files(spark, Stage.at(spark, options.stage)).drop("path")
     files.orderBy(files.modified_at.desc()).show(_SHOWN_ROWS, truncate=False)
@@ -75,12 +81,36 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     _refresh(spark, options)
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    StrictLoads(warehouse).replay(options.loaded_at)
+    warehouse.publish_rollup()
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    warehouse.facts.append_files(options.paths)
+    warehouse.publish_rollup()
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    MonthlyExport(spark, options.to).write(_warehouse(spark, options).facts.read())
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     Archive(spark, options.archive).add_stage(Stage.at(spark, options.stage))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = catalog()[options.name].run(spark, options.data_dir)
+    _deliver(catalog()[options.name].run(spark, options.data_dir), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    _warehouse(spark, options).create_views()
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -99,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--grain", choices=["month", "day"], default="month", help="layout of the facts")
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="reject a whole load for one bad record")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the whole result; default: show its first rows")
 
     parser = argparse.ArgumentParser(prog="gridtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -111,10 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     extract = command("extract", _extract, "fetch pages from the API into the stage", stage)
     extract.add_argument("--url", required=True, help="address of the API")
     extract.add_argument("--log", required=True, help="folder for the tables of runs, pages and answers")
-    extract.add_argument("--respondents", nargs="+", default=[HOME_RESPONDENT])
+    work = extract.add_mutually_exclusive_group()
+    work.add_argument("--respondents", nargs="+", default=[HOME_RESPONDENT])
+    work.add_argument("--missed-in", metavar="WAREHOUSE", help="fetch every day that its fact table lacks")
+    work.add_argument("--resume", action="store_true", help="restart failed runs and start no new ones")
     extract.add_argument("--first-day", type=date.fromisoformat, help="default: yesterday in UTC")
     extract.add_argument("--last-day", type=date.fromisoformat, help="default: the first day")
-    extract.add_argument("--resume", action="store_true", help="restart failed runs and start no new ones")
     extract.add_argument("--key-variable", default=Endpoint.key_variable, help="empty if no key is needed")
     extract.add_argument("--requests-per-second", type=float, default=Endpoint.requests_per_second)
     extract.add_argument("--connections", type=int, default=LiveApi.connections)
@@ -124,12 +158,19 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "load new files into the raw table", stage, warehouse)
     command("refresh", _refresh, "append new facts and republish the rollup", warehouse, strict)
     command("daily", _daily, "load, then refresh", stage, warehouse, strict)
+    replay = command("replay", _replay, "accept a load that --strict rejected, without its bad records", warehouse)
+    replay.add_argument("loaded_at", type=datetime.fromisoformat, help="time of the load, as in the load log")
+    history = command("import", _import, "append existing Parquet files of facts", warehouse)
+    history.add_argument("paths", nargs="+", help="files or folders")
+    export = command("export", _export, "write the facts as one folder per month, with a manifest", warehouse)
+    export.add_argument("--to", required=True, help="folder of the export")
     archive = command("archive", _archive, "pack new files of the stage into an archive", stage)
     archive.add_argument("--archive", required=True, help="folder of the archive")
 
     command("queries", None, "list the named queries")
-    query = command("query", _query, "run a named query on a dataset")
+    query = command("query", _query, "run a named query on a dataset or a warehouse", output)
     query.add_argument("name", choices=list(catalog()), metavar="name")
-    query.add_argument("--data-dir", required=True, help="folder of the dataset's Parquet tables")
-    query.add_argument("--output", help="new folder for the whole result; default: show its first rows")
+    query.add_argument("--data-dir", required=True, help="folder of the dataset or the warehouse")
+    sql = command("sql", _sql, "run Spark SQL on the tables of a warehouse", warehouse, output)
+    sql.add_argument("statement")
     return parser

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_COPY_BUFFER_BYTES = 8 * 2**20
 
 
 class Folder:
@@ -75,3 +82,22 @@ def open_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
+
+def copy_files(files: DataFrame, folder: Folder, suffix: str) -> None:
+    """Have the executors copy the file at each ``path`` into ``folder``. A repeated task gives the same names."""
+    folder.create()
+    copied = files.select("path").mapInArrow(partial(_copy, folder.uri, suffix), "path string")
+    copied.write.format("noop").mode("append").save()
+
+
+def _copy(folder_uri: str, suffix: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, folder = open_location(folder_uri)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    for batch in batches:
+        for uri in batch["path"].to_pylist():
+            source, path = open_location(uri)
+            with source.open_input_file(path) as original, filesystem.open_output_stream(draft) as copy:
+                shutil.copyfileobj(original, copy, _COPY_BUFFER_BYTES)
+            filesystem.move(draft, f"{folder}/{uuid.uuid5(uuid.NAMESPACE_URL, uri)}{suffix}")
+        yield batch

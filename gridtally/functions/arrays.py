@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 
-def map_arrays(function: Callable, returns: str, *arrays: Column) -> Column:
+def map_arrays(function: Callable, returns: str, *arrays: Column, as_numpy: Callable = pa.Array.to_numpy) -> Column:
     """Call ``function`` on each row's numeric arrays as NumPy arrays. ``returns`` is its result's SQL type.
 
     Only these arrays leave the JVM, in Arrow batches; the row's other columns stay where they are.
@@ -20,7 +20,7 @@ def map_arrays(function: Callable, returns: str, *arrays: Column) -> Column:
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        rows = ([cell.values.to_numpy() for cell in row] for row in zip(*columns))
+        rows = ([as_numpy(cell.values) for cell in row] for row in zip(*columns))
         return pa.array([function(*row) for row in rows], arrow_type)
 
     return F.arrow_udf(on_batch, spark_type)(*arrays)

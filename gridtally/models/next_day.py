@@ -8,7 +8,7 @@ family, large and small, train one model, so a new series is forecast well from
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import add
 from typing import NamedTuple
@@ -19,18 +19,27 @@ from pyspark.sql import functions as F
 from gridtally.functions.dates import is_weekend
 from gridtally.functions.fuels import FAMILIES, fuel_family
 from gridtally.models.least_squares import fit_least_squares
-from gridtally.operators.readings import along_series
+from gridtally.operators.readings import along_series, over_days
 from gridtally.schemas import SERIES
 from gridtally.session import checkpoint
 
 log = logging.getLogger(__name__)
 
-_LEVEL_READINGS = 28
+# A forecast needs no readings older than this.
+LOOKBACK = timedelta(days=28)
+
 # A reading whose logarithm exceeds the recent level by this much, about sevenfold, is taken for a spike.
 _SPIKE = 2.0
 _UNKNOWN_FAMILY = "unknown"
 
 
+class Model(NamedTuple):
+    """Coefficients for each of at most eleven fuel families, and the first day that training did not see."""
+
+    coefficients: dict[str, list[float]]
+    first_day: date
+
+
 class Backtest(NamedTuple):
     """Forecasts beside what happened, and the mean symmetric errors of the model and of repeating yesterday."""
 
@@ -39,15 +48,23 @@ class Backtest(NamedTuple):
     baseline_error: float | None
 
 
-def backtest(readings: DataFrame, first_day: date) -> Backtest:
-    """Train on the readings before ``first_day``, and forecast each later one that follows a day with a reading."""
-    days = checkpoint(_with_recent_past(readings))
-    coefficients = _train(days.where(F.col("period") < first_day))
-    forecasts = days.where(F.col("period") >= first_day).select(
-        *SERIES, "period", "actual", "previous", _forecast(coefficients).alias("forecast")
-    )
+def train(readings: DataFrame, before: date) -> Model:
+    """Learn from all readings of the days ``before``."""
+    days = _with_recent_past(readings.where(F.col("period") < before))
+    is_ordinary = _log_size("actual") - F.col("level") < _SPIKE
+    examples = days.where(_is_moving() & is_ordinary).withColumn("model", _model_name())
+    change = _log_size("actual") - _log_size("previous")
+    fits = fit_least_squares(examples, ["model"], _features(), change, ridge=1.0)
+    return Model(dict(fits.select("model", "coefficients").collect()), before)
+
+
+def backtest(model: Model, readings: DataFrame) -> Backtest:
+    """Forecast each reading that the model has not seen and that follows a day with a reading."""
+    days = _with_recent_past(readings).where(F.col("period") >= model.first_day)
+    forecast = _forecast(model.coefficients).alias("forecast")
+    forecasts = checkpoint(days.select(*SERIES, "period", "actual", "previous", forecast))
     errors = forecasts.agg(*[F.avg(symmetric_error(name, "actual")) for name in ("forecast", "previous")]).first()
-    log.info("mean error from %s on: model %s, previous day %s", first_day, *errors)
+    log.info("mean error from %s on: model %s, previous day %s", model.first_day, *errors)
     return Backtest(forecasts, *errors)
 
 
@@ -59,32 +76,26 @@ def symmetric_error(forecast: str, actual: str) -> Column:
 
 def _with_recent_past(readings: DataFrame) -> DataFrame:
     """The readings that follow a day with a reading, each with what was known the evening before."""
-    earlier = along_series()
+
+    def days_ago(days: int) -> Column:
+        """Null unless that day and all days since have a reading."""
+        is_that_day = F.lag("period", days).over(along_series()) == F.date_sub("period", days)
+        return F.when(is_that_day, F.lag("amount", days).over(along_series()))
+
     return (
         readings.withColumn("size", _log_size("amount"))
         .select(
             *SERIES,
             "period",
             F.col("amount").alias("actual"),
-            F.lag("amount").over(earlier).alias("previous"),
-            F.lag("amount").over(earlier).eqNullSafe(F.lag("amount", 2).over(earlier)).alias("is_stuck"),
-            F.avg("size").over(earlier.rowsBetween(-_LEVEL_READINGS, -1)).alias("level"),
-            F.datediff("period", F.lag("period").over(earlier)).alias("days_apart"),
+            days_ago(1).alias("previous"),
+            days_ago(1).eqNullSafe(days_ago(2)).alias("is_stuck"),
+            over_days("avg(size)", LOOKBACK.days, 1).alias("level"),
         )
-        .where(F.col("days_apart") == 1)
-        .drop("days_apart")
+        .where(F.col("previous").isNotNull())
     )
 
 
-def _train(days: DataFrame) -> dict[str, list[float]]:
-    """Coefficients by model name. There are at most eleven models, whatever the data holds."""
-    is_ordinary = _log_size("actual") - F.col("level") < _SPIKE
-    examples = days.where(_is_moving() & is_ordinary).withColumn("model", _model_name())
-    change = _log_size("actual") - _log_size("previous")
-    fits = fit_least_squares(examples, ["model"], _features(), change, ridge=1.0)
-    return dict(fits.select("model", "coefficients").collect())
-
-
 def _forecast(coefficients: dict[str, list[float]]) -> Column:
     """A series that is shut down or stuck, or whose family was never seen, is expected to stay as it is."""
     previous = F.col("previous").cast("double")

@@ -5,13 +5,17 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.arrays import map_arrays
 from gridtally.operators.readings import series_histories
 from gridtally.schemas import SERIES
 
+_CUTS_TYPE = "array<struct<index: int, depth: int, strength: double>>"
+
 
 def level_shifts(readings: DataFrame, min_side: int = 28, min_strength: float = 0.9, max_depth: int = 3) -> DataFrame:
     """The days on which a series moved to a new level. Only the order of amounts counts, so spikes cannot mislead.
@@ -20,17 +24,20 @@ def level_shifts(readings: DataFrame, min_side: int = 28, min_strength: float =
     its ``strength`` is that as a share of all such pairs. The cut with the largest statistic that leaves
     ``min_side`` readings on each side is taken if it is strong enough, and then both sides are searched.
     """
-    # Ranks keep the order of amounts exactly, which doubles would not beyond 15 digits.
-    ranks = readings.withColumn("amount", F.dense_rank().over(Window.partitionBy(*SERIES).orderBy("amount")))
     search = partial(_cuts, min_side=min_side, min_strength=min_strength, max_depth=max_depth)
-    cuts = map_arrays(search, "array<struct<index: int, depth: int, strength: double>>", F.col("amounts"))
+    cuts = map_arrays(search, _CUTS_TYPE, F.col("amounts"), as_numpy=_ranks)
     return (
-        series_histories(ranks, 2 * min_side)
+        series_histories(readings, 2 * min_side)
         .select(*SERIES, "periods", F.inline(cuts))
         .select(*SERIES, F.get("periods", "index").alias("period"), "depth", "strength")
     )
 
 
+def _ranks(amounts: pa.Array) -> np.ndarray:
+    """Ranks keep the order of amounts exactly, which doubles would not beyond 15 digits."""
+    return pc.rank(amounts, tiebreaker="dense").to_numpy()
+
+
 def _cuts(values: np.ndarray, min_side: int, min_strength: float, max_depth: int) -> list[tuple[int, int, float]]:
     found = []
     segments = [(0, len(values), 1)]

@@ -18,6 +18,8 @@ from gridtally.schemas import RECORD_KEY, SERIES
 
 PREFERRED_ZONE = "Eastern"
 PLANT = ("respondent_code", "fuel_type_code")
+# The series that report the same output and differ only in their time zone.
+ALL_ZONES = (*PLANT, "units")
 
 
 def daily_readings(facts: DataFrame, together: Sequence[str] = SERIES) -> DataFrame:
@@ -37,6 +39,15 @@ def along_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("period")
 
 
+def over_days(aggregate: str, since: int, until: int = 0) -> Column:
+    """A SQL ``aggregate`` over the series' readings from ``since`` to ``until`` days before this one.
+
+    Only SQL can give a range to a window over dates. One over day numbers would sort the readings again.
+    """
+    frame = f"RANGE BETWEEN {since} PRECEDING AND {until} PRECEDING"
+    return F.expr(f"{aggregate} OVER (PARTITION BY {', '.join(SERIES)} ORDER BY period {frame})")
+
+
 def series_histories(readings: DataFrame, min_days: int = 1) -> DataFrame:
     """One row per series with at least ``min_days`` readings: its ``periods`` and ``amounts`` in time order."""
     history = F.sort_array(F.collect_list(F.struct("period", "amount")))

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.session import checkpoint
+from gridtally.session import SHUFFLE_PARTITIONS, checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
@@ -56,7 +56,7 @@ def sized_for_join(rows: DataFrame) -> DataFrame:
 
 def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Count whether a shuffle by ``keys`` would give no task more than twice its share. Reads only the keys."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     loads = [load for _, load in rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count().collect()]
     return max(loads, default=0) * tasks <= 2 * sum(loads)
 
@@ -69,6 +69,14 @@ def grouped_if_even(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(*keys) if spreads_evenly(rows, keys) else rows
 
 
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """The same groups as ``keys``, for windows and for aggregates of structs, which Spark computes by sorting.
+
+    A leading hash settles most of the sort's comparisons without reading the text.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], together: Sequence[str] | None = None
 ) -> DataFrame:
@@ -80,12 +88,13 @@ def greatest_per_key(
     """
     if together and spreads_evenly(rows, together):
         others = [key for key in keys if key not in together]
-        following = F.lead(F.struct(*others)).over(Window.partitionBy(*together).orderBy(*others, *ranked_by))
-        flagged = rows.withColumn("_is_beaten", following.eqNullSafe(F.struct(*others)))
-        return flagged.where(~F.col("_is_beaten")).select(*keys, *ranked_by)
+        in_turn = Window.partitionBy(*together).orderBy(*others, *ranked_by)
+        is_last = F.lead(F.lit(False), default=True).over(in_turn)
+        for key in others:
+            is_last |= ~F.lead(key).over(in_turn).eqNullSafe(F.col(key))
+        return rows.withColumn("_is_last", is_last).where("_is_last").select(*keys, *ranked_by)
 
-    # Spark sorts to aggregate a struct. A leading hash settles most comparisons without reading the text.
-    grouped = rows.groupBy(F.xxhash64(*keys), *keys)
+    grouped = rows.groupBy(*hash_first(keys))
     return grouped.agg(F.max(F.struct(*ranked_by)).alias("_greatest")).select(*keys, "_greatest.*")
 
 

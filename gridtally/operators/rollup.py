@@ -33,6 +33,11 @@ def monthly_rollup(facts: DataFrame) -> DataFrame:
     return counted_rollup(facts).drop("fact_rows")
 
 
+def as_facts(rollup: DataFrame) -> DataFrame:
+    """Each sum as one fact on the first day of its month. Rolling these up gives the rollup again."""
+    return rollup.withColumnRenamed("month", "period")
+
+
 def published_order() -> list[Column]:
     """Oldest month first, then largest amount first, with null as the largest value. Labels break ties."""
     return [

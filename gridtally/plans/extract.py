@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.audits.coverage import missing_day_gaps
 from gridtally.functions.dates import utc_clock_time, utc_literal
 from gridtally.operators import paging
 from gridtally.operators.paging import COMPLETE, DEFAULT_RULES, PagingRules
@@ -103,11 +104,17 @@ class Extract:
         return outcomes, landed
 
 
+def missed_ranges(facts: DataFrame) -> DataFrame:
+    """The days that a fact table lacks, as the ranges that ``plan_runs`` takes."""
+    gaps = missing_day_gaps(facts).select("respondent_code", "gap_start", "gap_end")
+    return gaps.toDF("respondent", "start_day", "end_day")
+
+
 def plan_runs(wanted: DataFrame, run_ts: datetime, days_per_run: int = 31) -> DataFrame:
     """Turn rows of ``respondent``, ``start_day`` and ``end_day`` into runs that start at ``run_ts``.
 
     The pages of one run have to be fetched in turn, so a long range is cut into runs of ``days_per_run``
-    days that are fetched side by side. The same wishes at the same time always get the same ``run_id``.
+    days that are fetched side by side. The same ranges at the same time always get the same ``run_id``.
     """
     started = utc_literal(utc_clock_time(run_ts).replace(microsecond=0))
     skipped_days = F.sequence(F.lit(0), F.datediff("end_day", "start_day"), F.lit(days_per_run))

@@ -43,6 +43,7 @@ class KeyedFacts:
         """Merge facts in one commit, and return each of their keys' winning row and ``action``.
 
         The action is ``inserted`` for a new key, ``updated`` if the amount changed, and otherwise ``kept``.
+        Spans in which every stored row wins are not rewritten.
         """
         offered = checkpoint(greatest_per_key(facts, RECORD_KEY, _PRECEDENCE))
         stored = self.table.read_keys(offered.select(*RECORD_KEY)).select(
@@ -56,10 +57,10 @@ class KeyedFacts:
         winners = checkpoint(
             join_on_keys(offered, stored.hint("merge"), RECORD_KEY, "left")
             .withColumn("winner", F.greatest(F.struct(*_PRECEDENCE), "stored"))
-            .select(*RECORD_KEY, "winner.*", action.alias("action"))
+            .select(*RECORD_KEY, "winner.*", action.alias("action"), F.equal_null("winner", "stored").alias("stays"))
         )
-        self.table.upsert(winners, RECORD_KEY)
-        return winners
+        self.table.upsert(winners.where(~F.col("stays")), RECORD_KEY)
+        return winners.drop("stays")
 
 
 class MergedRollup:

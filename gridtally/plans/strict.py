@@ -25,7 +25,7 @@ class StrictLoads:
     """Takes the place of ``Warehouse.append_new_facts``. A load is all raw rows with one ``loaded_at``.
 
     A load with a bad record appends nothing and holds up no other load. ``log`` has every load's verdict,
-    and ``rejected`` keeps the raw rows of the refused ones, with the reason, until they are replayed.
+    and ``rejected`` keeps the raw rows of the refused ones, with the reason, for a later replay.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:

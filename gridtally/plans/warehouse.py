@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from gridtally.functions.dates import utc_literal
 from gridtally.operators.documents import explode_documents, parse_files
 from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw, good_facts
-from gridtally.operators.rollup import monthly_rollup
-from gridtally.schemas import FIELDS, RAW_SCHEMA, ROLLUP_SCHEMA, Field, fact_schema
+from gridtally.operators.rollup import as_facts, monthly_rollup, published_order
+from gridtally.schemas import FIELDS, RAW_SCHEMA, ROLLUP_SCHEMA, WAREHOUSE_FOLDERS, Field, fact_schema
 from gridtally.session import cached
 from gridtally.sinks.table import Grain, Mark, Spans, Table
 from gridtally.sources.stage import Stage, list_files, read_files
@@ -69,8 +69,10 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fields = tuple(fields)
         self.grain = grain
-        self.raw = self.table("raw", RAW_SCHEMA)
-        self.facts = self.table("facts", fact_schema(fields, file_lineage), Spans("period", grain))
+        self.raw = self.table(WAREHOUSE_FOLDERS["raw_documents"], RAW_SCHEMA)
+        self.facts = self.table(
+            WAREHOUSE_FOLDERS["generation_facts"], fact_schema(fields, file_lineage), Spans("period", grain)
+        )
         self.rollup = self.table("monthly_rollup", ROLLUP_SCHEMA)
         self.bad_files = self.table("quarantine/files", BAD_FILE_SCHEMA)
         self.bad_records = self.table("quarantine/records", BAD_RECORD_SCHEMA)
@@ -141,12 +143,30 @@ class Warehouse:
         return sum(consumed)
 
     def publish_rollup(self, build: Callable[[DataFrame], DataFrame] = monthly_rollup) -> bool:
-        """Rebuild the rollup from the whole fact table if that has changed; return whether it had.
+        """Replace the rollup by that of the whole fact table if that has changed; return whether it had.
 
         The rollup records which version of the facts it shows. A rebuild that failed is thus made up for by
-        the next call, even if no new data has come, and until then the old rollup stays readable.
+        the next call, even if no new data has come, and until then the old rollup stays readable. Where facts
+        were only appended, the old sums stand in for the old facts, so a daily run does not reread the history.
         """
-        version = self.facts.version
-        if version == (self.rollup.position(_FACTS) or 0):
+        version, published = self.facts.version, self.rollup.position(_FACTS) or 0
+        if version == published:
             return False
-        return self.rollup.replace(build(self.facts.read(version)), Mark(_FACTS, version))
+        if published and self.facts.only_grew_since(published):
+            old_sums = as_facts(self.rollup.read())
+            facts = self.facts.added_since(published).select(old_sums.columns).union(old_sums)
+        else:
+            facts = self.facts.read(version)
+        return self.rollup.replace(build(facts), Mark(_FACTS, version))
+
+    def create_views(self) -> None:
+        """Offer the tables as they are now to ``spark.sql``, with raw documents as variants and the rollup in order."""
+        views = {
+            "raw_documents": self.raw.read().withColumn("json_data", F.try_parse_json("json_data")),
+            "generation_facts": self.facts.read(),
+            "monthly_rollup": self.rollup.read().orderBy(published_order()),
+            "bad_files": self.bad_files.read(),
+            "bad_records": self.bad_records.read(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)

@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.audits.coverage import missing_day_gaps
 from gridtally.functions.dates import utc_clock_time
 from gridtally.operators import paging
 from gridtally.operators.documents import file_summaries, parse_files, with_envelope_figures
-from gridtally.plans.extract import Extract, plan_runs
+from gridtally.plans.extract import Extract, missed_ranges, plan_runs
 from gridtally.queries import shared_sql as sql
 from gridtally.queries.fact_audits import MISSING_DAY_GAPS_SQL
 from gridtally.queries.workspace import empty_stage, new_warehouse
@@ -163,8 +162,7 @@ FROM (SELECT *, unnest(range(0, days, 31)) AS skipped FROM ({MISSING_DAY_GAPS_SQ
 
 def backfill_run_plan(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The extract runs, of at most 31 days each, that would fetch every day that the fact table lacks."""
-    gaps = missing_day_gaps(read_facts(spark, data_dir))
-    wanted = gaps.withColumnsRenamed({"respondent_code": "respondent", "gap_start": "start_day", "gap_end": "end_day"})
+    wanted = missed_ranges(read_facts(spark, data_dir))
     return plan_runs(wanted, utc_clock_time(run_ts)).select("respondent", "start_day", "end_day")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.audits import consistency, coverage, history, sketches
 from gridtally.audits.drift import schema_drift
 from gridtally.audits.profile import column_profile
-from gridtally.operators.readings import PLANT
+from gridtally.operators.readings import ALL_ZONES, PLANT
 from gridtally.queries import shared_sql as sql
 from gridtally.schemas import FIELDS, TEXT
 from gridtally.session import work_folder
@@ -186,7 +186,7 @@ HAVING (high_amount - low_amount) * 4 > max(abs(amount))"""
 
 def zone_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a respondent's time zones disagree by more than a quarter about the same fuel."""
-    return consistency.zone_disagreements(read_readings(spark, data_dir, PLANT))
+    return consistency.zone_disagreements(read_readings(spark, data_dir, ALL_ZONES))
 
 
 MIXED_UNITS_SQL = f"""WITH {sql.READINGS}

@@ -17,7 +17,7 @@ from gridtally.operators.documents import with_envelope_figures
 from gridtally.operators.records import cast_feed, good_facts
 from gridtally.operators.rollup import monthly_rollup
 from gridtally.plans.strict import StrictLoads
-from gridtally.plans.warehouse import Warehouse
+from gridtally.plans.warehouse import UNCHANGED, UPDATED, Warehouse
 from gridtally.queries import shared_sql as sql
 from gridtally.queries.workspace import empty_stage, new_warehouse, restored_stage
 from gridtally.schemas import FACT_COLUMNS
@@ -110,6 +110,29 @@ def load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rollup.read()
 
 
+REFRESH_PIPELINE_SQL = f"""WITH {sql.STAGED_FACTS}
+SELECT if(new_documents > 0, '{UPDATED}', '{UNCHANGED}') AS status, *
+FROM (SELECT count(*) AS new_documents FROM staged),
+     (SELECT count(*) AS bad_files FROM malformed),
+     (SELECT count(*) AS bad_records FROM cast_records WHERE status <> 'ok'),
+     (SELECT count(*) AS fact_rows, count(DISTINCT {_ROLLUP_GROUP}) AS rollup_rows,
+             sum(amount_generated) AS rollup_total
+      FROM new_facts)"""
+
+
+def refresh_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on a new warehouse, and report its status and the rows stored and quarantined."""
+    warehouse = new_warehouse(spark, data_dir)
+    refresh = warehouse.load_and_refresh(restored_stage(spark, data_dir))
+    return _stored_figures(
+        warehouse,
+        F.lit(refresh.status).alias("status"),
+        F.lit(refresh.new_documents).cast("bigint").alias("new_documents"),
+        _row_count(warehouse.bad_files).alias("bad_files"),
+        _row_count(warehouse.bad_records).alias("bad_records"),
+    )
+
+
 STRICT_FACT_APPEND_SQL = f"""WITH {sql.RAW_FACTS}
 SELECT loaded_at, documents, count(status) AS records, count(*) FILTER (status <> 'ok') AS bad_records,
        bad_records = 0 AS committed, if(committed, records, 0) AS facts_appended,

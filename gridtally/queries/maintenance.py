@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators.records import cast_raw, good_facts
-from gridtally.operators.relational import join_on_keys
+from gridtally.operators.relational import join_on_keys, sized_for_join
 from gridtally.plans import corrections
 from gridtally.plans.export import MonthlyExport
 from gridtally.plans.merges import KEPT, KeyedFacts, MergedRollup
@@ -46,7 +46,7 @@ def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = keyed.merge_documents(read_table(spark, data_dir, "raw_documents"))
     merged = keyed.table.read().select(*RECORD_KEY, "amount_generated", "loaded_at")
     actions = changes.where(F.col("action") != KEPT).select(*RECORD_KEY, "action")
-    return join_on_keys(merged, actions, RECORD_KEY, "left").fillna(KEPT, ["action"])
+    return join_on_keys(merged, sized_for_join(actions), RECORD_KEY, "left").fillna(KEPT, ["action"])
 
 
 BACKFILL_MISSED_DAYS_SQL = f"""WITH {sql.facts_of("feed_records")}

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.models import classifier, mixes, next_day, outliers, outlook, peers, seasonal, shifts, smoothing
-from gridtally.operators.readings import PLANT
+from gridtally.operators.readings import PLANT, daily_readings
 from gridtally.queries import shared_sql as sql
 from gridtally.session import work_folder
 from gridtally.sinks.table import Table
-from gridtally.sources.dataset import read_readings
+from gridtally.sources.dataset import read_facts, read_readings
 
 _NUMBERED_READINGS = f"""{sql.READINGS},
 numbered AS MATERIALIZED (
@@ -64,7 +64,10 @@ def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 25)) -> DataFrame:
     """One-day-ahead forecasts from ``first_day`` on, by a model trained on the days before."""
-    return next_day.backtest(read_readings(spark, data_dir), first_day).forecasts
+    facts = read_facts(spark, data_dir)
+    model = next_day.train(daily_readings(facts), first_day)
+    recent = facts.where(facts.period >= first_day - next_day.LOOKBACK)
+    return next_day.backtest(model, daily_readings(recent)).forecasts
 
 
 def fuel_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

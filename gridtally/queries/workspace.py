@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.plans.warehouse import Warehouse
 from gridtally.session import work_folder
 from gridtally.sinks.landing import restore_files
-from gridtally.sources.dataset import read_facts, read_table
+from gridtally.sources.dataset import read_table, table_paths
 from gridtally.sources.stage import FILES_PER_FOLDER, Stage
 
 
@@ -33,5 +33,5 @@ def new_warehouse(spark: SparkSession, data_dir: str, *, raw: bool = False, fact
     if raw:
         warehouse.raw.append(read_table(spark, data_dir, "raw_documents"))
     if facts:
-        warehouse.facts.append(read_facts(spark, data_dir))
+        warehouse.facts.append_files(table_paths(spark, data_dir, "generation_facts"))
     return warehouse

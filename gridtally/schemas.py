@@ -76,3 +76,5 @@ DATASET_TABLES = {
     "raw_documents": RAW_SCHEMA,
     "generation_facts": FACT_SCHEMA,
 }
+# The folders in which a warehouse keeps two of these tables.
+WAREHOUSE_FOLDERS = {"raw_documents": "raw", "generation_facts": "facts"}

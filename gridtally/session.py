@@ -4,13 +4,27 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The streams never expire a key, so their state has to live on disk and not on the heap.
-STATE_DEFAULTS = {
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Settings that only take effect when a session starts.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With these two, the steps and stream batches of a job share generated code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+SESSION_DEFAULTS = {
+    # A full page is over a megabyte, so Spark's 4,096 rows at a time would not fit in a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    # The streams never expire a key, so their state has to live on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,24 +43,42 @@ SINGLE_MACHINE_DEFAULTS = {
 
 def build_session(app_name: str = "gridtally", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Master and sizes come from ``spark-submit`` or from ``settings``."""
-    startup = {
-        "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    spark = SparkSession.builder.appName(app_name).config(map=startup | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS | (settings or {})).getOrCreate()
     apply_defaults(spark)
     return spark
 
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set the defaults above where the session has no value of its own. None of them changes a result."""
-    defaults = STATE_DEFAULTS | (SINGLE_MACHINE_DEFAULTS if _is_single_machine(spark) else {})
+    defaults = SESSION_DEFAULTS | (SINGLE_MACHINE_DEFAULTS if _is_single_machine(spark) else {})
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream should start with: on a single machine, one state store per core unless the session says."""
+    if _is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return {}
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

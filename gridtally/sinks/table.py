@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.filesystems import Folder
+from gridtally.filesystems import Folder, copy_files
 from gridtally.operators.relational import fits_broadcast, join_on_keys, sized_for_join
 
 Grain = Literal["day", "month"]
@@ -33,7 +33,8 @@ Audit = Callable[[DataFrame], None]
 ANY_FILE_AGE = "36500d"
 
 _CONTENTS_FILE = "_contents.json"
-_DATA_FOLDERS = ("commit=*/rows", "commit=*/span=*", "_pending-*")
+_UNSPLIT = "/rows"
+_DATA_FOLDERS = (f"commit=*{_UNSPLIT}", "commit=*/span=*", "_pending-*")
 _NULL_SPAN = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -59,6 +60,13 @@ class Spans:
         day = F.col(self.column).cast("date")
         return F.trunc(day, "month") if self.grain == "month" else day
 
+    def within(self, starts: Collection[date | None]) -> Column:
+        """Whether a row lies in one of the spans at ``starts``. The bound lets a scan skip older row groups."""
+        days = sorted(start.isoformat() for start in starts if start)
+        value = F.col(self.column)
+        dated = value.isNotNull() & (value >= days[0]) & self.start().isin(days) if days else F.lit(False)
+        return dated | value.isNull() if None in starts else dated
+
 
 @dataclass(frozen=True)
 class _Contents:
@@ -66,6 +74,7 @@ class _Contents:
     folders: list[str] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
     grain: Grain | None = None
+    last_rewrite: int = 0
 
 
 class Table:
@@ -88,13 +97,17 @@ class Table:
         """The position in the last ``Mark`` of ``source`` that was applied."""
         return self._contents().positions.get(source)
 
+    def only_grew_since(self, version: int) -> bool:
+        """Whether every change after ``version`` was an append, so that ``added_since`` gives just new rows."""
+        return self._contents().last_rewrite <= version
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``."""
         return self._scan(self._contents(version).folders)
 
     def read_spans(self, starts: Collection[date | None]) -> DataFrame:
-        """The rows of the days or months that begin at ``starts``. Other folders are not opened."""
-        return self._scan(self._in_spans(self._contents(), starts))
+        """The rows of the days or months that begin at ``starts``. Folders of other spans are not opened."""
+        return self._scan(self._in_spans(self._contents(), starts)).where(self.spans.within(starts))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that ``replace_keys`` would delete. Only the spans of ``keys`` are opened."""
@@ -107,6 +120,8 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream. Rows of one commit arrive in one batch."""
+        if not self.only_grew_since(0):
+            raise ValueError(f"{self.path} was rewritten, so a stream would see some of its rows twice")
         self._folder.create()
         reader = self.spark.readStream.schema(self.schema)
         return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(self.path)
@@ -132,6 +147,21 @@ class Table:
         base = self._contents()
         return self._commit(base, base.folders, self._laid_out(rows), mark, audit)
 
+    def append_files(self, paths: Sequence[str]) -> None:
+        """Add Parquet files, or folders of them, whose columns have the table's names and types.
+
+        They are copied without being decoded, and are split into spans only when a change first rewrites them.
+        """
+        files = self.spark.read.format("binaryFile").load(list(paths))
+        has_columns_in_folder_names = not set(files.columns).isdisjoint(self.schema.names)
+        if has_columns_in_folder_names:
+            self.append(self.spark.read.schema(self.schema).parquet(*paths))
+            return
+        base, pending = self._contents(), _pending_name()
+        self._check_grain(base)
+        copy_files(files, Folder(self.spark, f"{self.path}/{pending}{_UNSPLIT}"), ".parquet")
+        self._publish(base, base.folders, pending, [_UNSPLIT])
+
     def append_missing(self, rows: DataFrame) -> None:
         """Add rows as far as the table does not hold them equally often already."""
         if self.version:
@@ -145,7 +175,9 @@ class Table:
     def replace_spans(self, starts: Collection[date | None], rows: DataFrame) -> bool:
         """Replace the days or months that begin at ``starts``, and leave the others as they are."""
         base = self._contents()
-        return self._commit(base, _without(base.folders, self._in_spans(base, starts)), self._laid_out(rows))
+        touched = self._in_spans(base, starts)
+        staying = self._scan([name for name in touched if name.endswith(_UNSPLIT)]).where(~self.spans.within(starts))
+        return self._commit(base, _without(base.folders, touched), self._laid_out(rows).union(self._with_span(staying)))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> bool:
         """Delete the rows that match a row of ``keys``, nulls included, and insert ``rows`` as one change.
@@ -177,23 +209,29 @@ class Table:
         if kept:
             self._check_grain(base)
 
-        pending = f"_pending-{uuid.uuid4().hex}"
+        pending = _pending_name()
         subfolders = self._write(rows, pending)
         if audit:
             audit(self._scan([pending + subfolder for subfolder in subfolders]))
+        self._publish(base, kept, pending, subfolders, mark)
+        return True
 
+    def _publish(
+        self, base: _Contents, kept: list[str], pending: str, subfolders: list[str], mark: Mark | None = None
+    ) -> None:
+        """Make ``kept`` and what was written to ``pending`` the version after ``base``."""
         name = _commit_name(base.version + 1)
         contents = {
             "folders": kept + [name + subfolder for subfolder in subfolders],
             "positions": base.positions | (dict([mark]) if mark else {}),
             "grain": self.spans and self.spans.grain,
+            "last_rewrite": base.last_rewrite if len(kept) == len(base.folders) else base.version + 1,
         }
         self._folder.write_text(f"{pending}/{_CONTENTS_FILE}", json.dumps(contents))
         # Renaming onto a folder that has just appeared moves ours inside it, where it stays hidden.
         renamed = not self._folder.exists(name) and self._folder.rename(pending, name)
         if not renamed or self._folder.exists(f"{name}/{pending}"):
             raise ConcurrentChange(f"version {base.version + 1} of {self.path} was written by another job")
-        return True
 
     def _read_spans_of(self, rows: DataFrame) -> DataFrame:
         return self.read_spans(self.spans_of(rows)) if self.spans else self.read()
@@ -209,8 +247,8 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write rows below ``folder`` and return the subfolders that hold them."""
         if self.spans is None:
-            rows.write.parquet(f"{self.path}/{folder}/rows")
-            return ["/rows"]
+            rows.write.parquet(f"{self.path}/{folder}{_UNSPLIT}")
+            return [_UNSPLIT]
         rows.write.partitionBy("span").parquet(f"{self.path}/{folder}")
         return [name.removeprefix(folder) for name in self._folder.names(f"{folder}/span=*")]
 
@@ -222,9 +260,10 @@ class Table:
         return _Contents(version, **json.loads(stored))
 
     def _in_spans(self, contents: _Contents, starts: Collection[date | None]) -> list[str]:
+        """The folders that may hold rows of the spans at ``starts``."""
         self._check_grain(contents)
-        wanted = {f"span={start or _NULL_SPAN}" for start in starts}
-        return [name for name in contents.folders if name.rpartition("/")[2] in wanted]
+        wanted = {_UNSPLIT, *(f"/span={start or _NULL_SPAN}" for start in starts)}
+        return [name for name in contents.folders if name[name.index("/") :] in wanted]
 
     def _check_grain(self, contents: _Contents) -> None:
         if contents.version and contents.grain != (self.spans and self.spans.grain):
@@ -241,5 +280,9 @@ def _without(folders: list[str], dropped: list[str]) -> list[str]:
     return sorted(set(folders) - set(dropped))
 
 
+def _pending_name() -> str:
+    return f"_pending-{uuid.uuid4().hex}"
+
+
 def _commit_name(version: int) -> str:
     return f"commit={version:010d}"

@@ -1,4 +1,7 @@
-"""A dataset: a folder with one Parquet file or folder per table of ``schemas.DATASET_TABLES``."""
+"""A dataset: a folder with one Parquet file or folder per table of ``schemas.DATASET_TABLES``.
+
+The folder of a warehouse also serves as a dataset, of its raw and fact tables as they are now.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.filesystems import Folder
 from gridtally.operators.readings import daily_readings
-from gridtally.schemas import DATASET_TABLES, SERIES
+from gridtally.schemas import DATASET_TABLES, SERIES, WAREHOUSE_FOLDERS
 from gridtally.session import apply_defaults, work_folder
-from gridtally.sinks.table import ANY_FILE_AGE
+from gridtally.sinks.table import ANY_FILE_AGE, Table
 
 # A small table has too few row groups to occupy all cores. Where rows are costly to parse, it is spread out.
 _DOCUMENT_TABLES = ("landed_files", "raw_documents")
 _SMALL_BYTES_PER_CORE = 2**19
 
 
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The Parquet files or folders that make up one table of a dataset."""
+    root = str(data_dir).rstrip("/")
+    if name in WAREHOUSE_FOLDERS and Folder(spark, root).exists(WAREHOUSE_FOLDERS[name]):
+        return Table(spark, f"{root}/{WAREHOUSE_FOLDERS[name]}", DATASET_TABLES[name]).current_folders()
+    return [f"{root}/{name}.parquet"]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset, under its declared schema."""
     apply_defaults(spark)
-    path = _table_path(data_dir, name)
-    rows = spark.read.schema(DATASET_TABLES[name]).parquet(path)
+    paths = table_paths(spark, data_dir, name)
+    rows = spark.read.schema(DATASET_TABLES[name]).parquet(*paths)
     cores = spark.sparkContext.defaultParallelism
-    if name in _DOCUMENT_TABLES and Folder(spark, path).size() < cores * _SMALL_BYTES_PER_CORE:
+    if name in _DOCUMENT_TABLES and sum(Folder(spark, path).size() for path in paths) < cores * _SMALL_BYTES_PER_CORE:
         return rows.repartition(cores)
     return rows
 
@@ -44,18 +55,16 @@ def stream_table(
 ) -> DataFrame:
     """All rows of one table of a dataset, as a stream that brings them in about ``deliveries`` batches.
 
-    A file is the smallest delivery, so a table with too few files is first copied into more.
+    A stream takes whole files from one folder, so a table without enough of those is first copied.
     """
     rows = read_table(spark, data_dir, name).select(*columns)
-    folder = _table_path(data_dir, name)
-    if len(rows.inputFiles()) < max(deliveries, 2):
+    paths = table_paths(spark, data_dir, name)
+    if len(paths) == 1 and len(rows.inputFiles()) >= max(deliveries, 2):
+        (folder,) = paths
+    else:
         folder = work_folder(spark, "deliveries")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     files_per_delivery = math.ceil(len(rows.inputFiles()) / deliveries)
     reader = spark.readStream.schema(rows.schema)
     return reader.options(maxFilesPerTrigger=files_per_delivery, maxFileAge=ANY_FILE_AGE).parquet(folder)
-
-
-def _table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -122,9 +122,9 @@ class Connection:
             status, body = self._endpoint.transport(url, {"X-Request-Id": request_id}, self._endpoint.timeout_seconds)
         except (OSError, HTTPException) as error:
             # Only the kind of error is logged, as its message may quote the URL and with it the key.
-            log.warning("request %s got no answer: %s", request_id, type(error).__name__)
+            log.info("request %s got no answer: %s", request_id, type(error).__name__)
         else:
-            log.log(logging.INFO if status < 400 else logging.WARNING, "request %s: status %d", request_id, status)
+            log.info("request %s: status %d", request_id, status)
             elapsed_ms = int((time.monotonic() - sent) * 1000)
             answer |= {"status": status, "elapsed_ms": elapsed_ms, "body": self._as_text(body)}
         return answer | {"received_at": utc_clock_time()}

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from gridtally.session import apply_defaults, checkpoint
+from gridtally.session import apply_defaults, checkpoint, overridden, stream_settings
 from gridtally.sinks.table import Mark, Spans, Table
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,19 +31,22 @@ class StreamJob:
 
     def drain(self) -> None:
         """Process what has arrived since the last run, then stop. With nothing new, nothing is stored."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep processing in the background until the returned query is stopped."""
-        return self._writer().trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
-    def _writer(self) -> DataStreamWriter:
-        apply_defaults(self.rows.sparkSession)
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        spark = self.rows.sparkSession
+        apply_defaults(spark)
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_batch)
-        return writer.option("checkpointLocation", self.checkpoint_path)
+        with overridden(spark, stream_settings(spark)):
+            return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
-        with _adaptive_execution(batch.sparkSession):
+        # Streams with state turn adaptive execution off, but writes rely on it to split large groups.
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.store(batch, Mark(self.name, number))
 
 
@@ -77,14 +77,3 @@ def upsert(table: Table, keys: Sequence[str], batch: DataFrame, mark: Mark) -> D
     changed = checkpoint(batch)
     table.upsert(changed, keys, mark)
     return changed
-
-
-@contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """Streams with state turn adaptive execution off, but writes rely on it to split large groups."""
-    before = spark.conf.get(_ADAPTIVE)
-    spark.conf.set(_ADAPTIVE, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ADAPTIVE, before)

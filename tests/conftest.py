@@ -1,10 +1,11 @@
 import os
 import time
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from gridtally.session import build_session
+from gridtally.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "gridtally tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a task that fails.
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -36,12 +38,5 @@ def datasets() -> Path:
 @pytest.fixture
 def setting(spark):
     """Changes session settings until the end of the test."""
-    before = {}
-
-    def change(key, value):
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(overridden(spark, {key: value}))

@@ -1,28 +1,47 @@
 from collections import Counter
+from datetime import date
 from types import SimpleNamespace
+from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
 from gridtally import cli
+from gridtally.plans.export import MonthlyExport
+from gridtally.plans.warehouse import Warehouse
 from gridtally.queries.catalog import catalog
-from gridtally.session import SINGLE_MACHINE_DEFAULTS, apply_defaults, shared_folder, work_folder
 from gridtally.sources.http import Endpoint
-from tests.support import bag, envelope, record
+from tests.support import LOADED_AT, bag, envelope, fact, frame, record, write_dataset
 
 
-def test_a_day_from_extract_to_archive(spark, tmp_path, monkeypatch, capsys):
+@pytest.fixture
+def serve(monkeypatch):
+    """Makes the command line get its answers from a function."""
+
+    def use(transport):
+        class Offline(Endpoint):
+            def __new__(cls, url, key_variable, _rate):
+                return Endpoint(url, key_variable, 1000, transport=transport)
+
+        monkeypatch.setattr(cli, "Endpoint", Offline)
+
+    return use
+
+
+@pytest.fixture
+def options(tmp_path):
+    stage = ["--stage", str(tmp_path / "stage")]
+    extract = ["extract", *stage, "--log", str(tmp_path / "log"), "--url", "https://feed.invalid", "--key-variable="]
+    return SimpleNamespace(stage=stage, extract=extract, warehouse=["--warehouse", str(tmp_path / "warehouse")])
+
+
+def test_a_day_from_extract_to_archive(spark, tmp_path, serve, options, capsys):
     page = envelope(record()).encode()
 
     def refuse_california_at_first(url, headers, timeout):
         return (403, b"") if url.endswith("=CA") and headers["X-Request-Id"].endswith("_1") else (200, page)
 
-    class Offline(Endpoint):
-        def __new__(cls, url, key_variable, _rate):
-            return Endpoint(url, key_variable, 1000, transport=refuse_california_at_first)
-
-    monkeypatch.setattr(cli, "Endpoint", Offline)
-    stage, warehouse = ["--stage", str(tmp_path / "stage")], ["--warehouse", str(tmp_path / "warehouse")]
-    extract = ["extract", *stage, "--log", str(tmp_path / "log"), "--url", "https://feed.invalid", "--key-variable="]
+    serve(refuse_california_at_first)
+    stage, warehouse, extract = options.stage, options.warehouse, options.extract
 
     assert cli.main([*extract, "--respondents", "NY", "CA"]) == 1
     assert "client_error" in capsys.readouterr().out
@@ -36,6 +55,42 @@ def test_a_day_from_extract_to_archive(spark, tmp_path, monkeypatch, capsys):
     assert spark.read.parquet(str(tmp_path / "archive")).count() == 2
 
 
+def test_an_imported_history_is_audited_completed_queried_and_exported(spark, tmp_path, serve, options):
+    page = envelope(record("DAY", value="10"))
+    serve(lambda url, *_: (200, page.replace("DAY", dict(parse_qsl(urlsplit(url).query))["start"]).encode()))
+    write_dataset(tmp_path, {"generation_facts": [fact(date(2024, 1, day), amount=1) for day in (1, 3)]})
+    root = options.warehouse[1]
+
+    def result_of(name, *arguments):
+        assert cli.main([*arguments, "--output", str(tmp_path / name)]) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert cli.main(["import", *options.warehouse, str(tmp_path / "generation_facts.parquet")]) == 0
+    gaps = ["query", "missing_day_gaps", "--data-dir", root]
+    assert bag(result_of("before", *gaps), "gap_start") == Counter([date(2024, 1, 2)])
+
+    assert cli.main([*options.extract, "--missed-in", root]) == 0
+    assert cli.main(["daily", *options.stage, *options.warehouse]) == 0
+    assert result_of("after", *gaps).isEmpty()
+
+    statement = """SELECT (SELECT max(json_data:response.total::int) FROM raw_documents) AS total, amount_generated
+                   FROM monthly_rollup"""
+    assert bag(result_of("sql", "sql", *options.warehouse, statement)) == Counter([(1, 12)])
+    assert cli.main(["export", *options.warehouse, "--to", str(tmp_path / "export")]) == 0
+    assert bag(MonthlyExport(spark, str(tmp_path / "export")).manifest.read(), "fact_rows") == Counter([3])
+
+
+def test_a_rejected_load_is_replayed(spark, options):
+    warehouse = Warehouse(spark, options.warehouse[1])
+    raw = {"file_name": "a.json", "json_data": envelope(record(), record(value="n/a")), "loaded_at": LOADED_AT}
+    warehouse.raw.append(frame(spark, [raw], "raw_documents"))
+
+    assert cli.main(["refresh", "--strict", *options.warehouse]) == 0
+    assert warehouse.rollup.read().isEmpty()
+    assert cli.main(["replay", *options.warehouse, LOADED_AT.isoformat()]) == 0
+    assert bag(warehouse.rollup.read(), "amount_generated") == Counter([100])
+
+
 def test_a_query_is_run_by_name(spark, datasets, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "filter_facet", "--data-dir", str(datasets / "sf0.001"), "--output", output]) == 0
@@ -45,20 +100,3 @@ def test_a_query_is_run_by_name(spark, datasets, tmp_path):
 def test_all_queries_are_listed(capsys):
     assert cli.main(["queries"]) == 0
     assert Counter(line.split()[0] for line in capsys.readouterr().out.splitlines()) == Counter(list(catalog()))
-
-
-def test_work_goes_to_the_shared_folder(spark):
-    assert work_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
-
-
-def test_defaults_give_way_to_the_sessions_own_settings(spark, setting):
-    key = "spark.sql.files.openCostInBytes"
-    setting(key, "999")
-    apply_defaults(spark)
-    assert key in SINGLE_MACHINE_DEFAULTS and spark.conf.get(key) == "999"

@@ -144,6 +144,7 @@ def test_the_live_client_makes_exactly_the_requests_that_the_rules_count(spark,
 
 def test_a_request_names_days_respondent_and_page_and_the_key_goes_nowhere_else(monkeypatch, caplog):
     monkeypatch.setenv("GRIDTALLY_API_KEY", MADE_UP_KEY)
+    caplog.set_level("INFO", logger="gridtally")
     asked = []
 
     def transport(url, headers, timeout):
@@ -165,6 +166,7 @@ def test_a_request_names_days_respondent_and_page_and_the_key_goes_nowhere_else(
         "facets[respondent][]": "NY",
     }
     assert [row["status"] for row in answers] == [200, None]
+    assert "request 1_5000_1 got no answer" in caplog.text
     assert "real" not in f"{answers} {endpoint} {caplog.text}"
 
 

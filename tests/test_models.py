@@ -14,7 +14,7 @@ from gridtally.analytics.correlations import family_correlations
 from gridtally.functions.fuels import FAMILIES
 from gridtally.models.classifier import classify_held_out
 from gridtally.models.mixes import cluster_months
-from gridtally.models.next_day import backtest
+from gridtally.models.next_day import LOOKBACK, backtest, train
 from gridtally.models.outliers import clipped_outliers
 from gridtally.models.outlook import monthly_outlook
 from gridtally.models.peers import nearest_mixes, similar_respondents
@@ -122,8 +122,12 @@ def test_correlations_do_not_depend_on_the_tiling(readings, families_per_tile):
     assert [row[2] for row in rows] == pytest.approx([np.corrcoef(amounts[a], amounts[b])[0, 1] for a, b, _ in rows])
 
 
+def from_christmas(rows):
+    return backtest(train(rows, CHRISTMAS), rows)
+
+
 def test_the_forecast_beats_repeating_yesterday(sample):
-    result = backtest(sample, CHRISTMAS)
+    result = from_christmas(sample)
     rows = result.forecasts.collect()
     known = {tuple(row[:5]): row.amount for row in sample.collect()}
     yesterday = {key: known.get((*key[:4], key[4] - timedelta(days=1))) for key in known if key[4] >= CHRISTMAS}
@@ -144,14 +148,20 @@ def test_a_forecast_never_sees_its_own_day_or_later_ones(sample):
     new_year = date(2025, 1, 1)
     tampered = sample.withColumn("amount", F.when(F.col("period") >= new_year, 10**9).otherwise(F.col("amount")))
     honest, other = (
-        {row[:5]: row.forecast for row in backtest(rows, CHRISTMAS).forecasts.collect() if row.period <= new_year}
+        {row[:5]: row.forecast for row in from_christmas(rows).forecasts.collect() if row.period <= new_year}
         for rows in (sample, tampered)
     )
     assert other == pytest.approx(honest, rel=1e-9)
 
 
+def test_readings_before_the_lookback_change_no_forecast(sample):
+    model = train(sample, CHRISTMAS)
+    recent = sample.where(F.col("period") >= CHRISTMAS - LOOKBACK)
+    assert bag(backtest(model, recent).forecasts) == bag(backtest(model, sample).forecasts)
+
+
 def test_without_training_days_the_forecast_is_yesterday(readings):
-    forecasts = backtest(readings(series([5, -8, 0, 3], first_day=CHRISTMAS)), CHRISTMAS).forecasts
+    forecasts = from_christmas(readings(series([5, -8, 0, 3], first_day=CHRISTMAS))).forecasts
     assert bag(forecasts, "forecast") == Counter([5, -8, 0])
 
 

@@ -89,6 +89,33 @@ def test_upsert_rewrites_only_the_spans_it_touches(table, rows, monkeypatch, bro
     assert bag(table.read_spans([None]), "amount") == Counter([50, 60])
 
 
+@pytest.mark.parametrize("folder_columns", [[], ["name"]], ids=["plain files", "partitioned folder"])
+def test_imported_files_are_read_and_replaced_by_span(table, rows, tmp_path, folder_columns):
+    source = tmp_path / "old history 100%"
+    rows((JANUARY, "a", 1), (FEBRUARY, "a", 2), (None, "b", 3)).write.partitionBy(folder_columns).parquet(str(source))
+    table.append_files([str(source)])
+    table.append_files([str(source)])
+    assert all("/commit=" in path for path in table.read().inputFiles())
+    assert bag(table.read_spans([FEBRUARY, None]), "name", "amount") == {("a", 2): 2, ("b", 3): 2}
+
+    table.replace_spans([JANUARY], rows((JANUARY, "a", 10)))
+    assert bag(table.read(), "amount") == Counter([10, 2, 2, 3, 3])
+    table.append_files([str(source)])
+    table.upsert(rows((FEBRUARY, "a", 20)), ["day", "name"])
+    assert bag(table.read(), "amount") == Counter([10, 1, 20, 3, 3, 3])
+    assert all("/span=" in folder for folder in table.current_folders())
+
+
+def test_a_rewritten_table_cannot_be_streamed(table, rows):
+    table.append(rows((JANUARY, "a", 1), (JANUARY, "b", 2)))
+    assert table.read_stream().isStreaming
+    table.upsert(rows((JANUARY, "a", 10)), ["day", "name"])
+    table.append(rows((FEBRUARY, "a", 3)))
+    assert [table.only_grew_since(version) for version in range(4)] == [False, False, True, True]
+    with pytest.raises(ValueError, match="rewritten"):
+        table.read_stream()
+
+
 def test_the_table_does_without_its_unused_folders(table, rows):
     table.append(rows((JANUARY, "a", 1), (FEBRUARY, "a", 2)))
     table.upsert(rows((FEBRUARY, "a", 20)), ["day", "name"])

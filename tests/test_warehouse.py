@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridtally.operators.rollup import numbered_rollup
+from gridtally.operators.rollup import monthly_rollup, numbered_rollup
 from gridtally.plans.corrections import replay_raw
 from gridtally.plans.strict import StrictLoads
 from gridtally.plans.warehouse import Refresh, Warehouse
@@ -16,7 +16,7 @@ from gridtally.schemas import FIELDS, Field
 from gridtally.sinks.landing import restore_files
 from gridtally.sources.stage import Stage
 from tests.awkward_data import awkward_tables
-from tests.support import bag, envelope, files_under, frame, record
+from tests.support import bag, envelope, fact, files_under, frame, record
 
 JANUARY_31 = envelope(record(value="100"), record(value="110", timezone="Central"), record(fueltype="WAT", value="50"))
 FEBRUARY_1 = envelope(
@@ -78,6 +78,26 @@ def test_a_document_without_records_still_causes_a_refresh(site):
     assert site.daily() == Refresh(new_documents=1, refreshed=True)
 
 
+def test_the_rollup_rereads_the_history_only_after_a_correction(spark, site):
+    warehouse = site.warehouse
+
+    def rows_read_to_publish():
+        inputs = []
+        warehouse.publish_rollup(lambda facts: inputs.append(facts) or monthly_rollup(facts))
+        assert bag(warehouse.rollup.read()) == bag(monthly_rollup(warehouse.facts.read()))
+        return inputs[0].count()
+
+    def facts(*rows):
+        return frame(spark, rows, "generation_facts")
+
+    warehouse.facts.append(facts(*[fact()] * 50, fact(fuel="SUN", amount=None), fact(None, amount=None)))
+    assert rows_read_to_publish() == 52
+    warehouse.facts.append(facts(fact(fuel="SUN", amount=5), fact(None, amount=None)))
+    assert rows_read_to_publish() == 3 + 2
+    warehouse.facts.upsert(facts(fact(fuel="SUN", amount=6)), ["period", "fuel_type_code"])
+    assert rows_read_to_publish() == 53
+
+
 def test_old_files_load_rewritten_ones_do_not_and_repaired_ones_do(site):
     kept_whole = envelope(record(unknown_key=[1, 2]))
     site.land(loaded=kept_whole, broken=f"{JANUARY_31}\n{{")
