@@ -1 +1 @@
-"""Read-only checks of the stage, the raw table and the fact table."""
+"""Read-only checks of extract runs, the stage, the raw table and the fact table."""

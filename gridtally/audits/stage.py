@@ -21,6 +21,23 @@ _RECORD_IDENTITY = ("period", "respondent", "fueltype", "timezone")
 _COPY_SALTS = 1024
 
 
+def load_status(files: DataFrame, raw: DataFrame) -> DataFrame:
+    """Where each file stands between the stage and the raw table. A listing will do, as no content is read.
+
+    ``status`` is ``not_loaded``, ``loaded``, ``left_stage`` or ``rewritten``. A rewritten file was modified after
+    its load, and no later load picks up the change.
+    """
+    loads = raw.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"), F.count("*").alias("documents"))
+    status = (
+        F.when(F.col("loaded_at").isNull(), "not_loaded")
+        .when(F.col("modified_at").isNull(), "left_stage")
+        .when(F.col("modified_at") > F.col("loaded_at"), "rewritten")
+        .otherwise("loaded")
+    )
+    both = files.select("file_name", "modified_at").join(loads, "file_name", "full")
+    return both.fillna(0, ["documents"]).withColumn("status", status)
+
+
 def page_completeness(files: DataFrame, page_size: int = DEFAULT_RULES.page_size) -> DataFrame:
     """Compare each landed run with the greatest total that the API reported for it.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import secrets
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ TOTAL_PATH = "response.total"
 
 # Enough optional digits to write out the smallest double.
 _PLAIN_NUMBER_FORMAT = "0." + "#" * 340
+# Spark's names for the types in a variant, and JSON's. All others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 _SEAL = secrets.token_hex(16)
 
 
@@ -31,6 +35,19 @@ def is_valid_json(text: Column) -> Column:
     return _is_intact(_parse_sealed(text))
 
 
+def may_hold_text(json_text: Column, values: Sequence[str]) -> Column:
+    """False only if no field of the JSON can be read as one of ``values``. Nothing is parsed.
+
+    A code of letters and digits is either spelled out or has one of them written as an escape. Other values,
+    such as numbers, have too many spellings to rule anything out.
+    """
+    if not all(re.fullmatch("[A-Za-z][A-Za-z0-9]*", value) for value in values):
+        return F.lit(True)
+    # The last digit of an escape is left off, as it may be in either case.
+    escapes = {f"\\u{ord(character) // 16:03x}" for value in values for character in value}
+    return reduce(or_, [json_text.contains(part) for part in [*values, *sorted(escapes)]], F.lit(False))
+
+
 def envelope_figures(text: Column) -> Column:
     """A struct of an envelope's ``total`` and its number of ``records``, from one parse.
 
@@ -118,12 +135,9 @@ def variant_text(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(spark_type.isin("string", "boolean", "array", "object"), spark_type)
-        .when(spark_type == "void", "null")
-        .otherwise("number")
-    )
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
 
 
 def _parse_sealed(text: Column) -> Column:

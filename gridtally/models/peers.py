@@ -1,26 +1,37 @@
 """Each respondent's closest peers by fuel mix, without comparing everyone with everyone.
 
-Mixes are sorted along a Z-order curve, which tends to put similar ones side by side, and a respondent's
-neighbours on the curve are its first peers. Where mixes are dense, those are already as good as any.
+Mixes are sorted along a Z-order curve, which tends to put similar ones side by side, and are packed into boxes
+of a fixed size. A respondent's first peers are the best in its own box. Where mixes are dense, those are
+already as good as any.
 
-The others search a tree of bounding boxes over stretches of the curve, one join per level. A box is opened
-only if it could hold a peer that beats the respondent's worst one by more than the tolerance. The number of
-candidates is never capped, so the tolerance holds for any data, and a tolerance of 0 gives the exact answer.
+The others search a tree of bounding boxes, one join per level. A box is opened only if it could hold a peer
+that beats the respondent's worst one by more than the tolerance. The number of boxes opened is never capped,
+so the tolerance holds for any data, and a tolerance of 0 gives the exact answer.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.arrays import total
+from gridtally.functions.arrays import map_arrays, total
 from gridtally.functions.fuels import FAMILIES
 from gridtally.models.mixes import family_sums
-from gridtally.operators.relational import first_rows, number_rows
+from gridtally.operators.relational import BROADCAST_LIMIT_BYTES, first_rows, number_rows
 from gridtally.session import checkpoint
 
 _DIMENSIONS = range(len(FAMILIES))
 _BITS_PER_DIMENSION = 6
+_BYTES_PER_CORNERS = 256
+# However many respondents visit one box, a task takes no more than this many at a time.
+_PARTY_SIZE = 4096
+_HITS_TYPE = "struct<visitor: array<int>, member: array<int>, similarity: array<double>>"
+_NO_PEER = -1.0
 
 
 def similar_respondents(readings: DataFrame, count: int = 5, tolerance: float = 0.01) -> DataFrame:
@@ -32,28 +43,40 @@ def similar_respondents(readings: DataFrame, count: int = 5, tolerance: float =
     return nearest_mixes(mixes, count, tolerance).withColumnRenamed("code", "respondent_code")
 
 
-def nearest_mixes(mixes: DataFrame, count: int, tolerance: float, fan_out: int = 16) -> DataFrame:
-    """The search itself, on rows of a unique ``code`` and ``sums``. A box holds ``fan_out`` smaller ones."""
+def nearest_mixes(mixes: DataFrame, count: int, tolerance: float, box_size: int = 512) -> DataFrame:
+    """The search itself, on rows of a unique ``code`` and ``sums``. A box holds ``box_size`` mixes or boxes."""
     points = _along_curve(mixes)
-    levels = _box_levels(points, fan_out)
-
-    steps = F.array_remove(F.sequence(F.lit(-count), F.lit(count)), 0)
-    beside = points.select("code", "mix", F.explode(F.transform(steps, lambda step: F.col("box") + step)).alias("box"))
-    peers = checkpoint(_best(_visit(beside, levels[0]), count))
-
-    searching = points.select("code", "mix", F.lit(0).alias("box"), F.lit(1.0).alias("at_most"))
+    leaves = _packed(points, box_size).hint("merge")
+    own_box = _stretch(box_size)
+
+    def candidates(visitors: DataFrame) -> DataFrame:
+        # One more than is wanted, because a mix may meet itself.
+        met = _visit(visitors, leaves, ["mix"], partial(_closest, count=count + 1))
+        named = met.select("code", F.col("member.code").alias("peer_code"), "similarity")
+        return named.where(F.col("peer_code") != F.col("code"))
+
+    peers = _best(candidates(points.withColumns({"worst": F.lit(_NO_PEER), "box": own_box})), count)
+    levels = _box_levels(points, box_size)
+    if not levels:
+        return peers
+
+    peers = checkpoint(peers)
+    worst = peers.where(F.col("place") == count).select("code", F.col("similarity").alias("worst"))
+    searching = (
+        points.join(worst.hint("merge"), "code", "left")
+        .fillna(_NO_PEER, ["worst"])
+        .where(F.col("worst") + tolerance < 1)
+        .withColumn("box", F.lit(0))
+    )
     for boxes in reversed(levels):
-        worst = peers.where(F.col("place") == count).select("code", F.col("similarity").alias("worst"))
-        promising = searching.join(worst, "code").where(F.col("at_most") > F.col("worst") + tolerance)
-        first_inner = F.col("box").cast("bigint") * fan_out
-        inner = F.explode(F.sequence(first_inner, first_inner + fan_out - 1)).alias("box")
-        searching = checkpoint(_visit(promising.select("code", "mix", inner), boxes))
-        peers = checkpoint(_best(searching.unionByName(peers, allowMissingColumns=True), count))
-    return peers.select("code", "place", "peer_code", "similarity")
+        opened = _visit(searching, boxes, ["low", "high"], partial(_promising, tolerance=tolerance))
+        searching = opened.select(*points.columns, "worst", F.col("member.position").alias("box"))
+    better = candidates(searching.where(F.col("box") != own_box))
+    return _best(better.unionByName(peers.drop("place")), count)
 
 
 def _along_curve(mixes: DataFrame) -> DataFrame:
-    """Each ``mix`` scaled to length 1, and as ``box`` its place on the curve from 0."""
+    """Each ``mix`` scaled to length 1, and its ``position`` on the curve from 0."""
     length = F.sqrt(total(F.transform("sums", lambda amount: amount * amount)))
     cells = F.transform("mix", lambda share: (share * (2**_BITS_PER_DIMENSION - 1)).cast("bigint"))
     interleaved = " | ".join(
@@ -67,43 +90,78 @@ def _along_curve(mixes: DataFrame) -> DataFrame:
         .withColumn("cells", cells)
         .select("code", "mix", F.expr(interleaved).alias("z"))
     )
-    return number_rows(on_curve, ["z", "code"]).select("code", "mix", (F.col("position") - 1).alias("box"))
-
-
-def _box_levels(points: DataFrame, fan_out: int) -> list[DataFrame]:
-    """The tree from the single points upwards: each box's corners ``low`` and ``high``, and one ``member``."""
-    member = F.struct("code", "mix").alias("member")
-    levels = [points.select("box", F.col("mix").alias("low"), F.col("mix").alias("high"), member)]
-    size = points.count()
-    while fan_out ** len(levels) < size:
-        merged = levels[-1].groupBy(F.expr(f"box div {fan_out}").alias("box")).agg(
-            F.array(*[F.min(F.col("low")[index]) for index in _DIMENSIONS]).alias("low"),
-            F.array(*[F.max(F.col("high")[index]) for index in _DIMENSIONS]).alias("high"),
-            F.min("member").alias("member"),
+    return number_rows(on_curve, ["z", "code"]).select("code", "mix", (F.col("position") - 1).alias("position"))
+
+
+def _stretch(length: int) -> Column:
+    """The number of the stretch of ``length`` positions that a row lies in."""
+    return F.expr(f"position div {length}")
+
+
+def _packed(rows: DataFrame, box_size: int) -> DataFrame:
+    """One row per ``box``, with a stretch of ``rows`` as its ``members``."""
+    return rows.groupBy(_stretch(box_size).alias("box")).agg(F.collect_list(F.struct(*rows.columns)).alias("members"))
+
+
+def _box_levels(points: DataFrame, box_size: int) -> list[DataFrame]:
+    """The tree above the leaves, up to a single root. Each member is a box with corners ``low`` and ``high``."""
+    corners = points.select("position", F.col("mix").alias("low"), F.col("mix").alias("high"))
+    levels, size = [], points.count()
+    while size > box_size:
+        size = math.ceil(size / box_size)
+        corners = checkpoint(
+            corners.groupBy(_stretch(box_size).alias("position")).agg(
+                F.array(*[F.min(F.col("low")[index]) for index in _DIMENSIONS]).alias("low"),
+                F.array(*[F.max(F.col("high")[index]) for index in _DIMENSIONS]).alias("high"),
+            )
         )
-        levels.append(checkpoint(merged))
+        is_small = size * _BYTES_PER_CORNERS <= BROADCAST_LIMIT_BYTES
+        levels.append(_packed(corners, box_size).hint("broadcast" if is_small else "merge"))
     return levels
 
 
-def _visit(wanted: DataFrame, boxes: DataFrame) -> DataFrame:
-    """For each mix and box: the box's member as a candidate, and the similarity ``at_most`` of any other."""
+def _visit(visitors: DataFrame, boxes: DataFrame, vectors: Sequence[str], choose: Callable) -> DataFrame:
+    """Pair each visitor of a ``box`` with each ``member`` that ``choose`` picks from the members' ``vectors``."""
+    parties = visitors.groupBy("box", _stretch(_PARTY_SIZE)).agg(
+        F.collect_list(F.struct(*visitors.columns)).alias("visitors")
+    )
+
+    def on_party(worst: np.ndarray, *flattened: np.ndarray) -> tuple[np.ndarray, ...]:
+        similarities, chosen = choose(worst[:, None], *[rows.reshape(-1, len(FAMILIES)) for rows in flattened])
+        return *np.array(chosen.nonzero(), np.int32), similarities[chosen]
+
+    matrices = [F.flatten("visitors.mix"), *[F.flatten(f"members.{name}") for name in vectors]]
+    return (
+        parties.join(boxes, "box")
+        .withColumn("hits", map_arrays(on_party, _HITS_TYPE, F.col("visitors.worst"), *matrices))
+        .select("visitors", "members", F.inline(F.arrays_zip("hits.visitor", "hits.member", "hits.similarity")))
+        .withColumns({"visitor": F.get("visitors", "visitor"), "member": F.get("members", "member")})
+        .select("visitor.*", "member", "similarity")
+    )
+
+
+def _closest(worst: np.ndarray, mixes: np.ndarray, members: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cosines of mixes with members, and which are among a mix's ``count`` best and beat its worst peer."""
+    cosines = np.minimum(mixes @ members.T, 1.0)
+    best = np.argpartition(-cosines, min(count, len(members)) - 1, axis=1)[:, :count]
+    is_best = np.zeros(cosines.shape, bool)
+    np.put_along_axis(is_best, best, True, axis=1)
+    return cosines, is_best & (cosines > worst)
 
-    def squared_gap(share: Column, index: Column) -> Column:
-        return F.pow(F.greatest(F.col("low")[index] - share, share - F.col("high")[index], F.lit(0.0)), 2)
 
-    cosine = total(F.zip_with("mix", "member.mix", lambda mine, theirs: mine * theirs))
+def _promising(
+    worst: np.ndarray, mixes: np.ndarray, low: np.ndarray, high: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest cosine that each mix could find in each box, and where that makes the box worth opening."""
+    squared_gaps = np.zeros((len(mixes), len(low)))
+    for index in _DIMENSIONS:
+        shares = mixes[:, [index]]
+        squared_gaps += (shares - shares.clip(low[:, index], high[:, index])) ** 2
     # Between vectors of length 1, the cosine is 1 less half the squared distance.
-    at_most = 1 - total(F.transform("mix", squared_gap)) / 2
-    return wanted.join(boxes, "box").select(
-        "code",
-        "mix",
-        "box",
-        at_most.alias("at_most"),
-        F.col("member.code").alias("peer_code"),
-        F.least(cosine, F.lit(1.0)).alias("similarity"),
-    )
+    at_most = 1 - squared_gaps / 2
+    return at_most, at_most > worst + tolerance
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:
-    others = candidates.where(F.col("peer_code") != F.col("code")).select("code", "peer_code", "similarity")
-    return first_rows(others.distinct(), ["code"], [F.desc("similarity"), "peer_code"], count)
+    ranked = first_rows(candidates, ["code"], [F.desc("similarity"), "peer_code"], count)
+    return ranked.select("code", "place", "peer_code", "similarity")

@@ -1,4 +1,4 @@
-"""The two selections that an extract asks of the feed. Both reach the scan as pushed filters."""
+"""Selections of records by day and respondent, in forms that discard rows before they are parsed or shuffled."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import prior_day
+from gridtally.functions.json_values import may_hold_text
+from gridtally.operators.relational import fits_broadcast
+from gridtally.schemas import RESPONDENT_DAY
+from gridtally.session import checkpoint
 
 # The region that is extracted unless others are named.
 HOME_RESPONDENT = "NY"
@@ -24,3 +28,18 @@ def keep_facet(
 ) -> DataFrame:
     """The rows whose ``column`` is exactly one of ``values``."""
     return rows.where(F.col(column).isin(list(values)))
+
+
+def keep_files_that_may_hold(files: DataFrame, values: Sequence[str] = (HOME_RESPONDENT,)) -> DataFrame:
+    """At least the files in which a field is one of ``values``. Searching text is far cheaper than parsing it."""
+    return files.where(may_hold_text(F.col("content").cast("string"), values))
+
+
+def touched_days(facts: DataFrame) -> DataFrame:
+    """The respondent days of a delivery of facts or, if those are too many to broadcast, just its periods.
+
+    The calendar bounds the periods. So at any size, the stored rows that the delivery could meet can be
+    picked out without shuffling the others.
+    """
+    days = checkpoint(facts.select(RESPONDENT_DAY).distinct())
+    return days if fits_broadcast(days) else checkpoint(days.select("period").distinct())

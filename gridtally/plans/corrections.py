@@ -17,11 +17,9 @@ from gridtally.operators.documents import explode_documents, page_files, parse_f
 from gridtally.operators.records import bad_records, cast_documents, cast_feed, cast_raw, good_facts
 from gridtally.operators.relational import greatest_per_key, sized_for_join
 from gridtally.plans.warehouse import Warehouse
-from gridtally.schemas import Field
+from gridtally.schemas import RESPONDENT_DAY, Field
 from gridtally.session import cached, checkpoint
 
-RESPONDENT_DAY = ["respondent_code", "period"]
-
 
 class Backfill(NamedTuple):
     """The respondent days that were missing, and the facts appended for them."""

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.operators.filters import touched_days
 from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw, good_facts
-from gridtally.operators.relational import greatest_per_key, join_on_keys
+from gridtally.operators.relational import greatest_per_key, hash_first, join_on_keys, sized_for_join
 from gridtally.operators.rollup import counted_rollup, monthly_rollup
 from gridtally.schemas import FACT_COLUMNS, FACT_SCHEMA, RECORD_KEY, ROLLUP_KEY, ROLLUP_SCHEMA
 from gridtally.session import cached, checkpoint
 from gridtally.sinks.table import Grain, Mark, Spans, Table
 
-KEPT = "kept"
-
 # Labels only break ties, so that the winner is the same in whatever order rows are merged.
 _LABELS = [name for name in FACT_COLUMNS if name not in (*RECORD_KEY, "amount_generated")]
 _PRECEDENCE = ["loaded_at", "amount_generated", *_LABELS]
@@ -40,27 +39,29 @@ class KeyedFacts:
             return self.merge(good_facts(records))
 
     def merge(self, facts: DataFrame) -> DataFrame:
-        """Merge facts in one commit, and return each of their keys' winning row and ``action``.
+        """Merge facts in one commit, and return the merged table with the ``action`` taken on each key.
 
         The action is ``inserted`` for a new key, ``updated`` if the amount changed, and otherwise ``kept``.
-        Spans in which every stored row wins are not rewritten.
+        Of the stored rows, only those of the delivery's days are shuffled.
         """
-        offered = checkpoint(greatest_per_key(facts, RECORD_KEY, _PRECEDENCE))
-        stored = self.table.read_keys(offered.select(*RECORD_KEY)).select(
-            *RECORD_KEY, F.struct(*_PRECEDENCE).alias("stored")
-        )
+        days = touched_days(facts)
+        row = F.struct(*_PRECEDENCE)
+        stored = self.table.read_keys(days).select(*RECORD_KEY, row.alias("stored"))
         action = (
             F.when(F.col("stored").isNull(), "inserted")
-            .when(F.col("winner.amount_generated").eqNullSafe(F.col("stored.amount_generated")), KEPT)
+            .when(F.col("winner.amount_generated").eqNullSafe(F.col("stored.amount_generated")), "kept")
             .otherwise("updated")
         )
-        winners = checkpoint(
-            join_on_keys(offered, stored.hint("merge"), RECORD_KEY, "left")
-            .withColumn("winner", F.greatest(F.struct(*_PRECEDENCE), "stored"))
-            .select(*RECORD_KEY, "winner.*", action.alias("action"), F.equal_null("winner", "stored").alias("stays"))
+        merged = checkpoint(
+            stored.unionByName(facts.select(*RECORD_KEY, row.alias("offered")), allowMissingColumns=True)
+            .groupBy(*hash_first(RECORD_KEY))
+            .agg(F.max("stored").alias("stored"), F.max("offered").alias("offered"))
+            .withColumn("winner", F.greatest("stored", "offered"))
+            .select(*RECORD_KEY, "winner.*", action.alias("action"))
         )
-        self.table.upsert(winners.where(~F.col("stays")), RECORD_KEY)
-        return winners.drop("stays")
+        self.table.replace_keys(days, merged)
+        other_days = join_on_keys(self.table.read(), sized_for_join(days), days.columns, "anti")
+        return merged.unionByName(other_days.withColumn("action", F.lit("kept")))
 
 
 class MergedRollup:

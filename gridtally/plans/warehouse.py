@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.filesystems import Folder
 from gridtally.functions.dates import utc_literal
 from gridtally.operators.documents import explode_documents, parse_files
 from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw, good_facts
@@ -76,6 +77,7 @@ class Warehouse:
         self.rollup = self.table("monthly_rollup", ROLLUP_SCHEMA)
         self.bad_files = self.table("quarantine/files", BAD_FILE_SCHEMA)
         self.bad_records = self.table("quarantine/records", BAD_RECORD_SCHEMA)
+        self._consumed_versions = Folder(spark, f"{self.root}/checkpoints/consumed")
 
     def table(self, name: str, schema: str, spans: Spans | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, spans)
@@ -127,20 +129,22 @@ class Warehouse:
             self.facts.append(good_facts(records), mark)
             self.bad_records.append(bad_records(records).hint("rebalance"), mark)
 
+    def has_pending_rows(self) -> bool:
+        """Whether the raw table was appended to since it was last consumed. No data is read or listed."""
+        return self.raw.version > self._consumed_version()
+
     def consume_raw(self, store: Callable[[DataFrame, Mark], None]) -> int:
         """Pass the raw rows that were not consumed yet to ``store``, and return their number.
 
         The raw table is read as a stream of inserts. Its position moves on only when ``store`` succeeds.
         """
-        consumed = []
-
-        def store_and_count(raw: DataFrame, mark: Mark) -> None:
-            if documents := raw.count():
-                store(raw, mark)
-                consumed.append(documents)
-
-        StreamJob("raw", self.raw.read_stream(), store_and_count, f"{self.root}/checkpoints/raw").drain()
-        return sum(consumed)
+        if not self.has_pending_rows():
+            return 0
+        version, pending = self.raw.version, self.raw.added_since(self._consumed_version()).count()
+        if pending:
+            StreamJob("raw", self.raw.read_stream(), store, f"{self.root}/checkpoints/raw").drain()
+        self._consumed_versions.write_text(f"{version:010d}", "")
+        return pending
 
     def publish_rollup(self, build: Callable[[DataFrame], DataFrame] = monthly_rollup) -> bool:
         """Replace the rollup by that of the whole fact table if that has changed; return whether it had.
@@ -148,6 +152,7 @@ class Warehouse:
         The rollup records which version of the facts it shows. A rebuild that failed is thus made up for by
         the next call, even if no new data has come, and until then the old rollup stays readable. Where facts
         were only appended, the old sums stand in for the old facts, so a daily run does not reread the history.
+        ``build`` may wrap ``monthly_rollup``, for instance in a check that stops the publication.
         """
         version, published = self.facts.version, self.rollup.position(_FACTS) or 0
         if version == published:
@@ -170,3 +175,7 @@ class Warehouse:
         }
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
+
+    def _consumed_version(self) -> int:
+        """A version of the raw table that the stream has passed. It only spares idle runs, so it may lag."""
+        return int(self._consumed_versions.last_name("[0-9]*") or 0)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.audits.runs import refetches
 from gridtally.functions.dates import utc_clock_time
 from gridtally.operators import paging
 from gridtally.operators.documents import file_summaries, parse_files, with_envelope_figures
@@ -166,6 +167,21 @@ def backfill_run_plan(spark: SparkSession, data_dir: str, run_ts: datetime | Non
     return plan_runs(wanted, utc_clock_time(run_ts)).select("respondent", "start_day", "end_day")
 
 
+REFETCHING_RUNS_SQL = """WITH asked AS (
+    SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS day
+    FROM (SELECT *, coalesce(start_day, run_ts::DATE - 1) AS first_day, coalesce(end_day, first_day) AS last_day
+          FROM extract_runs))
+SELECT run_id, respondent, first_day, last_day, count(*)::INT AS days, count(*) FILTER (turn > 1)::INT AS refetched_days
+FROM (SELECT *, row_number() OVER (PARTITION BY respondent, day ORDER BY run_ts, run_id) AS turn FROM asked)
+GROUP BY ALL
+HAVING refetched_days > 0"""
+
+
+def refetching_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that ask again for days of an earlier run, which the fact table would then count twice."""
+    return refetches(_started_runs(spark, data_dir))
+
+
 def _started_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.start_runs(read_table(spark, data_dir, "extract_runs"))
 

@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridtally.operators.records import cast_raw, good_facts
-from gridtally.operators.relational import join_on_keys, sized_for_join
 from gridtally.plans import corrections
 from gridtally.plans.export import MonthlyExport
-from gridtally.plans.merges import KEPT, KeyedFacts, MergedRollup
+from gridtally.plans.merges import KeyedFacts, MergedRollup
 from gridtally.queries import shared_sql as sql
 from gridtally.queries.workspace import new_warehouse
 from gridtally.schemas import FIELDS, RECORD_KEY, Field
@@ -43,10 +41,8 @@ def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw documents into a keyed copy of the history, and say what became of every key."""
     keyed = KeyedFacts(spark, work_folder(spark, "keyed-facts"))
     keyed.rebuild(read_facts(spark, data_dir))
-    changes = keyed.merge_documents(read_table(spark, data_dir, "raw_documents"))
-    merged = keyed.table.read().select(*RECORD_KEY, "amount_generated", "loaded_at")
-    actions = changes.where(F.col("action") != KEPT).select(*RECORD_KEY, "action")
-    return join_on_keys(merged, sized_for_join(actions), RECORD_KEY, "left").fillna(KEPT, ["action"])
+    merged = keyed.merge_documents(read_table(spark, data_dir, "raw_documents"))
+    return merged.select(*RECORD_KEY, "amount_generated", "loaded_at", "action")
 
 
 BACKFILL_MISSED_DAYS_SQL = f"""WITH {sql.facts_of("feed_records")}

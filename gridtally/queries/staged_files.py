@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.audits import stage as audits
 from gridtally.operators.documents import explode_documents, file_summaries, parse_files
-from gridtally.operators.filters import keep_facet
+from gridtally.operators.filters import keep_facet, keep_files_that_may_hold
 from gridtally.operators.records import cast_documents, good_facts
 from gridtally.operators.rollup import monthly_rollup, published_order
 from gridtally.plans.archive import Archive, checksums
@@ -54,7 +54,8 @@ NY_MONTHLY_GENERATION_SQL = f"""WITH {sql.STAGED_FACTS}
 
 def ny_monthly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each fuel generated in each month for respondent NY, straight from the landed files."""
-    facts = keep_facet(_staged_facts(spark, data_dir), "respondent_code")
+    files = keep_files_that_may_hold(read_table(spark, data_dir, "landed_files"))
+    facts = keep_facet(_facts_of(files), "respondent_code")
     return monthly_rollup(facts).orderBy(published_order())
 
 
@@ -64,10 +65,23 @@ SELECT respondent_code, period, file_name, count(*) AS facts FROM new_facts GROU
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed files deliver each respondent day, and with how many facts, to trace a figure back."""
-    facts = _staged_facts(spark, data_dir)
+    facts = _facts_of(read_table(spark, data_dir, "landed_files"))
     return facts.groupBy("respondent_code", "period", "file_name").agg(F.count("*").alias("facts"))
 
 
+FILE_LOAD_STATUS_SQL = """SELECT file_name, modified_at, max(raw.loaded_at) AS loaded_at,
+       count(raw.loaded_at) AS documents,
+       CASE WHEN documents = 0 THEN 'not_loaded' WHEN modified_at IS NULL THEN 'left_stage'
+            WHEN bool_and(modified_at > raw.loaded_at) THEN 'rewritten' ELSE 'loaded' END AS status
+FROM landed_files FULL JOIN raw_documents raw USING (file_name)
+GROUP BY file_name, modified_at"""
+
+
+def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file is loaded, still waits, has left the stage, or was rewritten after its load."""
+    return audits.load_status(read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "raw_documents"))
+
+
 PAGE_COMPLETENESS_AUDIT_SQL = f"""WITH {sql.STAGED_DOCUMENTS},
 totals AS (SELECT file_name, max({sql.total_of("doc")}) AS file_total FROM staged GROUP BY file_name),
 files AS (
@@ -140,6 +154,5 @@ def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return checksums(archive.table.read()).select("file_name", landed_day, "size_bytes", "sha256")
 
 
-def _staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = explode_documents(parse_files(read_table(spark, data_dir, "landed_files")))
-    return good_facts(cast_documents(documents))
+def _facts_of(files: DataFrame) -> DataFrame:
+    return good_facts(cast_documents(explode_documents(parse_files(files))))

@@ -3,8 +3,9 @@
 A plain append that is retried adds its rows twice, and a plain overwrite that fails leaves the table empty.
 So every change is written to a hidden folder and then renamed into place::
 
-    commit=0000000007/_contents.json            which folders make up the table from now on
-    commit=0000000007/span=2024-12-01/*.parquet
+    commit=0000000007/_contents.json               which folders make up the table from now on
+    commit=0000000007/span=2024-12-01/*.parquet    rows of one day or month
+    commit=0000000008/rows/*.parquet               rows that are not split by time
 
 Nothing is overwritten or deleted, so a reader keeps the version it started with. The file system has to
 rename a folder in one step, as streaming checkpoints also require.
@@ -262,8 +263,10 @@ class Table:
     def _in_spans(self, contents: _Contents, starts: Collection[date | None]) -> list[str]:
         """The folders that may hold rows of the spans at ``starts``."""
         self._check_grain(contents)
-        wanted = {_UNSPLIT, *(f"/span={start or _NULL_SPAN}" for start in starts)}
-        return [name for name in contents.folders if name[name.index("/") :] in wanted]
+        if not starts:
+            return []
+        wanted = (_UNSPLIT, *(f"/span={start or _NULL_SPAN}" for start in starts))
+        return [name for name in contents.folders if name.endswith(wanted)]
 
     def _check_grain(self, contents: _Contents) -> None:
         if contents.version and contents.grain != (self.spans and self.spans.grain):

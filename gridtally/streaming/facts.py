@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.operators.filters import touched_days
 from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw, good_facts
 from gridtally.operators.relational import greatest_per_key, join_on_keys
 from gridtally.operators.rollup import counted_rollup
@@ -49,7 +50,7 @@ def distinct_facts(raw: DataFrame, folder: str, grain: Grain = "month") -> LiveT
         with cached(batch) as records:
             offered = checkpoint(greatest_per_key(good_facts(records), REPEAT_KEY, labels))
             quarantine.append(bad_records(records).hint("rebalance"), mark)
-        seen = facts.read_keys(offered.select(*REPEAT_KEY))
+        seen = facts.read_keys(touched_days(offered))
         facts.append(join_on_keys(offered, seen.hint("merge"), REPEAT_KEY, "anti"), mark)
 
     return LiveTable(facts, StreamJob("stream", cast_raw(raw), store, f"{folder}/checkpoint"))

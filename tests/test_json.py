@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridtally.functions.json_values import envelope_figures, is_valid_json, on_one_line
+from gridtally.functions.json_values import envelope_figures, is_valid_json, may_hold_text, on_one_line
 from gridtally.operators.documents import parse_files
 from gridtally.operators.records import bad_records, cast_feed, cast_raw, extract_fields
 from gridtally.schemas import AMOUNT, FIELDS, Field
@@ -39,6 +39,19 @@ def test_total_is_one_to_eighteen_digits(spark):
     assert {total: found[envelope(total=total)].total for total in totals} == totals
 
 
+@pytest.mark.parametrize(
+    ("values", "holding", "ruled_out"),
+    [
+        (["NY", "CA"], ['"NY"', '"CA"', r'"\u004eY"', r'"\u004E\u0059"', r'"N\u0059"'], ['"ny"', r'"caf\u00e9"']),
+        (["1000"], ["1e3"], []),
+        (["a/é"], [r'"a\/\u00e9"'], []),
+    ],
+)
+def test_the_text_search_misses_no_spelling(spark, values, holding, ruled_out):
+    found = evaluate(spark, lambda text: may_hold_text(text, values), holding + ruled_out)
+    assert found == dict.fromkeys(holding, True) | dict.fromkeys(ruled_out, False)
+
+
 def test_one_line_form_keeps_every_value(spark):
     indented = envelope(record(note="two\nlines  and  spaces"), indent=2).replace("\n", "\r\n")
     (line,) = evaluate(spark, on_one_line, [indented]).values()

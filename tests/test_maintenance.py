@@ -5,6 +5,8 @@ from datetime import date, datetime
 
 import pytest
 
+from gridtally.operators import relational
+from gridtally.operators.filters import touched_days
 from gridtally.operators.rollup import monthly_rollup
 from gridtally.plans.corrections import backfill_missed_days, replace_refetched_days
 from gridtally.plans.export import MonthlyExport, control_figures
@@ -73,6 +75,21 @@ def test_keyed_facts_are_the_same_in_whatever_order_changes_come(spark, tmp_path
     assert stored[0] == stored[1]
 
 
+def test_a_merge_is_the_same_when_its_days_are_too_many_to_broadcast(spark, tmp_path, facts, monkeypatch):
+    rows = awkward_tables()["generation_facts"]
+    history, delivery = facts(*rows[100:]), facts(*rows[:200])
+    outcomes = []
+    for limit, picked_by in [(10**6, ["respondent_code", "period"]), (1000, ["period"])]:
+        monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", limit)
+        assert touched_days(delivery).columns == picked_by
+        keyed = KeyedFacts(spark, str(tmp_path / str(limit)))
+        keyed.rebuild(history)
+        merged, stored = keyed.merge(delivery), keyed.table.read()
+        assert bag(merged, *stored.columns) == bag(stored)
+        outcomes.append(bag(merged))
+    assert outcomes[0] == outcomes[1]
+
+
 def test_a_merge_stores_the_winners_labels(spark, tmp_path, facts):
     keyed = KeyedFacts(spark, str(tmp_path))
     keyed.rebuild(facts(fact(amount=1), fact(amount=5)))

@@ -239,13 +239,14 @@ def test_peers_are_within_the_tolerance_on_the_sample(sample, generation):
 
 
 @pytest.mark.parametrize(("size", "tolerance"), [(1, 0.01), (4, 0.01), (6, 0), (17, 0), (600, 0), (600, 0.02)])
-def test_peers_match_comparing_everyone_with_everyone(spark, size, tolerance):
+@pytest.mark.parametrize("box_size", [16, 512])
+def test_peers_match_comparing_everyone_with_everyone(spark, size, tolerance, box_size):
     chance = np.random.default_rng(size)
     sums = chance.dirichlet([0.3] * len(FAMILIES), size) * 1000
     sums[: size // 3] = sums[0]
     codes = [f"R{number}" for number in range(size)]
     mixes = spark.createDataFrame(list(zip(codes, sums.tolist())), "code string, sums array<double>")
-    assert_near_exact(nearest_mixes(mixes, 5, tolerance).collect(), sums, codes, tolerance)
+    assert_near_exact(nearest_mixes(mixes, 5, tolerance, box_size).collect(), sums, codes, tolerance)
 
 
 def test_the_outlook_adds_up_at_every_level(sample):

@@ -73,6 +73,15 @@ def test_an_idle_run_writes_nothing(site):
     assert files_under(site.root) == stored
 
 
+def test_rows_are_pending_from_their_load_until_the_refresh(site):
+    site.land(first=JANUARY_31)
+    assert not site.warehouse.has_pending_rows()
+    site.warehouse.load_new_files(site.stage)
+    assert site.warehouse.has_pending_rows()
+    site.warehouse.refresh()
+    assert not site.warehouse.has_pending_rows()
+
+
 def test_a_document_without_records_still_causes_a_refresh(site):
     site.land(quiet_day=envelope())
     assert site.daily() == Refresh(new_documents=1, refreshed=True)
