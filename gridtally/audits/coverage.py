@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.dates import month_of
 from gridtally.operators.records import cast_feed, good_facts
-from gridtally.schemas import RECORD_KEY
+from gridtally.operators.relational import hash_first
+from gridtally.schemas import RECORD_KEY, RESPONDENT_DAY
 
 
 def missing_day_gaps(facts: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def missing_day_gaps(facts: DataFrame) -> DataFrame:
 
     A gap is ``ongoing`` if it reaches that latest day.
     """
-    days = _by_respondent_day(facts).agg(F.lit(True)).select("respondent_code", "period")
+    days = _by_respondent_day(facts).count().select(RESPONDENT_DAY)
     latest = days.agg(F.max("period")).scalar()
     following = F.lead("period").over(Window.partitionBy("respondent_code").orderBy("period"))
     gap_end = F.coalesce(F.date_sub("following", 1), latest)
@@ -86,15 +87,15 @@ def reconcile_with_source(feed: DataFrame, facts: DataFrame) -> DataFrame:
         .when(~source_amount.eqNullSafe(fact_amount), "amount_differs")
     )
     return (
-        both.groupBy(*RECORD_KEY)
+        both.groupBy(*hash_first(RECORD_KEY))
         .agg(F.max("source").alias("source"), F.max("fact").alias("fact"))
         .withColumns({"source_amount": source_amount, "fact_amount": fact_amount, "status": status})
         .where(F.col("status").isNotNull())
-        .drop("source", "fact")
+        .select(*RECORD_KEY, "source_amount", "fact_amount", "status")
     )
 
 
 def _by_respondent_day(facts: DataFrame) -> GroupedData:
     """Grouping by day first leaves each respondent no more rows than the calendar has days."""
     known = facts.where(F.col("respondent_code").isNotNull() & F.col("period").isNotNull())
-    return known.groupBy("respondent_code", "period")
+    return known.groupBy(RESPONDENT_DAY)

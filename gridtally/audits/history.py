@@ -1,22 +1,26 @@
 """How later loads changed what the append-only fact table says.
 
-Rows are first reduced to one per key and load, so a window here has at most as many rows as there were loads.
+Rows are first reduced to one per key and load. A key's loads go to one task only if a count shows them to be few.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import month_of
 from gridtally.operators.readings import ALL_ZONES, zone_choice
-from gridtally.operators.relational import grouped_if_even, hash_first
+from gridtally.operators.relational import grouped_if_even, with_neighbours
 from gridtally.schemas import RECORD_KEY
 
 LABEL_HISTORY_SCHEMA = (
     "kind string, code string, version int, name string, valid_from timestamp_ntz, valid_to timestamp_ntz"
 )
 
+LOADS_PER_TASK = 50_000
+
 _LABELLED_CODES = {
     "fuel": ("fuel_type_code", "fuel_type_name"),
     "respondent": ("respondent_code", "respondent_name"),
@@ -30,12 +34,14 @@ def revision_history(facts: DataFrame) -> DataFrame:
         .groupBy(*RECORD_KEY, "loaded_at")
         .agg(F.max("amount_generated").alias("new_amount"))
     )
-    in_turn = Window.partitionBy(*hash_first(RECORD_KEY)).orderBy("loaded_at")
-    return (
-        loads.withColumns({"load": F.row_number().over(in_turn), "old_amount": F.lag("new_amount").over(in_turn)})
-        .where((F.col("load") > 1) & ~F.col("new_amount").eqNullSafe(F.col("old_amount")))
-        .select(*RECORD_KEY, F.row_number().over(in_turn).alias("revision"), "loaded_at", "old_amount", "new_amount")
+    in_turn = _load_by_load(facts, RECORD_KEY)
+    revisions = (
+        in_turn(loads, "new_amount")
+        .where((F.col("turn") > 1) & ~F.col("new_amount").eqNullSafe(F.col("before")))
+        .select(*RECORD_KEY, "loaded_at", F.col("before").alias("old_amount"), "new_amount")
     )
+    revision = F.col("turn").cast("int").alias("revision")
+    return in_turn(revisions, "loaded_at").select(*RECORD_KEY, revision, "loaded_at", "old_amount", "new_amount")
 
 
 def label_history(facts: DataFrame) -> DataFrame:
@@ -56,18 +62,15 @@ def label_history(facts: DataFrame) -> DataFrame:
         .groupBy("loaded_at", "kind", "code")
         .agg(F.min(F.struct(-F.col("count"), "name"))["name"].alias("name"))
     )
-    in_turn = Window.partitionBy("code", "kind").orderBy("loaded_at")
-    return (
-        in_force.withColumn("name_before", F.lag("name").over(in_turn))
-        .where(~F.col("name").eqNullSafe(F.col("name_before")))
-        .select(
-            "kind",
-            "code",
-            F.row_number().over(in_turn).alias("version"),
-            "name",
-            F.col("loaded_at").alias("valid_from"),
-            F.lead("loaded_at").over(in_turn).alias("valid_to"),
-        )
+    in_turn = _load_by_load(facts, ["kind", "code"])
+    versions = in_turn(in_force, "name").where(~F.col("name").eqNullSafe(F.col("before"))).select(in_force.columns)
+    return in_turn(versions, "loaded_at").select(
+        "kind",
+        "code",
+        F.col("turn").cast("int").alias("version"),
+        "name",
+        F.col("loaded_at").alias("valid_from"),
+        F.col("after").alias("valid_to"),
     )
 
 
@@ -111,3 +114,9 @@ def overcount(facts: DataFrame) -> DataFrame:
     return days.groupBy(month_of("period").alias("month"), "respondent_code", "units").agg(
         *carried, F.sum("one_zone").alias("one_zone")
     )
+
+
+def _load_by_load(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
+    """``with_neighbours`` in order of loading, for rows and a value, in the form that suits the number of loads."""
+    many_loads = facts.select("loaded_at").distinct().count() > LOADS_PER_TASK
+    return lambda rows, value: with_neighbours(rows, keys, "loaded_at", value, many_loads)

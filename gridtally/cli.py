@@ -89,7 +89,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
-    warehouse.facts.append_files(options.paths)
+    warehouse.import_facts(options.paths)
     warehouse.publish_rollup()
 
 

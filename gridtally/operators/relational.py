@@ -137,3 +137,30 @@ def with_group_totals(
     group = Window.partitionBy(*keys)
     whole = parts.withColumns({name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()})
     return join_on_keys(salted, whole, [*keys, "_salt"]).drop("_salt")
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: str, value: str, long_groups: bool) -> DataFrame:
+    """Add each row's ``turn`` within its key, from 1, and the ``value`` of the rows ``before`` and ``after`` it.
+
+    ``order`` must have no ties within a key. With ``long_groups``, no key has to fit in one task: all rows are
+    numbered in one sort, and find their neighbours by number.
+    """
+    if not long_groups:
+        in_turn = Window.partitionBy(*hash_first(keys)).orderBy(order)
+        neighbours = {"turn": F.row_number(), "before": F.lag(value), "after": F.lead(value)}
+        return rows.withColumns({name: function.over(in_turn) for name, function in neighbours.items()})
+
+    numbered, number = number_rows(rows, [*keys, order], "_number"), F.col("_number")
+    ends = {"_first": (F.min, number), "_last": (F.max, number)}
+    within_key = {
+        "turn": number - F.col("_first") + 1,
+        "before": F.when(number > F.col("_first"), F.col("before")),
+        "after": F.when(number < F.col("_last"), F.col("after")),
+    }
+    return (
+        with_group_totals(numbered, keys, F.shiftright(number, 16), ends)
+        .join(numbered.select(number + 1, value).toDF("_number", "before"), "_number", "left")
+        .join(numbered.select(number - 1, value).toDF("_number", "after"), "_number", "left")
+        .withColumns(within_key)
+        .drop("_number", *ends)
+    )

@@ -38,7 +38,7 @@ class StrictLoads:
         return Refresh(self.append_new_facts(), self.warehouse.publish_rollup())
 
     def append_new_facts(self) -> int:
-        """Judge and store the pending loads, and return the number of raw rows in them."""
+        """Check and store the pending loads, and return the number of raw rows in them."""
         return self.warehouse.consume_raw(self._store)
 
     def replay(self, loaded_at: datetime) -> None:

@@ -129,6 +129,14 @@ class Warehouse:
             self.facts.append(good_facts(records), mark)
             self.bad_records.append(bad_records(records).hint("rebalance"), mark)
 
+    def import_facts(self, paths: Sequence[str]) -> None:
+        """Append a fact history that is kept as Parquet. If it has no ``loaded_at``, it counts as loaded now."""
+        history = self.spark.read.parquet(*paths)
+        if "loaded_at" in history.columns:
+            self.facts.append_files(paths)
+        else:
+            self.facts.append(history.withColumn("loaded_at", utc_literal()))
+
     def has_pending_rows(self) -> bool:
         """Whether the raw table was appended to since it was last consumed. No data is read or listed."""
         return self.raw.version > self._consumed_version()

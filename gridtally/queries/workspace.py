@@ -32,6 +32,6 @@ def new_warehouse(spark: SparkSession, data_dir: str, *, raw: bool = False, fact
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
     if raw:
         warehouse.raw.append(read_table(spark, data_dir, "raw_documents"))
-    if facts:
-        warehouse.facts.append_files(table_paths(spark, data_dir, "generation_facts"))
+    if facts and (history := table_paths(spark, data_dir, "generation_facts")):
+        warehouse.facts.append_files(history)
     return warehouse

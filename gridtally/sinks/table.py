@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from gridtally.filesystems import Folder, copy_files
 from gridtally.operators.relational import fits_broadcast, join_on_keys, sized_for_join
+from gridtally.session import overridden
 
 Grain = Literal["day", "month"]
 Audit = Callable[[DataFrame], None]
@@ -149,14 +150,18 @@ class Table:
         return self._commit(base, base.folders, self._laid_out(rows), mark, audit)
 
     def append_files(self, paths: Sequence[str]) -> None:
-        """Add Parquet files, or folders of them, whose columns have the table's names and types.
+        """Add the rows of Parquet files, or of folders of them.
 
-        They are copied without being decoded, and are split into spans only when a change first rewrites them.
+        Files that hold the table's columns in its types are copied without being decoded, and are split into
+        spans only when a change first rewrites them. Others are read and cast like any rows, with times in UTC.
         """
+        rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
         files = self.spark.read.format("binaryFile").load(list(paths))
-        has_columns_in_folder_names = not set(files.columns).isdisjoint(self.schema.names)
-        if has_columns_in_folder_names:
-            self.append(self.spark.read.schema(self.schema).parquet(*paths))
+        # A column that the listing has as well comes from folder names, and is not in the files.
+        stored = {column.name: column.dataType for column in rows.schema if column.name not in files.columns}
+        if any(stored.get(column.name) != column.dataType for column in self.schema):
+            with overridden(self.spark, {"spark.sql.session.timeZone": "UTC"}):
+                self.append(rows)
             return
         base, pending = self._contents(), _pending_name()
         self._check_grain(base)

@@ -1,10 +1,15 @@
 """Every named query against the SQL that states its result, on sample, awkward and empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from gridtally.audits import history
+from gridtally.plans.warehouse import Warehouse
 from gridtally.queries.catalog import catalog
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, files_under, write_dataset
+from tests.support import assert_matches_sql, files_under, frame, write_dataset
 
 QUERIES = catalog()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
@@ -42,3 +47,24 @@ def test_estimates_and_models_take_awkward_and_empty_tables(spark, awkward, empt
     assert on_empty.schema.types == on_awkward.schema.types
     overall_row = [{"month": None, "fact_rows": 0, "distinct_series": 0, "distinct_keys": 0}]
     assert on_empty.to_pylist() == (overall_row if name == "approx_distinct_keys" else [])
+
+
+@pytest.mark.parametrize("name", ["revision_history", "label_history"])
+def test_histories_are_the_same_when_loads_are_too_many_for_one_task(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(history, "LOADS_PER_TASK", 1)
+    assert_matches_sql(QUERIES[name].run(spark, str(awkward)), QUERIES[name].sql, awkward)
+
+
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert re.findall(r"(?m)^\| `(\w+)` \|", readme.partition("## Named queries")[2]) == list(QUERIES)
+
+
+@pytest.mark.parametrize("rows", [slice(0), slice(None)], ids=["empty", "filled"])
+def test_a_warehouse_serves_as_a_dataset(spark, tmp_path, rows):
+    tables = {name: awkward_tables()[name][rows] for name in ("raw_documents", "generation_facts")}
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for table, (name, values) in zip((warehouse.raw, warehouse.facts), tables.items()):
+        table.append(frame(spark, values, name))
+    for name in ("refresh_tables", "stream_monthly_rollup"):
+        assert_matches_sql(QUERIES[name].run(spark, warehouse.root), QUERIES[name].sql, write_dataset(tmp_path, tables))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.analytics.daily import fill_short_gaps
+from gridtally.analytics.monthly import fuel_mix_share
 from gridtally.operators import relational
 from gridtally.operators.filters import keep_prior_day
 from gridtally.operators.readings import daily_readings
@@ -15,7 +16,7 @@ from gridtally.operators.relational import greatest_per_key, number_rows, spread
 from gridtally.queries.catalog import catalog
 from gridtally.sources.dataset import read_facts
 from gridtally.sources.stage import Stage, read_stage
-from tests.support import bag, feed_row, frame, physical_plan
+from tests.support import READING_SCHEMA, bag, feed_row, frame, physical_plan, series
 
 
 def test_rows_are_numbered_without_gaps_across_many_ranges(spark, setting):
@@ -47,6 +48,20 @@ def test_the_greatest_row_is_the_same_on_either_plan(spark, hot_rows):
     assert bag(greatest_per_key(rows, ["a", "b"], ["c", "d"], together=["a"])) == Counter(winners.values())
 
 
+def test_a_respondent_with_most_of_the_fuel_codes_is_ranked_without_a_window_over_them(spark):
+    amounts = {f"NG-{number}": number % 50 - 10 for number in range(600)} | {None: 7}
+    rows = [row for fuel, amount in amounts.items() for row in series([amount], None, fuel)] + series([-3], "small")
+    ranked = fuel_mix_share(frame(spark, rows, READING_SCHEMA))
+    assert "rank(" not in physical_plan(ranked)
+
+    generated = sum(amount for amount in amounts.values() if amount > 0)
+    expected = [
+        (fuel, amount / generated, 1 + sum(other > amount for other in amounts.values()))
+        for fuel, amount in amounts.items()
+    ]
+    assert bag(ranked, "fuel_type_code", "share", "fuel_rank") == Counter([*expected, ("NG", None, 1)])
+
+
 def test_a_broadcast_goes_by_measured_size(spark, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", 100_000)
     for width, join in [(10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")]:

@@ -3,7 +3,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from gridtally.operators import relational
@@ -106,6 +106,13 @@ def test_imported_files_are_read_and_replaced_by_span(table, rows, tmp_path, fol
     assert all("/span=" in folder for folder in table.current_folders())
 
 
+def test_files_that_lack_a_column_are_not_imported(table, rows, tmp_path):
+    rows((JANUARY, "a", 1)).drop("amount").write.parquet(str(tmp_path / "source"))
+    with pytest.raises(AnalysisException, match="amount"):
+        table.append_files([str(tmp_path / "source")])
+    assert table.version == 0
+
+
 def test_a_rewritten_table_cannot_be_streamed(table, rows):
     table.append(rows((JANUARY, "a", 1), (JANUARY, "b", 2)))
     assert table.read_stream().isStreaming

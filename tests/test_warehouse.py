@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gridtally.operators.rollup import monthly_rollup, numbered_rollup
 from gridtally.plans.corrections import replay_raw
@@ -107,6 +108,17 @@ def test_the_rollup_rereads_the_history_only_after_a_correction(spark, site):
     assert rows_read_to_publish() == 53
 
 
+def test_a_history_in_other_types_or_without_load_times_is_imported(spark, site, tmp_path):
+    history = frame(spark, [fact()], "generation_facts").withColumn("amount_generated", F.lit(7))
+    history.withColumn("loaded_at", F.timestamp_seconds(F.lit(0))).write.parquet(str(tmp_path / "zoned"))
+    history.drop("loaded_at").write.parquet(str(tmp_path / "undated"))
+
+    site.warehouse.import_facts([str(tmp_path / "zoned")])
+    assert bag(site.warehouse.facts.read(), "loaded_at") == Counter([datetime(1970, 1, 1)])
+    site.warehouse.import_facts([str(tmp_path / "undated")])
+    assert bag(site.warehouse.facts.read().dropna(), "amount_generated") == Counter([7, 7])
+
+
 def test_old_files_load_rewritten_ones_do_not_and_repaired_ones_do(site):
     kept_whole = envelope(record(unknown_key=[1, 2]))
     site.land(loaded=kept_whole, broken=f"{JANUARY_31}\n{{")
