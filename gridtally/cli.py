@@ -18,6 +18,7 @@ from gridtally.plans.extract import Extract, missed_ranges, plan_runs
 from gridtally.plans.strict import StrictLoads
 from gridtally.plans.warehouse import Warehouse
 from gridtally.queries.catalog import catalog
+from gridtally.schemas import FIELDS, Field
 from gridtally.session import build_session
 from gridtally.sources.api import LiveApi
 from gridtally.sources.http import Endpoint
@@ -118,7 +119,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, grain=options.grain)
+    extra_fields = [Field(key, key.replace("-", "_")) for key in options.extra_field]
+    return Warehouse(spark, options.warehouse, [*FIELDS, *extra_fields], options.grain, options.file_lineage)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the raw, fact and rollup tables")
     warehouse.add_argument("--grain", choices=["month", "day"], default="month", help="layout of the facts")
+    warehouse.add_argument("--extra-field", action="append", default=[], help="another key to keep as a text column")
+    warehouse.add_argument("--file-lineage", action="store_true", help="keep each fact's file name")
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="reject a whole load for one bad record")
     output = argparse.ArgumentParser(add_help=False)

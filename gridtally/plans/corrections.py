@@ -86,8 +86,8 @@ def replay_raw(warehouse: Warehouse, fields: Sequence[Field], file_lineage: bool
     """Rebuild the fact table from the raw table under a new mapping of keys to columns.
 
     Raw documents keep keys that the facts ignore, so a column can be added for the past as well. Facts that
-    did not come through the raw table are not rebuilt. The old table stays readable until the new one is
-    whole. Returns the warehouse to use from then on.
+    did not come through the raw table, such as imported ones, are not in the new table. The old table stays
+    readable until the new one is whole. Returns the warehouse to use from then on.
     """
     # Rows still pending would be counted twice: here, and again by the next append.
     warehouse.append_new_facts()

@@ -66,8 +66,10 @@ class Spans:
         """Whether a row lies in one of the spans at ``starts``. The bound lets a scan skip older row groups."""
         days = sorted(start.isoformat() for start in starts if start)
         value = F.col(self.column)
-        dated = value.isNotNull() & (value >= days[0]) & self.start().isin(days) if days else F.lit(False)
-        return dated | value.isNull() if None in starts else dated
+        undated = value.isNull() & F.lit(None in starts)
+        if not days:
+            return undated
+        return undated | (value.isNotNull() & (value >= days[0]) & self.start().isin(days))
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,7 @@ class _Contents:
     version: int = 0
     folders: list[str] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
+    columns: list[str] = field(default_factory=list)
     grain: Grain | None = None
     last_rewrite: int = 0
 
@@ -146,7 +149,7 @@ class Table:
 
         Like the other changes, returns False and does nothing if ``mark`` was applied before.
         """
-        base = self._contents()
+        base = self._base()
         return self._commit(base, base.folders, self._laid_out(rows), mark, audit)
 
     def append_files(self, paths: Sequence[str]) -> None:
@@ -163,8 +166,7 @@ class Table:
             with overridden(self.spark, {"spark.sql.session.timeZone": "UTC"}):
                 self.append(rows)
             return
-        base, pending = self._contents(), _pending_name()
-        self._check_grain(base)
+        base, pending = self._base(), _pending_name()
         copy_files(files, Folder(self.spark, f"{self.path}/{pending}{_UNSPLIT}"), ".parquet")
         self._publish(base, base.folders, pending, [_UNSPLIT])
 
@@ -180,7 +182,7 @@ class Table:
 
     def replace_spans(self, starts: Collection[date | None], rows: DataFrame) -> bool:
         """Replace the days or months that begin at ``starts``, and leave the others as they are."""
-        base = self._contents()
+        base = self._base()
         touched = self._in_spans(base, starts)
         staying = self._scan([name for name in touched if name.endswith(_UNSPLIT)]).where(~self.spans.within(starts))
         return self._commit(base, _without(base.folders, touched), self._laid_out(rows).union(self._with_span(staying)))
@@ -191,7 +193,7 @@ class Table:
         Only the spans of ``keys`` are rewritten, so the span column must be one of them. ``keys`` is read
         several times. If it is small, the rows that stay are copied without a shuffle.
         """
-        base = self._contents()
+        base = self._base()
         touched = self._in_spans(base, self.spans_of(keys)) if self.spans and base.folders else base.folders
         if not touched:
             written = self._laid_out(rows)
@@ -212,8 +214,6 @@ class Table:
     ) -> bool:
         if mark and mark.source in base.positions and mark.position <= base.positions[mark.source]:
             return False
-        if kept:
-            self._check_grain(base)
 
         pending = _pending_name()
         subfolders = self._write(rows, pending)
@@ -230,6 +230,7 @@ class Table:
         contents = {
             "folders": kept + [name + subfolder for subfolder in subfolders],
             "positions": base.positions | (dict([mark]) if mark else {}),
+            "columns": self.schema.names,
             "grain": self.spans and self.spans.grain,
             "last_rewrite": base.last_rewrite if len(kept) == len(base.folders) else base.version + 1,
         }
@@ -265,6 +266,14 @@ class Table:
         stored = self._folder.read_text(f"{_commit_name(version)}/{_CONTENTS_FILE}")
         return _Contents(version, **json.loads(stored))
 
+    def _base(self) -> _Contents:
+        """The version that a partial change builds on. With other columns, the change would lose or omit values."""
+        base = self._contents()
+        self._check_grain(base)
+        if base.folders and base.columns != self.schema.names:
+            raise ValueError(f"{self.path} has the columns {base.columns}; replace it to change them")
+        return base
+
     def _in_spans(self, contents: _Contents, starts: Collection[date | None]) -> list[str]:
         """The folders that may hold rows of the spans at ``starts``."""
         self._check_grain(contents)
@@ -274,7 +283,7 @@ class Table:
         return [name for name in contents.folders if name.endswith(wanted)]
 
     def _check_grain(self, contents: _Contents) -> None:
-        if contents.version and contents.grain != (self.spans and self.spans.grain):
+        if contents.folders and contents.grain != (self.spans and self.spans.grain):
             raise ValueError(f"{self.path} has the grain {contents.grain}; replace it to change its layout")
 
     def _scan(self, folders: list[str]) -> DataFrame:

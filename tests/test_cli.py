@@ -91,6 +91,17 @@ def test_a_rejected_load_is_replayed(spark, options):
     assert bag(warehouse.rollup.read(), "amount_generated") == Counter([100])
 
 
+def test_further_keys_and_file_names_are_kept_on_request(spark, tmp_path, options):
+    (tmp_path / "stage").mkdir()
+    (tmp_path / "stage" / "a.json").write_text(envelope(record() | {"data-quality": "metered"}))
+    wide = [*options.warehouse, "--extra-field", "data-quality", "--file-lineage"]
+    output = str(tmp_path / "result")
+
+    assert cli.main(["daily", *options.stage, *wide]) == 0
+    assert cli.main(["sql", *wide, "SELECT data_quality, file_name FROM generation_facts", "--output", output]) == 0
+    assert bag(spark.read.parquet(output)) == Counter([("metered", "a.json")])
+
+
 def test_a_query_is_run_by_name(spark, datasets, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "filter_facet", "--data-dir", str(datasets / "sf0.001"), "--output", output]) == 0

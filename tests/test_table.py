@@ -144,6 +144,14 @@ def test_a_table_refuses_another_layout(spark, table, rows):
     assert by_day.read_spans([JANUARY]).count() == 1
 
 
+def test_a_table_refuses_a_change_that_would_drop_a_column(spark, table, rows):
+    table.append(rows((JANUARY, "a", 1), (JANUARY, "b", 2)))
+    narrow = Table(spark, table.path, "day date, name string", Spans("day"))
+    with pytest.raises(ValueError, match="columns"):
+        narrow.upsert(rows((JANUARY, "a", 3)), ["day", "name"])
+    assert bag(narrow.read(), "name") == Counter("ab")
+
+
 def test_a_large_span_is_written_by_several_tasks(spark, table, setting):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     many = spark.range(100_000, numPartitions=4).selectExpr("date'2024-01-01' day", "string(id) name", "1 amount")
