@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import struct
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,15 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from gridtally.llm.batches import binary_array, offsets_of
 
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
+ID_BYTES = ID_TYPE.itemsize
 
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 4096
+_WORDS_PER_LINE = 256
+_SPACE = 0x20
 # First bytes of UTF-8 characters that are surely not white space; Unicode's spaces start with C2, E1, E2 or E3.
-_STARTS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_STARTS_VISIBLE = np.array([byte > _SPACE and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
 
 class Encoder:
@@ -34,43 +36,69 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer) if _splits_before_spaces(self._tokenizer) else None
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return self._encode_each(texts)
+        """The ids of each text. Bytes that are not UTF-8 are read as the replacement character."""
+        texts = [text.decode(errors="replace").encode() for text in texts]
+        if self._token_bytes is None:
+            return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts]
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-        characters = np.frombuffer(data, np.uint8)
-        spaces = np.flatnonzero(characters[:-1] == 0x20)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = _STARTS_VISIBLE.take(characters.take(spaces + 1))
+        is_cut = _safe_cuts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        ids = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids = pa.array(self._look_up(_as_list(words.dictionary)), pa.large_binary())
         by_text = pa.LargeListArray.from_arrays(np.searchsorted(cuts, text_offsets), ids.take(words.indices))
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         ids = list(map(self._known.get, words))
         missing = [index for index, known in enumerate(ids) if known is None]
-        for index, encoded in zip(missing, self._encode_each([words[index] for index in missing])):
+        for index, encoded in zip(missing, self._encode_new([words[index] for index in missing])):
             ids[index] = self._known[words[index]] = encoded
-            self._known_bytes += _BYTES_PER_ENTRY + len(words[index]) + len(encoded)
         return ids
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            encoded += [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-        return encoded
+    def _encode_new(self, words: list[bytes]) -> list[bytes]:
+        """Encode words in long lines, which halves the cost, and part the ids again by the bytes they stand for."""
+        data, offsets = b"".join(words), offsets_of([len(word) for word in words])
+        starts_line = ~_safe_cuts(data)[offsets] | (np.diff(offsets, append=0) < 2)
+        starts_line[::_WORDS_PER_LINE] = True
+        lines = (self._ids(data[start:end]) for start, end in pairwise(offsets[starts_line].tolist()))
+        ids = np.fromiter(chain.from_iterable(lines), ID_TYPE)
+        self._known_bytes += _BYTES_PER_ENTRY * len(words) + len(data) + ids.nbytes
+        first_tokens = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return _as_list(binary_array(ids.tobytes(), first_tokens * ID_BYTES))
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+
+def _safe_cuts(data: bytes) -> np.ndarray:
+    """For each offset, the end included, whether a space stands there with a visible character after it."""
+    characters = np.frombuffer(data, np.uint8)
+    spaces = np.flatnonzero(characters[:-1] == _SPACE)
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[spaces] = _STARTS_VISIBLE.take(characters.take(spaces + 1))
+    return is_safe
+
+
+def _as_list(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab(with_added_tokens=False).items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    table = np.zeros(max(sizes) + 1, np.int64)
+    table[list(sizes)] = list(sizes.values())
+    return table
 
 
 def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
@@ -80,5 +108,6 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
     )
