@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.scratch import Store
@@ -46,7 +46,7 @@ def _labels(links: DataFrame, store: Store, depth: int = 0) -> DataFrame:
     if links.count() <= LINKS_PER_TASK:
         return links.coalesce(1).mapInArrow(_label_remainder, "node long, label long")
 
-    def lottery(name: str):
+    def lottery(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(depth), name).alias("draw"), F.col(name).alias("id"))
 
     ends = links.select(F.least(lottery("node"), lottery("other")).alias("best"), F.explode(F.array("node", "other")))

@@ -8,19 +8,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.llm.embedding_dedup import embedding_groups
 from gridtally.llm.language_id import identify_languages, train_identifier
+from gridtally.llm.mixing import Marginal, Mixture, calibrate_mixture, keyword_topic, word_count
+from gridtally.llm.neighbours import nearest_neighbours
 from gridtally.llm.packing import best_fit, token_pieces
+from gridtally.llm.scratch import stored
+from gridtally.llm.secret_examples import starter_findings
+from gridtally.llm.secret_scan import find_secrets, train_secret_forest
 from gridtally.llm.simhash import simhash_groups
 from gridtally.llm.substring_dedup import remove_repeated_passages
-from gridtally.session import apply_defaults
+from gridtally.llm.warc import base32, read_pages, write_pages
+from gridtally.session import apply_defaults, work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
+MIX_EXPONENT = 0.7
+MIX_SHARE = 0.6
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +46,34 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(documents, window=35).select("doc_id", "n_words", "n_removed", kept_sha256)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's classes, its probability under ``tempered_mixture``, and whether it is drawn."""
+    measures = [keyword_topic(F.col("text")).alias("topic"), word_count(F.col("text")).alias("words")]
+    documents = stored(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "lang", *measures))
+    mixture = tempered_mixture(documents, F.col("words"), F.col("topic"))
+    return documents.withColumns({"probability": mixture.probability, "drawn": mixture.is_drawn()})
+
+
+def tempered_mixture(documents: DataFrame, tokens: Column, topic: Column) -> Mixture:
+    """Keeps 60 percent of the tokens, with shares by source, language and topic that follow size to the power 0.7."""
+    marginals = [Marginal(classes, exponent=MIX_EXPONENT) for classes in (F.col("source"), F.col("lang"), topic)]
+    return calibrate_mixture(documents, tokens, marginals, MIX_SHARE)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate credential in the documents, by its place and digest, with the forest's verdict."""
+    forest = train_secret_forest(starter_findings(spark))
+    findings = find_secrets(read_corpus_table(spark, data_dir, "documents"), forest)
+    value = [F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256")]
+    return findings.select("doc_id", "start", *value, "score", "is_secret")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and the least id linked to it by steps of up to three bits."""
     groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -55,6 +92,24 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of one label at a cosine of 0.98 or more, and keep the least id of each group."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files, and give each one's size and digest from the payloads that are read back."""
+
+    def measured(payload: Column) -> Column:
+        size, digest = F.length(payload).cast("long"), base32(F.sha1(payload))
+        return F.struct(size.alias("payload_bytes"), digest.alias("payload_digest"))
+
+    folder = work_folder(spark, "warc")
+    write_pages(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    page_id, refers_to = (F.col(name).cast("long") for name in ("page_id", "refers_to"))
+    return read_pages(spark, folder, measured).select(page_id, "content.*", "record_type", refers_to)
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by models that learned from two thirds of them."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")

@@ -41,8 +41,9 @@ def tiled(rows: DataFrame, band_rows: int, store: Store) -> DataFrame:
 
 
 def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
-    """The visitors and the members of each tile in a partition of ``tiled`` rows."""
+    """The visitors and the members of each tile that has both, in a partition of ``tiled`` rows."""
     for tiles in whole_groups(batches, TILE_KEY, 1024):
         for start, end in pairwise(run_bounds(*[tiles[key].to_numpy() for key in TILE_KEY])):
             first_member = start + tiles["is_member"][start:end].false_count
-            yield tiles[start:first_member], tiles[first_member:end]
+            if start < first_member < end:
+                yield tiles[start:first_member], tiles[first_member:end]
