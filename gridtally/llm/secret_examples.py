@@ -28,7 +28,7 @@ _PATHS = ("", "", "web", "src/app.py", "config/prod.yml", ".env", "tests/test_ap
 _SYLLABLES = "an ber ble ch de ea eau ei en er ha heit in ing la ly ment nd on ou que re sch st th tion ung wh".split()
 
 
-def starter_findings(spark: SparkSession, findings: int = 8000) -> DataFrame:
+def starter_findings(spark: SparkSession, findings: int = 8000, seed: int = 0) -> DataFrame:
     """Credentials and their look-alikes, each in its usual contexts, with the columns of a labelled finding."""
     draw = _Draws()
     hexadecimal = draw.text(_HEX, 24, 64)
@@ -68,7 +68,8 @@ def starter_findings(spark: SparkSession, findings: int = 8000) -> DataFrame:
         (False, placeholders + plain * 2, _HARMLESS_NAMES + _PLAIN_NAMES, _ASSIGNMENTS + _PROSE),
     ]
     finding = draw.one_of([_finding(draw, *kind) for kind in kinds])
-    return spark.range(findings).selectExpr(f"inline(array({finding}))", f"{draw.word(_PATHS)} AS path")
+    numbers = spark.range(seed << 32, (seed << 32) + findings)
+    return numbers.selectExpr(f"inline(array({finding}))", f"{draw.word(_PATHS)} AS path")
 
 
 class _Draws:

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.arrays import evaluated_once
 from gridtally.llm.forest import Forest, train_forest
 from gridtally.llm.frames import column, unpack_row, whole_row
 from gridtally.llm.scratch import scratch_tables
-from gridtally.operators.relational import with_costly_columns
 
 PLACEHOLDER = "<SECRET>"
 CONTEXT_CHARACTERS = 48
@@ -87,8 +87,8 @@ def find_secrets(
     """
     scanned = _scanned(documents, column(id_column).alias("id"), forest, text_column, path_column)
     parts = F.arrays_zip("candidates", F.slice("gaps", 1, F.size("values")).alias("gaps"), "scores")
-    hashed = with_costly_columns(scanned.where("size(values) > 0"), {"content": F.xxhash64("text")})
-    findings = hashed.select("id", "path", "content", F.posexplode("parts")).selectExpr(
+    hashed = scanned.withColumn("content", F.xxhash64("text"))
+    findings = hashed.select("id", "path", "content", F.posexplode(parts)).selectExpr(
         "id", "path", "content", "pos", "col.candidates.*", "length(col.gaps) AS gap", "col.scores AS score"
     )
     in_text = Window.partitionBy("id", "path", "content").orderBy("pos")
@@ -119,20 +119,27 @@ def _scanned(documents: DataFrame, carried: Column, forest: Forest, text_column:
     """Each text taken apart into candidate ``values`` and, if it has any, the ``gaps`` around them, with ``scores``."""
     path = F.coalesce(column(path_column).cast("string"), F.lit(""))
     rows = documents.select(carried, column(text_column).cast("string").alias("text"), path.alias("path"))
-    values = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE_PATTERN), 0)
-    rows = with_costly_columns(rows, {"values": values})
-    rows = with_costly_columns(rows, {"gaps": F.when(F.size("values") > 0, F.split("text", CANDIDATE_PATTERN))})
+    text = F.coalesce("text", F.lit(""))
 
+    def taken_apart(values: Column) -> Column:
+        gaps = F.when(F.size(values) > 0, F.split(text, CANDIDATE_PATTERN))
+        return evaluated_once(gaps, lambda gaps: _with_contexts(values, gaps))
+
+    parts = evaluated_once(F.regexp_extract_all(text, F.lit(CANDIDATE_PATTERN), 0), taken_apart)
+    rows = rows.withColumn("parts", parts).select(*rows.columns, "parts.*")
+    features = F.transform("candidates", lambda found: _features(found.value, found.before, found.after, F.col("path")))
+    return rows.withColumn("features", features).withColumn("scores", forest.scores("features"))
+
+
+def _with_contexts(values: Column, gaps: Column) -> Column:
     def in_context(value: Column, at: Column) -> Column:
         # A long name before a value may be a candidate itself, so the context reaches back over one more.
-        before = F.concat_ws("", F.get("gaps", at - 1), F.get("values", at - 1), F.get("gaps", at))
+        before = F.concat_ws("", F.get(gaps, at - 1), F.get(values, at - 1), F.get(gaps, at))
         size = F.lit(CONTEXT_CHARACTERS)
-        after = F.left(F.get("gaps", at + 1), size)
+        after = F.left(F.get(gaps, at + 1), size)
         return F.struct(value.alias("value"), F.right(before, size).alias("before"), after.alias("after"))
 
-    rows = rows.withColumn("candidates", F.transform("values", in_context))
-    features = F.transform("candidates", lambda found: _features(found.value, found.before, found.after, F.col("path")))
-    return with_costly_columns(rows.withColumn("features", features), {"scores": forest.scores("features")})
+    return F.struct(values.alias("values"), gaps.alias("gaps"), F.transform(values, in_context).alias("candidates"))
 
 
 def _features(value: Column, before: Column, after: Column, path: Column) -> Column:
