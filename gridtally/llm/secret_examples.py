@@ -48,6 +48,7 @@ def starter_findings(spark: SparkSession, findings: int = 8000, seed: int = 0) -
         f"{draw.joined([word.title() for word in DICTIONARY], 2, 5)} || {draw.text(digits, 1, 2)}",
         f"{draw.word(('', '', '', *KEY_PREFIXES[3:6]))} || repeat({draw.word('xX0*')}, {draw.number(6, 40)})",
         long_word,
+        f"initcap({draw.joined(_SYLLABLES, 2, 4)})",
     ]
     plain = [
         draw.text(digits, 6, 24),
