@@ -18,11 +18,29 @@ from gridtally.schemas import AMOUNT, Field
 RECORDS_PATH = "response.data"
 TOTAL_PATH = "response.total"
 
+# Why a text cannot be read.
+INVALID = "invalid JSON"
+TOO_DEEP = "JSON nested over 1,000 levels"
+TOO_LARGE = "a document over 128 MB or a repeated key"
+
+# Standard JSON only, with no limit on the length of a string or a number.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+# A variant holds 128 MB, and can be up to four times the size of its text.
+_SURELY_FITS_BYTES = 32 * 2**20
 # Enough optional digits to write out the smallest double.
 _PLAIN_NUMBER_FORMAT = "0." + "#" * 340
 # Spark's names for the types in a variant, and JSON's. All others are numbers.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 _SEAL = secrets.token_hex(16)
+_NUMBER_MARK = f"#{secrets.token_hex(8)}#"
+# Everything up to the next number with a fraction or an exponent that is not inside a string, and that number.
+_UP_TO_FRACTION = r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)"""
+_NUMBER_PARTS = r"\A(-?)(\d+)\.?(\d*)(?:[eE]([+-]?0*\d{1,4}))?\z"
 
 
 def first_character(text: Column) -> Column:
@@ -35,6 +53,31 @@ def is_valid_json(text: Column) -> Column:
     return _is_intact(_parse_sealed(text))
 
 
+def json_fault(text: Column) -> Column:
+    """Null if ``is_valid_json``, and otherwise why not."""
+    return F.when(~is_valid_json(text), why_unreadable(text))
+
+
+def why_unreadable(text: Column) -> Column:
+    """Tells a limit of the parser from an error in the text, by a parse that streams and builds nothing."""
+
+    def is_well_formed(options: dict[str, str]) -> Column:
+        wrapped = F.concat(F.lit('{"skipped":'), text, F.lit(f',"seal":"{_SEAL}"}}'))
+        return F.from_json(wrapped, "seal string", _STRICT | options)["seal"].eqNullSafe(_SEAL)
+
+    return (
+        F.when(~is_well_formed({"maxNestingDepth": str(2**31 - 1)}), INVALID)
+        .when(~is_well_formed({}), TOO_DEEP)
+        .when(F.octet_length(text) > _SURELY_FITS_BYTES, TOO_LARGE)
+        .otherwise(INVALID)
+    )
+
+
+def parsed_json(text: Column) -> Column:
+    """The text as a variant, or null unless ``is_valid_json``."""
+    return evaluated_once(_parse_sealed(text), lambda sealed: F.when(_is_intact(sealed), sealed[0]))
+
+
 def may_hold_text(json_text: Column, values: Sequence[str]) -> Column:
     """False only if no field of the JSON can be read as one of ``values``. Nothing is parsed.
 
@@ -55,23 +98,33 @@ def envelope_figures(text: Column) -> Column:
     records their number is 0. Text that is not valid JSON has neither a total nor records.
     """
 
-    def figures(sealed: Column) -> Column:
-        total = variant_text(F.try_variant_get(sealed, f"$[0].{TOTAL_PATH}", "variant"))
+    def figures(document: Column) -> Column:
+        total = variant_text(F.try_variant_get(document, f"$.{TOTAL_PATH}", "variant"))
         whole_total = F.regexp_extract(total, r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
         # Elements that do not cast become null but still count, and none of them is copied.
-        records = F.array_size(F.try_variant_get(sealed, f"$[0].{RECORDS_PATH}", "array<boolean>"))
-        intact = _is_intact(sealed)
-        return F.struct(
-            F.when(intact, whole_total).alias("total"),
-            F.coalesce(F.when(intact, records), F.lit(0)).cast("bigint").alias("records"),
-        )
+        records = F.array_size(F.try_variant_get(document, f"$.{RECORDS_PATH}", "array<boolean>"))
+        return F.struct(whole_total.alias("total"), F.coalesce(records, F.lit(0)).cast("bigint").alias("records"))
 
-    return evaluated_once(_parse_sealed(text), figures)
+    return evaluated_once(parsed_json(text), figures)
 
 
-def array_elements(valid_array: Column) -> Column:
-    """The JSON text of each element of a JSON array."""
-    return F.transform(F.parse_json(valid_array).cast("array<variant>"), lambda element: F.to_json(element))
+def array_elements(text: Column) -> Column:
+    """The compact JSON text of each element of an array of any size, or null if the text is not valid.
+
+    Elements are parsed one by one, and keep the order of their keys and the digits of their numbers.
+    """
+
+    def as_json(value: Column, rendered: Column) -> Column:
+        # Only a string is rendered as its bare content, and then has to get its quotes back.
+        is_string = F.schema_of_variant(value) == "STRING"
+        return F.when(is_string, F.to_json(value)).otherwise(F.coalesce(_unmark_numbers(rendered), F.lit("null")))
+
+    def elements(sealed: Column) -> Column:
+        rendered = F.from_json(_mark_numbers(text), "array<string>", _STRICT)
+        return F.when(_is_intact(F.get(sealed, 1)), F.zip_with(sealed[0], rendered, as_json))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(f',[0,"{_SEAL}"]]'))
+    return evaluated_once(F.from_json(wrapped, "array<array<variant>>", _STRICT), elements)
 
 
 def on_one_line(valid_json: Column) -> Column:
@@ -82,46 +135,45 @@ def on_one_line(valid_json: Column) -> Column:
 
 def record_members(valid_json: Column) -> Column:
     """An envelope's records as maps from key to variant. A record that is no object is null."""
-    return F.try_variant_get(F.try_parse_json(valid_json), f"$.{RECORDS_PATH}", "array<map<string, variant>>")
+    return F.try_variant_get(parsed_json(valid_json), f"$.{RECORDS_PATH}", "array<map<string, variant>>")
 
 
 def record_structs(valid_json: Column, fields: Sequence[Field]) -> Column:
     """An envelope's records as structs for ``field_texts``, or null if it has no array of records.
 
-    ``from_json`` is several times faster than looking keys up in variants, but it gives up at a record that
-    is no object, and it passes a fraction through a double on the way to text. Envelopes that could suffer
-    from either take the slow way. Amounts, where fractions are normal, stay variants in both ways.
+    One ``from_json`` reads a usual envelope, but it gives up at a record that is no object, and it passes a
+    fraction through a double on the way to text. Envelopes that could suffer from either are read record by
+    record, with their fractions set aside as text. Amounts, where fractions are normal, are variants in both ways.
     """
 
-    def from_members(members: Column) -> Column:
+    def exact_record(members: Column, rendered: Column) -> Column:
         def as_struct(texts: Column) -> Column:
-            return F.struct(
-                *[members[field.key] if field.type == AMOUNT else texts[index] for index, field in enumerate(fields)]
-            )
+            return F.struct(*[texts[index] for index in range(len(fields))])
+
+        def exact_texts(by_key: Column) -> Column:
+            return F.transform(F.array(*[F.try_element_at(by_key, F.lit(field.key)) for field in fields]), _exact_text)
 
-        keys = F.lit([field.key for field in fields])
-        return evaluated_once(F.transform(keys, lambda key: variant_text(members[key])), as_struct)
+        by_key = F.from_json(F.when(members.isNotNull(), rendered), "map<string, string>", _STRICT)
+        return evaluated_once(evaluated_once(by_key, exact_texts), as_struct)
 
     def choose(parsed: Column) -> Column:
         by_column = _records_type(fields, [field.column for field in fields])
-        is_exact = parsed["unread"].isNull() & ~_may_have_fraction_as_text(valid_json, fields)
-        slow_way = F.transform(record_members(valid_json), from_members)
+        is_exact = parsed["unread"].isNull() & ~_may_lose_digits(valid_json, fields)
+        marked = F.from_json(_mark_numbers(valid_json), "response struct<data: array<string>>", _STRICT)
+        slow_way = F.zip_with(record_members(valid_json), marked["response"]["data"], exact_record)
         return F.when(is_exact, parsed["response"]["data"].cast(by_column)).otherwise(slow_way.cast(by_column))
 
     schema = f"response struct<data: {_records_type(fields, [field.key for field in fields])}>, unread string"
-    return evaluated_once(F.from_json(valid_json, schema, {"columnNameOfCorruptRecord": "unread"}), choose)
+    return evaluated_once(F.from_json(valid_json, schema, _STRICT | {"columnNameOfCorruptRecord": "unread"}), choose)
 
 
 def field_texts(record: Column, fields: Sequence[Field]) -> list[Column]:
-    """The fields of one of ``record_structs`` as text columns, read as by ``variant_text``.
+    """The fields of one of ``record_structs`` as text: a string's content, a number's exact plain decimal form,
+    and anything else as compact JSON with its keys in their order.
 
-    Keys are matched exactly. A missing key gives null, and so does every field of a record that is no object.
+    Keys are matched exactly. A missing key and JSON null give null, and so does a record that is no object.
     """
-
-    def text_of(field: Field) -> Column:
-        return variant_text(record[field.column]) if field.type == AMOUNT else record[field.column]
-
-    return [text_of(field).alias(field.column) for field in fields]
+    return [record[field.column].cast("string").alias(field.column) for field in fields]
 
 
 def variant_text(value: Column) -> Column:
@@ -146,17 +198,56 @@ def _parse_sealed(text: Column) -> Column:
     Spark's parser refuses repeated keys, but it stops after the first value and ignores whatever follows.
     The seal, a random string that no input contains, is only in second place if the text was one whole value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')), "array<variant>", _STRICT)
 
 
 def _is_intact(sealed: Column) -> Column:
-    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_SEAL)
+    return F.get(sealed, 1).try_cast("string").eqNullSafe(_SEAL)
+
+
+def _may_lose_digits(valid_json: Column, fields: Sequence[Field]) -> Column:
+    """Whether a field, or a key that is not plainly spelled, may hold a number that would pass through a double.
+
+    An amount of up to 38 digits without an exponent does not, and neither does a list of plain words.
+    """
+
+    def after_key(is_amount: bool) -> str:
+        keys = "|".join(re.escape(field.key) for field in fields if (field.type == AMOUNT) == is_amount)
+        return rf'(?<="(?:{keys})":)'
+
+    doubtful = r'(?=\s*+(?:\{|\[(?!(?:[\s,]*+"\w*+")*+\s*+\])|-?\d++[.eE]|-?\d{39}))'
+    not_short = r"(?!\s*+-?[\d.]{1,38}+(?![\d.eE]))"
+    return valid_json.rlike(rf':{doubtful}(?:{after_key(False)}|{after_key(True)}{not_short}|(?<!"[\w-]{{1,64}}":))')
+
+
+def _mark_numbers(valid_json: Column) -> Column:
+    """The same JSON with each number that has a fraction or an exponent turned into a marked string."""
+    return F.regexp_replace(valid_json, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unmark_numbers(rendered: Column) -> Column:
+    return F.regexp_replace(rendered, rf'"?{_NUMBER_MARK}([\d.eE+-]++)"?', "$1")
+
+
+def _exact_text(rendered: Column) -> Column:
+    def finished(text: Column) -> Column:
+        return F.when(rendered.startswith(_NUMBER_MARK), _plain_decimal(text)).otherwise(text)
+
+    return evaluated_once(_unmark_numbers(rendered), finished)
+
+
+def _plain_decimal(number: Column) -> Column:
+    """A JSON number with its exponent written out and no spare zeros. One with a five-digit exponent stays as it is."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in range(1, 5))
 
+    def written_out(point: Column) -> Column:
+        zero, before = F.lit("0"), F.greatest(point, F.lit(1))
+        digits = F.concat(F.repeat(zero, 1 - point), whole, fraction, F.repeat(zero, point))
+        trimmed = F.rtrim(F.rtrim(F.overlay(digits, F.lit("."), before + 1, 0), zero), F.lit("."))
+        return F.regexp_replace(F.concat(sign, trimmed), r"\A(?:-?0*(?=0\z)|(-?)0*(?=\d))", "$1")
 
-def _may_have_fraction_as_text(valid_json: Column, fields: Sequence[Field]) -> Column:
-    """Whether a fraction or exponent follows the key of a text field, or a key that is not plainly spelled."""
-    text_keys = "|".join(re.escape(field.key) for field in fields if field.type != AMOUNT)
-    return valid_json.rlike(rf':(?=\s*+-?\d++[.eE])(?:(?<="(?:{text_keys})":)|(?<!"[\w-]{{1,64}}":))')
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    return F.when(whole == "", number).otherwise(evaluated_once(point, written_out))
 
 
 def _records_type(fields: Sequence[Field], names: Sequence[str]) -> str:

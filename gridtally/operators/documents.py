@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.arrays import evaluated_once
 from gridtally.functions.file_names import is_page_file, page_of, run_name_of
-from gridtally.functions.json_values import array_elements, envelope_figures, first_character, is_valid_json
+from gridtally.functions.json_values import (
+    array_elements,
+    envelope_figures,
+    first_character,
+    is_valid_json,
+    why_unreadable,
+)
 from gridtally.operators.relational import with_costly_columns, with_struct_fields
 
 
@@ -27,12 +33,16 @@ def parse_files(files: DataFrame, *, multiline: bool = False, strip_outer_array:
     def documents_in(piece: Column) -> Column:
         """Null if the piece is not valid."""
         start = first_character(piece)
-        stripped = F.when((start == "[") & strip_outer_array, array_elements(piece)).otherwise(F.array(piece))
-        return F.when(start == "", F.array()).when(is_valid_json(piece), stripped)
+        return (
+            F.when(start == "", F.array())
+            .when((start == "[") & strip_outer_array, array_elements(piece))
+            .when(is_valid_json(piece), F.array(piece))
+        )
 
     def verdict(by_piece: Column) -> Column:
-        bad_line = F.array_position(F.transform(by_piece, F.isnull), True)
-        reason = F.when(bad_line > 0, F.format_string("invalid JSON from line %d", bad_line))
+        bad_line = F.array_position(F.transform(by_piece, F.isnull), True).cast("int")
+        fault = evaluated_once(F.get(pieces, bad_line - 1), why_unreadable)
+        reason = F.when(bad_line > 0, F.format_string("%s from line %d", fault, bad_line))
         return F.struct(reason.alias("reason"), F.coalesce(F.flatten(by_piece), F.array()).alias("documents"))
 
     not_text = F.struct(F.lit("not UTF-8").alias("reason"), F.array().alias("documents"))

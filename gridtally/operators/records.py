@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.casts import STRICT_CASTS
-from gridtally.functions.json_values import field_texts, record_structs
-from gridtally.operators.documents import valid_documents
+from gridtally.functions.json_values import field_texts, json_fault, record_structs
 from gridtally.operators.relational import with_costly_columns
 from gridtally.schemas import FIELDS, Field
 
 OK = "ok"
-BAD_RECORD_SCHEMA = "file_name string, pos int, reason string, bad_text string, record string"
+BAD_RECORD_SCHEMA = "file_name string, pos int, reason string, bad_text string, record string, loaded_at timestamp_ntz"
+
+_ONE_EMPTY_RECORD = '{"response": {"data": [{}]}}'
 
 
 def extract_fields(documents: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
@@ -36,8 +37,21 @@ def cast_documents(documents: DataFrame, fields: Sequence[Field] = FIELDS) -> Da
 
 
 def cast_raw(raw: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
-    """``cast_documents`` for raw rows. One whose text is not valid JSON has no records."""
-    return cast_documents(valid_documents(raw), fields)
+    """``cast_documents`` for raw rows that nothing has checked yet.
+
+    A row that cannot be read has no records. It gives one row without a ``pos`` for the quarantine, with the
+    reason as its ``status`` and its whole text as the ``record``.
+    """
+    text, is_readable = F.col("json_data"), F.col("_fault").isNull()
+    readable = with_costly_columns(raw, {"_fault": json_fault(text)}).withColumns(
+        {"_unread": F.when(~is_readable, text), "json_data": F.when(is_readable, text).otherwise(_ONE_EMPTY_RECORD)}
+    )
+    marks = {
+        "pos": F.when(is_readable, F.col("pos")),
+        "status": F.coalesce("_fault", "status"),
+        "record": F.coalesce("_unread", "record"),
+    }
+    return cast_documents(readable, fields).withColumns(marks).drop("_fault", "_unread")
 
 
 def cast_feed(feed: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
@@ -73,8 +87,7 @@ def good_facts(cast: DataFrame) -> DataFrame:
 
 def bad_records(cast: DataFrame) -> DataFrame:
     """The other records of ``cast_records``, as they are quarantined: where from, why, and what they held."""
-    origin = [
-        F.col(name) if name in cast.columns else F.lit(None).cast(kind).alias(name)
-        for name, kind in (("file_name", "string"), ("pos", "int"))
-    ]
-    return cast.where(F.col("status") != OK).select(*origin, F.col("status").alias("reason"), "bad_text", "record")
+    origin = {"file_name": "string", "pos": "int", "loaded_at": "timestamp_ntz"}
+    unknown = {name: F.lit(None).cast(kind) for name, kind in origin.items() if name not in cast.columns}
+    bad = cast.where(F.col("status") != OK).withColumns(unknown | {"reason": F.col("status")})
+    return bad.select("file_name", "pos", "reason", "bad_text", "record", "loaded_at")

@@ -11,11 +11,21 @@ from gridtally.operators import records
 from gridtally.operators.documents import valid_documents
 from gridtally.operators.filters import HOME_RESPONDENT, keep_facet, keep_prior_day
 from gridtally.operators.rollup import with_month
+from gridtally.plans.parsed_raw import ParsedRaw, value_counts
 from gridtally.queries import shared_sql as sql
 from gridtally.schemas import FACT_COLUMNS, Field
+from gridtally.session import work_folder
 from gridtally.sources.dataset import read_table
 
 NEW_YEAR_RUN = datetime(2025, 1, 1, 16, 10, tzinfo=UTC)
+PROFILED_PATHS = (
+    "response.total",
+    "request.respondent",
+    "response.data",
+    "response.data[].value",
+    "response.data[].flags.checked",
+    "response.data[].flags.codes[]",
+)
 
 
 FILTER_PRIOR_DAY_SQL = "SELECT * FROM feed_records WHERE period = '2024-12-31'"
@@ -53,6 +63,31 @@ def extract_fields(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("q
     return records.extract_fields(_raw_documents(spark, data_dir), [Field(key, key) for key in keys])
 
 
+_FINDS = " UNION ALL ".join(
+    f"""SELECT file_name, '{path}' AS path,
+           unnest(json_extract('[' || doc || ']', '$[*].{path.replace("[]", "[*]")}')) AS found FROM raw"""
+    for path in PROFILED_PATHS
+)
+PARSED_RAW_TABLE_SQL = f"""WITH {sql.RAW_DOCUMENTS}, finds AS ({_FINDS}),
+typed AS (
+    SELECT *, CASE WHEN json_type(found) = 'VARCHAR' THEN 'string'
+                   WHEN json_type(found) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                   ELSE lower(coalesce(json_type(found), 'null')) END AS kind
+    FROM finds)
+SELECT path, kind AS json_type,
+       CASE WHEN kind = 'number' THEN regexp_replace(found ->> '$', '[.]0$', '')
+            WHEN kind IN ('string', 'boolean') THEN found ->> '$' END AS value,
+       count(*) AS occurrences, count(DISTINCT file_name) AS files
+FROM typed GROUP BY ALL"""
+
+
+def parsed_raw_table(spark: SparkSession, data_dir: str, paths: Sequence[str] = PROFILED_PATHS) -> DataFrame:
+    """Store the raw documents parsed, and count from what is stored the values found at some JSON paths."""
+    parsed = ParsedRaw(spark, work_folder(spark, "parsed-raw"))
+    parsed.append(read_table(spark, data_dir, "raw_documents"))
+    return value_counts(parsed.table.read(), paths)
+
+
 TYPED_CASTS_SQL = f"WITH {sql.facts_of('feed_records')}\nSELECT {sql.FACT_LIST}, status FROM cast_records"
 
 

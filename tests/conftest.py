@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         {
             # Four cores, and a second attempt for a task that fails.
             "spark.master": "local[4,2]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -2,18 +2,26 @@
 
 import json
 from datetime import date
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridtally.functions.json_values import envelope_figures, is_valid_json, may_hold_text, on_one_line
+from gridtally.functions.json_values import (
+    INVALID,
+    TOO_DEEP,
+    envelope_figures,
+    is_valid_json,
+    may_hold_text,
+    on_one_line,
+)
 from gridtally.operators.documents import parse_files
 from gridtally.operators.records import bad_records, cast_feed, cast_raw, extract_fields
+from gridtally.plans.parsed_raw import ParsedRaw, value_counts
 from gridtally.schemas import AMOUNT, FIELDS, Field
-from tests.support import LOADED_AT, envelope, feed_row, frame, record
+from tests.support import LOADED_AT, bag, envelope, feed_row, frame, record
 
 
 def evaluate(spark, expression, texts):
@@ -71,6 +79,16 @@ def test_numbers_are_read_in_plain_decimal_form(spark, field, spelling):
         "-2.5E21": "-2500000000000000000000",
         "1e-7": "0.0000001",
         '"1.0E3"': "1.0E3",
+        "123456789012345678901234567890.123456789": "123456789012345678901234567890.123456789",
+        "12.4" + "9" * 39: "12.4" + "9" * 39,
+        "1.2345678901234567891e19": "12345678901234567891",
+        "7" * 1200: "7" * 1200,
+        "12.50": "12.5",
+        "100.0": "100",
+        "-0.00120e+02": "-0.12",
+        "-0.0e5": "0",
+        "1e123456": "1e123456",
+        '{"z": 1.10, "a": [2e400, "3.5"]}': '{"z":1.10,"a":[2e400,"3.5"]}',
     }
     documents = ['{"response": {"data": [{' + spelling + number + "}]}}" for number in expected]
     assert texts_of(spark, documents, [field]) == [(text,) for text in expected.values()]
@@ -86,8 +104,22 @@ def test_keys_are_matched_exactly(spark):
     assert found == [tuple(keys), nulls, tuple(keys), nulls]
 
 
-SCALARS = st.none() | st.booleans() | st.integers(-(10**30), 10**30) | st.text() | st.sampled_from([0.5, -12.25])
-VALUES = SCALARS | st.lists(st.integers(0, 9), max_size=2) | st.dictionaries(st.just("k"), st.booleans())
+class Number(str):
+    """A JSON number, kept as it is spelled."""
+
+
+def spelled(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{spelled(inner)}" for key, inner in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(spelled, value)) + "]"
+    return value if isinstance(value, Number) else json.dumps(value)
+
+
+FRACTIONS = r"-?[1-9][0-9]{0,44}(\.[0-9]{1,45})?([eE][+-]?[0-9]{1,2})?"
+NUMBERS = st.integers(-(10**45), 10**45) | st.from_regex(FRACTIONS, fullmatch=True).map(Number)
+SCALARS = st.none() | st.booleans() | NUMBERS | st.text() | st.just('{"value": 1.5}')
+VALUES = SCALARS | st.lists(NUMBERS | st.just("a"), max_size=2) | st.dictionaries(st.sampled_from("zak"), NUMBERS)
 RECORDS = st.dictionaries(st.sampled_from([field.key for field in FIELDS] + ["extra"]), VALUES)
 
 
@@ -95,14 +127,16 @@ RECORDS = st.dictionaries(st.sampled_from([field.key for field in FIELDS] + ["ex
 @given(st.lists(st.lists(RECORDS, max_size=4) | st.lists(RECORDS | SCALARS, max_size=4), min_size=5, max_size=12))
 def test_fields_agree_with_pythons_parser(spark, pages):
     def as_text(value):
-        return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+        if isinstance(value, Number):
+            return f"{Decimal(value).normalize(Context(prec=100)):f}"
+        return value if value is None or isinstance(value, str) else spelled(value)
 
     expected = [
         tuple(as_text(element.get(field.key)) if isinstance(element, dict) else None for field in FIELDS)
         for page in pages
         for element in page
     ]
-    assert texts_of(spark, [envelope(*page) for page in pages], FIELDS) == expected
+    assert texts_of(spark, [spelled({"response": {"data": page}}) for page in pages], FIELDS) == expected
 
 
 @pytest.mark.parametrize(
@@ -110,6 +144,12 @@ def test_fields_agree_with_pythons_parser(spark, pages):
     [
         (b'{"a":1}\r\n\n {"a":1}\n', {}, ['{"a":1}', ' {"a":1}'], None),
         (b'[{"a": 1}, null, [2]]', {}, ['{"a":1}', "null", "[2]"], None),
+        (b'[{"z":1.10,"a":1e400}, "1.5", 1.50]', {}, ['{"z":1.10,"a":1e400}', '"1.5"', "1.50"], None),
+        (b" [ ] ", {}, [], None),
+        (b'[1, {"a":1,"a":1}]', {}, [], "invalid JSON from line 1"),
+        (b"[1],[2]", {}, [], "invalid JSON from line 1"),
+        (b"[01.5]", {}, [], "invalid JSON from line 1"),
+        pytest.param(b"[" * 5000 + b"]" * 5000, {}, [], "JSON nested over 1,000 levels from line 1", id="deep"),
         (b"[1, 2]", {"strip_outer_array": False}, ["[1, 2]"], None),
         (b"", {}, [], None),
         (b"1\n\n{\n2", {}, [], "invalid JSON from line 3"),
@@ -123,6 +163,49 @@ def test_a_file_is_read_wholly_or_not_at_all(spark, content, options, documents,
     assert (parsed.documents, parsed.reason) == (documents, reason)
 
 
+def test_an_object_keeps_its_key_order_whatever_else_is_on_the_page(spark):
+    pages = [envelope({"x": {"z": 1, "a": 2}}, *others) for others in ([], [7])]
+    assert texts_of(spark, pages, [Field("x", "x")]) == [('{"z":1,"a":2}',)] * 2 + [(None,)]
+
+
+def test_size_does_not_make_json_invalid(spark):
+    def around(text, filler):
+        return F.concat_ws("", text[0], filler, text[1])
+
+    padded = [F.lit(part) for part in envelope(record(note="@")).split("@")]
+    one_row = spark.range(1, numPartitions=1).selectExpr("string(id) AS file_name")
+    long_string = one_row.withColumn("json_data", around(padded, F.repeat("file_name", 21_000_000)))
+    assert bag(cast_raw(long_string), "amount_generated", "status") == {(100, "ok"): 1}
+
+    element = F.concat(around(padded, F.repeat("file_name", 750)), F.lit(","))
+    long_array = one_row.withColumn("content", around([F.lit("["), F.lit("0]")], F.repeat(element, 140_000)))
+    assert parse_files(long_array).select("reason", F.size("documents")).first() == (None, 140_001)
+
+
+def test_a_raw_row_that_cannot_be_read_gives_a_row_for_the_quarantine(spark):
+    deep = '{"a":' * 2000 + "1" + "}" * 2000
+    raw = [{"file_name": "a.json", "json_data": text, "loaded_at": LOADED_AT} for text in ("{", deep, envelope())]
+    held = bad_records(cast_raw(frame(spark, raw, "raw_documents")))
+    assert bag(held, "pos", "reason", "record") == {(None, INVALID, "{"): 1, (None, TOO_DEEP, deep): 1}
+
+
+def test_paths_are_answered_from_the_parsed_table(spark, tmp_path):
+    texts = ['{"a": [{"b?": 12.50}, {"b?": null}, {"B?": 1}, 3, {"b?": [7.0, "7"]}]}'] * 2 + ['{"a": {"b?": 1}}', "{"]
+    raw = [{"file_name": "a.json", "json_data": text, "loaded_at": LOADED_AT} for text in texts]
+    parsed = ParsedRaw(spark, str(tmp_path))
+    parsed.append(frame(spark, raw, "raw_documents"))
+    assert bag(parsed.quarantine.read(), "json_data", "reason") == {("{", INVALID): 1}
+    assert set(bag(value_counts(parsed.table.read(), ["a", "a[].b?", "a[].b?[]", "missing"]))) == {
+        ("a", "array", None, 2, 1),
+        ("a", "object", None, 1, 1),
+        ("a[].b?", "number", "12.5", 2, 1),
+        ("a[].b?", "null", None, 2, 1),
+        ("a[].b?", "array", None, 2, 1),
+        ("a[].b?[]", "number", "7", 2, 1),
+        ("a[].b?[]", "string", "7", 2, 1),
+    }
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_casts_accept_one_spelling_and_take_halves_away_from_zero(spark, setting, ansi):
     setting("spark.sql.ansi.enabled", ansi)

@@ -102,7 +102,7 @@ def test_filters_and_limits_are_pushed_down(spark, datasets, name, expected):
 
 def test_the_headline_query_parses_each_file_once_and_stays_in_the_jvm(spark, datasets):
     plan = physical_plan(catalog()["ny_monthly_generation"].run(spark, datasets / "sf0.001"))
-    assert plan.count("from_json(") == 1
+    assert plan.count("StructField(unread") == 1
     assert "Python" not in plan and "Arrow" not in plan
 
 
