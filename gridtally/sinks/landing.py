@@ -17,7 +17,6 @@ from pyarrow.fs import FileType, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.filesystems import open_location
 from gridtally.functions.json_values import on_one_line
 from gridtally.session import checkpoint
 from gridtally.sources.stage import Stage
@@ -27,7 +26,7 @@ _DRAFT_SCHEMA = "run_id bigint, page int, file_name string, draft string, error
 
 
 def land_pages(pages: DataFrame, stage: Stage) -> DataFrame:
-    """Write each page's ``body``, on one line, to the file ``file_name``.
+    """Write each page's ``body``, on one line, to the file ``file_name``. Copies of a page land once.
 
     A failed write ends its run and no other: the run's later pages do not land. To decide that without
     giving a whole run to one task, all pages are drafted in parallel, and then those before their run's
@@ -46,6 +45,7 @@ def land_pages(pages: DataFrame, stage: Stage) -> DataFrame:
             F.col("draft").isNotNull() & (F.col("stop").isNull() | (F.col("page") < F.col("stop")))
         )
         spread = wanted.repartition(pages.sparkSession.sparkContext.defaultParallelism, "file_name")
+        spread = spread.dropDuplicates(["file_name"])
         failed_moves = checkpoint(spread.mapInArrow(partial(_publish_pages, stage, folder), _FAILURE_SCHEMA))
     first = F.min(F.struct("page", "error")).alias("first")
     return failed_drafts.unionByName(failed_moves).groupBy("run_id").agg(first).select("run_id", "first.*")
@@ -54,7 +54,8 @@ def land_pages(pages: DataFrame, stage: Stage) -> DataFrame:
 def restore_files(files: DataFrame, stage: Stage) -> None:
     """Write rows of ``file_name``, ``modified_at`` and ``content``, such as an archive's, as files.
 
-    Modification times are restored where the file system allows it. A failed write fails the job.
+    A name may hold folders. Modification times are restored where the file system allows it. A failed write
+    fails the job.
     """
     rows = files.select("file_name", "modified_at", F.col("content").cast("binary"))
     with _drafts_folder(stage) as folder:
@@ -64,7 +65,7 @@ def restore_files(files: DataFrame, stage: Stage) -> None:
 @contextmanager
 def _drafts_folder(stage: Stage) -> Iterator[str]:
     """A new hidden folder in the stage, removed afterwards with any drafts that were not published."""
-    filesystem, root = open_location(stage.uri)
+    filesystem, root = stage.open()
     folder = f"{root}/_drafts-{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
     try:
@@ -79,20 +80,20 @@ class _FileWriter:
 
     def __init__(self, stage: Stage, drafts_folder: str) -> None:
         self._stage = stage
-        self._filesystem, self._root = open_location(stage.uri)
+        self._filesystem, self._root = stage.open()
         self._drafts = f"{drafts_folder}/{uuid.uuid4().hex}"
         self._made_folders: set[str] = set()
 
     def draft(self, file_name: str, content: pa.Buffer) -> str | None:
         """Write a hidden copy and return its path, or return None if the file has landed before."""
-        if "/" in file_name:
-            raise OSError(f"{file_name!r} is not a file name")
-        found = self._filesystem.get_file_info(f"{self._target_folder(file_name)}/{file_name}").type
+        if {"", ".", ".."} & set(file_name.split("/")):
+            raise OSError(f"{file_name!r} is not a path below the stage")
+        found = self._filesystem.get_file_info(self._target(file_name)).type
         if found == FileType.File:
             return None
         if found == FileType.Directory:
             raise IsADirectoryError(f"a folder is in the place of {file_name}")
-        path = f"{self._made(self._drafts)}/{file_name}"
+        path = self._with_folder(f"{self._drafts}/{file_name}")
         with self._filesystem.open_output_stream(path, compression=None) as file:
             file.write(content)
         return path
@@ -102,7 +103,7 @@ class _FileWriter:
             os.utime(draft, ns=(micros * 1000, micros * 1000))
 
     def publish(self, draft: str, file_name: str) -> None:
-        target = f"{self._made(self._target_folder(file_name))}/{file_name}"
+        target = self._with_folder(self._target(file_name))
         try:
             self._filesystem.move(draft, target)
         except OSError:
@@ -110,14 +111,14 @@ class _FileWriter:
             if not self._filesystem.get_file_info(target).is_file:
                 raise
 
-    def _target_folder(self, file_name: str) -> str:
-        return self._root + self._stage.subfolder(file_name)
+    def _target(self, file_name: str) -> str:
+        return f"{self._root}{self._stage.subfolder(file_name)}/{file_name}"
 
-    def _made(self, folder: str) -> str:
-        if folder not in self._made_folders:
+    def _with_folder(self, path: str) -> str:
+        if (folder := path.rpartition("/")[0]) not in self._made_folders:
             self._filesystem.create_dir(folder)
             self._made_folders.add(folder)
-        return folder
+        return path
 
 
 def _draft_pages(stage: Stage, folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +127,8 @@ def _draft_pages(stage: Stage, folder: str, batches: Iterable[pa.RecordBatch]) -
         drafts, errors = [None] * batch.num_rows, [None] * batch.num_rows
         for index, (name, content) in enumerate(zip(batch["file_name"].to_pylist(), batch["content"])):
             try:
+                if "/" in name:
+                    raise OSError(f"{name!r} is not a file name")
                 drafts[index] = writer.draft(name, content.as_buffer())
             except OSError as error:
                 errors[index] = str(error)

@@ -7,14 +7,18 @@ hold the whole listing in one process, and they cannot read just the files that
 from __future__ import annotations
 
 import math
+import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileInfo, FileSelector, FileType
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +26,16 @@ from gridtally.filesystems import open_location, qualified
 from gridtally.session import checkpoint
 
 FILES_PER_FOLDER = 100_000
+BYTES_PER_TASK = 128 * 2**20
+ENTRIES_PER_BATCH = 10_000
 
+_SHARD_FOLDER = re.compile(r"\Ashard=\d+/")
 _FILE_SCHEMA = "file_name string, size_bytes bigint, modified_at timestamp_ntz"
 _LISTING_SCHEMA = f"{_FILE_SCHEMA}, path string"
-_BYTES_PER_TASK = 128 * 2**20
+_ENTRY = pa.struct(
+    {"file_name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us"), "path": pa.string()}
+)
+_LISTING_TASKS_PER_CORE = 2
 _BYTES_PER_BATCH = 8 * 2**20
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 64 * 2**10
@@ -36,99 +46,123 @@ class Stage:
     """A landing location on any file system that Arrow can reach, such as a shared mount, HDFS or S3.
 
     One task lists one folder. A stage for more than about ``FILES_PER_FOLDER`` files should therefore have
-    ``shards``: new files are then spread over that many subfolders by their name. Readers find subfolders
-    by themselves, and a file is known by its name alone.
+    ``shards``: new files are then spread over that many folders ``shard=N`` by their name. Readers find folders
+    by themselves. A file is known by its path below the stage, less its shard folder, as its ``file_name``.
+
+    ``filesystem`` serves stores that a URI cannot describe, such as one with an endpoint or a role of its own;
+    ``uri`` is then the path within it.
     """
 
     uri: str
     shards: int = 1
+    filesystem: FileSystem | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, shards: int = 1) -> Stage:
         return cls(qualified(spark, path), shards)
 
+    def open(self) -> tuple[FileSystem, str]:
+        """The file system, and the stage's path within it."""
+        filesystem, root = (self.filesystem, self.uri) if self.filesystem else open_location(self.uri)
+        return filesystem, root.rstrip("/")
+
     def subfolder(self, file_name: str) -> str:
         """Where in the stage a new file belongs: empty for a flat stage, else a name with a leading slash."""
-        return f"/{zlib.crc32(file_name.encode()) % self.shards:05d}" if self.shards > 1 else ""
+        return f"/shard={zlib.crc32(file_name.encode()) % self.shards:05d}" if self.shards > 1 else ""
+
+
+class _Entry(NamedTuple):
+    """A file, or without a size a folder."""
+
+    size_bytes: int | None
+    modified_micros: int
+    path: str
 
 
 def list_files(spark: SparkSession, stage: Stage) -> DataFrame:
-    """Every file's ``file_name``, ``size_bytes``, ``modified_at`` (UTC) and ``path``. No file is opened.
+    """Every file's ``file_name``, ``size_bytes``, ``modified_at`` (UTC) and ``path``, as of now. No file is opened.
 
-    Markers and checksums of other writers, and folders whose names start with ``_`` or ``.``, are left out.
+    The folders of each depth are shared out among tasks. Markers and checksums of other writers, and folders
+    whose names start with ``_`` or ``.``, are left out.
     """
     # The listing inherits its seed's size estimate. Unlike a range, this seed has none, so Spark never
     # broadcasts the listing, or files read through it, without having measured them.
-    seed = spark.createDataFrame(spark.sparkContext.parallelize([(1,)], 1), "seed int")
-    top_level = seed.mapInArrow(partial(_list_top_level, stage), _LISTING_SCHEMA)
-    spread = top_level.repartition(spark.sparkContext.defaultParallelism, "path")
-    return spread.mapInArrow(partial(_open_folders, stage), _LISTING_SCHEMA)
+    folders = spark.createDataFrame(spark.sparkContext.parallelize([(None,)], 1), "path string")
+    most_tasks, by_depth = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, []
+    while True:
+        entries = checkpoint(folders.mapInArrow(partial(_open_folders, stage, ENTRIES_PER_BATCH), _LISTING_SCHEMA))
+        by_depth.append(entries.where(F.col("size_bytes").isNotNull()))
+        folders = entries.where(F.col("size_bytes").isNull()).select("path")
+        if not (count := folders.count()):
+            return reduce(DataFrame.union, by_depth)
+        folders = folders.repartition(min(count, most_tasks))
 
 
 def read_stage(spark: SparkSession, stage: Stage) -> DataFrame:
     """``list_files`` with each file's ``content``, as bytes, in place of its ``path``."""
-    return _with_contents(list_files(spark, stage), stage)
+    listing = list_files(spark, stage)
+    return _with_contents(listing, stage, max(_reading_tasks(listing), 1))
 
 
 def read_files(chosen: DataFrame, stage: Stage) -> DataFrame | None:
-    """``read_stage`` for some rows of the listing, or None if there are none. No other file is opened.
-
-    The choice is fixed here, and shared out among as many tasks as its size calls for.
-    """
+    """``read_stage`` for some rows of the listing, fixed here, or None if there are none. No other file is opened."""
     chosen = checkpoint(chosen)
-    files, size = chosen.agg(F.count("*"), F.sum("size_bytes")).first()
-    if not files:
-        return None
-    work = size + files * _OPEN_COST_BYTES
-    cores = chosen.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(work / _BYTES_PER_TASK), min(cores, math.ceil(work / _BYTES_PER_BATCH)))
-    return _with_contents(chosen.repartition(tasks, "file_name").dropDuplicates(["file_name"]), stage)
+    tasks = _reading_tasks(chosen)
+    return _with_contents(chosen, stage, tasks) if tasks else None
 
 
-def _with_contents(listing: DataFrame, stage: Stage) -> DataFrame:
-    in_order = listing.select("file_name", "size_bytes", "modified_at", "path")
-    return in_order.mapInArrow(partial(_read_contents, stage), f"{_FILE_SCHEMA}, content binary")
+def _reading_tasks(listing: DataFrame) -> int:
+    """As many tasks as the files' size calls for, and for little work up to one per core."""
+    files, size = listing.agg(F.count("*"), F.sum("size_bytes")).first()
+    work = (size or 0) + files * _OPEN_COST_BYTES
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(work / BYTES_PER_TASK), min(cores, math.ceil(work / _BYTES_PER_BATCH)))
 
 
-def _list_top_level(stage: Stage, _seed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = open_location(stage.uri)
-    yield _listing_batch(filesystem.get_file_info(FileSelector(root, allow_not_found=True)))
+def _with_contents(listing: DataFrame, stage: Stage, tasks: int) -> DataFrame:
+    # A name has several paths only if the file landed again after the number of shards changed. The first counts.
+    first = F.min(F.struct("modified_at", "path", "size_bytes")).alias("first")
+    once = listing.repartition(tasks, "file_name").groupBy("file_name").agg(first)
+    in_order = once.select("file_name", "first.size_bytes", "first.modified_at", "first.path")
+    return in_order.mapInArrow(partial(_read_contents, stage), f"{_FILE_SCHEMA}, content binary")
 
 
-def _open_folders(stage: Stage, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace folders, which have no size, by what is in them."""
-    filesystem, _ = open_location(stage.uri)
-    for batch in batches:
-        is_folder = pc.is_null(batch["size_bytes"])
-        yield batch.filter(pc.invert(is_folder))
-        folders = batch["path"].filter(is_folder).to_pylist()
-        if folders:
-            inner = (_listing_batch(filesystem.get_file_info(FileSelector(folder))) for folder in folders)
-            yield from _open_folders(stage, inner)
-
-
-def _listing_batch(entries: list[FileInfo]) -> pa.RecordBatch:
-    entries = [entry for entry in entries if _belongs_to_stage(entry)]
-    return pa.record_batch(
-        {
-            "file_name": pa.array([entry.base_name for entry in entries], pa.string()),
-            "size_bytes": pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64()),
-            "modified_at": pa.array([(entry.mtime_ns or 0) // 1000 for entry in entries], pa.timestamp("us")),
-            "path": pa.array([entry.path for entry in entries], pa.string()),
-        }
+def _open_folders(stage: Stage, batch_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder; a null path stands for the stage itself."""
+    filesystem, root = stage.open()
+    rows = (
+        (_SHARD_FOLDER.sub("", entry.path.removeprefix(f"{root}/")), *entry)
+        for batch in batches
+        for folder in batch["path"].to_pylist()
+        for entry in _entries(filesystem, folder or root)
+        if _belongs_to_stage(entry)
     )
-
-
-def _belongs_to_stage(entry: FileInfo) -> bool:
-    name = entry.base_name
-    if entry.type == FileType.Directory:
+    while some := list(islice(rows, batch_size)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY))
+
+
+def _entries(filesystem: FileSystem, folder: str) -> Iterator[_Entry]:
+    """A mounted folder is read as a stream. Arrow lists other folders in one piece, which shards keep small."""
+    if not isinstance(filesystem, LocalFileSystem):
+        for info in filesystem.get_file_info(FileSelector(folder, allow_not_found=True)):
+            yield _Entry(info.size if info.is_file else None, (info.mtime_ns or 0) // 1000, info.path)
+    elif os.path.exists(folder):
+        with os.scandir(folder) as found:
+            for entry in found:
+                with suppress(FileNotFoundError):
+                    status = entry.stat()
+                    yield _Entry(None if entry.is_dir() else status.st_size, status.st_mtime_ns // 1000, entry.path)
+
+
+def _belongs_to_stage(entry: _Entry) -> bool:
+    name = entry.path.rpartition("/")[2]
+    if entry.size_bytes is None:
         return not name.startswith(("_", "."))
-    is_marker = name == "_SUCCESS" or (name.startswith(".") and name.endswith(".crc"))
-    return entry.is_file and not is_marker
+    return name != "_SUCCESS" and not (name.startswith(".") and name.endswith(".crc"))
 
 
 def _read_contents(stage: Stage, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, _ = open_location(stage.uri)
+    filesystem, _ = stage.open()
     for batch in batches:
         contents, held = [], 0
         for done, path in enumerate(batch["path"].to_pylist(), start=1):

@@ -2,11 +2,13 @@ import json
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridtally.plans.archive import Archive, ArchiveMismatch
 from gridtally.sinks.landing import land_pages, restore_files
+from gridtally.sources import stage as staging
 from gridtally.sources.stage import Stage, list_files, read_stage
 from tests.support import bag, envelope, files_under, frame, landed, record
 
@@ -14,6 +16,7 @@ FILE_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
 PAGE_SCHEMA = "run_id bigint, page int, file_name string, body string"
 FILES = [
     ("plain.json", datetime(2025, 3, 9, 2, 30, 0, 1), b"{}\r\n"),
+    ("a day/plain.json", datetime(2025, 3, 9), b"[]"),
     ("twin.json", datetime(2025, 3, 9, 23, 59), b"{}\r\n"),
     ("_empty (1)+%20:#.json", datetime(1999, 1, 1), b""),
     (".é.gz", datetime(2025, 3, 10), b"\xff\x00"),
@@ -35,7 +38,7 @@ def test_files_come_back_byte_for_byte(spark, tmp_path, files, shards):
     restore_files(files, Stage.at(spark, str(tmp_path / "a stage"), shards))
     found = read_stage(spark, Stage.at(spark, str(tmp_path / "a stage")))
     assert bag(found, "file_name", "modified_at", "content") == Counter(FILES)
-    assert all(entry.is_dir() == (shards > 1) for entry in (tmp_path / "a stage").iterdir())
+    assert all(entry.name.startswith("shard=") == (shards > 1) for entry in (tmp_path / "a stage").iterdir())
 
 
 def test_listing_leaves_out_markers_and_hidden_folders(spark, tmp_path):
@@ -43,7 +46,28 @@ def test_listing_leaves_out_markers_and_hidden_folders(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("é")
     listing = list_files(spark, Stage.at(spark, str(tmp_path)))
-    assert bag(listing, "file_name", "size_bytes") == Counter([("a.json", 2), ("c.json", 2)])
+    assert bag(listing, "file_name", "size_bytes") == Counter([("a.json", 2), ("2025/03/c.json", 2)])
+
+
+def test_two_shards_are_read_by_all_cores_and_by_more_tasks_as_bytes_grow(spark, tmp_path, monkeypatch):
+    stage = Stage.at(spark, str(tmp_path), shards=2)
+    columns = "concat(id, '.json') AS file_name", "localtimestamp() AS modified_at", "'{}' AS content"
+    restore_files(spark.range(452).selectExpr(*columns), stage)
+    per_task = bag(read_stage(spark, stage).select(F.spark_partition_id()))
+    assert len(per_task) == spark.sparkContext.defaultParallelism
+    assert max(per_task.values()) < 1.3 * 452 / len(per_task)
+
+    monkeypatch.setattr(staging, "BYTES_PER_TASK", 2**22)
+    tasks = read_stage(spark, stage).rdd.getNumPartitions()
+    (tmp_path / "large.json").write_bytes(bytes(3 * 2**22))
+    assert read_stage(spark, stage).rdd.getNumPartitions() == tasks + 3
+
+
+def test_a_folder_is_listed_in_bounded_batches(tmp_path):
+    for number in range(25):
+        (tmp_path / f"{number}.json").touch()
+    top = pa.record_batch({"path": pa.nulls(1)})
+    assert [len(batch) for batch in staging._open_folders(Stage(f"file:{tmp_path}"), 10, [top])] == [10, 10, 5]
 
 
 def test_a_missing_stage_is_empty(spark, tmp_path):
@@ -52,7 +76,7 @@ def test_a_missing_stage_is_empty(spark, tmp_path):
 
 def test_pages_land_on_one_line_and_never_replace_a_file(spark, tmp_path):
     (tmp_path / "1_0.json").write_text("landed earlier")
-    assert land_pages(pages(spark, (1, 0), (1, 1)), Stage.at(spark, str(tmp_path))).isEmpty()
+    assert land_pages(pages(spark, (1, 0), (1, 1), (1, 1)), Stage.at(spark, str(tmp_path))).isEmpty()
     assert (tmp_path / "1_0.json").read_text() == "landed earlier"
     (line,) = (tmp_path / "1_1.json").read_text().splitlines()
     assert json.loads(line) == json.loads(envelope(record()))
