@@ -6,6 +6,7 @@ So every change is written to a hidden folder and then renamed into place::
     commit=0000000007/_contents.json               which folders make up the table from now on
     commit=0000000007/span=2024-12-01/*.parquet    rows of one day or month
     commit=0000000008/rows/*.parquet               rows that are not split by time
+    commit=0000000008/rewrites-earlier-rows        stops the streams that would now count rows twice
 
 Nothing is overwritten or deleted, so a reader keeps the version it started with. The file system has to
 rename a folder in one step, as streaming checkpoints also require.
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.filesystems import Folder, copy_files
+from gridtally.filesystems import Folder
 from gridtally.operators.relational import fits_broadcast, join_on_keys, sized_for_join
 from gridtally.session import overridden
 
@@ -35,6 +36,8 @@ Audit = Callable[[DataFrame], None]
 ANY_FILE_AGE = "36500d"
 
 _CONTENTS_FILE = "_contents.json"
+_REWRITE_MARKER = "rewrites-earlier-rows"
+_COMMIT_IN_PATH = r".*/commit=(\d+)/"
 _UNSPLIT = "/rows"
 _DATA_FOLDERS = (f"commit=*{_UNSPLIT}", "commit=*/span=*", "_pending-*")
 _NULL_SPAN = "__HIVE_DEFAULT_PARTITION__"
@@ -72,20 +75,38 @@ class Spans:
         return undated | (value.isNotNull() & (value >= days[0]) & self.start().isin(days))
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Takes the place of ``Spans`` in a table without a time: one folder per hash of ``columns``, from 1."""
+
+    columns: Sequence[str]
+    count: int
+
+    @property
+    def grain(self) -> str:
+        return f"{self.count} buckets"
+
+    def start(self) -> Column:
+        return F.pmod(F.xxhash64(*self.columns), F.lit(self.count)) + 1
+
+    def within(self, numbers: Collection[int]) -> Column:
+        return self.start().isin(list(numbers))
+
+
 @dataclass(frozen=True)
 class _Contents:
     version: int = 0
     folders: list[str] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
     columns: list[str] = field(default_factory=list)
-    grain: Grain | None = None
+    grain: str | None = None
     last_rewrite: int = 0
 
 
 class Table:
     """A table with a declared schema. One that was never written reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, spans: Spans | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, spans: Spans | Buckets | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
@@ -98,9 +119,9 @@ class Table:
         newest = self._folder.last_name("commit=*")
         return int(newest.removeprefix("commit=")) if newest else 0
 
-    def position(self, source: str) -> int | None:
-        """The position in the last ``Mark`` of ``source`` that was applied."""
-        return self._contents().positions.get(source)
+    def position(self, source: str, version: int | None = None) -> int | None:
+        """The position in the last ``Mark`` of ``source`` that was applied, by now or by ``version``."""
+        return self._contents(version).positions.get(source)
 
     def only_grew_since(self, version: int) -> bool:
         """Whether every change after ``version`` was an append, so that ``added_since`` gives just new rows."""
@@ -123,13 +144,19 @@ class Table:
         earlier = set(self._contents(version).folders)
         return self._scan([name for name in self._contents().folders if name not in earlier])
 
-    def read_stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream. Rows of one commit arrive in one batch."""
-        if not self.only_grew_since(0):
-            raise ValueError(f"{self.path} was rewritten, so a stream would see some of its rows twice")
+    def read_stream(self, after: int = 0) -> DataFrame:
+        """The rows appended after version ``after``, as a stream. Rows of one commit arrive in one batch.
+
+        A stream cannot take rows back. So if the table is rewritten, even while the stream runs or rests, it
+        fails before it passes on anything more.
+        """
+        refusal = f"{self.path} was rewritten, so a stream would see some of its rows twice"
+        if not self.only_grew_since(after):
+            raise ValueError(refusal)
         self._folder.create()
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        is_append = F.assert_true(F.col("_metadata.file_name") != _REWRITE_MARKER, refusal).isNull()
+        return reader.parquet(self.path).where(F.when(_commit_of_row() > after, is_append).otherwise(False))
 
     def spans_of(self, rows: DataFrame) -> list[date | None]:
         """The days or months that ``rows`` fall in. The calendar bounds their number."""
@@ -153,22 +180,9 @@ class Table:
         return self._commit(base, base.folders, self._laid_out(rows), mark, audit)
 
     def append_files(self, paths: Sequence[str]) -> None:
-        """Add the rows of Parquet files, or of folders of them.
-
-        Files that hold the table's columns in its types are copied without being decoded, and are split into
-        spans only when a change first rewrites them. Others are read and cast like any rows, with times in UTC.
-        """
-        rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
-        files = self.spark.read.format("binaryFile").load(list(paths))
-        # A column that the listing has as well comes from folder names, and is not in the files.
-        stored = {column.name: column.dataType for column in rows.schema if column.name not in files.columns}
-        if any(stored.get(column.name) != column.dataType for column in self.schema):
-            with overridden(self.spark, {"spark.sql.session.timeZone": "UTC"}):
-                self.append(rows)
-            return
-        base, pending = self._base(), _pending_name()
-        copy_files(files, Folder(self.spark, f"{self.path}/{pending}{_UNSPLIT}"), ".parquet")
-        self._publish(base, base.folders, pending, [_UNSPLIT])
+        """Add the rows of Parquet files, or of folders of them, in the table's layout and with times in UTC."""
+        with overridden(self.spark, {"spark.sql.session.timeZone": "UTC"}):
+            self.append(self.spark.read.option("mergeSchema", True).parquet(*paths))
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add rows as far as the table does not hold them equally often already."""
@@ -183,18 +197,17 @@ class Table:
     def replace_spans(self, starts: Collection[date | None], rows: DataFrame) -> bool:
         """Replace the days or months that begin at ``starts``, and leave the others as they are."""
         base = self._base()
-        touched = self._in_spans(base, starts)
-        staying = self._scan([name for name in touched if name.endswith(_UNSPLIT)]).where(~self.spans.within(starts))
-        return self._commit(base, _without(base.folders, touched), self._laid_out(rows).union(self._with_span(staying)))
+        return self._commit(base, _without(base.folders, self._in_spans(base, starts)), self._laid_out(rows))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> bool:
         """Delete the rows that match a row of ``keys``, nulls included, and insert ``rows`` as one change.
 
-        Only the spans of ``keys`` are rewritten, so the span column must be one of them. ``keys`` is read
-        several times. If it is small, the rows that stay are copied without a shuffle.
+        Only the spans of ``keys`` are rewritten, so the span column must be one of them; without spans, only
+        the commits that hold a key. ``keys`` is read several times. If it is small, the rows that stay are copied
+        without a shuffle.
         """
         base = self._base()
-        touched = self._in_spans(base, self.spans_of(keys)) if self.spans and base.folders else base.folders
+        touched = self._holding(base, keys)
         if not touched:
             written = self._laid_out(rows)
         elif fits_broadcast(keys):
@@ -226,15 +239,17 @@ class Table:
         self, base: _Contents, kept: list[str], pending: str, subfolders: list[str], mark: Mark | None = None
     ) -> None:
         """Make ``kept`` and what was written to ``pending`` the version after ``base``."""
-        name = _commit_name(base.version + 1)
+        name, is_append = _commit_name(base.version + 1), len(kept) == len(base.folders)
         contents = {
             "folders": kept + [name + subfolder for subfolder in subfolders],
             "positions": base.positions | (dict([mark]) if mark else {}),
             "columns": self.schema.names,
             "grain": self.spans and self.spans.grain,
-            "last_rewrite": base.last_rewrite if len(kept) == len(base.folders) else base.version + 1,
+            "last_rewrite": base.last_rewrite if is_append else base.version + 1,
         }
         self._folder.write_text(f"{pending}/{_CONTENTS_FILE}", json.dumps(contents))
+        if not is_append:
+            self._folder.write_text(f"{pending}/{_REWRITE_MARKER}", name)
         # Renaming onto a folder that has just appeared moves ours inside it, where it stays hidden.
         renamed = not self._folder.exists(name) and self._folder.rename(pending, name)
         if not renamed or self._folder.exists(f"{name}/{pending}"):
@@ -274,12 +289,20 @@ class Table:
             raise ValueError(f"{self.path} has the columns {base.columns}; replace it to change them")
         return base
 
+    def _holding(self, contents: _Contents, keys: DataFrame) -> list[str]:
+        """The folders that may hold rows with these keys."""
+        if self.spans and contents.folders:
+            return self._in_spans(contents, self.spans_of(keys))
+        if len(contents.folders) <= 1:
+            return contents.folders
+        located = self._scan(contents.folders).select(*keys.columns, _commit_of_row().alias("_commit"))
+        commits = join_on_keys(located, sized_for_join(keys), keys.columns, "semi").select("_commit").distinct()
+        return [_commit_name(version) + _UNSPLIT for (version,) in commits.collect()]
+
     def _in_spans(self, contents: _Contents, starts: Collection[date | None]) -> list[str]:
         """The folders that may hold rows of the spans at ``starts``."""
         self._check_grain(contents)
-        if not starts:
-            return []
-        wanted = (_UNSPLIT, *(f"/span={start or _NULL_SPAN}" for start in starts))
+        wanted = tuple(f"/span={start or _NULL_SPAN}" for start in starts)
         return [name for name in contents.folders if name.endswith(wanted)]
 
     def _check_grain(self, contents: _Contents) -> None:
@@ -297,6 +320,10 @@ def _without(folders: list[str], dropped: list[str]) -> list[str]:
     return sorted(set(folders) - set(dropped))
 
 
+def _commit_of_row() -> Column:
+    return F.regexp_extract("_metadata.file_path", _COMMIT_IN_PATH, 1).cast("bigint")
+
+
 def _pending_name() -> str:
     return f"_pending-{uuid.uuid4().hex}"
 

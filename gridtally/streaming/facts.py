@@ -15,7 +15,7 @@ from gridtally.operators.relational import greatest_per_key, join_on_keys
 from gridtally.operators.rollup import counted_rollup
 from gridtally.schemas import AMOUNT, FACT_SCHEMA, RECORD_KEY, ROLLUP_KEY, ROLLUP_SCHEMA, SERIES, text_schema
 from gridtally.session import cached, checkpoint
-from gridtally.sinks.table import Grain, Mark, Spans, Table
+from gridtally.sinks.table import Buckets, Grain, Mark, Spans, Table
 from gridtally.streaming.runner import LiveTable, StreamJob, upserted_table
 
 BOARD_SCHEMA = f"{text_schema(SERIES)}, period date, amount_generated {AMOUNT}, loaded_at timestamp_ntz"
@@ -28,11 +28,14 @@ def live_rollup(facts: DataFrame, folder: str) -> LiveTable:
     return upserted_table(counted_rollup(facts), folder, schema, ROLLUP_KEY, Spans("month"))
 
 
-def latest_readings(facts: DataFrame, folder: str) -> LiveTable:
-    """Each series' most recent day and amount. A late row for an older day cannot set it back."""
+def latest_readings(facts: DataFrame, folder: str, buckets: int = 16) -> LiveTable:
+    """Each series' most recent day and amount. A late row for an older day cannot set it back.
+
+    The series are spread over ``buckets`` folders, and a delivery rewrites only those that it changes.
+    """
     dated = facts.where(F.col("period").isNotNull())
     leading = greatest_per_key(dated, SERIES, ["period", "loaded_at", "amount_generated"])
-    return upserted_table(leading, folder, BOARD_SCHEMA, SERIES)
+    return upserted_table(leading, folder, BOARD_SCHEMA, SERIES, Buckets(SERIES, buckets))
 
 
 def distinct_facts(raw: DataFrame, folder: str, grain: Grain = "month") -> LiveTable:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.session import apply_defaults, checkpoint, overridden, stream_settings
-from gridtally.sinks.table import Mark, Spans, Table
+from gridtally.sinks.table import Buckets, Mark, Spans, Table
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class LiveTable(NamedTuple):
 
 
 def upserted_table(
-    aggregate: DataFrame, folder: str, schema: str, keys: Sequence[str], spans: Spans | None = None
+    aggregate: DataFrame, folder: str, schema: str, keys: Sequence[str], spans: Spans | Buckets | None = None
 ) -> LiveTable:
     """Keep a streaming aggregate in a table: after each delivery, its changed rows replace the stored ones."""
     table = Table(aggregate.sparkSession, f"{folder}/table", schema, spans)

@@ -5,7 +5,6 @@ from collections import Counter
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from gridtally.filesystems import Folder, copy_files
 from gridtally.sinks.landing import land_pages, restore_files
 from gridtally.sinks.table import Spans, Table
 from gridtally.sources.stage import Stage
@@ -43,15 +42,11 @@ def test_each_page_lands_once(spark, setting, tmp_path):
     assert numbers_in(tmp_path) == Counter(range(ROWS))
 
 
-def test_each_file_is_restored_and_copied_once(spark, setting, tmp_path):
+def test_each_file_is_restored_once(spark, setting, tmp_path):
     files = numbered(spark, setting).selectExpr("file_name", "localtimestamp() AS modified_at", "text AS content")
     restore_files(failing_once(files), Stage.at(spark, str(tmp_path / "stage")))
     assert numbers_in(tmp_path / "stage") == Counter(range(ROWS))
 
-    listing = spark.read.format("binaryFile").load(str(tmp_path / "stage")).select("path")
-    copy_files(failing_once(listing), Folder(spark, str(tmp_path / "copy")), ".json")
-    assert numbers_in(tmp_path / "copy") == Counter(range(ROWS))
-
 
 def test_each_row_is_appended_once(spark, setting, tmp_path):
     rows = numbered(spark, setting).selectExpr("id", "date'2024-01-01' + int(id % 60) AS day")

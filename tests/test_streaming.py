@@ -70,6 +70,28 @@ def test_a_job_can_run_continuously(deliver, inbox, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize("replacements", [[fact(amount=2)], []], ids=["replaced", "deleted"])
+def test_a_stream_opened_before_a_correction_fails_and_stores_nothing(spark, deliver, inbox, tmp_path, replacements):
+    deliver("generation_facts", fact(amount=1))
+    source = inbox("generation_facts")
+    live = facts.live_rollup(source.read_stream(), str(tmp_path / "job"))
+    before = bag(live.catch_up())
+    source.replace_keys(source.read().select("period"), frame(spark, replacements, "generation_facts"))
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        live.catch_up()
+    assert bag(live.table.read()) == before
+
+
+def test_a_small_delivery_rewrites_one_bucket_of_the_board(deliver, inbox, tmp_path):
+    deliver("generation_facts", *[fact(respondent=f"R{number}") for number in range(100)])
+    board = facts.latest_readings(inbox("generation_facts").read_stream(), str(tmp_path / "job"), buckets=8)
+    board.catch_up()
+    before = set(board.table.current_folders())
+    deliver("generation_facts", fact(date(2024, 2, 1), respondent="R7", amount=1))
+    assert bag(board.catch_up(), "amount_generated") == {100: 99, 1: 1}
+    assert (len(before), len(set(board.table.current_folders()) - before)) == (8, 1)
+
+
 def test_the_board_is_never_set_back(deliver, catch_up):
     deliver("generation_facts", fact(amount=5), fact(fuel="WAT", amount=6), fact(fuel=None, amount=7))
     catch_up(facts.latest_readings, "generation_facts")
