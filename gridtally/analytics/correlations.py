@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.arrays import off_median
 from gridtally.functions.fuels import fuel_family
 from gridtally.schemas import text_schema
 
@@ -23,11 +24,12 @@ def family_correlations(readings: DataFrame, min_days: int = 30, families_per_ti
     histories = (
         readings.where(F.col("fuel_type_code").isNotNull())
         .groupBy(*FAMILY_GROUP, fuel_family().alias("family"), F.unix_date("period").alias("day"))
-        .agg(F.sum("amount").cast("double").alias("amount"))
+        .agg(F.sum("amount").alias("amount"))
         .groupBy(*FAMILY_GROUP, "family")
         .agg(F.collect_list(F.struct("day", "amount")).alias("history"))
         .where(F.size("history") >= min_days)
         .select(*FAMILY_GROUP, "family", F.col("history.day").alias("days"), F.col("history.amount").alias("amounts"))
+        .withColumn("amounts", off_median(F.col("amounts")))
     )
     group = Window.partitionBy(*FAMILY_GROUP)
     tiled = (

@@ -35,6 +35,17 @@ def as_doubles(array: str) -> Column:
     return F.col(array).cast("array<double>")
 
 
+def off_median(amounts: Column) -> Column:
+    """Whole amounts less their median, as doubles. Subtracting first keeps small differences between huge amounts."""
+
+    def shifted(median: Column) -> Column:
+        return F.transform(
+            amounts, lambda amount: F.coalesce(F.try_subtract(amount, median), amount.cast("double") - median)
+        )
+
+    return evaluated_once(F.get(F.sort_array(amounts), F.shiftright(F.size(amounts), 1)), shifted)
+
+
 def squared_distance(left: Column, right: Column) -> Column:
     return total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
 

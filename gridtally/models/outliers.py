@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.arrays import as_doubles, map_arrays
+from gridtally.functions.arrays import map_arrays, off_median
 from gridtally.operators.readings import series_histories
 from gridtally.schemas import SERIES
 
@@ -23,9 +23,10 @@ def clipped_outliers(
     All passes over a series happen in memory, so their number adds no scan and no shuffle.
     """
     clip = partial(_clip, deviations=deviations, max_passes=max_passes)
-    removed = map_arrays(clip, "array<struct<index: int, removed_in: int, score: double>>", as_doubles("amounts"))
+    removed = map_arrays(clip, "array<struct<index: int, removed_in: int, score: double>>", F.col("shifted"))
     return (
         series_histories(readings, min_days)
+        .withColumn("shifted", off_median(F.col("amounts")))
         .select("*", F.inline(removed))
         .withColumns({"period": F.get("periods", "index"), "amount": F.get("amounts", "index")})
         .select(*SERIES, "period", "amount", "removed_in", "score")

@@ -20,33 +20,45 @@ from gridtally.functions.fuels import FAMILIES, OTHER_FAMILY, fuel_family
 from gridtally.operators.readings import PLANT, daily_megawatthours
 from gridtally.session import checkpoint
 
-_MIN_DAYS = 7
-_SPIKE_FACTOR = 10
+# A month with fewer readings than this counts in proportion.
+_FULL_WEIGHT_DAYS = 7
+# Fewer readings than this cannot show by themselves which of them is a spike.
+_SELF_CHECKING_DAYS = 3
 _LEVEL_MONTHS = 6
-_SILENT_MONTHS = 2
+_HABIT_MONTHS = 12
 # A seasonal index starts from 1 and a spread from this guess, as if each had been seen so many times.
 _PRIOR_SPREAD = 0.25
 _PRIOR_WEIGHT = 2
 
 
-def monthly_outlook(readings: DataFrame, months: int = 12, coverage: float = 0.9) -> DataFrame:
-    """Megawatthours for the ``months`` after the last one on record, with a range meant to hold ``coverage``.
+def monthly_outlook(
+    readings: DataFrame,
+    months: int = 12,
+    coverage: float = 0.9,
+    spike_factor: float | None = 10.0,
+    closed_after_days: int = 60,
+) -> DataFrame:
+    """Megawatthours for the ``months`` after that of the last reading, with a range meant to hold ``coverage``.
 
     There is a row for each respondent and fuel family, for each of them over all of the other, and overall;
-    ``all_respondents`` and ``all_fuels`` tell which. Codes of no known family count as other fuels. A fuel
-    code that has been silent for two months is taken to be closed.
+    ``all_respondents`` and ``all_fuels`` tell which. A null respondent is a respondent like any other, and fuel
+    codes that are null or of no known family count as other fuels. The forecast is of what will be reported, so a
+    fuel code that reports every seventh day counts with those days.
+
+    A day of more than ``spike_factor`` times its month's median is taken for a faulty figure and counts as that
+    median; None trusts every figure. A fuel code without a reading in the last ``closed_after_days`` is closed.
     """
-    rates = checkpoint(_daily_rates(readings))
+    rates = checkpoint(_daily_rates(readings, spike_factor))
     seasons = checkpoint(_seasonal_indexes(rates))
     history = checkpoint(_with_levels(_with_season(rates, seasons)))
     errors = _past_errors(history, months)
     spreads, correlation = _spreads(errors), _correlation(errors)
 
-    (last_month,) = history.agg(F.max("month")).first()
-    ahead = _with_season(_months_ahead(history, last_month, months), seasons)
+    (last_day,) = history.agg(F.max("last_day")).first()
+    ahead = _with_season(_months_ahead(history, last_day, months, closed_after_days), seasons)
     # Ten families by the number of horizons, whatever the data holds.
     ahead = ahead.join(F.broadcast(spreads), ["fuel_family", "horizon"], "left")
-    per_rate = F.col("season") * F.dayofmonth(F.last_day("month"))
+    per_rate = F.col("season") * F.col("reported_share") * F.dayofmonth(F.last_day("month"))
     plants = ahead.withColumns(
         {
             "forecast": F.col("level") * per_rate,
@@ -71,20 +83,41 @@ def monthly_outlook(readings: DataFrame, months: int = 12, coverage: float = 0.9
     )
 
 
-def _daily_rates(readings: DataFrame) -> DataFrame:
-    """Mean megawatthours a day by month, without spikes. A mean is not understated by missed days."""
-    magnitudes = F.sort_array(F.array_remove(F.transform("days", F.abs), 0.0))
-    typical = F.coalesce(F.get("magnitudes", F.shiftright(F.size("magnitudes"), 1)), F.lit(0.0))
-    plausible = F.filter("days", lambda amount: F.abs(amount) <= _SPIKE_FACTOR * typical)
+def _daily_rates(readings: DataFrame, spike_factor: float | None) -> DataFrame:
+    """By plant and month: the mean megawatthours of a reported day, those days, and the ``weight`` they earn."""
     family = F.when(fuel_family().isin(*FAMILIES), fuel_family()).otherwise(OTHER_FAMILY)
-    return (
-        daily_megawatthours(readings.dropna(subset=PLANT))
+    by_month = (
+        daily_megawatthours(readings)
         .groupBy(*PLANT, month_of("period").alias("month"))
-        .agg(F.collect_list(F.col("megawatthours").cast("double")).alias("days"))
-        .where(F.size("days") >= _MIN_DAYS)
-        .withColumn("magnitudes", magnitudes)
-        .withColumn("days", plausible)
-        .select(*PLANT, family.alias("fuel_family"), "month", (total(F.col("days")) / F.size("days")).alias("rate"))
+        .agg(
+            F.collect_list(F.col("megawatthours").cast("double")).alias("amounts"),
+            F.count("*").alias("days"),
+            F.min("period").alias("first_day"),
+            F.max("period").alias("last_day"),
+        )
+    )
+    measures = {
+        "fuel_family": family,
+        "rate": total(F.col("amounts")) / F.col("days"),
+        "weight": F.least(F.col("days") / _FULL_WEIGHT_DAYS, F.lit(1.0)),
+    }
+    plausible = by_month if spike_factor is None else _without_spikes(by_month, spike_factor)
+    return plausible.withColumns(measures).drop("amounts")
+
+
+def _without_spikes(by_month: DataFrame, factor: float) -> DataFrame:
+    """A thin month is also held against the plant's other months."""
+    median = F.get("magnitudes", F.shiftright(F.size("magnitudes"), 1))
+    of_plant = F.when(F.size("magnitudes") < _SELF_CHECKING_DAYS, F.median(median).over(Window.partitionBy(*PLANT)))
+
+    def plausible(amount: Column) -> Column:
+        return F.when(F.abs(amount) > factor * F.col("typical"), F.signum(amount) * F.col("typical")).otherwise(amount)
+
+    return (
+        by_month.withColumn("magnitudes", F.sort_array(F.array_remove(F.transform("amounts", F.abs), 0.0)))
+        .withColumn("typical", F.least(median, of_plant))
+        .withColumn("amounts", F.transform("amounts", plausible))
+        .drop("magnitudes", "typical")
     )
 
 
@@ -106,12 +139,22 @@ def _with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:
 
 
 def _with_levels(rates: DataFrame) -> DataFrame:
-    """Add the seasonally ``adjusted`` rate and, as known in that month, its ``level``, ``scale`` and ``lowest``."""
+    """Add the seasonally ``adjusted`` rate and, as known in that month, its ``level``, ``scale`` and ``lowest``.
+
+    ``habit_days`` is the number of days that the plant has lately reported, beginning with ``habit_since``.
+    """
     so_far = _by_month()
+    lately = so_far.rowsBetween(1 - _HABIT_MONTHS, 0)
+
+    def weighted_mean(value: Column, window: WindowSpec) -> Column:
+        return F.sum(value * F.col("weight")).over(window) / F.sum("weight").over(window)
+
     return rates.withColumn("adjusted", F.col("rate") / F.col("season")).withColumns(
         {
-            "level": F.avg("adjusted").over(so_far.rowsBetween(1 - _LEVEL_MONTHS, 0)),
-            "scale": F.avg(F.abs("adjusted")).over(so_far),
+            "level": weighted_mean(F.col("adjusted"), so_far.rowsBetween(1 - _LEVEL_MONTHS, 0)),
+            "scale": weighted_mean(F.abs("adjusted"), so_far),
+            "habit_days": F.sum("days").over(lately),
+            "habit_since": F.min("first_day").over(lately),
             "lowest": F.min("adjusted").over(so_far),
             "is_latest": F.lead("month").over(so_far).isNull(),
         }
@@ -147,14 +190,15 @@ def _correlation(errors: DataFrame) -> float:
     return min(max(correlation or 0.0, 0.0), 1.0)
 
 
-def _months_ahead(history: DataFrame, last_month: date | None, months: int) -> DataFrame:
-    """One row per open plant and future ``month``, with its ``horizon`` from 1."""
-    origin = F.lit(last_month).cast("date")
+def _months_ahead(history: DataFrame, last_day: date | None, months: int, closed_after_days: int) -> DataFrame:
+    """One row per open plant and future ``month``, with its ``horizon`` from 1 and the share of days it reports."""
+    today = F.lit(last_day).cast("date")
+    reported_share = F.col("habit_days") / (F.datediff(today, "habit_since") + 1)
     return (
-        history.where(F.col("is_latest") & (F.col("month") > F.add_months(origin, -_SILENT_MONTHS)))
-        .select("respondent_code", "fuel_family", "level", "scale", "lowest")
+        history.where(F.col("is_latest") & (F.datediff(today, "last_day") < closed_after_days))
+        .select("respondent_code", "fuel_family", "level", "scale", "lowest", reported_share.alias("reported_share"))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(months))))
-        .withColumn("month", F.add_months(origin, F.col("horizon")))
+        .withColumn("month", F.add_months(month_of(today), F.col("horizon")))
     )
 
 
@@ -163,4 +207,6 @@ def _by_month() -> WindowSpec:
 
 
 def _towards_prior(value: Column, prior: float) -> Column:
-    return (F.coalesce(F.sum(value), F.lit(0.0)) + _PRIOR_WEIGHT * prior) / (F.count(value) + _PRIOR_WEIGHT)
+    weight = F.when(value.isNotNull(), F.col("weight"))
+    seen, summed = (F.coalesce(F.sum(term), F.lit(0.0)) for term in (weight, value * weight))
+    return (summed + _PRIOR_WEIGHT * prior) / (seen + _PRIOR_WEIGHT)

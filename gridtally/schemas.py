@@ -76,6 +76,7 @@ DATASET_TABLES = {
     "landed_files": "file_name string, modified_at timestamp_ntz, content string",
     "raw_documents": RAW_SCHEMA,
     "generation_facts": FACT_SCHEMA,
+    "generation_history": FACT_SCHEMA,
 }
 # The folders in which a warehouse keeps two of these tables.
 WAREHOUSE_FOLDERS = {"raw_documents": "raw", "generation_facts": "facts"}

@@ -20,8 +20,9 @@ from gridtally.models.outlook import monthly_outlook
 from gridtally.models.peers import nearest_mixes, similar_respondents
 from gridtally.models.seasonal import seasonal_trend
 from gridtally.models.shifts import level_shifts
+from gridtally.operators.readings import daily_megawatthours, daily_readings
 from gridtally.session import checkpoint
-from gridtally.sources.dataset import read_readings
+from gridtally.sources.dataset import read_readings, read_table
 from tests.support import READING_SCHEMA, bag, frame, series
 
 FIRST_DAY = date(2023, 1, 1)
@@ -279,3 +280,39 @@ def test_the_outlook_holds_on_a_year_that_it_has_not_seen(readings):
     outcomes = [(row, actual[row.respondent_code, row.month.month]) for row in rows]
     assert np.mean([abs(row.forecast - truth) / truth for row, truth in outcomes]) < 0.12
     assert 0.83 <= np.mean([row.low <= truth <= row.high for row, truth in outcomes]) <= 0.97
+
+
+@pytest.mark.parametrize("days", [737, 738], ids=["ends on the 6th", "ends on the 7th"])
+def test_weekly_and_null_coded_series_count_in_the_outlook(readings, days):
+    weekly = [None if day % 7 else 700 for day in range(days)]
+    plants = series([10] * days), series(weekly, "weekly"), series([1] * days, None), series([2] * days, fuel=None)
+    rows = monthly_outlook(readings(*plants)).where("all_fuels").collect()
+    assert min(row.month for row in rows) == date(2025, 2, 1)
+    per_day = {row[1:3]: row.forecast / 28 for row in rows if row.month == date(2025, 2, 1)}
+    expected = {(False, "NY"): 12, (False, "weekly"): 100, (False, None): 1, (True, None): 113}
+    assert per_day == pytest.approx(expected, rel=0.03)
+
+
+@pytest.mark.parametrize(("factor", "per_day"), [(10, 10), (None, 110)])
+def test_the_spike_rule_can_be_switched_off(readings, factor, per_day):
+    outlook = monthly_outlook(readings(series([10] * 30 + [3110])), months=1, spike_factor=factor)
+    assert outlook.first().forecast == pytest.approx(28 * per_day)
+
+
+def test_the_outlook_holds_on_the_last_year_of_the_sample_history(spark, datasets):
+    history = checkpoint(daily_readings(read_table(spark, datasets / "sf0.01", "generation_history")))
+    outlook = monthly_outlook(history.where("period < '2024-01-01'")).where("all_fuels AND NOT all_respondents")
+    actual = daily_megawatthours(history).groupBy(F.trunc("period", "month").alias("month"), "respondent_code")
+    rows = outlook.join(actual.agg(F.sum("megawatthours").cast("double").alias("truth")), ["month", "respondent_code"])
+    found = rows.where("truth > 0").toPandas()
+    assert len(found) > 50
+    assert ((found.forecast - found.truth).abs() / found.truth).median() < 0.15
+    assert found.truth.between(found.low, found.high).mean() > 0.75
+
+
+def test_small_differences_between_huge_amounts_are_not_lost(readings):
+    huge = 10**30
+    (outlier,) = clipped_outliers(readings(series([huge + day % 2 for day in range(60)] + [huge + 9]))).collect()
+    assert outlier.amount == huge + 9
+    together = [series([huge + day % 3 for day in range(40)], fuel=fuel) for fuel in ("NG", "SUN")]
+    assert family_correlations(readings(*together)).first().correlation == pytest.approx(1)
