@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.json_values import field_texts, record_structs
-from gridtally.operators.documents import explode_documents, file_summaries, page_files, parse_files
+from gridtally.operators.documents import (
+    explode_documents,
+    file_summaries,
+    page_files,
+    parse_files,
+    with_envelope_figures,
+)
 from gridtally.operators.paging import DEFAULT_RULES
 from gridtally.operators.records import OK, cast_records, flatten_records
 from gridtally.operators.relational import with_costly_columns, with_group_totals
@@ -38,6 +44,27 @@ def load_status(files: DataFrame, raw: DataFrame) -> DataFrame:
     return both.fillna(0, ["documents"]).withColumn("status", status)
 
 
+def load_report(files: DataFrame, old_raw: DataFrame, new_raw: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """What a load made of each file, and the ``documents`` and ``records`` that the raw table now has of it.
+
+    Its ``status`` is ``already_loaded``, ``malformed``, ``empty`` or ``loaded``.
+    """
+    raw = old_raw.withColumn("is_old", F.lit(True)).union(new_raw.withColumn("is_old", F.lit(False)))
+    stored = (
+        with_envelope_figures(raw, F.col("json_data"))
+        .groupBy("file_name")
+        .agg(F.max("is_old").alias("is_old"), F.count("*").alias("documents"), F.sum("records").alias("records"))
+    )
+    status = (
+        F.when(F.col("is_old"), "already_loaded")
+        .when(F.col("reason").isNotNull(), "malformed")
+        .when(F.col("documents").isNull(), "empty")
+        .otherwise("loaded")
+    )
+    judged = files.join(stored, "file_name", "left").join(quarantined, ["file_name", "modified_at"], "left")
+    return judged.select("file_name", status.alias("status"), "documents", "records").fillna(0)
+
+
 def page_completeness(files: DataFrame, page_size: int = DEFAULT_RULES.page_size) -> DataFrame:
     """Compare each landed run with the greatest total that the API reported for it.
 

@@ -31,3 +31,10 @@ def run_name_of(file_name: Column) -> Column:
 def page_of(file_name: Column) -> Column:
     """The page number in a page file's name, or null if it is too large to be one."""
     return F.regexp_extract(file_name, _PAGE_FILE, 2).try_cast("bigint")
+
+
+def path_by_run(file_name: Column) -> Column:
+    """Where a file lies in a stage with a folder per run: ``runs/RUN/PAGE.json``, or else in ``uploads``."""
+    is_of_run = is_page_file(file_name) & file_name.rlike(r"\A[0-9]")
+    by_run = F.regexp_replace(file_name, _PAGE_FILE, "runs/$1/$2.json")
+    return F.when(is_of_run, by_run).otherwise(F.concat(F.lit("uploads/"), file_name))

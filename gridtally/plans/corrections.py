@@ -1,4 +1,4 @@
-"""Jobs that repair a fact table where plain appending falls short: missed, refetched and widened records.
+"""Jobs that repair a fact table where plain appending falls short: missed, refetched, rewritten and widened records.
 
 Each changes the fact table in one commit, touches only the days or months concerned, and can be repeated.
 """
@@ -9,16 +9,20 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.dates import utc_literal
 from gridtally.operators.documents import explode_documents, page_files, parse_files
 from gridtally.operators.records import bad_records, cast_documents, cast_feed, cast_raw, good_facts
 from gridtally.operators.relational import greatest_per_key, sized_for_join
-from gridtally.plans.warehouse import Warehouse
+from gridtally.plans.warehouse import RAW_VERSION, Warehouse
 from gridtally.schemas import RESPONDENT_DAY, Field
 from gridtally.session import cached, checkpoint
+from gridtally.sinks.table import Mark
+from gridtally.sources.stage import Stage, list_files, read_files
+
+_COPIES_PER_BLOCK = 2**16
 
 
 class Backfill(NamedTuple):
@@ -82,15 +86,76 @@ def replace_refetched_days(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     )
 
 
-def replay_raw(warehouse: Warehouse, fields: Sequence[Field], file_lineage: bool = True) -> Warehouse:
-    """Rebuild the fact table from the raw table under a new mapping of keys to columns.
+def reload_rewritten_files(warehouse: Warehouse, stage: Stage) -> None:
+    """Replace the raw rows and facts of each file that was modified after its load, and republish the rollup.
 
-    Raw documents keep keys that the facts ignore, so a column can be added for the past as well. Facts that
-    did not come through the raw table, such as imported ones, are not in the new table. The old table stays
-    readable until the new one is whole. Returns the warehouse to use from then on.
+    The facts must have their file lineage. New rows take the file's modification time as ``loaded_at``, so a
+    second run finds nothing to do. A malformed rewrite goes to quarantine and keeps its old rows. The raw table
+    changes last, so a job that was stopped is simply done again.
     """
-    # Rows still pending would be counted twice: here, and again by the next append.
+    if "file_name" not in warehouse.facts.schema.names:
+        raise ValueError("facts without file lineage cannot be taken back; add it with replay_raw")
     warehouse.append_new_facts()
+    loads = warehouse.raw.read().groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+    rewritten = list_files(warehouse.spark, stage).join(loads, "file_name").where("modified_at > loaded_at")
+    files = read_files(rewritten.join(warehouse.bad_files.read(), ["file_name", "modified_at"], "anti"), stage)
+    if files is not None:
+        parsed = checkpoint(parse_files(files))
+        _replace_files(warehouse, parsed.where(F.col("reason").isNull()))
+        warehouse.bad_files.append(parsed.where(F.col("reason").isNotNull()).hint("rebalance"))
+    warehouse.publish_rollup()
+
+
+def replay_raw(warehouse: Warehouse, fields: Sequence[Field], file_lineage: bool = True) -> Warehouse:
+    """Rebuild the fact table, in one write, under a wider mapping of keys to columns.
+
+    Raw documents keep keys that the facts ignore, so a column can be added for the past as well. The table keeps
+    exactly its facts and gains those of pending raw rows: imported and corrected facts stay, with nulls in the new
+    columns, and facts that a correction removed do not come back. The old table stays readable until the new one is
+    whole. Returns the warehouse to use from then on.
+    """
+    if changed := {field.column for field in set(warehouse.fields) - set(fields)} & {field.column for field in fields}:
+        raise ValueError(f"a replay cannot change what {sorted(changed)} mean; add columns under new names")
+    warehouse.finish_interrupted_refresh()
     widened = Warehouse(warehouse.spark, warehouse.root, fields, warehouse.grain, file_lineage)
-    widened.facts.replace(good_facts(cast_raw(warehouse.raw.read(), fields)))
+    raw, consumed = warehouse.raw, warehouse.consumed_version()
+    with cached(widened.cast_pending(raw.added_since(consumed))) as pending:
+        warehouse.bad_records.append_missing(bad_records(pending))
+        facts = good_facts(pending).select(widened.facts.schema.names)
+        if warehouse.facts.version:
+            replayed = good_facts(cast_raw(raw.read(consumed), fields)).select(facts.columns)
+            facts = facts.unionByName(_with_new_columns(warehouse.facts.read(), replayed))
+        widened.facts.replace(facts, Mark(RAW_VERSION, raw.version) if raw.version > consumed else None)
     return widened
+
+
+def _replace_files(warehouse: Warehouse, parsed: DataFrame) -> None:
+    names = parsed.select("file_name")
+    if names.isEmpty():
+        return
+    new_raw = explode_documents(parsed).withColumnRenamed("modified_at", "loaded_at")
+    old_records = cast_raw(warehouse.raw.read_keys(names), warehouse.fields)
+    with cached(cast_documents(new_raw, warehouse.fields)) as records:
+        warehouse.bad_records.append_missing(bad_records(records))
+        days = [good_facts(cast).select("file_name", "period") for cast in (old_records, records)]
+        warehouse.facts.replace_keys(checkpoint(days[0].union(days[1]).distinct()), good_facts(records))
+    warehouse.raw.replace_keys(names, new_raw, Mark(RAW_VERSION, warehouse.raw.version + 1))
+
+
+def _with_new_columns(stored: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Each stored fact with the further columns of one equal replayed fact, or with nulls if none is left for it.
+
+    Facts have no key, so equal ones are counted, matched by number, and then written out again.
+    """
+    shared = [name for name in replayed.columns if name in stored.columns]
+    tallies = [stored.groupBy(shared).agg(F.count("*").alias("_stored"))]
+    tallies.append(replayed.groupBy(replayed.columns).agg(F.count("*").alias("_replayed")))
+    equal = Window.partitionBy(*shared)
+    have, offered = (F.coalesce(F.sum(name).over(equal), F.lit(0)) for name in ("_stored", "_replayed"))
+    left_for_this = have - F.sum("_replayed").over(equal.orderBy(*replayed.columns)) + F.col("_replayed")
+    copies = F.when(F.col("_stored").isNull(), F.least("_replayed", left_for_this)).otherwise(have - offered)
+    counted = tallies[0].unionByName(tallies[1], allowMissingColumns=True).withColumn("_copies", copies)
+
+    blocks = F.explode(F.sequence("_copies", F.lit(1), F.lit(-_COPIES_PER_BLOCK)))
+    each = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_BLOCK))))
+    return counted.where("_copies > 0").withColumn("_left", blocks).withColumn("_copy", each).select(replayed.columns)

@@ -2,42 +2,77 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridtally.filesystems import Folder
 from gridtally.functions.dates import month_of
 from gridtally.schemas import AMOUNT, FACT_SCHEMA
-from gridtally.sinks.table import Spans, Table
 
 MANIFEST_SCHEMA = (
     f"month date, fact_rows bigint, respondents bigint, first_period date, last_period date, amount_total {AMOUNT}"
 )
 
+# What Spark and Hive call the folder of a null value.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MonthlyExport:
-    """``data`` has one folder per month, and one for rows without a period. ``manifest`` lies beside it."""
+    """Plain Parquet that any reader can take: ``data/month=YYYY-MM-DD`` for each month, and ``manifest`` beside it.
+
+    New folders are written under a hidden name and then swapped in, so a failed export leaves the old one whole.
+    What they replace is moved to a hidden ``_replaced-*`` folder, which a retention job may remove.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.data = Table(spark, f"{path}/data", FACT_SCHEMA, Spans("period"))
-        self.manifest = Table(spark, f"{path}/manifest", MANIFEST_SCHEMA)
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._folder = Folder(spark, self.path)
 
     def write(self, facts: DataFrame) -> None:
-        """Export all facts. The manifest is counted from what was written, not from the input."""
-        self.data.replace(facts)
-        self.manifest.replace(control_figures(self.data.read()))
+        """Export all facts in place of any earlier export. The manifest is counted from what was written."""
+        data, month = _hidden_name("staged"), month_of("period")
+        laid_out = _exported(facts).withColumn("month", month).hint("rebalance", "month")
+        laid_out.write.partitionBy("month").parquet(f"{self.path}/{data}")
+        self._publish(data, "data", control_figures(self._read(data)))
 
     def rewrite_month(self, facts: DataFrame, month: date | None) -> None:
         """Export anew the month that begins on ``month``, or the rows without a period, and no others."""
-        period = F.col("period")
+        data, target, period = _hidden_name("staged"), _month_folder(month), F.col("period")
         wanted = period.isNull() if month is None else period.between(month, F.last_day(F.lit(month)))
-        self.data.replace_spans([_first_day(month)], facts.where(wanted))
-        others = self.manifest.read().where(~F.col("month").eqNullSafe(month))
-        self.manifest.replace(others.unionByName(control_figures(self.read_month(month))))
+        _exported(facts).where(wanted).hint("rebalance").write.parquet(f"{self.path}/{data}")
+        written = self._read(data)
+        manifest = self.manifest().where(~F.col("month").eqNullSafe(month)).unionByName(control_figures(written))
+        self._publish(None if written.isEmpty() else data, target, manifest)
 
     def read_month(self, month: date | None) -> DataFrame:
-        return self.data.read_spans([_first_day(month)])
+        return self._read(_month_folder(month))
+
+    def manifest(self) -> DataFrame:
+        return self._read("manifest", MANIFEST_SCHEMA)
+
+    def _read(self, name: str, schema: str = FACT_SCHEMA) -> DataFrame:
+        if not self._folder.exists(name):
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{self.path}/{name}")
+
+    def _publish(self, data: str | None, target: str, figures: DataFrame) -> None:
+        manifest = _hidden_name("staged")
+        figures.hint("rebalance").write.parquet(f"{self.path}/{manifest}")
+        for staged, name in ((data, target), (manifest, "manifest")):
+            if self._folder.exists(name):
+                self._move(name, _hidden_name("replaced"))
+            if staged:
+                self._move(staged, name)
+
+    def _move(self, name: str, new_name: str) -> None:
+        Folder(self.spark, f"{self.path}/{new_name}".rpartition("/")[0]).create()
+        if not self._folder.rename(name, new_name):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
 
 def control_figures(facts: DataFrame) -> DataFrame:
@@ -51,7 +86,15 @@ def control_figures(facts: DataFrame) -> DataFrame:
     )
 
 
-def _first_day(month: date | None) -> date | None:
+def _exported(facts: DataFrame) -> DataFrame:
+    return facts.to(StructType.fromDDL(FACT_SCHEMA))
+
+
+def _month_folder(month: date | None) -> str:
     if month is not None and month.day != 1:
         raise ValueError(f"a month is named by its first day, not by {month}")
-    return month
+    return f"data/month={month or _NO_MONTH}"
+
+
+def _hidden_name(purpose: str) -> str:
+    return f"_{purpose}-{uuid.uuid4().hex}"

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.dates import utc_clock_time, utc_literal
-from gridtally.operators.records import OK, cast_raw, good_facts
+from gridtally.functions.dates import utc_literal
+from gridtally.operators.records import OK, bad_records, cast_raw, good_facts
 from gridtally.operators.relational import sized_for_join
 from gridtally.plans.warehouse import Refresh, Warehouse
 from gridtally.schemas import AMOUNT, RAW_SCHEMA
@@ -20,18 +20,21 @@ LOAD_LOG_SCHEMA = (
     f"facts_appended bigint, amount_appended {AMOUNT}, reason string"
 )
 
+_REPLAYS = "replays"
+
 
 class StrictLoads:
     """Takes the place of ``Warehouse.append_new_facts``. A load is all raw rows with one ``loaded_at``.
 
     A load with a bad record appends nothing and holds up no other load. ``log`` has every load's verdict,
-    and ``rejected`` keeps the raw rows of the refused ones, with the reason, for a later replay.
+    and ``rejected`` keeps the raw rows of the refused ones, with the reason, until they are replayed.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.log = warehouse.table("load_log", LOAD_LOG_SCHEMA)
         self.rejected = warehouse.table("quarantine/loads", f"{RAW_SCHEMA}, reason string")
+        self.replayed = warehouse.table("replayed_loads", "loaded_at timestamp_ntz")
 
     def refresh(self) -> Refresh:
         """``Warehouse.refresh``, with the pending loads taken all or nothing."""
@@ -41,34 +44,58 @@ class StrictLoads:
         """Check and store the pending loads, and return the number of raw rows in them."""
         return self.warehouse.consume_raw(self._store)
 
-    def replay(self, loaded_at: datetime) -> None:
-        """Accept a rejected load after all, quarantining its bad records. A second replay does nothing."""
-        held = self.rejected.read().where(F.col("loaded_at") == utc_literal(loaded_at)).drop("reason")
-        if held.isEmpty():
+    def replay(self, loaded_at: datetime | None = None) -> None:
+        """Accept one rejected load after all, or every one, quarantining the bad records. A repeat does nothing.
+
+        The choice is stored first, so that a replay which was stopped halfway is finished by the next.
+        """
+        self._finish_replay()
+        is_chosen = F.lit(True) if loaded_at is None else F.col("loaded_at") == utc_literal(loaded_at)
+        held = self.rejected.read().where(is_chosen).select("loaded_at")
+        if not held.isEmpty():
+            self.replayed.append(held.distinct())
+            self._finish_replay()
+        elif loaded_at is not None and self.replayed.read().where(is_chosen).isEmpty():
             raise LookupError(f"no load of {loaded_at} was rejected")
-        self.warehouse.append_facts_of(held, Mark(f"replay of {utc_clock_time(loaded_at).isoformat()}", 0))
 
-    def _store(self, raw: DataFrame, mark: Mark) -> None:
+    def _finish_replay(self) -> None:
+        mark = Mark(_REPLAYS, self.replayed.version)
+        if mark.position == (self.rejected.position(_REPLAYS) or 0):
+            return
+        loads = self.replayed.added_since(mark.position - 1)
+        raw = self.rejected.read_keys(loads).drop("reason")
         with cached(cast_raw(raw, self.warehouse.fields)) as records:
+            verdicts = checkpoint(judge_loads(raw, records, lenient=True))
+            self.warehouse.append_records(records, mark)
+        self.log.replace_keys(loads, verdicts, mark)
+        self.rejected.replace_keys(loads, self.rejected.read().limit(0), mark)
+
+    def _store(self, raw: DataFrame, mark: Mark) -> None:
+        with cached(self.warehouse.cast_pending(raw)) as records:
             loads = checkpoint(judge_loads(raw, records))
             verdicts = sized_for_join(loads.select("loaded_at", "committed", "reason"))
-            self.warehouse.facts.append(good_facts(records.join(verdicts, "loaded_at").where("committed")), mark)
+            accepted = records.join(verdicts, "loaded_at").where("committed")
+            self.warehouse.facts.append(good_facts(accepted), mark)
+            self.warehouse.bad_records.append(bad_records(accepted).hint("rebalance"), mark)
         self.rejected.append(raw.join(verdicts, "loaded_at").where(~F.col("committed")), mark)
         self.log.append(loads, mark)
 
 
-def judge_loads(raw: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per load in ``LOAD_LOG_SCHEMA``, from its raw rows and their cast records."""
+def judge_loads(raw: DataFrame, records: DataFrame, lenient: bool = False) -> DataFrame:
+    """One row per load in ``LOAD_LOG_SCHEMA``, from its raw rows and their cast records.
+
+    ``lenient`` commits every load, less its bad records. A raw row that is not JSON has no record to be bad.
+    """
     is_bad = F.col("status") != OK
     complaint = F.format_string("%s, record %d: %s '%s'", "file_name", "pos", "status", "bad_text")
     documents = raw.groupBy("loaded_at").agg(F.count("*").alias("documents"))
-    contents = records.groupBy("loaded_at").agg(
+    contents = records.dropna(subset="pos").groupBy("loaded_at").agg(
         F.count("*").alias("records"),
         F.count_if(is_bad).alias("bad_records"),
-        F.sum("amount_generated").alias("amount"),
+        F.sum(F.when(~is_bad, F.col("amount_generated"))).alias("amount"),
         F.min(F.when(is_bad, complaint)).alias("reason"),
     )
-    committed = F.col("bad_records") == 0
+    committed = (F.col("bad_records") == 0) | F.lit(lenient)
     return (
         documents.join(contents, "loaded_at", "left")
         .fillna(0, ["records", "bad_records"])
@@ -78,7 +105,7 @@ def judge_loads(raw: DataFrame, records: DataFrame) -> DataFrame:
             "records",
             "bad_records",
             committed.alias("committed"),
-            F.when(committed, F.col("records")).otherwise(0).alias("facts_appended"),
+            F.when(committed, F.col("records") - F.col("bad_records")).otherwise(0).alias("facts_appended"),
             F.when(committed, F.col("amount")).alias("amount_appended"),
             "reason",
         )

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from gridtally.filesystems import Folder
 from gridtally.functions.dates import utc_literal
+from gridtally.functions.json_values import parsed_json
 from gridtally.operators.documents import explode_documents, parse_files
-from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw, good_facts
+from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_documents, cast_raw, good_facts
 from gridtally.operators.rollup import as_facts, monthly_rollup, published_order
 from gridtally.schemas import FIELDS, RAW_SCHEMA, ROLLUP_SCHEMA, WAREHOUSE_FOLDERS, Field, fact_schema
 from gridtally.session import cached
@@ -34,8 +35,13 @@ UPDATED = "All tables updated"
 UNCHANGED = "Nothing to refresh"
 
 BAD_FILE_SCHEMA = "file_name string, modified_at timestamp_ntz, reason string"
+LEDGER_SCHEMA = "file_name string, empty_as_of timestamp_ntz"
+
+# Marks a correction after which the facts show all of the raw table up to that version.
+RAW_VERSION = "raw version"
 
 _FACTS = "facts"
+_LOADS = "loads"
 
 
 @dataclass(frozen=True)
@@ -77,7 +83,9 @@ class Warehouse:
         self.rollup = self.table("monthly_rollup", ROLLUP_SCHEMA)
         self.bad_files = self.table("quarantine/files", BAD_FILE_SCHEMA)
         self.bad_records = self.table("quarantine/records", BAD_RECORD_SCHEMA)
-        self._consumed_versions = Folder(spark, f"{self.root}/checkpoints/consumed")
+        # The names in the raw table, and the files that held no document, so that a load need not scan or open them.
+        self.ledger = self.table("ledger", LEDGER_SCHEMA)
+        self._progress = Folder(spark, f"{self.root}/checkpoints")
 
     def table(self, name: str, schema: str, spans: Spans | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, spans)
@@ -95,37 +103,47 @@ class Warehouse:
         return outcome
 
     def load_new_files(self, stage: Stage, loaded_at: datetime | None = None) -> bool:
-        """Append the documents of staged files whose names the raw table lacks; return whether there were any.
+        """Append the documents of staged files whose paths the raw table lacks; return whether there were any.
 
         Age plays no part, and a loaded file that was rewritten is not loaded again. A malformed file goes to
-        quarantine instead, and is tried again only once it has been modified. Only new files are opened.
+        quarantine instead. It is tried again only once it has been modified, like a file without documents.
         """
-        unloaded = (
-            list_files(self.spark, stage)
-            .join(self.raw.read().select("file_name").distinct(), "file_name", "anti")
-            .join(self.bad_files.read(), ["file_name", "modified_at"], "anti")
-        )
-        files = read_files(unloaded, stage)
+        noted = self.ledger.position(RAW_VERSION) or 0
+        known = self.ledger.read().unionByName(self._raw_names_since(noted), allowMissingColumns=True)
+        passed_over = known.union(self.bad_files.read().drop("reason")).toDF("name", "as_of")
+        is_same = F.expr("file_name = name AND (as_of IS NULL OR as_of = modified_at)")
+        files = read_files(list_files(self.spark, stage).join(passed_over, is_same, "anti"), stage)
         if files is None:
+            self._update_ledger(noted)
             return False
 
         with cached(parse_files(files)) as parsed:
-            malformed, documents = parsed.agg(F.count("reason"), F.sum(F.size("documents"))).first()
+            sizes, is_read = F.size("documents"), F.col("reason").isNull()
+            is_empty = is_read & (sizes == 0)
+            malformed, empty, documents = parsed.agg(F.count("reason"), F.count_if(is_empty), F.sum(sizes)).first()
             if malformed:
                 log.warning("%d malformed files go to %s", malformed, self.bad_files.path)
-                self.bad_files.append(parsed.where(F.col("reason").isNotNull()).hint("rebalance"))
+                self.bad_files.append(parsed.where(~is_read).hint("rebalance"))
             if documents:
-                self.raw.append(explode_documents(parsed).withColumn("loaded_at", utc_literal(loaded_at)))
+                load = Mark(_LOADS, (self.raw.position(_LOADS) or 0) + 1)
+                self.raw.append(explode_documents(parsed).withColumn("loaded_at", utc_literal(loaded_at)), load)
                 log.info("loaded %d documents", documents)
+            self._update_ledger(noted, parsed.where(is_empty) if empty else None)
         return bool(documents)
 
     def append_new_facts(self) -> int:
         """Append the facts of pending raw rows and quarantine their bad records; return how many rows."""
-        return self.consume_raw(self.append_facts_of)
+        return self.consume_raw(lambda raw, mark: self.append_records(self.cast_pending(raw), mark))
+
+    def cast_pending(self, raw: DataFrame) -> DataFrame:
+        """Flatten and cast pending raw rows. Their JSON is checked again only if some did not come from a load."""
+        since, version = self.consumed_version(), self.raw.version
+        loads = (self.raw.position(_LOADS, version) or 0) - (self.raw.position(_LOADS, since) or 0)
+        return (cast_documents if loads == version - since else cast_raw)(raw, self.fields)
 
-    def append_facts_of(self, raw: DataFrame, mark: Mark) -> None:
-        """Flatten and cast raw rows into the fact table and the quarantine, unless ``mark`` was applied."""
-        with cached(cast_raw(raw, self.fields)) as records:
+    def append_records(self, cast: DataFrame, mark: Mark) -> None:
+        """Store cast records in the fact table and the quarantine, unless ``mark`` was applied."""
+        with cached(cast) as records:
             self.facts.append(good_facts(records), mark)
             self.bad_records.append(bad_records(records).hint("rebalance"), mark)
 
@@ -139,7 +157,7 @@ class Warehouse:
 
     def has_pending_rows(self) -> bool:
         """Whether the raw table was appended to since it was last consumed. No data is read or listed."""
-        return self.raw.version > self._consumed_version()
+        return self.raw.version > self.consumed_version()
 
     def consume_raw(self, store: Callable[[DataFrame, Mark], None]) -> int:
         """Pass the raw rows that were not consumed yet to ``store``, and return their number.
@@ -148,12 +166,22 @@ class Warehouse:
         """
         if not self.has_pending_rows():
             return 0
-        version, pending = self.raw.version, self.raw.added_since(self._consumed_version()).count()
+        version, pending = self.raw.version, self.raw.added_since(self.consumed_version()).count()
         if pending:
-            StreamJob("raw", self.raw.read_stream(), store, f"{self.root}/checkpoints/raw").drain()
-        self._consumed_versions.write_text(f"{version:010d}", "")
+            self._note_progress("offered", version)
+            StreamJob("raw", self.raw.read_stream(self._corrected_to()), store, f"{self.root}/checkpoints/raw").drain()
+        self._note_progress("consumed", version)
         return pending
 
+    def consumed_version(self) -> int:
+        """The version of the raw table up to which rows have become facts. It lags after an interrupted refresh."""
+        return max(self._noted_progress("consumed"), self._corrected_to())
+
+    def finish_interrupted_refresh(self) -> None:
+        """Make ``consumed_version`` exact, so that no row after it is in the fact table."""
+        if self._noted_progress("offered") > self.consumed_version():
+            self.append_new_facts()
+
     def publish_rollup(self, build: Callable[[DataFrame], DataFrame] = monthly_rollup) -> bool:
         """Replace the rollup by that of the whole fact table if that has changed; return whether it had.
 
@@ -175,7 +203,7 @@ class Warehouse:
     def create_views(self) -> None:
         """Offer the tables as they are now to ``spark.sql``, with raw documents as variants and the rollup in order."""
         views = {
-            "raw_documents": self.raw.read().withColumn("json_data", F.try_parse_json("json_data")),
+            "raw_documents": self.raw.read().withColumn("json_data", parsed_json(F.col("json_data"))),
             "generation_facts": self.facts.read(),
             "monthly_rollup": self.rollup.read().orderBy(published_order()),
             "bad_files": self.bad_files.read(),
@@ -184,6 +212,23 @@ class Warehouse:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
-    def _consumed_version(self) -> int:
-        """A version of the raw table that the stream has passed. It only spares idle runs, so it may lag."""
-        return int(self._consumed_versions.last_name("[0-9]*") or 0)
+    def _raw_names_since(self, version: int) -> DataFrame:
+        return self.raw.added_since(version).select("file_name").distinct()
+
+    def _update_ledger(self, noted: int, empty_files: DataFrame | None = None) -> None:
+        """Note the names of raw rows after version ``noted``. If this is cut short, the next load makes up for it."""
+        version, entries = self.raw.version, self._raw_names_since(noted).withColumn("empty_as_of", F.lit(None))
+        if empty_files is not None:
+            entries = entries.union(empty_files.select("file_name", "modified_at"))
+        if version > noted or empty_files is not None:
+            self.ledger.append(entries, Mark(RAW_VERSION, version) if version > noted else None)
+
+    def _corrected_to(self) -> int:
+        return max(table.position(RAW_VERSION) or 0 for table in (self.raw, self.facts))
+
+    def _note_progress(self, step: str, version: int) -> None:
+        if version > self._noted_progress(step):
+            self._progress.write_text(f"{step}/{version:010d}", "")
+
+    def _noted_progress(self, step: str) -> int:
+        return int((self._progress.last_name(f"{step}/[0-9]*") or "0").removeprefix(f"{step}/"))

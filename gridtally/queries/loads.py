@@ -12,7 +12,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.audits.stage import load_report
 from gridtally.functions.dates import utc_literal
+from gridtally.functions.file_names import path_by_run
 from gridtally.operators.documents import with_envelope_figures
 from gridtally.operators.records import cast_feed, good_facts
 from gridtally.operators.rollup import monthly_rollup
@@ -25,6 +27,7 @@ from gridtally.session import work_folder
 from gridtally.sinks.landing import restore_files
 from gridtally.sinks.table import Table
 from gridtally.sources.dataset import read_facts, read_table
+from gridtally.sources.stage import list_files
 
 _NEW_DOCUMENTS = f"""{sql.STAGED_DOCUMENTS},
 unloaded AS (SELECT file_name, doc FROM staged ANTI JOIN raw_documents USING (file_name))"""
@@ -44,6 +47,35 @@ def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _envelope_figures(warehouse.raw.added_since(before)).drop("loaded_at")
 
 
+LOAD_STAGE_TREE_SQL = f"""WITH {_NEW_DOCUMENTS}, {sql.RAW_DOCUMENTS},
+stored AS (SELECT file_name, doc FROM raw UNION ALL FROM unloaded)
+SELECT if(regexp_full_match(file_name, '(?s)[0-9].*_[0-9]+[.]json'),
+          regexp_replace(file_name, '(?s)^(.*)_([0-9]+[.]json)$', 'runs/\\1/\\2'),
+          'uploads/' || file_name) AS file_path,
+       CASE WHEN file_name IN (SELECT file_name FROM raw) THEN 'already_loaded'
+            WHEN file_name IN (FROM malformed) THEN 'malformed'
+            WHEN count(stored.file_name) = 0 THEN 'empty' ELSE 'loaded' END AS status,
+       count(stored.file_name) AS documents, sum({sql.record_count("doc")})::BIGINT AS records
+FROM landed_files LEFT JOIN stored USING (file_name)
+GROUP BY file_name"""
+
+
+def load_stage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a stage with a folder per run, in which most files share their name, and say what became of each."""
+    files, raw = (
+        read_table(spark, data_dir, name).withColumn("file_name", path_by_run(F.col("file_name")))
+        for name in ("landed_files", "raw_documents")
+    )
+    stage, warehouse = empty_stage(files), new_warehouse(spark, data_dir)
+    restore_files(files, stage)
+    warehouse.raw.append(raw)
+    before = warehouse.raw.version
+    warehouse.load_new_files(stage)
+    stored = warehouse.raw.read(before), warehouse.raw.added_since(before)
+    report = load_report(list_files(spark, stage), *stored, warehouse.bad_files.read())
+    return report.withColumnRenamed("file_name", "file_path")
+
+
 CONSUME_NEW_ROWS_SQL = f"""WITH {sql.RAW_DOCUMENTS}
 SELECT file_name, loaded_at, {sql.total_of("doc")} AS total, {sql.record_count("doc")} AS records FROM raw"""
 
@@ -81,9 +113,10 @@ REPLACE_TABLE_SQL = sql.rollup_of("generation_facts")
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the published rollup by that of the fact history in one step, and read it back."""
-    published = new_warehouse(spark, data_dir).rollup
-    published.replace(monthly_rollup(read_facts(spark, data_dir)))
+    """Publish the rollup as it stood before the newest load, replace it by the present one, and read that back."""
+    facts, published = read_facts(spark, data_dir), new_warehouse(spark, data_dir).rollup
+    published.replace(monthly_rollup(facts.where(F.col("loaded_at") < facts.agg(F.max("loaded_at")).scalar())))
+    published.replace(monthly_rollup(facts))
     return published.read()
 
 
@@ -149,6 +182,33 @@ def strict_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.log.read().drop("reason")
 
 
+REPLAY_REJECTED_LOADS_SQL = f"""WITH {sql.RAW_FACTS}
+SELECT loaded_at, count(*) FILTER (status <> 'ok') > 0 AS replayed, count(*) FILTER (status = 'ok') AS fact_rows,
+       sum(amount_generated) FILTER (status = 'ok') AS amount_total,
+       count(*) FILTER (status = 'bad_period') AS bad_periods, count(*) FILTER (status = 'bad_value') AS bad_values
+FROM (SELECT DISTINCT loaded_at FROM raw_documents) LEFT JOIN cast_records USING (loaded_at)
+GROUP BY loaded_at"""
+
+
+def replay_rejected_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept the loads that the strict append held back, twice over, and count what is then stored of each load."""
+    warehouse = new_warehouse(spark, data_dir, raw=True)
+    loads = StrictLoads(warehouse)
+    loads.append_new_facts()
+    loads.replay()
+    loads.replay()
+    amounts = [F.count("*").alias("fact_rows"), F.sum("amount_generated").alias("amount_total")]
+    faults = [F.count_if(F.col("reason") == f"bad_{key}").alias(f"bad_{key}s") for key in ("period", "value")]
+    parts = [
+        loads.log.read().select("loaded_at"),
+        loads.replayed.read().withColumn("replayed", F.lit(True)),
+        warehouse.facts.read().groupBy("loaded_at").agg(*amounts),
+        warehouse.bad_records.read().groupBy("loaded_at").agg(*faults),
+    ]
+    report = reduce(lambda left, right: left.join(right, "loaded_at", "left"), parts)
+    return report.fillna({"replayed": False, "fact_rows": 0, "bad_periods": 0, "bad_values": 0})
+
+
 REFRESH_IF_CHANGED_SQL = f"""WITH {sql.RAW_FACTS},
 runs(run_number, since, until) AS (VALUES
     (1, TIMESTAMP '-infinity', TIMESTAMP '2025-01-19'), (2, TIMESTAMP '2025-01-19', TIMESTAMP '2025-01-21'),

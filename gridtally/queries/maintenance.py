@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators.records import cast_raw, good_facts
+from gridtally.operators.relational import join_on_keys
+from gridtally.operators.rollup import counted_rollup
 from gridtally.plans import corrections
 from gridtally.plans.export import MonthlyExport
 from gridtally.plans.merges import KeyedFacts, MergedRollup
+from gridtally.plans.warehouse import Warehouse
 from gridtally.queries import shared_sql as sql
-from gridtally.queries.workspace import new_warehouse
-from gridtally.schemas import FIELDS, RECORD_KEY, Field
+from gridtally.queries.workspace import new_warehouse, restored_stage
+from gridtally.schemas import FIELDS, RECORD_KEY, ROLLUP_KEY, Field
 from gridtally.session import work_folder
 from gridtally.sinks.table import Mark
 from gridtally.sources.dataset import read_facts, read_table
@@ -80,6 +83,29 @@ def replace_refetched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.replace_refetched_days(warehouse, read_table(spark, data_dir, "landed_files"))
 
 
+RELOAD_REWRITTEN_FILES_SQL = f"""WITH {sql.STAGED_DOCUMENTS}, {sql.RAW_DOCUMENTS},
+replaced AS (
+    SELECT file_name FROM landed_files JOIN raw USING (file_name) ANTI JOIN malformed USING (file_name)
+    GROUP BY file_name HAVING bool_and(modified_at > loaded_at)),
+present AS (
+    SELECT file_name, doc FROM raw ANTI JOIN replaced USING (file_name)
+    UNION ALL SELECT file_name, doc FROM staged SEMI JOIN replaced USING (file_name)),
+{sql.records_of("present")},
+{sql.facts_of("records")}
+SELECT {sql.MONTH} AS month, {sql.LABEL_LIST}, sum(amount_generated) AS amount_generated, count(*) AS fact_rows
+FROM new_facts GROUP BY ALL"""
+
+
+def reload_rewritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace what each rewritten file gave by its present content, and return the corrected rollup."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"), file_lineage=True)
+    warehouse.raw.append(read_table(spark, data_dir, "raw_documents"))
+    warehouse.refresh()
+    corrections.reload_rewritten_files(warehouse, restored_stage(spark, data_dir))
+    counts = counted_rollup(warehouse.facts.read()).drop("amount_generated")
+    return join_on_keys(warehouse.rollup.read(), counts.hint("merge"), ROLLUP_KEY)
+
+
 MERGE_ROLLUP_CHANGES_SQL = f"""WITH {sql.RAW_FACTS}
 SELECT {sql.MONTH} AS month, {sql.LABEL_LIST}, if(bool_and(is_new), 'insert', 'update') AS action,
        count(*) FILTER (is_new) AS new_facts, sum(amount_generated) FILTER (NOT is_new) AS old_amount,
@@ -120,4 +146,4 @@ def export_facts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history as one folder per month, and return the manifest counted from what was written."""
     export = MonthlyExport(spark, work_folder(spark, "export"))
     export.write(read_facts(spark, data_dir))
-    return export.manifest.read()
+    return export.manifest()

@@ -77,7 +77,7 @@ def test_an_imported_history_is_audited_completed_queried_and_exported(spark, tm
                    FROM monthly_rollup"""
     assert bag(result_of("sql", "sql", *options.warehouse, statement)) == Counter([(1, 12)])
     assert cli.main(["export", *options.warehouse, "--to", str(tmp_path / "export")]) == 0
-    assert bag(MonthlyExport(spark, str(tmp_path / "export")).manifest.read(), "fact_rows") == Counter([3])
+    assert bag(MonthlyExport(spark, str(tmp_path / "export")).manifest(), "fact_rows") == Counter([3])
 
 
 def test_a_rejected_load_is_replayed(spark, options):

@@ -4,6 +4,8 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from gridtally.operators import relational
 from gridtally.operators.filters import touched_days
@@ -14,7 +16,7 @@ from gridtally.plans.merges import KeyedFacts, MergedRollup
 from gridtally.plans.warehouse import Warehouse
 from gridtally.sinks.table import Mark
 from tests.awkward_data import awkward_tables
-from tests.support import bag, envelope, fact, feed_row, frame, landed, record
+from tests.support import bag, envelope, fact, feed_row, files_under, frame, landed, record
 
 LATER = datetime(2024, 3, 1, 16, 25)
 
@@ -109,13 +111,17 @@ def test_a_merged_rollup_equals_a_rebuild_and_takes_each_delivery_once(spark, tm
     assert bag(rollup.table.read()) == bag(monthly_rollup(facts(*rows)))
 
 
-def test_an_export_reads_back_as_its_input(spark, tmp_path, facts):
-    history = facts(*awkward_tables()["generation_facts"])
+def test_any_reader_gets_the_input_back_from_an_export_and_from_a_second_one(spark, tmp_path, facts):
+    rows = awkward_tables()["generation_facts"]
     export = MonthlyExport(spark, str(tmp_path))
-    export.write(history)
-    folders = export.data.current_folders()
-    assert len(folders) == export.manifest.read().count()
-    assert bag(spark.read.option("recursiveFileLookup", True).parquet(*folders)) == bag(history)
+    for history in (facts(*rows), facts(*rows[:20])):
+        export.write(history)
+        assert len(list(tmp_path.glob("data/month=*"))) == export.manifest().count()
+        assert bag(spark.read.parquet(str(tmp_path / "data")).drop("month")) == bag(history)
+
+    with pytest.raises(SparkRuntimeException):
+        export.write(history.repartition(2).where(F.assert_true(F.rand() > 1).isNull()))
+    assert spark.read.parquet(str(tmp_path / "data")).count() == 20
 
 
 @pytest.mark.parametrize(
@@ -124,9 +130,24 @@ def test_an_export_reads_back_as_its_input(spark, tmp_path, facts):
 def test_one_month_is_rewritten_without_the_others(spark, tmp_path, facts, month, amounts):
     export = MonthlyExport(spark, str(tmp_path))
     export.write(facts(fact(amount=1), fact(date(2024, 2, 1), amount=2), fact(None, amount=3)))
-    before = set(export.data.current_folders())
+    before = files_under(tmp_path / "data")
     export.rewrite_month(facts(fact(amount=10), fact(date(2024, 2, 29), amount=20)), month)
 
-    assert bag(export.data.read(), "amount_generated") == Counter(amounts)
-    assert len(before & set(export.data.current_folders())) == 2
-    assert bag(export.manifest.read()) == bag(control_figures(export.data.read()))
+    exported = spark.read.parquet(str(tmp_path / "data")).drop("month")
+    assert bag(exported, "amount_generated") == Counter(amounts)
+    assert sum(path.endswith(".parquet") for path, _ in before.items() & files_under(tmp_path / "data").items()) == 2
+    assert export.read_month(month).count() == len(amounts) - 2
+    assert bag(spark.read.parquet(str(tmp_path / "manifest"))) == bag(control_figures(exported))
+
+
+def test_one_corrected_day_rewrites_one_month_of_an_imported_history(spark, tmp_path, facts):
+    facts(*[fact(date(2024, month, 28)) for month in range(1, 7)]).write.parquet(str(tmp_path / "history"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.import_facts([str(tmp_path / "history")])
+    before = set(warehouse.facts.current_folders())
+    refetched = frame(spark, [landed("run_0.json", envelope(record("2024-03-28", value="7")))], "landed_files")
+    replace_refetched_days(warehouse, refetched)
+
+    written = set(warehouse.facts.current_folders()) - before
+    assert [folder.rpartition("/")[2] for folder in written] == ["span=2024-03-01"]
+    assert bag(warehouse.facts.read(), "amount_generated") == {100: 5, 7: 1}

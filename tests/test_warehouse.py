@@ -10,14 +10,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gridtally.operators.rollup import monthly_rollup, numbered_rollup
-from gridtally.plans.corrections import replay_raw
+from gridtally.plans.corrections import reload_rewritten_files, replace_refetched_days, replay_raw
 from gridtally.plans.strict import StrictLoads
 from gridtally.plans.warehouse import Refresh, Warehouse
 from gridtally.schemas import FIELDS, Field
 from gridtally.sinks.landing import restore_files
+from gridtally.sources import stage as staging
 from gridtally.sources.stage import Stage
 from tests.awkward_data import awkward_tables
-from tests.support import bag, envelope, fact, files_under, frame, record
+from tests.support import bag, envelope, fact, files_under, frame, landed, physical_plan, record
 
 JANUARY_31 = envelope(record(value="100"), record(value="110", timezone="Central"), record(fueltype="WAT", value="50"))
 FEBRUARY_1 = envelope(
@@ -28,17 +29,19 @@ FEBRUARY_1 = envelope(
 class Site:
     """A stage and a warehouse on disk. The warehouse is opened anew each time, as after a restart."""
 
-    def __init__(self, spark, folder):
+    def __init__(self, spark, folder, **options):
+        self.options = options
         self.spark, self.landing, self.root = spark, folder / "stage", folder / "warehouse"
         self.landing.mkdir(parents=True)
         self.stage = Stage.at(spark, str(self.landing))
 
     @property
     def warehouse(self):
-        return Warehouse(self.spark, str(self.root))
+        return Warehouse(self.spark, str(self.root), **self.options)
 
     def land(self, **contents):
         for name, content in contents.items():
+            (self.landing / name).parent.mkdir(parents=True, exist_ok=True)
             (self.landing / f"{name}.json").write_text(content)
 
     def daily(self):
@@ -54,6 +57,17 @@ def site(spark, tmp_path):
     return Site(spark, tmp_path)
 
 
+def stop_after(table, change):
+    """Make the job fail right after this table has committed that kind of change."""
+    commit = getattr(table, change)
+
+    def commit_and_stop(*arguments):
+        commit(*arguments)
+        raise InterruptedError
+
+    setattr(table, change, commit_and_stop)
+
+
 def test_the_rollup_sums_zones_and_counts_a_day_landed_twice_twice(site):
     site.land(first=JANUARY_31, second=FEBRUARY_1, third=envelope())
     assert site.daily().status == "All tables updated"
@@ -65,15 +79,42 @@ def test_the_rollup_sums_zones_and_counts_a_day_landed_twice_twice(site):
     assert site.published() == [*january, (2, "SUN", None), (2, "NUC", 6_000_000_000), (2, "NG", 26), (2, "WAT", -10)]
 
 
-def test_an_idle_run_writes_nothing(site):
+def test_an_idle_run_opens_no_file_scans_no_raw_row_and_writes_nothing(site, monkeypatch):
     # The cut-off file is made up for the test.
     site.land(good=JANUARY_31, cut_off=JANUARY_31[:40], empty="", no_documents="[]")
     site.daily()
+    monkeypatch.setattr(staging, "_with_contents", None)
+    for path in (site.root / "raw").rglob("*.parquet"):
+        path.write_text("Spoiled for the test, so that a scan would fail.")
     stored = files_under(site.root)
     assert site.daily() == Refresh(new_documents=0, refreshed=False)
     assert files_under(site.root) == stored
 
 
+def test_files_of_one_name_in_different_folders_each_load_once(site):
+    site.land(**{"a/X_0": envelope(record(value="1")), "b/c/X_0": envelope(record(value="20"))})
+    site.daily()
+    site.land(X_0=envelope(record(value="300")))
+    assert site.daily().new_documents == 1
+    assert bag(site.warehouse.raw.read(), "file_name") == Counter(["a/X_0.json", "b/c/X_0.json", "X_0.json"])
+    assert site.published() == [(1, "NG", 321)]
+
+
+def test_only_rows_of_other_writers_are_checked_again(spark, site):
+    def checks_json():
+        return "invalid JSON" in physical_plan(site.warehouse.cast_pending(site.warehouse.raw.read()))
+
+    site.land(first=JANUARY_31)
+    site.warehouse.load_new_files(site.stage)
+    assert not checks_json()
+    # The cut-off document is made up for the test.
+    site.warehouse.raw.append(frame(spark, [{"file_name": "other", "json_data": JANUARY_31[:-1]}], "raw_documents"))
+    assert checks_json()
+    site.warehouse.refresh()
+    assert bag(site.warehouse.bad_records.read(), "file_name", "reason") == {("other", "invalid JSON"): 1}
+    assert site.warehouse.facts.read().count() == 3
+
+
 def test_rows_are_pending_from_their_load_until_the_refresh(site):
     site.land(first=JANUARY_31)
     assert not site.warehouse.has_pending_rows()
@@ -133,18 +174,11 @@ def test_old_files_load_rewritten_ones_do_not_and_repaired_ones_do(site):
     assert bag(site.warehouse.raw.read(), "file_name", "json_data") == Counter(expected.items())
 
 
-@pytest.mark.parametrize("table", ["bad_files", "raw", "facts", "bad_records", "rollup"])
+@pytest.mark.parametrize("table", ["bad_files", "raw", "ledger", "facts", "bad_records", "rollup"])
 def test_a_stop_right_after_any_commit_loses_nothing_and_doubles_nothing(site, table):
     site.land(good=envelope(record(), record(value="n/a")), broken="{")
     warehouse = site.warehouse
-    change = "replace" if table == "rollup" else "append"
-    commit = getattr(getattr(warehouse, table), change)
-
-    def commit_and_stop(*arguments):
-        commit(*arguments)
-        raise InterruptedError
-
-    setattr(getattr(warehouse, table), change, commit_and_stop)
+    stop_after(getattr(warehouse, table), "replace" if table == "rollup" else "append")
     with pytest.raises((InterruptedError, StreamingQueryException)):
         warehouse.load_and_refresh(site.stage)
 
@@ -181,9 +215,16 @@ def test_a_rejected_load_holds_up_no_other_and_can_be_replayed(site):
     reason = "b.json, record 1: bad_value 'n/a'"
     assert bag(loads.rejected.read(), "file_name", "reason") == Counter([("a.json", reason), ("b.json", reason)])
 
-    loads.replay(monday)
+    stop_after(loads.warehouse.facts, "append")
+    with pytest.raises(InterruptedError):
+        loads.replay(monday)
+    loads = StrictLoads(site.warehouse)
+    loads.replay()
     loads.replay(monday)
     loads.refresh()
+    assert loads.rejected.read().isEmpty()
+    assert bag(loads.log.read(), "committed", "facts_appended") == Counter([(True, 2), (True, 1)])
+    assert bag(site.warehouse.bad_records.read(), "loaded_at", "file_name") == Counter([(monday, "b.json")])
     assert site.published() == [(1, "NG", 7)]
     assert json.loads(site.warehouse.bad_records.read().first().record)["value"] == "n/a"
     with pytest.raises(LookupError):
@@ -208,3 +249,59 @@ def test_a_replay_widens_old_facts_and_later_loads_follow(site):
         (date(2024, 2, 1), "estimated", "pending.json"),
         (date(2024, 2, 2), "metered", "later.json"),
     ]
+
+
+def test_a_replay_writes_once_and_keeps_imported_and_corrected_facts(spark, site):
+    twins = [record(value="1", quality=quality) for quality in ("metered", "estimated", "metered")]
+    site.land(loaded=envelope(*twins, record("2024-02-01", value="2")))
+    site.daily()
+    site.warehouse.facts.append(frame(spark, [fact(amount=3)] * 2, "generation_facts"))
+    refetched = [landed("run_0.json", envelope(record("2024-02-01", value="4")))]
+    replace_refetched_days(site.warehouse, frame(spark, refetched, "landed_files"))
+    site.land(pending=envelope(record(value="5", quality="metered"), record(value="n/a")))
+    site.warehouse.load_new_files(site.stage)
+
+    version = site.warehouse.facts.version
+    widened = replay_raw(site.warehouse, [*FIELDS, Field("quality", "quality")])
+    assert widened.refresh().new_documents == 0
+    assert widened.facts.version == version + 1
+    expected = {(1, "metered"): 2, (1, "estimated"): 1, (3, None): 2, (4, None): 1, (5, "metered"): 1}
+    assert bag(widened.facts.read(), "amount_generated", "quality") == expected
+    assert bag(widened.bad_records.read(), "bad_text") == {"n/a": 1}
+
+
+def test_a_replay_after_an_interrupted_refresh_counts_nothing_twice(site):
+    site.land(first=JANUARY_31)
+    warehouse = site.warehouse
+    stop_after(warehouse.facts, "append")
+    with pytest.raises(StreamingQueryException):
+        warehouse.load_and_refresh(site.stage)
+    widened = replay_raw(site.warehouse, FIELDS)
+    widened.refresh()
+    assert bag(widened.facts.read(), "file_name") == {"first.json": 3}
+
+
+def test_rewritten_files_are_taken_back_once_and_loads_go_on(spark, tmp_path):
+    site, one = Site(spark, tmp_path, file_lineage=True), envelope(record(value="1"))
+    site.land(untouched=one)
+    site.warehouse.load_new_files(site.stage)
+    site.land(moved=one, emptied=one, broken=one)
+    site.warehouse.load_new_files(site.stage, loaded_at=datetime(2000, 1, 1))
+    untouched_folder = site.warehouse.raw.current_folders()[0]
+    # The cut-off file is made up for the test.
+    site.land(moved=envelope(record("2024-03-01", value="50"), record(value="n/a")), emptied="[]", broken="{")
+
+    warehouse = site.warehouse
+    stop_after(warehouse.facts, "replace_keys")
+    with pytest.raises(InterruptedError):
+        reload_rewritten_files(warehouse, site.stage)
+    reload_rewritten_files(site.warehouse, site.stage)
+    stored = files_under(site.root)
+    reload_rewritten_files(site.warehouse, site.stage)
+    assert files_under(site.root) == stored
+    assert untouched_folder in warehouse.raw.current_folders()
+    assert (warehouse.bad_files.read().count(), warehouse.bad_records.read().count()) == (1, 1)
+
+    site.land(later=envelope(record(value="700")))
+    assert site.daily().new_documents == 1
+    assert site.published() == [(1, "NG", 702), (3, "NG", 50)]
