@@ -13,6 +13,7 @@ from gridtally.functions.dates import prior_day, utc_clock_time
 from gridtally.operators.filters import HOME_RESPONDENT
 from gridtally.operators.paging import COMPLETE
 from gridtally.plans.archive import Archive
+from gridtally.plans.corrections import reload_rewritten_files
 from gridtally.plans.export import MonthlyExport
 from gridtally.plans.extract import Extract, missed_ranges, plan_runs
 from gridtally.plans.strict import StrictLoads
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> int:
     endpoint = Endpoint(options.url, options.key_variable or None, options.requests_per_second)
-    api = LiveApi(endpoint, f"{options.log}/answers", options.connections)
+    api = LiveApi(endpoint, f"{options.log}/answers", options.connections, options.runs_per_wave)
     extract = Extract(spark, api, Stage.at(spark, options.stage, options.shards), options.log)
     if options.resume:
         report = extract.resume_failed()
@@ -88,6 +89,10 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse.publish_rollup()
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    reload_rewritten_files(_warehouse(spark, options), Stage.at(spark, options.stage))
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     warehouse.import_facts(options.paths)
@@ -156,14 +161,16 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--key-variable", default=Endpoint.key_variable, help="empty if no key is needed")
     extract.add_argument("--requests-per-second", type=float, default=Endpoint.requests_per_second)
     extract.add_argument("--connections", type=int, default=LiveApi.connections)
+    extract.add_argument("--runs-per-wave", type=int, default=LiveApi.runs_per_wave, help="runs to land at a time")
     extract.add_argument("--shards", type=int, default=Stage.shards, help="subfolders to spread files over")
 
     command("list", _list, "show the newest files in the stage", stage)
     command("load", _load, "load new files into the raw table", stage, warehouse)
     command("refresh", _refresh, "append new facts and republish the rollup", warehouse, strict)
     command("daily", _daily, "load, then refresh", stage, warehouse, strict)
-    replay = command("replay", _replay, "accept a load that --strict rejected, without its bad records", warehouse)
-    replay.add_argument("loaded_at", type=datetime.fromisoformat, help="time of the load, as in the load log")
+    replay = command("replay", _replay, "accept loads that --strict rejected, without their bad records", warehouse)
+    replay.add_argument("loaded_at", type=datetime.fromisoformat, nargs="?", help="time of one load; default: all")
+    command("reload", _reload, "replace what files gave before they were rewritten", stage, warehouse)
     history = command("import", _import, "append existing Parquet files of facts", warehouse)
     history.add_argument("paths", nargs="+", help="files or folders")
     export = command("export", _export, "write the facts as one folder per month, with a manifest", warehouse)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.file_names import page_file_name
 from gridtally.operators.documents import with_envelope_figures
-from gridtally.operators.relational import first_rows
+from gridtally.operators.relational import first_rows, sized_for_join
 from gridtally.session import checkpoint
 
 ACCEPTED = "accepted"
@@ -229,10 +229,12 @@ def accepted_pages(steps: DataFrame, outcomes: DataFrame, rules: PagingRules = D
 
 
 def with_bodies(pages: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add to accepted pages the ``body`` that the API sent. Copies of an answer count once."""
-    bodies = answers.where(F.col("status") < 400).select(*ANSWER_KEY, "body").dropDuplicates(list(ANSWER_KEY))
-    # Bodies compress so well that Spark's size estimate would wrongly call them small enough to broadcast.
-    return pages.join(bodies.hint("merge"), list(ANSWER_KEY))
+    """Add to accepted pages the ``body`` that the API sent. A page comes once for each copy of its answer.
+
+    If the pages prove few enough to broadcast, no body is shuffled.
+    """
+    bodies = answers.where(F.col("status") < 400).select(*ANSWER_KEY, "body")
+    return bodies.join(sized_for_join(checkpoint(pages)), list(ANSWER_KEY))
 
 
 def _goes_on(rules: PagingRules) -> Column:

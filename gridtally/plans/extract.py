@@ -12,7 +12,7 @@ from gridtally.audits.coverage import missing_day_gaps
 from gridtally.functions.dates import utc_clock_time, utc_literal
 from gridtally.operators import paging
 from gridtally.operators.paging import COMPLETE, DEFAULT_RULES, PagingRules
-from gridtally.operators.relational import greatest_per_key
+from gridtally.operators.relational import greatest_per_key, number_rows
 from gridtally.session import checkpoint
 from gridtally.sinks.landing import land_pages
 from gridtally.sinks.table import Spans, Table
@@ -52,13 +52,14 @@ class Extract:
     def run(self, runs: DataFrame) -> DataFrame:
         """Carry out those of ``runs`` that are not in the log yet, and return their log rows.
 
-        A run that fails keeps the pages that it landed and does not stop the others.
+        A run that fails keeps the pages that it landed and does not stop the others. Runs are fetched, landed
+        and logged in waves, so a job that is stopped keeps its finished waves and does not repeat them.
         """
-        return self._fetch_and_land(paging.start_runs(runs).join(self.run_log.read(), "run_id", "anti"))
+        return self._in_waves(paging.start_runs(runs).join(self.run_log.read(), "run_id", "anti"))
 
     def resume_failed(self) -> DataFrame:
         """Restart each failed run where it stopped, with its server errors forgiven; return the log rows."""
-        return self._fetch_and_land(checkpoint(paging.restart_runs(self.failed_runs())))
+        return self._in_waves(checkpoint(paging.restart_runs(self.failed_runs())))
 
     def failed_runs(self) -> DataFrame:
         """The latest log row of each run that is not complete."""
@@ -66,7 +67,20 @@ class Extract:
         latest = greatest_per_key(logged, ["run_id"], ["job", *logged.drop("run_id", "job").columns])
         return latest.where(F.col("outcome") != COMPLETE)
 
-    def _fetch_and_land(self, runs: DataFrame) -> DataFrame:
+    def _in_waves(self, runs: DataFrame) -> DataFrame:
+        before, size = self.run_log.version, self.api.runs_per_wave
+        if size is None or (count := runs.count()) <= size:
+            self._fetch_and_land(runs, before + 1)
+        else:
+            queue = number_rows(runs, ["run_ts", "run_id"], "turn")
+            for first in range(1, count + 1, size):
+                wave = queue.where(F.col("turn").between(first, first + size - 1)).drop("turn")
+                self._fetch_and_land(checkpoint(wave), before + 1)
+        logged = self.run_log.added_since(before)
+        _log_summary(logged)
+        return logged
+
+    def _fetch_and_land(self, runs: DataFrame, job: int) -> None:
         answers = self.api.answers(runs, self.rules)
         outcomes, pages = paging.follow_runs(runs, answers, self.rules)
 
@@ -76,12 +90,9 @@ class Extract:
         else:
             outcomes, pages = self._end_at_failed_writes(outcomes, pages, failed_writes)
 
-        # The run log goes last: a job that stops before it is simply done again.
+        # The run log goes last: a wave that stops before it is simply done again.
         self.page_log.append_missing(pages)
-        before = self.run_log.version
-        self.run_log.append(outcomes.withColumn("job", F.lit(before + 1)))
-        _log_summary(outcomes)
-        return self.run_log.added_since(before)
+        self.run_log.append(outcomes.withColumn("job", F.lit(job)))
 
     def _end_at_failed_writes(
         self, outcomes: DataFrame, pages: DataFrame, failed_writes: DataFrame

@@ -86,7 +86,8 @@ def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API as a table of pages: what each was asked for, its retries, and the records it really holds."""
     pages = paging.with_bodies(_accepted_pages(spark, data_dir), read_table(spark, data_dir, "api_responses"))
     read = with_envelope_figures(pages.drop("total"), F.col("body"))
-    return read.select("run_id", "page", "respondent", "first_day", "last_day", "retries", "total", "records")
+    columns = ["run_id", "page", "respondent", "first_day", "last_day", "retries", "total", "records"]
+    return read.select(columns).distinct()
 
 
 LAND_JSON_PAGES_SQL = f"""WITH RECURSIVE {_WALK}

@@ -20,6 +20,9 @@ from gridtally.sources.http import Endpoint, fetch_runs
 
 
 class Api(Protocol):
+    # How many runs an extract should finish and log before it starts on more; None for all at once.
+    runs_per_wave: int | None
+
     def answers(self, runs: DataFrame, rules: PagingRules) -> DataFrame:
         """At least the answers to all requests that ``runs`` make. Reading the result asks nothing again."""
 
@@ -29,6 +32,7 @@ class RecordedApi:
     """Answers from a recording. Nothing is fetched, so retries need no wait."""
 
     recording: DataFrame
+    runs_per_wave: int | None = None
 
     def answers(self, runs: DataFrame, rules: PagingRules) -> DataFrame:
         wanted = runs.select("run_id")
@@ -42,13 +46,14 @@ class RecordedApi:
 class LiveApi:
     """Answers from the HTTP service, fetched by ``connections`` tasks that share the endpoint's rate limit.
 
-    All answers are appended to the table at ``recording_path`` before anything is made of them. A lost
-    executor then costs no new requests, and the same table feeds the stream monitors and later replays.
+    A wave's answers are appended to the table at ``recording_path`` before anything is made of them, and the
+    same table feeds the stream monitors and later replays. No failure repeats more than the requests of one wave.
     """
 
     endpoint: Endpoint
     recording_path: str
     connections: int = 8
+    runs_per_wave: int = 500
 
     def answers(self, runs: DataFrame, rules: PagingRules) -> DataFrame:
         recording = Table(runs.sparkSession, self.recording_path, ANSWER_SCHEMA)

@@ -8,16 +8,20 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark.errors import PythonException
 
 from gridtally.operators import paging
 from gridtally.operators.paging import PagingRules
 from gridtally.plans.extract import Extract, plan_runs
+from gridtally.plans.warehouse import Warehouse
+from gridtally.queries.extracts import EXTRACT_RUN_OUTCOMES_SQL, extract_from_endpoint
 from gridtally.sources import http
 from gridtally.sources.api import LiveApi, RecordedApi
 from gridtally.sources.http import Connection, Endpoint
-from gridtally.sources.stage import Stage
+from gridtally.sources.stage import Stage, list_files
 from tests.awkward_data import awkward_tables
-from tests.support import answer, bag, envelope, files_under, frame, record, run
+from tests.object_store import object_store
+from tests.support import answer, assert_matches_sql, bag, envelope, files_under, frame, record, run, write_dataset
 
 URL = "https://feed.invalid/data"
 MADE_UP_KEY = "not/a real+key"
@@ -142,6 +146,45 @@ def test_the_live_client_makes_exactly_the_requests_that_the_rules_count(spark,
     assert bag(live, "run_id") == dict(outcomes[1].select("run_id", "requests").collect())
 
 
+def test_a_stopped_extract_keeps_its_waves_in_an_object_store_and_repeats_none(spark, tmp_path):
+    answers = [row for run_id in range(5) for row in scripted(run_id, ["5001"], ["5001"])]
+    runs = frame(spark, [run(run_id, f"R{run_id}") for run_id in range(5)], "extract_runs")
+    stage = Stage("bucket/stage", shards=2, filesystem=object_store(tmp_path / "objects"))
+
+    def extract(*refused_runs):
+        serve = serving(answers)
+
+        def transport(url, headers, timeout):
+            if headers["X-Request-Id"].startswith(refused_runs):
+                raise RuntimeError("this run must not be asked for")
+            return serve(url, headers, timeout)
+
+        api = LiveApi(Endpoint(URL, None, math.inf, transport=transport), str(tmp_path / "answers"), 2, runs_per_wave=2)
+        return Extract(spark, api, stage, str(tmp_path / "log"))
+
+    with pytest.raises(PythonException, match="must not be asked"):
+        extract("3").run(runs)
+    assert list_files(spark, stage).count() == 4
+    assert bag(extract("0", "1").run(runs), "run_id", "outcome") == {(run_id, "complete"): 1 for run_id in (2, 3, 4)}
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert [warehouse.load_new_files(stage) for _ in range(2)] == [True, False]
+    assert bag(warehouse.raw.read(), "file_name") == bag(extract().page_log.read(), "file_name")
+    assert len(files_under(tmp_path / "objects")) == 10
+
+
+def test_a_uri_chooses_its_file_system():
+    filesystem, path = Stage("mock:///bucket/stage/").open()
+    assert (filesystem.type_name, path) == ("mock", "bucket/stage")
+
+
+def test_the_live_extract_ends_as_the_recording_says(spark, tmp_path):
+    tables = awkward_tables()
+    endpoint = Endpoint(URL, None, math.inf, transport=serving(tables["api_responses"]))
+    outcomes = extract_from_endpoint(spark, str(write_dataset(tmp_path, tables)), endpoint, NO_WAIT)
+    assert_matches_sql(outcomes, EXTRACT_RUN_OUTCOMES_SQL, tmp_path)
+
+
 def test_a_request_names_days_respondent_and_page_and_the_key_goes_nowhere_else(monkeypatch, caplog):
     monkeypatch.setenv("GRIDTALLY_API_KEY", MADE_UP_KEY)
     caplog.set_level("INFO", logger="gridtally")
