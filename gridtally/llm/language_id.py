@@ -132,8 +132,7 @@ def drop_unidentified(documents: DataFrame, identifier: LanguageIdentifier, text
 
 def _verdicts(documents: DataFrame, identifier: LanguageIdentifier, text: Column) -> Column:
     limit_batch_bytes(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(identifier)
-    return by_batch(lambda texts: shared.value.judge(texts), _VERDICT_SCHEMA, text).alias("verdict")
+    return by_batch(identifier.judge, _VERDICT_SCHEMA, text).alias("verdict")
 
 
 def _evidence(characters: int | Column) -> float | Column:
