@@ -26,6 +26,7 @@ from gridtally.llm.vectors import SEED, bounded_sample, matrix, usable
 _ITERATIONS = 10
 _SAMPLE_ROWS_PER_CELL = 8
 _ROWS_AT_ONCE = 1024
+_CELLS = pa.struct({"home": pa.int64(), "visits": pa.list_(pa.int64())})
 
 
 def embedding_groups(
@@ -94,7 +95,7 @@ def _in_cells(distinct: DataFrame, threshold: float, sample_rows: int, store: St
         cells = min(math.sqrt(largest_scope) / 2, len(sample) / _SAMPLE_ROWS_PER_CELL)
         centroids = spherical_kmeans(sample, math.ceil(cells))
     assign = partial(_assign, centroids, math.sqrt(2 - 2 * threshold) / 2)
-    assigned = store(distinct.withColumn("cells", by_batch(assign, "home long, visits array<long>", "vector")))
+    assigned = store(distinct.withColumn("cells", by_batch(assign, _CELLS, "vector")))
     stops = assigned.select("*", F.posexplode(F.array_prepend("cells.visits", F.col("cells.home"))))
     return stops.selectExpr(
         "xxhash64(scope, col) AS bucket",
@@ -117,7 +118,7 @@ def _assign(centroids: np.ndarray, margin: float, vectors: pa.Array) -> pa.Array
         spacing = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
         is_near = cosines.max(axis=1, keepdims=True) - cosines <= margin * spacing + 1e-7
         visits = pa.ListArray.from_arrays(offsets_of(is_near.sum(axis=1)).astype(np.int32), np.nonzero(is_near)[1])
-        parts.append(pa.StructArray.from_arrays([home, visits], ["home", "visits"]))
+        parts.append(pa.StructArray.from_arrays([home, visits], type=_CELLS))
     return pa.concat_arrays(parts)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 _ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 * 2**20))
 
@@ -28,13 +29,13 @@ def utf8(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit("")).cast("binary")
 
 
-def by_batch(function: Callable[..., pa.Array], schema: str, *columns: Column | str) -> Column:
+def by_batch(function: Callable[..., pa.Array], returns: pa.DataType, *columns: Column | str) -> Column:
     """A column that ``function`` computes from Arrow arrays of ``columns``, one batch of rows at a time."""
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
 
-    return F.arrow_udf(on_batch, schema)(*columns)
+    return F.arrow_udf(on_batch, from_arrow_type(returns))(*columns)
 
 
 def whole_row() -> Column:

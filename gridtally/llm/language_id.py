@@ -1,7 +1,8 @@
 """Names the language whose character model spends the fewest bits per character on a text, or rejects the text.
 
 Rejection is calibrated on labelled texts that a first set of models has not seen. A text's *excess* is how far its
-cross-entropy lies above what is usual for the language, scaled by its length, since short texts scatter more.
+cross-entropy lies above what is usual for the language, scaled by its length, since short texts scatter more. For
+this, each short block is charged to its own best language, so that a text in two known languages is not rejected.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.llm.batches import text_chunks
+from gridtally.llm.batches import expand_ranges, text_chunks
 from gridtally.llm.frames import by_batch, column, limit_batch_bytes, unpack_row, utf8, whole_row
 from gridtally.llm.kneser_ney import KneserNeyModel, letter_ngrams
 from gridtally.llm.scratch import Store, scratch_tables
@@ -26,7 +27,17 @@ from gridtally.llm.scratch import Store, scratch_tables
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
-_VERDICT_SCHEMA = "lang_pred string, score double, cross_entropy double, characters long, rejected boolean"
+_VERDICT = pa.struct(
+    {
+        "lang_pred": pa.string(),
+        "score": pa.float64(),
+        "cross_entropy": pa.float64(),
+        "blockwise_entropy": pa.float64(),
+        "characters": pa.int64(),
+        "rejected": pa.bool_(),
+    }
+)
+_BLOCK_CHARACTERS = 64
 _CHUNK_BYTES = 2 * 2**20
 _CALIBRATION_FOLDS = 10
 _LEAST_CALIBRATION_TEXTS = 10
@@ -47,36 +58,34 @@ class LanguageIdentifier:
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The verdict on each UTF-8 text, as a struct."""
-        languages = sorted(self.models)
-        entropies, characters = self._cross_entropies(texts, languages)
-        verdicts = [
-            self._verdict(dict(zip(languages, row)), length) for row, length in zip(entropies.tolist(), characters)
-        ]
-        kinds = {"lang_pred": pa.string(), "score": pa.float64(), "cross_entropy": pa.float64()}
-        return pa.array(verdicts, pa.struct(kinds | {"characters": pa.int64(), "rejected": pa.bool_()}))
-
-    def _cross_entropies(self, texts: pa.Array, languages: list[str]) -> tuple[np.ndarray, list[int]]:
-        bits, characters = np.zeros((len(texts), len(languages))), np.zeros(len(texts), np.int64)
+        languages, verdicts = sorted(self.models), []
         for chunk in text_chunks(texts, _CHUNK_BYTES):
             ngrams, bounds = letter_ngrams(texts[chunk].to_pylist(), self.order)
-            characters[chunk] = np.diff(bounds)
-            filled = np.flatnonzero(characters[chunk])
-            encoded = pa.array(ngrams).dictionary_encode()
-            distinct, place = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            for index, language in enumerate(languages):
-                costs = self.models[language].surprisal(distinct).take(place)
-                bits[chunk.start + filled, index] = np.add.reduceat(costs, bounds[filled])
-        return bits / np.maximum(characters, 1)[:, None], characters.tolist()
-
-    def _verdict(self, entropies: dict[str, float], characters: int) -> tuple:
+            characters = np.diff(bounds)
+            entropies = self._bits(ngrams, bounds, languages) / np.maximum(characters, 1)
+            for (*by_language, blockwise), length in zip(entropies.T.tolist(), characters.tolist()):
+                verdicts.append(self._verdict(dict(zip(languages, by_language)), blockwise, length))
+        return pa.array(verdicts, _VERDICT)
+
+    def _bits(self, ngrams: np.ndarray, bounds: np.ndarray, languages: list[str]) -> np.ndarray:
+        """What each text costs: one row per language, and a last row with the best language for each block."""
+        text, block = expand_ranges(0, -(-np.diff(bounds) // _BLOCK_CHARACTERS))
+        starts = bounds[text] + block * _BLOCK_CHARACTERS
+        encoded = pa.array(ngrams).dictionary_encode()
+        distinct, place = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        by_block = [np.add.reduceat(self.models[name].surprisal(distinct).take(place), starts) for name in languages]
+        by_block.append(reduce(np.minimum, by_block, np.full(len(starts), np.inf)))
+        return np.array([np.bincount(text, costs, len(bounds) - 1) for costs in by_block])
+
+    def _verdict(self, entropies: dict[str, float], blockwise: float, characters: int) -> tuple:
         if not characters or not entropies:
-            return UNDETERMINED, 0.0, None, characters, not characters
+            return UNDETERMINED, 0.0, None, None, characters, not characters
         language = min(entropies, key=entropies.get)
         best, evidence = entropies[language], _evidence(characters)
-        limit = self.usual_bits.get(language, 0) + self.max_excess / math.sqrt(evidence)
-        # "None of these languages" competes as a model that spends exactly the limit.
-        odds = sum(2.0 ** min(evidence * (best - rival), 1000) for rival in [*entropies.values(), limit])
-        return language, 1 / odds, best, characters, best > limit
+        room = self.usual_bits.get(language, 0) + self.max_excess / math.sqrt(evidence) - blockwise
+        # "None of these languages" competes as a model that draws level when no room is left.
+        odds = sum(2.0 ** min(evidence * (best - rival), 1000) for rival in [*entropies.values(), best + room])
+        return language, 1 / odds, best, blockwise, characters, room < 0
 
 
 def train_identifier(
@@ -132,7 +141,7 @@ def drop_unidentified(documents: DataFrame, identifier: LanguageIdentifier, text
 
 def _verdicts(documents: DataFrame, identifier: LanguageIdentifier, text: Column) -> Column:
     limit_batch_bytes(documents.sparkSession)
-    return by_batch(identifier.judge, _VERDICT_SCHEMA, text).alias("verdict")
+    return by_batch(identifier.judge, _VERDICT, text).alias("verdict")
 
 
 def _evidence(characters: int | Column) -> float | Column:
@@ -182,7 +191,7 @@ def _calibrate(
     """Each language's usual cross-entropy, and the excess that all but ``false_rejections`` of its texts stay under."""
     judged = store(held_out.select("lang", _verdicts(held_out, identifier, F.col("text"))).select("lang", "verdict.*"))
     judged = judged.where("lang = lang_pred AND cross_entropy IS NOT NULL")
-    entropy, evidence = F.col("cross_entropy"), _evidence(F.col("characters"))
+    entropy, evidence = F.col("blockwise_entropy"), _evidence(F.col("characters"))
     usual_bits = dict(judged.groupBy("lang").agg(F.sum(entropy * evidence) / F.sum(evidence)).collect())
     if not usual_bits:
         return {}, math.inf

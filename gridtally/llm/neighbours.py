@@ -85,7 +85,7 @@ def _places(points: DataFrame, curves: Sequence[Curve], indexed: int, store: Sto
 
     A query sorts before rows of the same key, so among many copies it stands next to those with the least ids.
     """
-    keys = by_batch(partial(_curve_keys, curves), "array<long>", "vector")
+    keys = by_batch(partial(_curve_keys, curves), pa.list_(pa.int64()), "vector")
     entries = points.select("node", "is_member", "id", F.posexplode(keys).alias("curve", "key"))
     order = ("curve", "key", "is_member", "id", "node")
     ranged = entries.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -2,6 +2,8 @@
 
 ``data_dir`` is a folder of the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings``
 (vec_id, embedding, label) and ``pages`` (page_id, url, html). Bulky outputs are reported by their digests.
+
+The ``*_SQL`` constant beside a query states the same result in DuckDB SQL, and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -38,6 +40,23 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+REPEATED_PASSAGES_SQL = r"""WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 33)) AS start,
+           unnest([sha256(array_to_string(words[start:start + 34], ' ')) FOR start IN range(1, len(words) - 33)]) AS run
+    FROM split),
+repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY run) > 1),
+removed AS (SELECT doc_id, unnest(range(start, start + 35)) AS place FROM repeated),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(rest, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all runs of 35 words that occur twice, and give each document's counts and the digest of what is left."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -92,11 +111,36 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+NEAR_DUPLICATE_EMBEDDINGS_SQL = """WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(part), false) FOR part IN embedding])
+      AND list_bool_or([part <> 0 FOR part IN embedding])),
+links AS (
+    SELECT one.vec_id, other.vec_id AS other_id FROM usable one JOIN usable other USING (label)
+    WHERE one.vec_id <> other.vec_id AND list_cosine_similarity(one.vector, other.vector) >= 0.98),
+reached(vec_id, origin) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT other_id, origin FROM reached JOIN links USING (vec_id))
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, vec_id = component_id AS kept
+FROM reached GROUP BY vec_id"""
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link embeddings of one label at a cosine of 0.98 or more, and keep the least id of each group."""
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
 
 
+ARCHIVED_PAGES_SQL = """WITH digested AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+           max(page_id) OVER (PARTITION BY payload) AS original
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+SELECT page_id, payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, start, 5))::INT + 1]
+                        FOR start IN range(1, 160, 5)], '') AS payload_digest,
+       if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
+FROM digested"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC files, and give each one's size and digest from the payloads that are read back."""
 

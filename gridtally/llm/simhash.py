@@ -87,7 +87,7 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, id_colu
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     limit_batch_bytes(documents.sparkSession)
-    fingerprint = by_batch(partial(_fingerprints, shingle_words), "long", utf8(text_column))
+    fingerprint = by_batch(partial(_fingerprints, shingle_words), pa.int64(), utf8(text_column))
     prints = stored(documents.select(_identity(id_column, text_column), fingerprint.alias("node")))
     with scratch_tables(documents.sparkSession) as store:
         distinct = store(prints.groupBy("node").agg(F.min("value").alias("value")))

@@ -27,7 +27,6 @@ _TEXT_KEY = ["owner", "content"]
 _PASSAGE_KEY = ["anchor", "digest"]
 _PLACE_SCHEMA = "owner long, content long, copies long, anchor long, digest long, start int, length int, recurs boolean"
 _PASSAGE_SCHEMA = "anchor long, digest long, copies long, crowded boolean, text binary"
-_CLEANED_SCHEMA = "text binary, n_words long, n_removed long, spans array<struct<start int, end int>>"
 _CLEANED_TYPE = pa.struct(
     {
         "text": pa.binary(),
@@ -62,7 +61,7 @@ def remove_repeated_passages(
         spans = stored(spans.groupBy(*_TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     text = F.col("row")[text_column].cast("string")
-    cut = by_batch(_without_spans, _CLEANED_SCHEMA, F.coalesce(text, F.lit("")).cast("binary"), "spans")
+    cut = by_batch(_without_spans, _CLEANED_TYPE, F.coalesce(text, F.lit("")).cast("binary"), "spans")
     cleaned = documents.select(whole_row(), *key).join(spans, _TEXT_KEY, "left").withColumn("cleaned", cut)
     results = {
         text_column: F.when(text.isNotNull(), F.col("cleaned.text").cast("string")),

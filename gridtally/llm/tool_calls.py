@@ -42,7 +42,6 @@ CALLS_TYPE = "array<struct<id string, name string, arguments string>>"
 REFERENCE_KEY = "$result"
 
 _LINK = ["conv_id", "call_id"]
-_PLANNED_SCHEMA = "array<struct<call_id string, name string, json string, needs array<string>, problems array<string>>>"
 _TEXTS = pa.list_(pa.string())
 _PLANNED_TYPE = pa.list_(
     pa.struct({"call_id": pa.string(), "name": pa.string(), "json": pa.string(), "needs": _TEXTS, "problems": _TEXTS})
@@ -63,7 +62,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     messages = _normalised(messages)
     is_result, has_calls = F.col("role").eqNullSafe("tool"), F.coalesce(F.size("calls") > 0, F.lit(False))
 
-    planned = by_batch(partial(_plan_messages, tools), _PLANNED_SCHEMA, "calls")
+    planned = by_batch(partial(_plan_messages, tools), _PLANNED_TYPE, "calls")
     calls = messages.where(has_calls).select("conv_id", "position", F.posexplode(planned))
     calls = stored(calls.select("conv_id", _at_step("position", 2 * F.col("pos") + 1).alias("position"), "col.*"))
     results = messages.where(is_result)
@@ -74,7 +73,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     )
     columns = ["conv_id", "position", "kind", "call_id", "problems", "role", "text", "name"]
     said = _linked_results(results, links).select(*columns).union(texts.select(*columns))
-    said = said.withColumn("json", by_batch(_serialise, "string", "role", "text", "call_id", "name"))
+    said = said.withColumn("json", by_batch(_serialise, pa.string(), "role", "text", "call_id", "name"))
     events = ["conv_id", "position", "kind", "call_id", "json", "problems"]
     return said.select(*events).union(_linked_calls(calls, links).select(*events))
 

@@ -61,14 +61,17 @@ def test_new_texts_are_named_and_foreign_ones_rejected(spark, identifier):
     noise = "".join(random.Random(0).choices(string.ascii_lowercase + " ", k=300))
     rows = [(key, prose(key, 4 + key % 60, KNOWN[key % 2]), "misleading") for key in range(1000, 1200)]
     rows += [(1200, f"{prose(1, 20, 'south')} {prose(2, 200_000)}", None), (1, noise), (2, prose(1, 30, "east"))]
+    rows += [(1201, f"{prose(3, 40)} {prose(4, 70, 'south')}")]
     documents = table(spark, [*rows, rows[0], (3, None), (4, ""), (None, "42 ?!")], SCHEMA)
     verdicts = {row.doc_id: row for row in identify_languages(documents, identifier).drop("text").collect()}
 
-    assert all((verdicts[key].lang_pred, verdicts[key].rejected) == (KNOWN[key % 2], False) for key in range(1000, 1201))
-    assert all(0.5 < verdicts[key].score <= 1 for key in range(1000, 1201))
-    assert all(verdicts[key].lang_pred in KNOWN and verdicts[key].rejected and verdicts[key].score < 0.5 for key in (1, 2))
+    for key in range(1000, 1202):
+        assert (verdicts[key].lang_pred, verdicts[key].rejected) == (KNOWN[key % 2], False)
+        assert 0.5 < verdicts[key].score <= 1
+    for foreign in (verdicts[1], verdicts[2]):
+        assert foreign.lang_pred in KNOWN and foreign.rejected and foreign.score < 0.5
     assert {(verdicts[key].lang_pred, verdicts[key].score) for key in (3, 4, None)} == {("und", 0)}
-    assert bag(drop_unidentified(documents, identifier), "doc_id") == Counter([1000, *range(1000, 1201)])
+    assert bag(drop_unidentified(documents, identifier), "doc_id") == Counter([1000, *range(1000, 1202)])
 
 
 def test_a_verdict_does_not_depend_on_the_texts_beside_it(identifier):

@@ -43,10 +43,10 @@ def test_a_scarce_class_gives_all_it_has():
 def test_the_sample_meets_three_marginals_with_a_hot_source_and_nulls(spark):
     draw = random.Random(0)
     rows = [
-        (key, source, draw.choice(["en", "en", "fr", None] if source == "web" else ["en", "fr"]), draw.choice("aab"), size)
+        (key, source, language, draw.choice("aab"), draw.choice([None, 0, 50, 100, 200]))
         for key in range(20_000)
         for source in draw.choices(["web", "books", None, f"rare{key}"], [6, 2, 1, 1])
-        for size in draw.choices([None, 0, 50, 100, 200])
+        for language in draw.choices(["en", "en", "fr", None] if source == "web" else ["en", "fr"])
     ]
     wanted = {
         "source": {"web": 0.5, "books": 0.3, None: 0.2},

@@ -76,7 +76,8 @@ def test_odd_rows_give_what_brute_force_gives(spark, window, shard_words):
     result = remove_repeated_passages(table(spark, rows, SCHEMA), window, shard_words=shard_words).collect()
 
     kept = kept_words([text for _, text in rows], window)
-    expected = [(key, len(words_of(text)), len(words_of(text)) - len(own), *own) for (key, text), own in zip(rows, kept)]
+    sizes = [len(words_of(text)) for _, text in rows]
+    expected = [(key, size, size - len(own), *own) for (key, _), size, own in zip(rows, sizes, kept)]
     assert Counter((row.doc_id, row.n_words, row.n_removed, *words_of(row.text)) for row in result) == Counter(expected)
     by_id = {row.doc_id: row for row in result}
     assert [by_id[key].text for key in (42, 52, 53, 54)] == ["\n  kept together  too ", None, "", " \n"]

@@ -81,7 +81,11 @@ def test_calls_are_linked_ordered_and_their_faults_named(spark):
         "unknown_tool": [asks(2, 0, ("a", good), name=None), answers(2, 1, "a")],
         "schema $.x: minimum": [asks(3, 0, ("a", '{"x": -1}')), answers(3, 1, "a")],
         "cycle": [asks(4, 0, ("a", needing("b")), ("b", needing("a"))), answers(4, 1, "a"), answers(4, 2, "b")],
-        "missing_dependency": [asks(5, 0, ("a", needing("b"))), asks(5, 1, ("b", good)), *(answers(5, 2, k) for k in "ab")],
+        "missing_dependency": [
+            asks(5, 0, ("a", needing("b"))),
+            asks(5, 1, ("b", good)),
+            *(answers(5, 2, key) for key in "ab"),
+        ],
         "repeated_id": [asks(6, 0, ("a", good)), asks(6, 2, ("a", good)), answers(6, 1, "a")],
         "unanswered": [asks(7, 0, ("a", good), (None, good))],
         "orphan_result": [answers(8, 1, "a"), answers(8, 2, None)],

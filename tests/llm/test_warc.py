@@ -84,13 +84,15 @@ def test_files_are_packed_into_partitions_and_filters_follow_sql(spark, tmp_path
 def test_odd_pages_come_back_whole_and_filters_reach_the_reader(spark, tmp_path):
     long_page = prose(2, 200_000)
     rows = [(key, f"http://site.invalid/{key}", "<p>shared é</p>") for key in range(1, 30)]
-    rows += [(None, "http://a\r\nb", rows[0][2]), rows[0], rows[-1], (30, None, None), (31, "u", ""), (32, "v", long_page)]
+    rows += [(None, "http://a\r\nb", rows[0][2]), rows[0], rows[-1]]
+    rows += [(30, None, None), (31, "u", ""), (32, "v", long_page)]
     write_pages(table(spark, rows, PAGES), str(tmp_path), min_revisit_bytes=1)
 
     pages = read_pages(spark, str(tmp_path)).collect()
     expected = Counter((key and str(key), (html or "").encode()) for key, _, html in rows)
     assert Counter((page.page_id, bytes(page.content)) for page in pages) == expected
-    assert Counter((page.record_type, page.refers_to) for page in pages) == {("response", None): 5, ("revisit", "29"): 30}
+    links = Counter((page.record_type, page.refers_to) for page in pages)
+    assert links == {("response", None): 5, ("revisit", "29"): 30}
     assert {"about:blank", "http://a%0D%0Ab"} < {page.url for page in pages}
     assert b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir()).count(b"shared") == 2
 
@@ -99,7 +101,7 @@ def test_odd_pages_come_back_whole_and_filters_reach_the_reader(spark, tmp_path)
     assert [responses.where("target_uri = 'u'").count(), responses.count()] == [1, 5]
 
 
-@pytest.mark.parametrize("rows", [[(1, "a", "é"), (2, "b", None), (3, "c", "é"), (4, None, "")], []], ids=["some", "none"])
+@pytest.mark.parametrize("rows", [[(1, "a", "é"), (2, "b", None), (3, "c", "é"), (4, None, "")], []])
 def test_the_query_reports_the_full_payload_of_revisits(spark, tmp_path, rows):
     table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     expected = Counter()
