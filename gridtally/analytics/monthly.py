@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.dates import month_of
 from gridtally.functions.fuels import fuel_family
 from gridtally.operators.readings import daily_megawatthours
-from gridtally.operators.relational import first_rows, number_rows, spreads_evenly, with_group_totals
+from gridtally.operators.relational import cannot_overload, first_rows, number_rows, with_group_totals
 from gridtally.schemas import SERIES
 from gridtally.session import checkpoint
 
@@ -41,8 +41,8 @@ def fuel_mix_share(readings: DataFrame) -> DataFrame:
 
     Shares are of the positive amounts, so storage that draws power has a negative one. Ties share a rank.
     """
-    months = checkpoint(monthly_series(readings).drop("days"))
-    ranked = _ranked_in_windows(months) if spreads_evenly(months, _PEERS) else _ranked_in_ranges(months)
+    months = monthly_series(readings).drop("days")
+    ranked = _ranked_in_windows(months) if cannot_overload(months) else _ranked_in_ranges(months)
     share = F.col("amount").cast("double") / F.col("generated")
     return ranked.select("month", *SERIES, "amount", share.alias("share"), F.col("fuel_rank").cast("int"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.dates import month_of
 from gridtally.operators.readings import ALL_ZONES, zone_choice
-from gridtally.operators.relational import grouped_if_even, with_neighbours
+from gridtally.operators.relational import grouped_if_small, with_neighbours
 from gridtally.schemas import RECORD_KEY
 
 LABEL_HISTORY_SCHEMA = (
@@ -30,7 +30,7 @@ _LABELLED_CODES = {
 def revision_history(facts: DataFrame) -> DataFrame:
     """One row each time a load gave a day of a series another amount than the load before it did."""
     loads = (
-        grouped_if_even(facts.where(F.col("period").isNotNull()), RECORD_KEY)
+        grouped_if_small(facts.where(F.col("period").isNotNull()), RECORD_KEY)
         .groupBy(*RECORD_KEY, "loaded_at")
         .agg(F.max("amount_generated").alias("new_amount"))
     )
@@ -101,7 +101,7 @@ def overcount(facts: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("loaded_at", "amount_generated"))["amount_generated"]
     readings = (
-        grouped_if_even(facts.where(F.col("period").isNotNull()), ALL_ZONES)
+        grouped_if_small(facts.where(F.col("period").isNotNull()), ALL_ZONES)
         .groupBy(*ALL_ZONES, "period", "timezone")
         .agg(
             F.count("*").alias("fact_rows"),

@@ -8,9 +8,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.session import SHUFFLE_PARTITIONS, checkpoint
+from gridtally.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+HARMLESS_INPUT_BYTES = 32 * 2**20
 
 _BYTES_PER_FIELD = 24
 # monotonically_increasing_id() holds the row's place in its partition in this many low bits.
@@ -54,19 +55,17 @@ def sized_for_join(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
 
 
-def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Count whether a shuffle by ``keys`` would give no task more than twice its share. Reads only the keys."""
-    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    loads = [load for _, load in rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count().collect()]
-    return max(loads, default=0) * tasks <= 2 * sum(loads)
+def cannot_overload(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files so small that no key, however hot, is too much for a task. Nothing is read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= HARMLESS_INPUT_BYTES
 
 
-def grouped_if_even(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by ``keys`` now if no group is hot, so that later steps within those groups need no shuffle.
+def grouped_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` now if that ``cannot_overload`` a task, so that later steps within them need no shuffle.
 
     Otherwise the rows stay where they are, and the next aggregate shrinks them before they move.
     """
-    return rows.repartition(*keys) if spreads_evenly(rows, keys) else rows
+    return rows.repartition(*keys) if cannot_overload(rows) else rows
 
 
 def hash_first(keys: Sequence[str]) -> list[Column | str]:
@@ -83,10 +82,10 @@ def greatest_per_key(
     """One row per key: the greatest by the columns ``ranked_by`` in turn, null lowest.
 
     This is an aggregate, so the copies of a hot key collapse within each task before the shuffle. A caller
-    that goes on to group by some of the keys can name them as ``together``. If they prove to have no hot
-    group, the rows are shuffled by them right away, and one shuffle and one sort serve both steps.
+    that goes on to group by some of the keys can name them as ``together``. If the input is too small to
+    overload a task, it is shuffled by them right away, and one shuffle and one sort serve both steps.
     """
-    if together and spreads_evenly(rows, together):
+    if together and cannot_overload(rows):
         others = [key for key in keys if key not in together]
         in_turn = Window.partitionBy(*together).orderBy(*others, *ranked_by)
         is_last = F.lead(F.lit(False), default=True).over(in_turn)

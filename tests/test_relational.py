@@ -12,7 +12,7 @@ from gridtally.analytics.monthly import fuel_mix_share
 from gridtally.operators import relational
 from gridtally.operators.filters import keep_prior_day
 from gridtally.operators.readings import daily_readings
-from gridtally.operators.relational import greatest_per_key, number_rows, spreads_evenly, with_group_totals
+from gridtally.operators.relational import greatest_per_key, number_rows, with_group_totals
 from gridtally.queries.catalog import catalog
 from gridtally.sources.dataset import read_facts
 from gridtally.sources.stage import Stage, read_stage
@@ -35,20 +35,21 @@ def test_group_totals_do_not_depend_on_the_salt(spark):
     assert bag(found, "key", "rows", "least") == {(None, 200, 0): 200, ("cold", 100, 200): 100}
 
 
-@pytest.mark.parametrize("hot_rows", [0, 5000], ids=["even", "hot key"])
-def test_the_greatest_row_is_the_same_on_either_plan(spark, hot_rows):
+@pytest.mark.parametrize("harmless_bytes", [2**63, 0], ids=["small input", "large input"])
+def test_the_greatest_row_is_the_same_on_either_plan(spark, monkeypatch, harmless_bytes):
+    monkeypatch.setattr(relational, "HARMLESS_INPUT_BYTES", harmless_bytes)
     chance = random.Random(1)
     keys = [(chance.choice([None, *range(200)]), chance.choice([None, 1, 2])) for _ in range(3000)]
-    keys += [(0, 1)] * hot_rows
+    keys += [(0, 1)] * 5000
     values = [(*key, chance.choice([None, 1, 2]), chance.choice([None, 1, 2])) for key in keys]
     rows = spark.createDataFrame(values, "a int, b int, c int, d int")
 
-    assert spreads_evenly(rows, ["a"]) == (hot_rows == 0)
     winners = {row[:2]: row for row in sorted(values, key=lambda row: (row[2] or 0, row[3] or 0))}
     assert bag(greatest_per_key(rows, ["a", "b"], ["c", "d"], together=["a"])) == Counter(winners.values())
 
 
-def test_a_respondent_with_most_of_the_fuel_codes_is_ranked_without_a_window_over_them(spark):
+def test_a_respondent_with_most_of_the_fuel_codes_is_ranked_without_a_window_over_them(spark, monkeypatch):
+    monkeypatch.setattr(relational, "HARMLESS_INPUT_BYTES", 0)
     amounts = {f"NG-{number}": number % 50 - 10 for number in range(600)} | {None: 7}
     rows = [row for fuel, amount in amounts.items() for row in series([amount], None, fuel)] + series([-3], "small")
     ranked = fuel_mix_share(frame(spark, rows, READING_SCHEMA))
@@ -75,15 +76,17 @@ def test_the_stage_is_never_taken_to_be_small(spark, tmp_path):
     assert "Broadcast" not in physical_plan(names.join(files, "file_name"))
 
 
-def test_a_series_report_takes_one_shuffle_unless_a_series_is_hot(spark, datasets):
-    facts = read_facts(spark, datasets / "sf0.01")
+def test_a_report_is_planned_without_a_scan_and_thins_out_a_large_table_first(spark, datasets, monkeypatch):
+    facts, jobs = read_facts(spark, datasets / "sf0.01"), spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = jobs()
     plan = physical_plan(fill_short_gaps(daily_readings(facts)))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
     assert "respondent_name" not in plan
 
-    one_series = facts.withColumns(dict.fromkeys(["respondent_code", "fuel_type_code", "timezone"], F.lit("hot")))
-    plan = physical_plan(fill_short_gaps(daily_readings(facts.union(one_series))))
+    monkeypatch.setattr(relational, "HARMLESS_INPUT_BYTES", 0)
+    plan = physical_plan(fill_short_gaps(daily_readings(facts)))
     assert plan.rindex("partial_max") > plan.rindex("Exchange")
+    assert jobs() == before
 
 
 @pytest.mark.parametrize(
