@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             # Four cores, and a second attempt for a task that fails.
             "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
+            # Workers cannot import from the working directory, just as on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

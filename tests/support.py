@@ -118,8 +118,8 @@ def physical_plan(rows: DataFrame) -> str:
 
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
     with duckdb.connect(config={"temp_directory": "", "memory_limit": "4GB"}) as connection:
-        for name in DATASET_TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

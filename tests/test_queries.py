@@ -1,11 +1,13 @@
 """Every named query against the SQL that states its result, on sample, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from gridtally.audits import history
+from gridtally.operators import relational
 from gridtally.plans.warehouse import Warehouse
 from gridtally.queries.catalog import catalog
 from tests.awkward_data import awkward_tables
@@ -31,13 +33,32 @@ def empty(spark, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample, awkward, empty):
+    """The outcome of each selected comparison. On tables this small a query mostly waits, so several run at once."""
+    folders = {"sample": sample, "awkward": awkward, "empty": empty}
+
+    def compare(name, dataset):
+        before = files_under(folders[dataset])
+        result = QUERIES[name].run(spark.newSession(), str(folders[dataset]))
+        assert_matches_sql(result, QUERIES[name].sql, folders[dataset])
+        assert files_under(folders[dataset]) == before
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {item: pool.submit(compare, **item.callspec.params) for item in selected}
+
+
 @pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, dataset):
-    folder = request.getfixturevalue(dataset)
-    before = files_under(folder)
-    assert_matches_sql(QUERIES[name].run(spark, str(folder)), QUERIES[name].sql, folder)
-    assert files_under(folder) == before
+def test_query_matches_its_sql(comparisons, request, name, dataset):
+    comparisons[request.node].result()
+
+
+@pytest.mark.parametrize("name", ["monthly_change", "fuel_mix_share", "rollup_overcount"])
+def test_the_plans_for_large_tables_give_the_same_rows(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(relational, "HARMLESS_INPUT_BYTES", 0)
+    assert_matches_sql(QUERIES[name].run(spark, str(awkward)), QUERIES[name].sql, awkward)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

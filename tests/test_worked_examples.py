@@ -67,7 +67,8 @@ def test_file_lineage(answer):
 
 def test_file_load_status(answer):
     staged = [landed(name, "", LOADS[1]) for name in ("same", "changed", "reloaded", "new")]
-    loaded = [raw("same", loaded_at=LOADS[1]), raw("changed"), raw("gone"), raw("reloaded"), raw("reloaded", "1", LOADS[2])]
+    loaded = [raw("same", loaded_at=LOADS[1]), raw("changed"), raw("gone")]
+    loaded += [raw("reloaded"), raw("reloaded", "1", LOADS[2])]
     assert_rows(
         answer("file_load_status", "file_name status documents", landed_files=staged, raw_documents=loaded),
         ("same", "loaded", 1),
@@ -179,7 +180,9 @@ def test_revision_history(answer):
 def test_label_history(answer):
     by_load = [["gas", "Gas"], ["Gas"], ["Gas", "gas", "gas"], [None], ["Gas"]]
     facts = [
-        fact(respondent=None, fuel_type_name=name, loaded_at=load) for load, names in zip(LOADS, by_load) for name in names
+        fact(respondent=None, fuel_type_name=name, loaded_at=load)
+        for load, names in zip(LOADS, by_load)
+        for name in names
     ]
     assert_rows(
         answer("label_history", "kind version name valid_from valid_to", facts),
@@ -220,7 +223,7 @@ def test_mixed_units(answer):
 
 
 def test_fact_column_profile(answer):
-    facts = [fact(fuel=fuel, amount=amount) for fuel, amount in [("ng", 9), ("NG ", 10), ("", -2), ("ng", 9), (None, 9)]]
+    facts = [fact(day(31), *values) for values in [("ng", 9), ("NG ", 10), ("", -2), ("ng", 9), (None, 9)]]
     columns = "column_name total_rows null_rows distinct_values min_value max_value untidy_rows"
     found = {row[0]: row[1:] for row in answer("fact_column_profile", columns, facts)}
     assert len(found) == 9
