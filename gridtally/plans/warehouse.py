@@ -108,8 +108,8 @@ class Warehouse:
         Age plays no part, and a loaded file that was rewritten is not loaded again. A malformed file goes to
         quarantine instead. It is tried again only once it has been modified, like a file without documents.
         """
-        noted = self.ledger.position(RAW_VERSION) or 0
-        known = self.ledger.read().unionByName(self._raw_names_since(noted), allowMissingColumns=True)
+        noted = self._ledger_version()
+        known = self.ledger.read().union(self._raw_names_since(noted))
         passed_over = known.union(self.bad_files.read().drop("reason")).toDF("name", "as_of")
         is_same = F.expr("file_name = name AND (as_of IS NULL OR as_of = modified_at)")
         files = read_files(list_files(self.spark, stage).join(passed_over, is_same, "anti"), stage)
@@ -213,11 +213,17 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
 
     def _raw_names_since(self, version: int) -> DataFrame:
-        return self.raw.added_since(version).select("file_name").distinct()
+        return self.raw.added_since(version).select("file_name", F.lit(None).alias("empty_as_of")).distinct()
+
+    def _ledger_version(self) -> int:
+        """The version of the raw table whose names the ledger has. It starts over if rows were taken back."""
+        if not self.raw.only_grew_since(self.ledger.position(RAW_VERSION) or 0):
+            self.ledger.replace(self._raw_names_since(0), Mark(RAW_VERSION, self.raw.version))
+        return self.ledger.position(RAW_VERSION) or 0
 
     def _update_ledger(self, noted: int, empty_files: DataFrame | None = None) -> None:
         """Note the names of raw rows after version ``noted``. If this is cut short, the next load makes up for it."""
-        version, entries = self.raw.version, self._raw_names_since(noted).withColumn("empty_as_of", F.lit(None))
+        version, entries = self.raw.version, self._raw_names_since(noted)
         if empty_files is not None:
             entries = entries.union(empty_files.select("file_name", "modified_at"))
         if version > noted or empty_files is not None:

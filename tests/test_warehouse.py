@@ -302,6 +302,6 @@ def test_rewritten_files_are_taken_back_once_and_loads_go_on(spark, tmp_path):
     assert untouched_folder in warehouse.raw.current_folders()
     assert (warehouse.bad_files.read().count(), warehouse.bad_records.read().count()) == (1, 1)
 
-    site.land(later=envelope(record(value="700")))
-    assert site.daily().new_documents == 1
-    assert site.published() == [(1, "NG", 702), (3, "NG", 50)]
+    site.land(later=envelope(record(value="700")), emptied=one)
+    assert site.daily().new_documents == 2
+    assert site.published() == [(1, "NG", 703), (3, "NG", 50)]
