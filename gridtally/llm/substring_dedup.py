@@ -149,7 +149,9 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _read_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for rows in batches:
+        # Repeated rows come out of the join side by side, and one of them is enough.
+        batch = rows.take(run_bounds(*[rows[key].to_numpy() for key in _TEXT_KEY])[:-1])
         for chunk in text_chunks(batch["text"]):
             words, lists = Words(batch["text"][chunk]), batch["wanted"][chunk]
             wanted = pa.RecordBatch.from_struct_array(lists.flatten())

@@ -175,7 +175,7 @@ def _plan_messages(tools: Mapping[str, Schema], messages: pa.Array) -> pa.Array:
 
 def _plan_calls(tools: Mapping[str, Schema], calls: Sequence[dict | None]) -> list[dict]:
     """Check and order the calls of one message. ``needs`` is left with the ids that they need from other messages."""
-    checked = [_checked(tools, **(call or dict.fromkeys(("id", "name", "arguments")))) for call in calls]
+    checked = [_checked(tools, call or {}) for call in calls]
     here = {call["call_id"]: index for index, call in reversed(list(enumerate(checked)))}
     order = topological_order([{here[other] for other in call["needs"] if other in here} for call in checked])
     stuck = sorted(set(range(len(checked))) - set(order))
@@ -184,9 +184,11 @@ def _plan_calls(tools: Mapping[str, Schema], calls: Sequence[dict | None]) -> li
     return [checked[index] | {"needs": sorted(checked[index]["needs"].difference(here))} for index in order + stuck]
 
 
-def _checked(tools: Mapping[str, Schema], id: str | None, name: str | None, arguments: str | None) -> dict:
+def _checked(tools: Mapping[str, Schema], call: Mapping[str, str | None]) -> dict:
+    call_id, name, arguments = map(call.get, ("id", "name", "arguments"))
+
     def as_json(value: Any) -> str:
-        return canonical({"role": "assistant", "tool_call": {"id": id, "name": name, "arguments": value}})
+        return canonical({"role": "assistant", "tool_call": {"id": call_id, "name": name, "arguments": value}})
 
     try:
         parsed = parse_strictly(arguments or "")
@@ -196,7 +198,7 @@ def _checked(tools: Mapping[str, Schema], id: str | None, name: str | None, argu
     except (ValueError, RecursionError):
         text, needs, problems = as_json(arguments).encode(), set(), ["invalid_json"]
     unknown = [] if name in tools else ["unknown_tool"]
-    return {"call_id": id, "name": name, "json": text, "needs": needs, "problems": unknown + problems}
+    return {"call_id": call_id, "name": name, "json": text, "needs": needs, "problems": unknown + problems}
 
 
 def _is_reference(value: Any) -> bool:

@@ -17,6 +17,7 @@ from gridtally.llm.warc_format import compressed_record, read_records
 from gridtally.llm.warc_source import SCHEMA, WarcReader
 from tests.llm.support import prose, table
 from tests.support import bag, physical_plan
+from tests.test_retries import failing_once, numbered
 
 PAGES = "page_id long, url string, html string"
 BLOCKS = {"request": prose(1, 30_000).encode(), "resource": b"\r\n\r\nWARC/1.1\r\n\x1f\x8b", "metadata": b""}
@@ -101,6 +102,13 @@ def test_odd_pages_come_back_whole_and_filters_reach_the_reader(spark, tmp_path)
     assert [responses.where("target_uri = 'u'").count(), responses.count()] == [1, 5]
 
 
+def test_a_task_that_fails_halfway_adds_no_record_twice(spark, setting, tmp_path):
+    pages = numbered(spark, setting).selectExpr("id AS page_id", "file_name AS url", "text AS html")
+    write_pages(failing_once(pages), str(tmp_path))
+    assert list(tmp_path.glob("*.open"))
+    assert bag(read_warc(spark, str(tmp_path), payloads=False), "target_uri") == bag(pages, "url")
+
+
 @pytest.mark.parametrize("rows", [[(1, "a", "é"), (2, "b", None), (3, "c", "é"), (4, None, "")], []])
 def test_the_query_reports_the_full_payload_of_revisits(spark, tmp_path, rows):
     table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
