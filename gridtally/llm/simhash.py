@@ -44,8 +44,9 @@ def simhash_groups(
     words than a shingle is one shingle. Null and empty texts have fingerprint zero and link like any other. Repeated
     rows are each returned. A null id counts as the greatest, so ``component_id`` is null only if all its ids are.
     """
-    groups = _groups(documents, shingle_words, max_distance, id_column, text_column)
-    return groups.select(F.col("value.id").alias(id_column), "fingerprint", F.col("least.id").alias("component_id"))
+    prints = _stored_fingerprints(documents, shingle_words, id_column, text_column)
+    groups = prints.join(_components(prints, max_distance).drop("value"), "node")
+    return groups.select("value.id", "node", "least.id").toDF(id_column, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -59,10 +60,13 @@ def drop_near_duplicates(
 
     Rows that share an id are told apart by a hash of their text, and of those that share both, one stays.
     """
-    groups = _groups(documents, shingle_words, max_distance, id_column, text_column)
-    keepers = groups.where(F.col("value") == F.col("least")).select("value")
-    rows = documents.select(whole_row(), _identity(id_column, text_column)).join(keepers, "value", "left_semi")
-    return unpack_row(first_rows(rows, ["value"], [F.xxhash64(F.col("row").cast("string"))], 1))
+    groups = _components(_stored_fingerprints(documents, shingle_words, id_column, text_column), max_distance)
+    # The join and the window share one shuffle only if their keys are plain columns.
+    key = {"owner": F.xxhash64("value.id"), "content": F.col("value.content")}
+    keepers = groups.where(F.col("value") == F.col("least")).withColumns(key).select(*key)
+    rows = documents.select(whole_row(), _identity(id_column, text_column)).withColumns(key)
+    kept = rows.join(keepers, list(key), "left_semi")
+    return unpack_row(first_rows(kept, list(key), [F.xxhash64(F.col("row").cast("string"))], 1))
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, store: Store) -> DataFrame:
@@ -83,17 +87,19 @@ def close_links(fingerprints: DataFrame, max_distance: int, store: Store) -> Dat
     return tiled(rows, BAND_ROWS, store).mapInArrow(partial(_verify, max_distance), "node long, other long")
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str) -> DataFrame:
+def _stored_fingerprints(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     limit_batch_bytes(documents.sparkSession)
     fingerprint = by_batch(partial(_fingerprints, shingle_words), pa.int64(), utf8(text_column))
-    prints = stored(documents.select(_identity(id_column, text_column), fingerprint.alias("node")))
-    with scratch_tables(documents.sparkSession) as store:
+    return stored(documents.select(_identity(id_column, text_column), fingerprint.alias("node")))
+
+
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct fingerprint (``node``) with its first document (``value``) and its component's (``least``)."""
+    with scratch_tables(prints.sparkSession) as store:
         distinct = store(prints.groupBy("node").agg(F.min("value").alias("value")))
-        links = close_links(distinct.select("node"), max_distance, store)
-        minima = stored(component_minima(distinct, links, store).select("node", "least"))
-    return prints.join(minima, "node").withColumnRenamed("node", "fingerprint")
+        return stored(component_minima(distinct, close_links(distinct, max_distance, store), store))
 
 
 def _identity(id_column: str, text_column: str) -> Column:
