@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.arrays import off_median
+from gridtally.functions.arrays import up_to_a_shift
 from gridtally.functions.fuels import fuel_family
 from gridtally.schemas import text_schema
 
@@ -29,7 +29,7 @@ def family_correlations(readings: DataFrame, min_days: int = 30, families_per_ti
         .agg(F.collect_list(F.struct("day", "amount")).alias("history"))
         .where(F.size("history") >= min_days)
         .select(*FAMILY_GROUP, "family", F.col("history.day").alias("days"), F.col("history.amount").alias("amounts"))
-        .withColumn("amounts", off_median(F.col("amounts")))
+        .withColumn("amounts", up_to_a_shift(F.col("amounts")))
     )
     group = Window.partitionBy(*FAMILY_GROUP)
     tiled = (

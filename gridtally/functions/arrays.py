@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Even a sum of thousands of whole numbers below this is exact in a double.
+_SAFE_IN_DOUBLES = 2**40
+
 
 def map_arrays(function: Callable, returns: str, *arrays: Column, as_numpy: Callable = pa.Array.to_numpy) -> Column:
     """Call ``function`` on each row's numeric arrays as NumPy arrays. ``returns`` is its result's SQL type.
@@ -35,15 +38,17 @@ def as_doubles(array: str) -> Column:
     return F.col(array).cast("array<double>")
 
 
-def off_median(amounts: Column) -> Column:
-    """Whole amounts less their median, as doubles. Subtracting first keeps small differences between huge amounts."""
+def up_to_a_shift(amounts: Column) -> Column:
+    """Whole amounts as doubles with the same differences. Huge ones lose their median first, and not their digits."""
 
-    def shifted(median: Column) -> Column:
+    def less(median: Column) -> Column:
         return F.transform(
             amounts, lambda amount: F.coalesce(F.try_subtract(amount, median), amount.cast("double") - median)
         )
 
-    return evaluated_once(F.get(F.sort_array(amounts), F.shiftright(F.size(amounts), 1)), shifted)
+    are_small = (F.array_min(amounts) > -_SAFE_IN_DOUBLES) & (F.array_max(amounts) < _SAFE_IN_DOUBLES)
+    shifted = evaluated_once(F.get(F.sort_array(amounts), F.shiftright(F.size(amounts), 1)), less)
+    return F.when(are_small, amounts.cast("array<double>")).otherwise(shifted)
 
 
 def squared_distance(left: Column, right: Column) -> Column:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.arrays import map_arrays, off_median
+from gridtally.functions.arrays import map_arrays, up_to_a_shift
 from gridtally.operators.readings import series_histories
 from gridtally.schemas import SERIES
 
@@ -26,7 +26,7 @@ def clipped_outliers(
     removed = map_arrays(clip, "array<struct<index: int, removed_in: int, score: double>>", F.col("shifted"))
     return (
         series_histories(readings, min_days)
-        .withColumn("shifted", off_median(F.col("amounts")))
+        .withColumn("shifted", up_to_a_shift(F.col("amounts")))
         .select("*", F.inline(removed))
         .withColumns({"period": F.get("periods", "index"), "amount": F.get("amounts", "index")})
         .select(*SERIES, "period", "amount", "removed_in", "score")
