@@ -106,7 +106,13 @@ def _in_cells(distinct: DataFrame, threshold: float, sample_rows: int, store: St
     )
 
 
+def _rescaled(rows: np.ndarray) -> np.ndarray:
+    """Each row times a power of two, which changes no cosine but keeps squares from overflowing or vanishing."""
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = _rescaled(rows)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -125,7 +131,7 @@ def _assign(centroids: np.ndarray, margin: float, vectors: pa.Array) -> pa.Array
 def _compare(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each linked vector of a block, the rows that it links to there and one vector of its component."""
     for visitors, members in each_tile(batches):
-        left, right = matrix(visitors["vector"]), matrix(members["vector"])
+        left, right = (_rescaled(matrix(side["vector"])) for side in (visitors, members))
         cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
         visitor, member = np.nonzero((cosines >= threshold) & _counts_here(visitors, members))
         ends = visitors["node"].to_numpy()[visitor], members["node"].to_numpy()[member]
