@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +31,9 @@ def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payl
     Conditions of ``where`` on header columns are tested before a payload is read. An empty folder gives no rows, and a
     damaged archive fails the job with its name.
     """
-    _register(spark)
     options = {"payloads": payloads, "minPartitions": 2 * spark.sparkContext.defaultParallelism}
-    records = spark.read.format("warc").options(**options).load(qualified(spark, path)).where(where)
+    with _warc_format(spark):
+        records = spark.read.format("warc").options(**options).load(qualified(spark, path)).where(where)
     # Spark 4.1 applies the filters last pushed into a Python source to every later use of the same load. No filter
     # passes this generator, so the result can be filtered in several ways without one use spoiling another.
     return records.select(F.inline(F.array(F.struct("*"))))
@@ -64,7 +65,7 @@ def write_pages(
         "WARC-Refers-To-Target-URI": F.when(is_revisit, F.col("original.url")),
         "WARC-Refers-To-Date": F.when(is_revisit, date),
     }
-    with scratch_tables(spark) as store:
+    with scratch_tables(spark) as store, _warc_format(spark):
         copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
         originals = copies.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
         flat = sized_for_join(store(originals.select("sha1", "original.*")))
@@ -80,7 +81,6 @@ def write_pages(
             F.concat(F.lit(_HTTP_HEAD), F.length("payload").cast("string")).alias("http_head"),
             F.when(~is_revisit, F.col("payload")).alias("payload"),
         )
-        _register(spark)
         records.write.format("warc").mode("append").save(qualified(spark, path))
 
 
@@ -107,10 +107,19 @@ def base32(sha1: Column) -> Column:
     return F.translate(F.array_join(groups, ""), _SPARK_DIGITS, _BASE32_DIGITS)
 
 
-def _register(spark: SparkSession) -> None:
+@contextmanager
+def _warc_format(spark: SparkSession) -> Iterator[None]:
+    """Register the source, and make ``spark`` this thread's active session, which is where Spark looks for it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     limit_batch_bytes(spark)
-    spark.dataSource.register(WarcSource)
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        spark.dataSource.register(WarcSource)
+        yield
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
 
 
 def _record_id(page: str) -> Column:

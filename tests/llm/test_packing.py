@@ -15,7 +15,7 @@ from gridtally.llm.tokens import Encoder
 from tests.llm.support import prose, table
 
 SCHEMA = "doc_id long, text string"
-FRAGMENTS = [*" \n\t\x1c\x85  　", "  ", " a", "word", "'s", "'", "é", "語", "🙂", "12", "?!", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\u00a0\u2003\u3000", "  ", " a", "word", "'s", "'", "é", "語", "🙂", "12", "?!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

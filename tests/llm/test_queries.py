@@ -15,4 +15,4 @@ from tests.support import assert_matches_sql
     ],
 )
 def test_query_matches_its_sql(spark, datasets, query, statement):
-    assert_matches_sql(query(spark, datasets / "sf0.01"), statement, datasets / "sf0.01")
+    assert_matches_sql(query(spark.newSession(), datasets / "sf0.01"), statement, datasets / "sf0.01")

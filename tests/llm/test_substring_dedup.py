@@ -57,7 +57,7 @@ def test_odd_rows_give_what_brute_force_gives(spark, window, shard_words):
     rows += [
         (40, f"a {short} b"),
         (41, f"c {short} d"),
-        (42, "\n  " + shared.replace(" ", " \t\v") + "\r\nkept together  too "),
+        (42, "\n  " + shared.replace(" ", " \t\v") + "\r\nkept\u00a0together  too "),
         (43, shared.upper()),
         (44, "echo " * window),
         (45, "again " * (window + 1)),
@@ -80,7 +80,7 @@ def test_odd_rows_give_what_brute_force_gives(spark, window, shard_words):
     expected = [(key, size, size - len(own), *own) for (key, _), size, own in zip(rows, sizes, kept)]
     assert Counter((row.doc_id, row.n_words, row.n_removed, *words_of(row.text)) for row in result) == Counter(expected)
     by_id = {row.doc_id: row for row in result}
-    assert [by_id[key].text for key in (42, 52, 53, 54)] == ["\n  kept together  too ", None, "", " \n"]
+    assert [by_id[key].text for key in (42, 52, 53, 54)] == ["\n  kept\u00a0together  too ", None, "", " \n"]
     assert [tuple(span) for span in by_id[47].removed_spans] == [(0, 50), (51, 101)]
     assert {(row["a.b"], row.owner, row.spans) for row in result} == {("extra",) * 3}
 

@@ -48,7 +48,7 @@ def test_canonical_json_keeps_the_value_and_forgets_the_spelling(value):
 def test_numbers_escapes_and_key_order_are_canonical():
     numbers = canonical(parse_strictly("[1.0, -0.0, 1E21, 1e20, 0.000001, 1.50e-7, 12345678901234567890123]"))
     assert numbers == "[1,0,1e+21,100000000000000000000,0.000001,1.5e-7,12345678901234567890123]"
-    assert canonical({"דּ": 1, "😀": "\x1f\n/é"}) == '{"😀":"\\u001f\\n/é","דּ":1}'
+    assert canonical({"\ufb33": 1, "😀": "\x1f\n/é"}) == '{"😀":"\\u001f\\n/é","\ufb33":1}'
 
 
 @pytest.mark.parametrize(
