@@ -29,19 +29,23 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.canonical_json import canonical, parse_strictly
 from gridtally.llm.frames import by_batch, limit_batch_bytes
 from gridtally.llm.json_schema import Schema, check_schema, violations
 from gridtally.llm.scratch import stored
-from gridtally.operators.relational import join_on_keys
+from gridtally.operators.relational import join_on_keys, sized_for_join
 
 CALLS_TYPE = "array<struct<id string, name string, arguments string>>"
 REFERENCE_KEY = "$result"
 
 _LINK = ["conv_id", "call_id"]
+_PART = ["conv_id", "part"]
+_TURN = ["conv_id", "turn"]
+# What an event takes up in memory beside its text.
+_BYTES_PER_EVENT = 200
 _TEXTS = pa.list_(pa.string())
 _PLANNED_TYPE = pa.list_(
     pa.struct({"call_id": pa.string(), "name": pa.string(), "json": pa.string(), "needs": _TEXTS, "problems": _TEXTS})
@@ -54,7 +58,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     ``tools`` maps each tool's name to the schema of its arguments. Sorting a conversation by ``position`` gives the
     order for training. Null turns come first, messages of one turn are ordered by a hash of their content, and null
     conversation ids form one conversation. A null role or text is JSON null, but a message with calls and no text gives
-    only its calls. Repeated rows give repeated events. The two tool columns may be absent.
+    only its calls. Repeated rows give repeated events. The two tool columns may be absent. A last column, ``n_bytes``,
+    is the size of the event's text or call.
     """
     for schema in tools.values():
         check_schema(schema)
@@ -71,27 +76,30 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     texts = messages.where(~is_result & (~has_calls | (F.col("text") != ""))).withColumns(
         {"kind": F.lit("text"), "call_id": F.lit(None), "name": F.lit(None), "problems": F.array()}
     )
-    columns = ["conv_id", "position", "kind", "call_id", "problems", "role", "text", "name"]
+    columns = ["conv_id", "position", "kind", "call_id", "problems", "n_bytes", "role", "text", "name"]
     said = _linked_results(results, links).select(*columns).union(texts.select(*columns))
     said = said.withColumn("json", by_batch(_serialise, pa.string(), "role", "text", "call_id", "name"))
-    events = ["conv_id", "position", "kind", "call_id", "json", "problems"]
+    events = ["conv_id", "position", "kind", "call_id", "json", "problems", "n_bytes"]
     return said.select(*events).union(_linked_calls(calls, links).select(*events))
 
 
-def transcripts(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
-    """Join the events into one canonical JSON document per ``conv_id`` and ``part``, with counts of what it holds.
+def transcripts(events: DataFrame, turns_per_part: int = 1024, section_bytes: int = 8 * 2**20) -> DataFrame:
+    """One canonical JSON document per ``conv_id``, ``part`` and ``section``, with counts of the events that it holds.
 
-    A part covers ``turns_per_part`` turn numbers, so a conversation of any length gives documents of bounded size, and
-    no call is parted from its result. A message without a turn is a document by itself, with a null part. Repeated
-    events count once.
+    A part covers ``turns_per_part`` turn numbers and is section 0, unless it exceeds ``section_bytes``. Then it is cut
+    between messages into ascending sections of about that size, however many messages share a turn. No call is parted
+    from its result. A message without a turn is a document by itself, with a null part. Repeated events count once.
     """
+    if min(turns_per_part, section_bytes) < 1:
+        raise ValueError("parts and sections must have a positive size")
     turn = F.col("position.turn")
-    part, loose = F.floor(turn / turns_per_part).alias("part"), F.when(turn.isNull(), F.col("position.message"))
+    events = _in_sections(events.withColumns({"turn": turn, "part": F.floor(turn / turns_per_part)}), section_bytes)
+    loose = F.when(turn.isNull(), F.col("position.message")).alias("loose")
     in_order = F.sort_array(F.collect_set(F.struct("position", "kind", "json", "problems")))
-    parts = events.groupBy("conv_id", part, loose.alias("loose")).agg(in_order.alias("events"))
-    return parts.select(
-        "conv_id",
-        "part",
+    sections = events.groupBy(*_PART, "section", loose).agg(in_order.alias("events"))
+    return sections.select(
+        *_PART,
+        "section",
         F.size("events").alias("n_events"),
         F.size(F.filter("events.kind", lambda kind: kind == "call")).alias("n_calls"),
         F.array_sort(F.array_distinct(F.flatten("events.problems"))).alias("problems"),
@@ -124,7 +132,25 @@ def _normalised(messages: DataFrame) -> DataFrame:
     content += [optional("tool_calls", CALLS_TYPE).alias("calls"), optional("tool_call_id", "string").alias("call_id")]
     message = F.xxhash64(*content).alias("message")
     position = F.struct(F.col("turn").cast("long").alias("turn"), message, F.lit(0).alias("step"))
-    return messages.select("conv_id", position.alias("position"), *content)
+    n_bytes = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0))
+    return messages.select("conv_id", position.alias("position"), *content, n_bytes.alias("n_bytes"))
+
+
+def _in_sections(events: DataFrame, section_bytes: int) -> DataFrame:
+    """Add each event's ``section``: how many times ``section_bytes`` lie before its message in its part."""
+    weight = F.sum(F.col("n_bytes") + _BYTES_PER_EVENT).alias("weight")
+    sizes = events.where("turn IS NOT NULL").select(*_PART, "turn", "position", "n_bytes")
+    crowded = stored(sizes.groupBy(*_PART).agg(weight).where(F.col("weight") > section_bytes).select(*_PART))
+    if crowded.isEmpty():
+        return events.withColumn("section", F.lit(0).cast("long"))
+
+    distinct = join_on_keys(sizes, sized_for_join(crowded), _PART, "left_semi").distinct()
+    before = F.sum("weight").over(Window.partitionBy(*_PART).orderBy("turn")) - F.col("weight")
+    turns = stored(distinct.groupBy(*_PART, "turn").agg(weight).select(*_TURN, "weight", before.alias("before")))
+    # The messages of a turn are in the order of an evenly spread hash, which so tells how far into the turn each lies.
+    start = F.col("before") + F.col("weight") * (F.col("position.message") / 2.0**64 + 0.5)
+    section = F.coalesce(F.floor(start / section_bytes), F.lit(0))
+    return join_on_keys(events, sized_for_join(turns), _TURN, "left").withColumn("section", section)
 
 
 def _at_step(position: str, step: Column) -> Column:
@@ -154,7 +180,8 @@ def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
         "repeated_id": "call.position != position",
         "unanswered": "result IS NULL",
     }
-    return linked.withColumns({"kind": F.lit("call"), "problems": F.concat("problems", _named(faults))})
+    problems = F.concat("problems", _named(faults))
+    return linked.withColumns({"kind": F.lit("call"), "problems": problems, "n_bytes": F.octet_length("json")})
 
 
 def _linked_results(results: DataFrame, links: DataFrame) -> DataFrame:

@@ -126,3 +126,22 @@ def test_long_and_unnumbered_conversations_are_split_and_none_is_no_error(spark)
     parts = transcripts(link_tool_calls(plain, {}), turns_per_part=10).orderBy("part")
     assert [(row.part, row.n_events) for row in parts.collect()] == [(None, 1), (None, 1), (0, 11), (1, 10), (2, 5)]
     assert transcripts(link_tool_calls(table(spark, [], SCHEMA), {})).collect() == []
+
+
+def test_a_crowded_turn_is_cut_into_bounded_sections_that_keep_order_and_links(spark):
+    crowd = [asks(None, 1, (f"c{key}", '{"x": 1}')) for key in range(600)]
+    crowd += [answers(None, 2, f"c{key}") for key in range(600)]
+    wordy = [(1, turn, "user", "long " * 1000) for turn in range(40)]
+    repeated = [(2, 0, "user", "hi"), (2, 1, "assistant", "hello")] * 500
+    events = link_tool_calls(table(spark, crowd + wordy + repeated, SCHEMA), {"add": ADD})
+    whole = {row.conv_id: json.loads(row.json)["messages"] for row in transcripts(events).collect()}
+
+    rejoined = {key: [] for key in whole}
+    sections = transcripts(events, section_bytes=20_000).orderBy("section").collect()
+    for row in sections:
+        rejoined[row.conv_id] += json.loads(row.json)["messages"]
+    assert rejoined == whole
+    assert max(len(row.json) for row in sections) < 30_000
+    assert all(row.n_events == 2 * row.n_calls < 200 for row in sections if row.conv_id is None)
+    assert len([row for row in sections if row.conv_id == 1]) <= 11
+    assert [(row.section, row.n_events) for row in sections if row.conv_id == 2] == [(0, 2)]
