@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridtally.filesystems import qualified
 from gridtally.llm.frames import column, limit_batch_bytes, utf8
 from gridtally.llm.scratch import scratch_tables, stored
-from gridtally.llm.warc_source import WarcSource
+from gridtally.llm.warc_source import SCHEMA, WarcSource
 from gridtally.operators.relational import sized_for_join
 
 PAGE_ID_HEADER = "Page-ID"
@@ -25,13 +27,34 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 _SPARK_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    payloads: bool = True,
+    header_columns: Mapping[str, str] | None = None,
+    partition_bytes: int = 128 * 2**20,
+    split_files: bool = True,
+) -> DataFrame:
     """The records of an archive, or of all archives below a folder, that meet ``where``. See ``warc_source.SCHEMA``.
 
-    Conditions of ``where`` on header columns are tested before a payload is read. An empty folder gives no rows, and a
-    damaged archive fails the job with its name.
+    Conditions of ``where`` on header columns are tested before a payload is read. ``header_columns`` adds such columns,
+    as in ``{"truncated": "WARC-Truncated"}``; a missing header is null. An empty folder gives no rows, and a damaged
+    archive fails the job with its name.
+
+    A file that would keep one task busy long after the others is read in ranges of ``partition_bytes``. Should a range
+    end inside an archive that the file holds as a payload, the job fails and needs ``split_files=False``.
     """
-    options = {"payloads": payloads, "minPartitions": 2 * spark.sparkContext.defaultParallelism}
+    header_columns = dict(header_columns or {})
+    if taken := {name.lower() for name in header_columns}.intersection(StructType.fromDDL(SCHEMA).names):
+        raise ValueError(f"records already have the columns {', '.join(sorted(taken))}")
+    options = {
+        "payloads": payloads,
+        "headerColumns": json.dumps(header_columns),
+        "partitionBytes": partition_bytes,
+        "minPartitions": 2 * spark.sparkContext.defaultParallelism,
+        "splitFiles": split_files,
+    }
     with _warc_format(spark):
         records = spark.read.format("warc").options(**options).load(qualified(spark, path)).where(where)
     # Spark 4.1 applies the filters last pushed into a Python source to every later use of the same load. No filter
@@ -88,17 +111,22 @@ def read_pages(spark: SparkSession, path: str, content: Callable[[Column], Colum
     """Every archived page: ``page_id`` (as text), ``url``, ``record_type``, ``refers_to`` and ``content``.
 
     A revisit gets the page id and the content of its response, or nulls if the archives lack that. ``content`` turns a
-    payload into what is wanted of it, before anything is stored or shuffled.
+    payload into what is wanted of it, before anything is stored. Only responses that are revisited are shuffled, as
+    long as their ids fit a broadcast.
     """
     page = [F.col("headers")[PAGE_ID_HEADER.lower()].alias("page_id"), F.col("target_uri").alias("url"), "record_type"]
     responses = read_warc(spark, path, "record_type = 'response'")
-    responses = responses.groupBy(*page, "record_id", content(F.col("payload")).alias("content"))
-    responses = stored(responses.count())
-    originals = responses.selectExpr("record_id", "page_id AS refers_to", "content")
+    responses = stored(responses.select(*page, "record_id", content(F.col("payload")).alias("content")))
     revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
-    resolved = revisits.select(*page, F.col("refers_to").alias("record_id")).join(originals, "record_id", "left")
-    each_response = responses.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
-    return resolved.unionByName(each_response, allowMissingColumns=True).drop("record_id")
+    revisits = stored(revisits.select(*page, F.col("refers_to").alias("record_id")))
+
+    revisited = sized_for_join(stored(revisits.select("record_id").distinct()))
+    original = F.struct(F.col("page_id").alias("refers_to"), "content")
+    originals = responses.join(revisited, "record_id", "left_semi").groupBy("record_id")
+    # Once stored, the originals no longer keep Spark from splitting the join of a much revisited page.
+    originals = stored(originals.agg(F.first(original).alias("original")).select("record_id", "original.*"))
+    resolved = revisits.join(originals.hint("merge"), "record_id", "left")
+    return resolved.unionByName(responses, allowMissingColumns=True).drop("record_id")
 
 
 def base32(sha1: Column) -> Column:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
-from io import SEEK_CUR, BufferedReader
+from io import SEEK_CUR, SEEK_SET, BufferedReader, RawIOBase
+from typing import BinaryIO
 
 _LINE_END = b"\r\n"
 _RECORD_END = _LINE_END * 2
+_RECORD_START = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header whose extra field "sl" gives the member's size before and after inflating, as wget writes it.
 _SIZED_HEADER = "<4s6xH2sHII"
@@ -47,12 +49,45 @@ def read_records(
             yield headers, block
 
 
+def records_between(file: BinaryIO, size: int, start: int, end: int) -> BufferedReader:
+    """The records that start from byte ``start`` up to ``end`` of a file of ``size`` bytes, as an archive of their own.
+
+    Adjoining ranges find the same border, so each record is in exactly one. A border can be false only inside an
+    archive that a record holds as its payload. Reading the range before such a border fails, as its record is cut off.
+    """
+    first = _next_record(file, start, end) if start else 0
+    last = _next_record(file, end, size) if first < end < size else end
+    file.seek(first)
+    return BufferedReader(_Prefix(file, last), _SKIP_BYTES)
+
+
 def split_http(block: bytes) -> tuple[str, bytes]:
     """The head of an HTTP message, and its body as it was sent."""
     head, _, body = block.partition(_RECORD_END)
     return head.decode("latin-1"), body
 
 
+def _next_record(file: BinaryIO, start: int, end: int) -> int:
+    """The first offset from ``start`` at which a record, or a gzip member with one, begins; ``end`` if none does."""
+    file.seek(0)
+    is_gzip = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    lead, mark = (b"", _GZIP_MAGIC) if is_gzip else (_RECORD_END, _RECORD_START)
+    for offset in range(max(start - len(lead), 0), end, _SKIP_BYTES):
+        file.seek(offset)
+        data, at = file.read(_SKIP_BYTES + _INPUT_BYTES), -1
+        while 0 <= (at := data.find(lead + mark, at + 1)) < _SKIP_BYTES:
+            if not is_gzip or _inflates_to_record(data[at : at + _INPUT_BYTES]):
+                return min(offset + at + len(lead), end)
+    return end
+
+
+def _inflates_to_record(data: bytes) -> bool:
+    try:
+        return zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data, len(_RECORD_START)) == _RECORD_START
+    except zlib.error:
+        return False
+
+
 def _read_headers(stream: _PlainStream | _GzipStream) -> dict[str, str] | None:
     while (line := stream.readline()).isspace():
         pass
@@ -74,6 +109,28 @@ def _read_headers(stream: _PlainStream | _GzipStream) -> dict[str, str] | None:
     return headers
 
 
+class _Prefix(RawIOBase):
+    """A file that seems to stop at byte ``end``."""
+
+    def __init__(self, file: BinaryIO, end: int) -> None:
+        self._file, self._end = file, end
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._end - self._file.tell())
+        data = self._file.read(wanted) if wanted > 0 else b""
+        buffer[: len(data)] = data
+        return len(data)
+
+
 class _PlainStream:
     def __init__(self, file: BufferedReader) -> None:
         self._file = file

@@ -1,24 +1,29 @@
 """The Spark data source ``warc``, which reads and writes folders of web archives.
 
-Files are packed into partitions by size. Filters on the header columns are pushed into the reader, which tests them
-before it touches a record's payload. The folder can be anywhere that PyArrow reaches. Use it through ``warc.py``.
+Files are packed into partitions by size, and one that would hold up the job is cut into byte ranges. Filters on the
+header columns are pushed into the reader, which tests them before it touches a record's payload. The folder can be
+anywhere that PyArrow reaches. Use it through ``warc.py``.
 
 =================== =========================================================================================
 ``payloads``        ``false`` reads headers alone, and leaves ``http_head`` and ``payload`` null
 ``partitionBytes``  the most bytes of small files that one task reads; a larger file has a task to itself
 ``minPartitions``   makes partitions smaller until there are about so many, if there are enough files
+``splitFiles``      unless ``false``, a file larger than both ``partitionBytes`` and one in ``minPartitions`` of
+                    all bytes is read in ranges of ``partitionBytes``
+``headerColumns``   a JSON object that names further columns, and the header that each one holds
 ``fileBytes``       when writing, the size at which a task starts another file
 =================== =========================================================================================
 """
 
 from __future__ import annotations
 
+import json
 import operator
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from io import BufferedReader
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -27,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridtally.filesystems import open_location
-from gridtally.llm.warc_format import compressed_record, read_records, split_http
+from gridtally.llm.warc_format import compressed_record, read_records, records_between, split_http
 
 # The standard headers that have a column of their own. All headers are also in the map ``headers``.
 HEADER_COLUMNS = {
@@ -66,7 +71,7 @@ class WarcSource(api.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return SCHEMA
+        return ", ".join([SCHEMA, *(f"{name} string" for name in self._header_columns())])
 
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(
@@ -75,6 +80,8 @@ class WarcSource(api.DataSource):
             self.options.get("payloads", "true").lower() == "true",
             int(self.options.get("partitionBytes", 128 * 2**20)),
             int(self.options.get("minPartitions", 1)),
+            self.options.get("splitFiles", "true").lower() == "true",
+            HEADER_COLUMNS | self._header_columns(),
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
@@ -82,6 +89,18 @@ class WarcSource(api.DataSource):
             raise ValueError("archives are only ever added to; write with mode 'append'")
         return WarcWriter(self.options["path"], int(self.options.get("fileBytes", 128 * 2**20)))
 
+    def _header_columns(self) -> dict[str, str]:
+        return json.loads(self.options.get("headerColumns", "{}"))
+
+
+class FileRange(NamedTuple):
+    """Stands for the records that start from byte ``start`` up to ``end`` of a file."""
+
+    path: str
+    file_size: int
+    start: int
+    end: int
+
 
 @dataclass
 class WarcReader(api.DataSourceReader):
@@ -90,23 +109,26 @@ class WarcReader(api.DataSourceReader):
     with_payloads: bool
     partition_bytes: int
     min_partitions: int
+    split_files: bool = True
+    header_columns: Mapping[str, str] = field(default_factory=HEADER_COLUMNS.copy)
     filters: Sequence[api.Filter] = ()
 
     def pushFilters(self, filters: list[api.Filter]) -> list[api.Filter]:
-        self.filters = [condition for condition in filters if _is_on_headers(condition)]
-        return [condition for condition in filters if not _is_on_headers(condition)]
+        columns = [*self.header_columns, "content_length"]
+        self.filters = [condition for condition in filters if _is_on(columns, condition)]
+        return [condition for condition in filters if not _is_on(columns, condition)]
 
     def partitions(self) -> list[api.InputPartition]:
-        files = self._files()
-        limit = min(self.partition_bytes, sum(file.size for file in files) / self.min_partitions)
+        files = sorted(self._files(), key=lambda file: (-file.size, file.path))
+        even_share = sum(file.size for file in files) / self.min_partitions
         groups, room = [], -1
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if file.size > room:
+        for part in chain.from_iterable(self._ranges(file, even_share) for file in files):
+            if part.end - part.start > room:
                 groups.append([])
-                room = limit
-            groups[-1].append(file.path)
-            room -= file.size
-        return [api.InputPartition(paths) for paths in groups or [[]]]
+                room = min(self.partition_bytes, even_share)
+            groups[-1].append(part)
+            room -= part.end - part.start
+        return [api.InputPartition(parts) for parts in groups or [[]]]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -126,22 +148,34 @@ class WarcReader(api.DataSourceReader):
         listed = filesystem.get_file_info(arrow_fs.FileSelector(root, recursive=True))
         return [file for file in listed if file.is_file and file.path.endswith(_SUFFIXES)]
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _ranges(self, file: arrow_fs.FileInfo, even_share: float) -> list[FileRange]:
+        is_split = self.split_files and file.size > even_share
+        starts = range(0, file.size, self.partition_bytes) if is_split else [0]
+        return [FileRange(file.path, file.size, start, end) for start, end in zip(starts, [*starts[1:], file.size])]
+
+    def _rows(self, part: FileRange) -> Iterator[dict]:
         filesystem, _ = open_location(self.path)
-        with BufferedReader(filesystem.open_input_file(path), _BUFFER_BYTES) as file:
+        with filesystem.open_input_file(part.path) as file:
+            records = records_between(file, part.file_size, part.start, part.end)
             try:
-                for headers, block in read_records(file, self._is_wanted, self.with_payloads):
+                for headers, block in read_records(records, self._is_wanted, self.with_payloads):
                     is_http = block is not None and headers.get("content-type", "").startswith("application/http")
                     http_head, payload = split_http(block) if is_http else (None, block)
-                    content = {"headers": headers, "http_head": http_head, "payload": payload, "file": path}
-                    yield _header_values(headers) | content
+                    content = {"headers": headers, "http_head": http_head, "payload": payload, "file": part.path}
+                    yield self._header_values(headers) | content
             except ValueError as error:
-                raise ValueError(f"{path}: {error}") from error
+                is_split = part.end - part.start < part.file_size
+                advice = "; if the file holds other archives, read it without splitting" if is_split else ""
+                raise ValueError(f"{part.path}: {error}{advice}") from error
 
     def _is_wanted(self, headers: dict[str, str]) -> bool:
-        values = _header_values(headers)
+        values = self._header_values(headers)
         return all(_holds(condition, values) for condition in self.filters)
 
+    def _header_values(self, headers: dict[str, str]) -> dict[str, str | int | None]:
+        values = {name: headers.get(header.lower()) for name, header in self.header_columns.items()}
+        return values | {"content_length": int(headers["content-length"])}
+
 
 @dataclass
 class _Drafts(api.WriterCommitMessage):
@@ -185,16 +219,11 @@ def _encoded(row: dict) -> bytes:
     return compressed_record(standard | others, head + (row.get("payload") or b""))
 
 
-def _header_values(headers: dict[str, str]) -> dict[str, str | int | None]:
-    values = {name: headers.get(header.lower()) for name, header in HEADER_COLUMNS.items()}
-    return values | {"content_length": int(headers["content-length"])}
-
-
-def _is_on_headers(condition: api.Filter) -> bool:
+def _is_on(columns: Sequence[str], condition: api.Filter) -> bool:
     if isinstance(condition, api.Not):
-        return _is_on_headers(condition.child)
+        return _is_on(columns, condition.child)
     is_known = isinstance(condition, (api.IsNull, api.IsNotNull, api.EqualNullSafe, api.In, *_COMPARISONS))
-    return is_known and condition.attribute in [(name,) for name in (*HEADER_COLUMNS, "content_length")]
+    return is_known and condition.attribute in [(name,) for name in columns]
 
 
 def _holds(condition: api.Filter, values: dict[str, str | int | None]) -> bool | None:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from gridtally.llm.queries import archived_pages
 from gridtally.llm.warc import read_pages, read_warc, write_pages
-from gridtally.llm.warc_format import compressed_record, read_records
+from gridtally.llm.warc_format import compressed_record, read_records, records_between
 from gridtally.llm.warc_source import SCHEMA, WarcReader
 from tests.llm.support import prose, table
 from tests.support import bag, physical_plan
@@ -36,6 +36,11 @@ def blocks_in(data, skipped=None):
     return {headers["warc-type"]: block for headers, block in records}
 
 
+def blocks_between(data, start, end):
+    records = records_between(io.BytesIO(data), len(data), start, min(end, len(data)))
+    return [block for _, block in read_records(records, lambda headers: True)]
+
+
 def reader_of(folder, partition_bytes=2**20):
     return WarcReader(f"file:{folder}", to_arrow_schema(StructType.fromDDL(SCHEMA)), True, partition_bytes, 1)
 
@@ -55,6 +60,42 @@ def test_an_unwanted_payload_is_not_inflated():
         blocks_in(damaged)
 
 
+@pytest.mark.parametrize("step", [1, 61, 1000])
+@pytest.mark.parametrize("layout", ["members", "one member", "plain"])
+def test_byte_ranges_give_every_record_once_wherever_they_are_cut(layout, step):
+    blocks = [prose(key, 10 * key).encode() + b"\x1f\x8b\x08" * key for key in range(8)]
+    members = b"".join(compressed_record({}, block) for block in blocks)
+    plain = gzip.decompress(members)
+    data = {"members": members, "one member": gzip.compress(plain), "plain": plain}[layout]
+    assert [block for at in range(0, len(data), step) for block in blocks_between(data, at, at + step)] == blocks
+
+
+def test_a_range_that_ends_in_an_archived_archive_is_refused():
+    plain = gzip.decompress(compressed_record({}, PLAIN))
+    uncompressed_member = gzip.compress(gzip.decompress(compressed_record({}, b"".join(MEMBERS))), 0)
+    for data in (plain, uncompressed_member):
+        assert len(blocks_between(data, 0, len(data))) == 1
+        with pytest.raises(ValueError, match="cut off"):
+            blocks_between(data, 0, 1000)
+
+
+def test_a_dominant_file_is_spread_over_tasks_and_any_header_can_be_pushed_down(spark, tmp_path):
+    headers = [{"WARC-Target-URI": key, "WARC-Truncated": "length" if key % 3 else None} for key in range(300)]
+    records = [compressed_record(own, prose(key, 200).encode()) for key, own in enumerate(headers)]
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(records))
+    options = {"header_columns": {"truncated": "WARC-Truncated"}, "partition_bytes": 40_000}
+
+    whole = read_warc(spark, str(tmp_path), "truncated IS NULL", **options)
+    assert " Filter " not in physical_plan(whole)
+    rows = whole.selectExpr("int(target_uri)", "string(payload)", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in rows) == [(key, prose(key, 200)) for key in range(0, 300, 3)]
+    assert len({row[2] for row in rows}) >= 4
+    unsplit = read_warc(spark, str(tmp_path), split_files=False, **options)
+    assert bag(unsplit.selectExpr("truncated", "spark_partition_id() AS task")) == {(None, 0): 100, ("length", 0): 200}
+    with pytest.raises(ValueError, match="already have"):
+        read_warc(spark, str(tmp_path), header_columns={"Payload": "WARC-Truncated"})
+
+
 def test_folded_and_repeated_headers_are_joined():
     record = b"WARC/1.0\r\nWARC-Type: a\r\n  b\r\nwarc-type: c\r\nCONTENT-LENGTH: 1\r\n\r\nx\r\n\r\n"
     assert blocks_in(record) == {"a b, c": b"x"}
