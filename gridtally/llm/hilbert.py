@@ -8,6 +8,9 @@ import numpy as np
 
 _KEY_BITS = 62
 _MOST_BITS_PER_AXIS = 30
+_BULK_SHARE = 0.99
+# A row is an outlier if it lies this many times farther out than the bulk of the sample reaches.
+_OUTLIER_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -22,7 +25,10 @@ class Curve:
         """Random orthogonal axes that lean to where the sample varies most, and a random shift.
 
         The sample fills half of the cube's width, so that curves differ in where their great jumps cut through it.
+        Outliers do not shape the cube, since one of them could press all other rows into a single cell; they are
+        placed on its faces.
         """
+        sample = _without_outliers(sample)
         centre = sample.mean(axis=0)
         centred = sample - centre
         guess = random.standard_normal((len(centre), min(axes, len(centre))))
@@ -56,3 +62,11 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
             bit ^= (axis >> level) & 1
             keys = (keys << 1) | bit
     return keys
+
+
+def _without_outliers(sample: np.ndarray) -> np.ndarray:
+    """Judged among distinct rows, so that many copies of one do not make outliers of all the others."""
+    distinct = np.unique(sample, axis=0)
+    middle = np.median(distinct, axis=0)
+    reach = np.quantile(np.abs(distinct - middle).max(axis=1), _BULK_SHARE, method="higher")
+    return sample[np.abs(sample - middle).max(axis=1) <= _OUTLIER_FACTOR * reach]
