@@ -21,7 +21,7 @@ from gridtally.llm.components import component_minima, local_components
 from gridtally.llm.frames import by_batch, column, limit_batch_bytes
 from gridtally.llm.scratch import Store, scratch_tables, stored
 from gridtally.llm.tiles import each_tile, tiled
-from gridtally.llm.vectors import SEED, bounded_sample, matrix, usable
+from gridtally.llm.vectors import SEED, bounded_sample, is_sound, matrix
 
 _ITERATIONS = 10
 _SAMPLE_ROWS_PER_CELL = 8
@@ -42,16 +42,16 @@ def embedding_groups(
 
     Two rows link if their cosine in double precision is at least ``threshold`` and, if ``within`` names a column, their
     values in it are equal and not null. A row is kept if its id is that of its component. Vectors that are null, zero,
-    of an unusual length, or have a null or non-finite component link with nothing. Repeated rows link with each other
-    and get the same answer, and a row with a null id is never kept. The centroids are fitted on at most
-    ``sample_rows`` vectors; like ``block_rows``, this affects only the cost.
+    or have a null or non-finite component link with nothing, and the others only with vectors of as many components.
+    Repeated rows link with each other and get the same answer, and a row with a null id is never kept. The centroids
+    are fitted on at most ``sample_rows`` vectors; like ``block_rows``, this affects only the cost.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies from -1 to 1")
     limit_batch_bytes(vectors.sparkSession)
     scope, vector = column(within) if within else F.lit(0), column(vector_column)
     digest = F.struct(F.xxhash64(scope, vector).alias("high"), F.xxhash64(vector, scope).alias("low"))
-    key = F.when(usable(vectors, vector_column) & scope.isNotNull(), digest)
+    key = F.when(is_sound(vector) & scope.isNotNull(), digest)
     rows = vectors.select(column(id_column).alias("id"), key.alias("key"), scope.alias("scope"), vector.alias("vector"))
 
     with scratch_tables(vectors.sparkSession) as store:
@@ -88,17 +88,11 @@ def spherical_kmeans(sample: np.ndarray, cells: int) -> np.ndarray:
 
 def _in_cells(distinct: DataFrame, threshold: float, sample_rows: int, store: Store) -> DataFrame:
     """Each vector as a member of its ``home`` cell, and as a visitor to that and to the cells that it lies near."""
-    count, largest_scope = distinct.groupBy("scope").count().agg(F.sum("count"), F.max("count")).first()
-    centroids = None
-    if count:
-        sample = matrix(bounded_sample(distinct.select("node", "vector"), count, sample_rows)["vector"])
-        cells = min(math.sqrt(largest_scope) / 2, len(sample) / _SAMPLE_ROWS_PER_CELL)
-        centroids = spherical_kmeans(sample, math.ceil(cells))
-    assign = partial(_assign, centroids, math.sqrt(2 - 2 * threshold) / 2)
+    assign = partial(_assign, _centroids(distinct, sample_rows), math.sqrt(2 - 2 * threshold) / 2)
     assigned = store(distinct.withColumn("cells", by_batch(assign, _CELLS, "vector")))
     stops = assigned.select("*", F.posexplode(F.array_prepend("cells.visits", F.col("cells.home"))))
     return stops.selectExpr(
-        "xxhash64(scope, col) AS bucket",
+        "xxhash64(scope, size(vector), col) AS bucket",
         "pos = 0 AS is_member",
         "cells.home",
         "if(pos = 0, cells.visits, NULL) AS visits",
@@ -106,6 +100,18 @@ def _in_cells(distinct: DataFrame, threshold: float, sample_rows: int, store: St
     )
 
 
+def _centroids(distinct: DataFrame, sample_rows: int) -> np.ndarray | None:
+    """Centroids of the vectors with the most common number of components, or None if there are no vectors."""
+    scopes = distinct.groupBy("scope", F.size("vector").alias("width")).count()
+    widths = scopes.groupBy("width").agg(F.sum("count").alias("rows"), F.max("count").alias("largest_scope"))
+    if not (usual := widths.orderBy(F.desc("rows"), "width").first()):
+        return None
+    alike = distinct.where(F.size("vector") == usual.width).select("node", "vector")
+    sample = matrix(bounded_sample(alike, usual.rows, sample_rows)["vector"])
+    cells = min(math.sqrt(usual.largest_scope) / 2, len(sample) / _SAMPLE_ROWS_PER_CELL)
+    return spherical_kmeans(sample, math.ceil(cells))
+
+
 def _rescaled(rows: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which changes no cosine but keeps squares from overflowing or vanishing."""
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
@@ -116,10 +122,20 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _cosines(vectors: pa.Array, centroids: np.ndarray) -> np.ndarray:
+    """Each vector's cosine with each centroid. Whichever has fewer components is taken to go on with zeros."""
+    widths = vectors.value_lengths().to_numpy()
+    cosines = np.empty((len(vectors), len(centroids)))
+    for width in np.unique(widths):
+        rows = _unit(matrix(vectors.filter(widths == width)))
+        cosines[widths == width] = rows[:, : centroids.shape[1]] @ centroids[:, :width].T
+    return cosines
+
+
 def _assign(centroids: np.ndarray, margin: float, vectors: pa.Array) -> pa.Array:
     parts = []
     for start in range(0, len(vectors), _ROWS_AT_ONCE):
-        cosines = _unit(matrix(vectors[start : start + _ROWS_AT_ONCE])) @ centroids.T
+        cosines = _cosines(vectors[start : start + _ROWS_AT_ONCE], centroids)
         home = cosines.argmax(axis=1)
         spacing = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
         is_near = cosines.max(axis=1, keepdims=True) - cosines <= margin * spacing + 1e-7

@@ -14,14 +14,18 @@ from gridtally.llm.frames import column
 SEED = 7
 
 
+def is_sound(vector: Column) -> Column:
+    """True for vectors that are not zero and have only finite components."""
+    is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
+    return F.coalesce(is_finite & F.exists(vector, lambda component: component != 0), F.lit(False))
+
+
 def usable(vectors: DataFrame, vector_column: str) -> Column:
-    """True for vectors that are not zero, have only finite components, and have the most common such length."""
+    """True for sound vectors that have the most common number of components."""
     vector = column(vector_column)
-    is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
-    is_sound = F.coalesce(is_finite & F.exists(vector, lambda component: component != 0), F.lit(False))
-    lengths = vectors.where(is_sound).groupBy(F.size(vector).alias("length")).count()
+    lengths = vectors.where(is_sound(vector)).groupBy(F.size(vector).alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
-    return is_sound & (F.size(vector) == commonest.length) if commonest else F.lit(False)
+    return is_sound(vector) & (F.size(vector) == commonest.length) if commonest else F.lit(False)
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
