@@ -105,16 +105,17 @@ def best_fit(
 
     The pieces are dealt by a hash of ``keys`` to groups of about ``group_pieces``, which all get the same mix of
     lengths, and each group is packed longest first, ties in the order of the keys. Against packing all at once, this
-    costs about one sequence per group. Repeated rows are each placed, a null length counts as 0, and a length beyond
-    the capacity is an error.
+    costs about one sequence per group. If null or repeated keys would overfill a group, the pieces are dealt by their
+    place in the input instead. Repeated rows are each placed, a null length counts as 0, and a length beyond the
+    capacity is an error.
     """
     length = F.coalesce(column("length").cast("long"), F.lit(0)).alias("length")
-    rows = stored(pieces.select(whole_row(), F.struct(*map(column, keys)).alias("key"), length))
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = stored(pieces.select(whole_row(), F.struct(*map(column, keys)).alias("key"), length, serial))
     count, misfits = rows.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
     if misfits:
         raise ValueError(f"{misfits} pieces have a length outside 0 to {capacity}")
-    groups = max(math.ceil(count / group_pieces), 1)
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("key", "length"), F.lit(groups))).repartition("group")
+    dealt = _in_groups(rows, count, group_pieces).repartition("group")
     in_turn = dealt.sortWithinPartitions("group", F.desc("length"), "key").select("row", "group", "length")
     schema = StructType([in_turn.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
     placed = in_turn.mapInArrow(partial(_place, capacity), schema)
@@ -128,6 +129,15 @@ def sequences(placed: DataFrame) -> DataFrame:
     return parts.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
+def _in_groups(rows: DataFrame, count: int, group_pieces: int) -> DataFrame:
+    """Add each piece's ``group``. Keys are preferred, as they give the same groups however the input is partitioned."""
+    groups, most = F.lit(max(math.ceil(count / group_pieces), 1)), 2 * group_pieces
+    by_key = rows.withColumn("group", F.pmod(F.xxhash64("key", "length"), groups))
+    if count <= most or by_key.groupBy("group").count().where(F.col("count") > most).isEmpty():
+        return by_key
+    return rows.withColumn("group", F.pmod(F.xxhash64("serial"), groups))
+
+
 def _cut(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -91,3 +91,15 @@ def test_the_query_nearly_fills_its_sequences_and_checksums_each_piece(spark, da
     assert all(row.ids_crc32 == zlib.crc32(as_bytes(ids[row.doc_id][row.start :][: row.length])) for row in rows)
     assert sum(row.length for row in rows) == total
     assert len({row.sequence_id for row in rows}) <= total / 2048 + 2
+
+
+def test_many_copies_of_one_row_are_spread_over_the_groups_and_share_sequences_with_others(spark):
+    rows = [(None, 0, 60)] * 1000 + [(key, 0, 20) for key in range(2000)]
+    placed = best_fit(table(spark, rows, "doc_id long, piece int, length long"), 100, group_pieces=300).collect()
+    filled = {}
+    for row in sorted(placed, key=lambda row: row.offset):
+        assert row.offset == filled.get(row.sequence_id, 0)
+        filled[row.sequence_id] = row.offset + row.length
+    assert (len(placed), max(filled.values())) == (len(rows), 100)
+    # A perfect packing has 1,000 sequences, and one that keeps the copies together about 1,360.
+    assert len(filled) < 1060
