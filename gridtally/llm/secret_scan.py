@@ -44,7 +44,11 @@ DICTIONARY = tuple(
     """.split()
 )
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# Header lines such as "Proc-Type:" hold single hyphens. A key that was cut off ends with its last line of base 64.
+_WHOLE_KEY = rf"(?:[^-]++|-(?!-))++-----END {_KEY_LABEL}"
+_CUT_KEY = r"(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{20,}+)++"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_KEY})"
 _QUOTED_VALUE = r"""(?<=["'])(?<=[=:] ?.)[^\s"']{6,}+(?=["'])"""
 _BARE_VALUE = r"""(?<=[=:] ?)(?![/=])[^\s"',;&@<>(){}\[\]]{6,}(?<![.!?])"""
 _LONG_TOKEN = r"(?=[\w+/-]{16})(?=[\w+/-]{20}|[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{16,}+){0,2}(?:={1,2}(?![\w\"']))?"
