@@ -32,6 +32,7 @@ def read_warc(
     path: str,
     where: Column | str = "true",
     payloads: bool = True,
+    decode_http: bool = False,
     header_columns: Mapping[str, str] | None = None,
     partition_bytes: int = 128 * 2**20,
     split_files: bool = True,
@@ -40,7 +41,8 @@ def read_warc(
 
     Conditions of ``where`` on header columns are tested before a payload is read. ``header_columns`` adds such columns,
     as in ``{"truncated": "WARC-Truncated"}``; a missing header is null. An empty folder gives no rows, and a damaged
-    archive fails the job with its name.
+    archive fails the job with its name. HTTP bodies are as they were sent, or with ``decode_http`` as
+    ``http_bodies.decoded_body`` gives them.
 
     A file that would keep one task busy long after the others is read in ranges of ``partition_bytes``. Should a range
     end inside an archive that the file holds as a payload, the job fails and needs ``split_files=False``.
@@ -50,6 +52,7 @@ def read_warc(
         raise ValueError(f"records already have the columns {', '.join(sorted(taken))}")
     options = {
         "payloads": payloads,
+        "decodeHttp": decode_http,
         "headerColumns": json.dumps(header_columns),
         "partitionBytes": partition_bytes,
         "minPartitions": 2 * spark.sparkContext.defaultParallelism,
@@ -111,11 +114,11 @@ def read_pages(spark: SparkSession, path: str, content: Callable[[Column], Colum
     """Every archived page: ``page_id`` (as text), ``url``, ``record_type``, ``refers_to`` and ``content``.
 
     A revisit gets the page id and the content of its response, or nulls if the archives lack that. ``content`` turns a
-    payload into what is wanted of it, before anything is stored. Only responses that are revisited are shuffled, as
-    long as their ids fit a broadcast.
+    decoded payload into what is wanted of it, before anything is stored. Only responses that are revisited are
+    shuffled, as long as their ids fit a broadcast.
     """
     page = [F.col("headers")[PAGE_ID_HEADER.lower()].alias("page_id"), F.col("target_uri").alias("url"), "record_type"]
-    responses = read_warc(spark, path, "record_type = 'response'")
+    responses = read_warc(spark, path, "record_type = 'response'", decode_http=True)
     responses = stored(responses.select(*page, "record_id", content(F.col("payload")).alias("content")))
     revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
     revisits = stored(revisits.select(*page, F.col("refers_to").alias("record_id")))

@@ -6,6 +6,7 @@ anywhere that PyArrow reaches. Use it through ``warc.py``.
 
 =================== =========================================================================================
 ``payloads``        ``false`` reads headers alone, and leaves ``http_head`` and ``payload`` null
+``decodeHttp``      ``true`` undoes the chunking and compression of the HTTP bodies that are read
 ``partitionBytes``  the most bytes of small files that one task reads; a larger file has a task to itself
 ``minPartitions``   makes partitions smaller until there are about so many, if there are enough files
 ``splitFiles``      unless ``false``, a file larger than both ``partitionBytes`` and one in ``minPartitions`` of
@@ -32,6 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridtally.filesystems import open_location
+from gridtally.llm.http_bodies import decoded_body
 from gridtally.llm.warc_format import compressed_record, read_records, records_between, split_http
 
 # The standard headers that have a column of their own. All headers are also in the map ``headers``.
@@ -82,6 +84,7 @@ class WarcSource(api.DataSource):
             int(self.options.get("minPartitions", 1)),
             self.options.get("splitFiles", "true").lower() == "true",
             HEADER_COLUMNS | self._header_columns(),
+            self.options.get("decodeHttp", "false").lower() == "true",
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
@@ -111,6 +114,7 @@ class WarcReader(api.DataSourceReader):
     min_partitions: int
     split_files: bool = True
     header_columns: Mapping[str, str] = field(default_factory=HEADER_COLUMNS.copy)
+    decode_http: bool = False
     filters: Sequence[api.Filter] = ()
 
     def pushFilters(self, filters: list[api.Filter]) -> list[api.Filter]:
@@ -161,6 +165,8 @@ class WarcReader(api.DataSourceReader):
                 for headers, block in read_records(records, self._is_wanted, self.with_payloads):
                     is_http = block is not None and headers.get("content-type", "").startswith("application/http")
                     http_head, payload = split_http(block) if is_http else (None, block)
+                    if is_http and self.decode_http:
+                        payload = decoded_body(http_head, payload)
                     content = {"headers": headers, "http_head": http_head, "payload": payload, "file": part.path}
                     yield self._header_values(headers) | content
             except ValueError as error:

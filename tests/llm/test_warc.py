@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridtally.llm.http_bodies import MAX_INFLATED_BYTES, decoded_body
 from gridtally.llm.queries import archived_pages
 from gridtally.llm.warc import read_pages, read_warc, write_pages
 from gridtally.llm.warc_format import compressed_record, read_records, records_between
@@ -41,6 +43,10 @@ def blocks_between(data, start, end):
     return [block for _, block in read_records(records, lambda headers: True)]
 
 
+def chunked(body):
+    return b"".join(b"%x;note\r\n%s\r\n" % (len(part), part) for part in (body[:11], body[11:], b""))
+
+
 def reader_of(folder, partition_bytes=2**20):
     return WarcReader(f"file:{folder}", to_arrow_schema(StructType.fromDDL(SCHEMA)), True, partition_bytes, 1)
 
@@ -96,6 +102,31 @@ def test_a_dominant_file_is_spread_over_tasks_and_any_header_can_be_pushed_down(
         read_warc(spark, str(tmp_path), header_columns={"Payload": "WARC-Truncated"})
 
 
+def test_http_codings_are_undone_and_a_body_that_does_not_fit_them_is_kept():
+    page = prose(3, 50).encode()
+    for head, body in [
+        ("Transfer-Encoding: chunked", chunked(page)),
+        ("transfer-encoding: GZIP, chunked", chunked(gzip.compress(page))),
+        ("Content-Encoding: deflate", zlib.compress(page)),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-15)),
+    ]:
+        assert decoded_body(f"HTTP/1.1 200 OK\r\n{head}\r\nServer: x", body) == page
+
+    bomb, cut_off = gzip.compress(bytes(MAX_INFLATED_BYTES + 1), 1), [chunked(page)[:40], gzip.compress(page)[:40]]
+    for body in [page, b"", b"f" * 30 + b"\r\nx", bomb, *cut_off]:
+        assert decoded_body("Transfer-Encoding: chunked\r\nContent-Encoding: br, gzip", body) == body
+
+
+def test_pages_of_another_crawler_are_decoded_and_a_lost_original_gives_nulls(spark, tmp_path):
+    page, head = b"<p>some page</p>", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
+    response = {"WARC-Type": "response", "WARC-Record-ID": "a", "Content-Type": "application/http"}
+    records = [compressed_record(response, head + chunked(gzip.compress(page)))] * 2
+    records += [compressed_record({"WARC-Type": "revisit", "WARC-Refers-To": other}, b"") for other in "ab"]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    pages = Counter((row.record_type, row.content) for row in read_pages(spark, str(tmp_path)).collect())
+    assert pages == {("response", page): 2, ("revisit", page): 1, ("revisit", None): 1}
+
+
 def test_folded_and_repeated_headers_are_joined():
     record = b"WARC/1.0\r\nWARC-Type: a\r\n  b\r\nwarc-type: c\r\nCONTENT-LENGTH: 1\r\n\r\nx\r\n\r\n"
     assert blocks_in(record) == {"a b, c": b"x"}
