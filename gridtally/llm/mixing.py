@@ -1,24 +1,28 @@
 """Samples a corpus so that its tokens meet target shares by source, language and topic at once.
 
-Tokens are summed per combination of classes, and iterative proportional fitting (Deming and Stephan, 1940) rakes one
-factor per class until every marginal is met. A document is then drawn with the product of its classes' factors. No
-document is repeated, so that product is capped at 1, and the raking allows for the cap.
+Tokens are summed per *cell*, a combination of classes, and iterative proportional fitting rakes one factor per class
+until every marginal is met. A document is then drawn with the product of its classes' factors. No document is repeated,
+so that product is capped at 1, and the raking allows for the cap.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import mul, or_
+from operator import or_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.arrays import evaluated_once
-from gridtally.llm.frames import column
-from gridtally.llm.scratch import scratch_tables
+from gridtally.llm import raking
+from gridtally.llm.frames import unpack_row, whole_row
+from gridtally.llm.raking import Convergence
+from gridtally.llm.scratch import Store, scratch_tables, stored
 from gridtally.llm.words import WORD_PATTERN
 
 # Lower-case phrases that mark a topic, for corpora without a topic column. The first topic that matches wins.
@@ -29,9 +33,6 @@ TOPIC_KEYWORDS = {
 }
 GENERAL_TOPIC = "general"
 
-_MAX_SWEEPS = 1000
-_TOLERANCE = 1e-9
-_FACTOR_LIMIT = 1e30
 _DRAW_BITS = 53
 
 
@@ -39,96 +40,87 @@ _DRAW_BITS = 53
 class Marginal:
     """One way to divide the corpus, and the shares of tokens wanted for its ``classes``. Null is a class.
 
-    Either ``weights`` gives them, and classes that it does not name share ``other_weight``. Or else they follow the
-    classes' tokens to the power ``exponent``, which below 1 favours small classes; then the ``largest`` classes get a
-    target each and the rest one between them. Both bound the table that is raked, whatever the corpus holds.
+    Either ``weights`` gives them, and classes that it does not name share ``other_weight``. Or else every class's share
+    follows its tokens to the power ``exponent``, which below 1 favours small classes.
     """
 
     classes: Column
     weights: Mapping[str | None, float] | None = None
     other_weight: float = 0.0
     exponent: float = 1.0
-    largest: int = 100
+
+    def __post_init__(self) -> None:
+        if not all(0 <= weight < math.inf for weight in self.listed_weights()):
+            raise ValueError("weights must be finite and not negative")
+
+    def class_id(self) -> Column:
+        """A number for a document's class: its place in ``listed_weights``, or without those a hash of its name."""
+        name = F.coalesce(F.concat(F.lit("="), self.classes.cast("string")), F.lit(""))
+        if self.weights is None:
+            return F.xxhash64(name)
+        named = ["" if value is None else f"={value}" for value in self.weights]
+        return F.array_position(F.lit(named).cast("array<string>"), name).cast("int")
+
+    def listed_weights(self) -> list[float]:
+        """The weight of the unnamed classes followed by those of the named ones, or none if shares follow sizes."""
+        return [] if self.weights is None else [*map(float, [self.other_weight, *self.weights.values()])]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Each document's ``probability``, and the largest gap between an expected share and its target."""
+    """Documents (``row``) with their ``probability``, and the largest gap between an expected share and its target."""
 
-    probability: Column
+    documents: DataFrame
     error: float
 
-    def is_drawn(self, id_column: str = "doc_id", seed: int = 0) -> Column:
-        """A repeatable draw by id: rows with the same id, or without one, share their random number."""
-        draw = F.shiftrightunsigned(F.xxhash64(column(id_column), F.lit(seed)), 64 - _DRAW_BITS) / 2**_DRAW_BITS
-        return draw < self.probability
+    def draws(self, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+        """Every document with its ``probability`` and whether it is ``drawn``.
+
+        The draw is repeatable and goes by id: rows with the same id, or without one, share their random number.
+        """
+        results = {"probability": F.col("probability"), "drawn": _is_drawn(id_column, seed)}
+        return unpack_row(self.documents, results)
 
+    def sample(self, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+        """The documents that ``draws`` marks as drawn, unchanged."""
+        return unpack_row(self.documents.where(_is_drawn(id_column, seed)))
 
-def calibrate_mixture(documents: DataFrame, tokens: Column, marginals: Sequence[Marginal], keep: float) -> Mixture:
+
+def calibrate_mixture(
+    documents: DataFrame,
+    tokens: Column,
+    marginals: Sequence[Marginal],
+    keep: float,
+    until: Convergence = Convergence(),
+    cells_in_memory: int = 200_000,
+) -> Mixture:
     """The probabilities under which a sample has ``keep`` of all ``tokens`` and meets every marginal.
 
     A class with too few tokens gives all it has, and the others make up for it in proportion. Where marginals
-    contradict each other, the first prevails and ``Mixture.error`` says so. A null token count is 0. Documents without
-    tokens are drawn like the others of their classes; if no document has any, all are drawn that no zero weight rules
-    out. Repeated rows count each time, and equally large classes are taken in the order of their names.
+    contradict each other, the first prevails and ``Mixture.error`` says so. A token count that is null, negative or not
+    finite is 0. Documents without tokens are drawn like the others of their classes; if no document has any, all are
+    drawn that no zero weight rules out. Repeated rows count each time, and an empty table gives an empty mixture.
+
+    Every class has its own target, however many there are. Up to ``cells_in_memory`` cells are raked in memory and
+    broadcast, so that no document is shuffled. More are raked by Spark, to the same result.
     """
     if not 0 < keep <= 1 or not marginals:
         raise ValueError("give at least one marginal, and keep more than 0 and at most 1")
-    names = [f"class_{index}" for index in range(len(marginals))]
-    keys = [_key(marginal.classes).alias(name) for marginal, name in zip(marginals, names)]
+    axes = {f"class_{index}": marginal for index, marginal in enumerate(marginals)}
+    ids = [marginal.class_id().alias(name) for name, marginal in axes.items()]
+    size = evaluated_once(tokens.cast("double"), lambda size: F.when((size > 0) & (size < math.inf), size).otherwise(0))
+    cells = documents.groupBy(*ids).agg(F.sum(size).alias("tokens"), F.count("*").alias("documents"))
+    classified = documents.select(whole_row(), *ids)
+
     with scratch_tables(documents.sparkSession) as store:
-        cells = documents.select(*keys, F.coalesce(tokens, F.lit(0)).cast("double").alias("tokens"))
-        cells = store(cells.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
-        named = [_named_keys(cells, name, marginal) for name, marginal in zip(names, marginals)]
-        numbers = [_class_number(F.col(name), own).alias(name) for name, own in zip(names, named)]
-        table = cells.groupBy(*numbers).agg(F.sum("tokens").alias("tokens")).toArrow()
-
-    table = table.sort_by([(name, "ascending") for name in names])
-    sizes, classes = table["tokens"].to_numpy(), [table[name].to_numpy() for name in names]
-    available = [np.bincount(own, sizes, len(keys) + 1) for own, keys in zip(classes, named)]
-    weights = [_weights(marginal, own) for marginal, own in zip(marginals, available)]
-    budget = min(keep * sizes.sum(), *(own[wanted > 0].sum() for own, wanted in zip(available, weights)))
-    factors, error = rake(sizes, classes, [fill_targets(*pair, budget) for pair in zip(weights, available)])
-
-    own_factors = [
-        F.lit(np.where(wanted > 0, factor, 0.0).tolist())[_class_number(_key(marginal.classes), own)]
-        for marginal, own, factor, wanted in zip(marginals, named, factors, weights)
-    ]
-    return Mixture(F.least(reduce(mul, own_factors), F.lit(1.0)), error)
-
-
-def rake(
-    sizes: np.ndarray, classes: Sequence[np.ndarray], targets: Sequence[np.ndarray]
-) -> tuple[list[np.ndarray], float]:
-    """Factors per class under which cells of these ``sizes`` and ``classes`` sum to the targets, and the gap left."""
-    factors = [np.ones(len(target)) for target in targets]
-
-    def expected(axis: int) -> np.ndarray:
-        probability = np.minimum(reduce(mul, (factor[own] for factor, own in zip(factors, classes))), 1)
-        return np.bincount(classes[axis], sizes * probability, len(targets[axis]))
-
-    for _ in range(_MAX_SWEEPS):
-        for axis, target in reversed(list(enumerate(targets))):
-            reached = expected(axis)
-            step = np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
-            factors[axis] = factors[axis] * step
-        gap = max(np.abs(expected(axis) - target).max() for axis, target in enumerate(targets))
-        error = gap / (targets[0].sum() or 1)
-        # Factors that run away mean that the targets cannot all be met.
-        if error < _TOLERANCE or max(factor.max() for factor in factors) > _FACTOR_LIMIT:
-            break
-    return factors, float(error)
-
-
-def fill_targets(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Share out ``budget`` in proportion to ``weights``, giving no class more than it has ``available``."""
-    is_full = np.zeros(len(weights), bool)
-    while True:
-        rate = (budget - available[is_full].sum()) / (weights[~is_full].sum() or 1)
-        targets = np.where(is_full, available, weights * rate)
-        if not (is_over := targets > available).any():
-            return targets
-        is_full |= is_over
+        cells = store(cells)
+        if not (count := cells.count()):
+            return Mixture(classified.withColumn("probability", F.lit(1.0)), 0.0)
+        if count <= cells_in_memory:
+            cells, error = _rake_in_memory(cells, axes, keep, until)
+            return Mixture(classified.join(F.broadcast(cells), list(axes), "left"), error)
+        cells, error = _rake_in_spark(cells, axes, keep, until, store)
+        return Mixture(_join_many_cells(classified, stored(cells), list(axes), cells_in_memory), error)
 
 
 def word_count(text: Column) -> Column:
@@ -146,27 +138,49 @@ def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]] = TOPIC_KE
     return evaluated_once(F.lower(text), first_match)
 
 
-def _key(classes: Column) -> Column:
-    """A class as text that is never null: empty for null, and otherwise the value after an equals sign."""
-    return F.coalesce(F.concat(F.lit("="), classes.cast("string")), F.lit(""))
-
-
-def _named_keys(cells: DataFrame, name: str, marginal: Marginal) -> list[str]:
-    if marginal.weights is not None:
-        return ["" if value is None else f"={value}" for value in marginal.weights]
-    sizes = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    return [row[name] for row in sizes.orderBy(F.desc("tokens"), name).take(marginal.largest)]
-
-
-def _class_number(key: Column, named: list[str]) -> Column:
-    """Named classes count from 1, and all others are class 0."""
-    return F.array_position(F.lit(named).cast("array<string>"), key).cast("int")
-
-
-def _weights(marginal: Marginal, available: np.ndarray) -> np.ndarray:
-    if marginal.weights is None:
-        return np.where(available > 0, available, 1.0) ** marginal.exponent
-    weights = np.array([marginal.other_weight, *marginal.weights.values()], float)
-    if not (np.isfinite(weights) & (weights >= 0)).all():
-        raise ValueError("weights must be finite and not negative")
-    return weights
+def _rake_in_memory(
+    cells: DataFrame, axes: Mapping[str, Marginal], keep: float, until: Convergence
+) -> tuple[DataFrame, float]:
+    table = cells.toArrow().sort_by([(name, "ascending") for name in axes])
+    sizes, classes, available, weights = table["tokens"].to_numpy(), [], [], []
+    for name, marginal in axes.items():
+        ids, own = np.unique(table[name].to_numpy(), return_inverse=True)
+        held, listed = np.bincount(own, sizes), marginal.listed_weights()
+        classes.append(own)
+        available.append(held)
+        weights.append(np.take(listed, ids) if listed else np.where(held > 0, held, 1.0) ** marginal.exponent)
+
+    budget = min(keep * sizes.sum(), *(held[wanted > 0].sum() for held, wanted in zip(available, weights)))
+    targets = [raking.fill_targets(wanted, held, budget) for wanted, held in zip(weights, available)]
+    factors, error = raking.rake(sizes, classes, targets, until)
+    probability = raking.probabilities([factor * (wanted > 0) for factor, wanted in zip(factors, weights)], classes)
+    return cells.sparkSession.createDataFrame(table.append_column("probability", pa.array(probability))), error
+
+
+def _rake_in_spark(
+    cells: DataFrame, axes: Mapping[str, Marginal], keep: float, until: Convergence, store: Store
+) -> tuple[DataFrame, float]:
+    held, is_wanted, classes = F.col("available"), F.col("weight") > 0, {}
+    for name, marginal in axes.items():
+        listed = marginal.listed_weights()
+        weight = F.lit(listed)[F.col(name)] if listed else F.when(held > 0, held).otherwise(1.0) ** marginal.exponent
+        classes[name] = store(cells.groupBy(name).agg(F.sum("tokens").alias("available")).withColumn("weight", weight))
+
+    limit = F.least(keep * F.sum(held), F.sum(F.when(is_wanted, held).otherwise(0.0)))
+    budget = min(own.agg(limit).first()[0] for own in classes.values())
+    targets = {name: raking.with_targets(own, budget) for name, own in classes.items()}
+    factors, error = raking.rake_tables(cells, targets, budget, until, store)
+    factor = F.when(is_wanted, F.col("factor")).otherwise(0.0)
+    return raking.with_probability(cells, [own.withColumn("factor", factor) for own in factors.values()]), error
+
+
+def _join_many_cells(documents: DataFrame, cells: DataFrame, keys: list[str], broadcast_cells: int) -> DataFrame:
+    """Broadcast the fullest cells, so that only documents of small cells are shuffled and none of their keys is hot."""
+    fullest = F.broadcast(stored(cells.orderBy(F.desc("documents"), *keys).limit(broadcast_cells)))
+    others = documents.join(fullest, keys, "left_anti").join(cells.hint("merge"), keys)
+    return documents.join(fullest, keys).unionByName(others)
+
+
+def _is_drawn(id_column: str, seed: int) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(F.col("row")[id_column], F.lit(seed)), 64 - _DRAW_BITS) / 2**_DRAW_BITS
+    return draw < F.col("probability")

@@ -75,8 +75,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's classes, its probability under ``tempered_mixture``, and whether it is drawn."""
     measures = [keyword_topic(F.col("text")).alias("topic"), word_count(F.col("text")).alias("words")]
     documents = stored(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "lang", *measures))
-    mixture = tempered_mixture(documents, F.col("words"), F.col("topic"))
-    return documents.withColumns({"probability": mixture.probability, "drawn": mixture.is_drawn()})
+    return tempered_mixture(documents, F.col("words"), F.col("topic")).draws()
 
 
 def tempered_mixture(documents: DataFrame, tokens: Column, topic: Column) -> Mixture:

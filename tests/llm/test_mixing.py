@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -5,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.llm.mixing import Marginal, calibrate_mixture, fill_targets, keyword_topic, rake, word_count
+from gridtally.llm.mixing import Marginal, calibrate_mixture, keyword_topic, word_count
 from gridtally.llm.queries import MIX_EXPONENT, MIX_SHARE, source_mixture
+from gridtally.llm.raking import Convergence, fill_targets, probabilities, rake
 from tests.llm.support import table
 
 SCHEMA = "doc_id long, source string, lang string, topic string, tokens long"
@@ -36,6 +38,17 @@ def test_contradictory_margins_are_reported_and_the_first_prevails():
     assert [*(sizes * factors[0] * factors[1]), error] == pytest.approx([80, 20, 0.3])
 
 
+def test_the_first_marginal_prevails_exactly_where_cells_are_capped():
+    draw = np.random.default_rng(0)
+    sizes = np.ceil(draw.lognormal(5, 1.5, 6000))
+    classes = [np.arange(6000) % 1500, draw.choice(3, 6000, p=[0.9, 0.07, 0.03])]
+    available = [np.bincount(own, sizes) for own in classes]
+    targets = [fill_targets(held**0.5, held, 0.6 * sizes.sum()) for held in available]
+    factors, error = rake(sizes, classes, targets)
+    assert error > 0.001
+    assert np.bincount(classes[0], sizes * probabilities(factors, classes)) == pytest.approx(targets[0])
+
+
 def test_a_scarce_class_gives_all_it_has():
     assert fill_targets(np.array([2.0, 1, 1, 0]), np.array([10.0, 40, 500, 9]), 100).tolist() == [10, 40, 50, 0]
 
@@ -56,7 +69,7 @@ def test_the_sample_meets_three_marginals_with_a_hot_source_and_nulls(spark):
     documents = table(spark, rows, SCHEMA)
     marginals = [Marginal(F.col(axis), weights) for axis, weights in wanted.items()]
     mixture = calibrate_mixture(documents, F.col("tokens"), marginals, keep=0.4)
-    judged = documents.fillna(0).withColumns({"probability": mixture.probability, "drawn": mixture.is_drawn()})
+    judged = mixture.draws().fillna(0)
     result = judged.collect()
 
     assert mixture.error < 1e-6
@@ -69,18 +82,58 @@ def test_the_sample_meets_three_marginals_with_a_hot_source_and_nulls(spark):
     assert judged.repartition(7).where("drawn").count() == sum(row.drawn for row in result)
 
 
-def test_classes_beyond_the_largest_share_one_target(spark):
-    rows = [(0, "big", None, None, 900), *[(1, f"small{key}", None, None, 10) for key in range(10)]]
-    documents = table(spark, rows, SCHEMA)
-    mixture = calibrate_mixture(documents, F.col("tokens"), [Marginal(F.col("source"), exponent=0, largest=1)], 0.1)
-    assert dict(documents.select("doc_id", mixture.probability).collect()) == pytest.approx({0: 50 / 900, 1: 0.5})
+@pytest.mark.parametrize("cells_in_memory", [1000, 3], ids=["in memory", "in Spark"])
+def test_each_of_many_sources_has_its_own_target(spark, cells_in_memory):
+    sizes = {key: (key + 1) ** 2 for key in range(500)}
+    documents = table(spark, [(key, f"site{key}", None, None, size) for key, size in sizes.items()], SCHEMA)
+    marginals = [Marginal(F.col("source"), exponent=0.5)]
+    mixture = calibrate_mixture(documents, F.col("tokens"), marginals, 0.001, cells_in_memory=cells_in_memory)
+    expected = {row.doc_id: row.tokens * row.probability for row in mixture.draws().collect()}
+    rate = 0.001 * sum(sizes.values()) / sum(map(math.sqrt, sizes.values()))
+    assert expected == pytest.approx({key: rate * math.sqrt(size) for key, size in sizes.items()})
+
+
+def test_spark_rakes_as_memory_does(spark):
+    draw = random.Random(1)
+    rows = [
+        (key, source, draw.choice(["en", "en", "fr", "xx", None]), None, draw.choice([None, 0, 50, 100, 2000]))
+        for key in [*range(600), 7, None, None]
+        for source in draw.choices(["web", None, f"rare{draw.randrange(150)}"], [4, 1, 5])
+    ]
+    documents = table(spark, rows + rows[:5], SCHEMA)
+    marginals = [Marginal(F.col("source"), exponent=0.7), Marginal(F.col("lang"), {"en": 2, "fr": 2, None: 1})]
+    in_memory, in_spark = (
+        calibrate_mixture(documents, F.col("tokens"), marginals, 0.4, Convergence(max_sweeps=3), cells)
+        for cells in (1000, 2)
+    )
+    one, other = (mixture.draws().sort(documents.columns[:5]).collect() for mixture in (in_memory, in_spark))
+    assert [row[:-2] for row in other] == [row[:-2] for row in one] and len(one) == len(rows) + 5
+    assert [row.probability for row in other] == pytest.approx([row.probability for row in one])
+    assert {0, 1} < {row.probability for row in other}
+    assert in_spark.error == pytest.approx(in_memory.error)
+    assert in_spark.sample().dtypes == documents.dtypes
+
+
+def test_a_class_that_has_to_give_everything_does_so_within_a_few_sweeps():
+    sizes, classes = np.array([990.0, 10, 5000, 5000]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
+    targets = [np.array([1000.0, 2000]), np.array([2900.0, 100])]
+    factors, error = rake(sizes, classes, targets, Convergence(max_sweeps=10))
+    assert probabilities(factors, classes) == pytest.approx([1, 1, 0.382, 0.018], abs=1e-6)
+    assert error < 1e-6
+
+
+def test_senseless_token_counts_are_zero(spark):
+    rows = [("a", 300.0), ("b", 100.0), ("a", -500.0), ("a", math.nan), ("b", math.inf), ("b", None)]
+    documents = table(spark, rows, "source string, tokens double").withColumn("doc_id", F.lit(1))
+    mixture = calibrate_mixture(documents, F.col("tokens"), [Marginal(F.col("source"), exponent=0)], 0.3)
+    assert dict(mixture.draws().select("source", "probability").collect()) == pytest.approx({"a": 0.2, "b": 0.6})
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)] * 2], ids=["no rows", "no tokens"])
 def test_without_tokens_every_row_is_drawn(spark, rows):
     documents = table(spark, rows, SCHEMA)
     mixture = calibrate_mixture(documents, F.col("tokens"), [Marginal(F.col("source"))], 0.5)
-    assert documents.where(mixture.is_drawn()).count() == len(rows)
+    assert mixture.sample().count() == len(rows)
 
 
 def test_topics_and_word_counts_read_whole_texts(spark):
