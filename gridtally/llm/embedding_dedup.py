@@ -3,17 +3,21 @@
 See Abbas and others, "SemDeDup" (2023). Plain cells lose the pairs that straddle a border. Of two vectors a distance
 ``d`` apart on either side of a border, one lies within ``d / 2`` of it, so each vector here also visits the cells whose
 border is that near, and no pair is lost however the centroids fall.
+
+A crowd of near copies would still cost the square of its size. Such a crowd gets one centroid, and the vectors within
+half the linking angle of it are its *core*. Any two of them link, so their links are counted and never compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.batches import offsets_of
@@ -22,11 +26,40 @@ from gridtally.llm.frames import by_batch, column, limit_batch_bytes
 from gridtally.llm.scratch import Store, scratch_tables, stored
 from gridtally.llm.tiles import each_tile, tiled
 from gridtally.llm.vectors import SEED, bounded_sample, is_sound, matrix
+from gridtally.operators.relational import sized_for_join
 
 _ITERATIONS = 10
 _SAMPLE_ROWS_PER_CELL = 8
 _ROWS_AT_ONCE = 1024
 _CELLS = pa.struct({"home": pa.int64(), "visits": pa.list_(pa.int64())})
+# Bounds on cosines are moved this far to the safe side, which is far more than rounding can make up.
+_SLACK = 1e-7
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """One cell per centroid. The core of a crowded cell is a cell of its own, numbered ``len(centroids)`` higher."""
+
+    centroids: np.ndarray
+    is_crowded: np.ndarray
+    threshold: float
+
+    def assign(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's ``home``, and its ``visits`` to all cells that it lies in or near, except to its own core."""
+        margin, parts = math.sqrt(2 - 2 * self.threshold) / 2, []
+        for start in range(0, len(vectors), _ROWS_AT_ONCE):
+            cosines = _cosines(vectors[start : start + _ROWS_AT_ONCE], self.centroids)
+            nearest, best = cosines.argmax(axis=1), cosines.max(axis=1)
+            spacing = np.sqrt(np.maximum(2 - 2 * self.centroids[nearest] @ self.centroids.T, 0))
+            is_near = best[:, None] - cosines <= margin * spacing + _SLACK
+            in_core = self.is_crowded[nearest] & (best >= _core_cosine(self.threshold))
+            home = nearest + in_core * len(self.centroids)
+            is_visited = np.hstack([is_near, is_near & self.is_crowded])
+            is_visited[in_core, home[in_core]] = False
+            offsets = offsets_of(is_visited.sum(axis=1)).astype(np.int32)
+            visits = pa.ListArray.from_arrays(offsets, np.nonzero(is_visited)[1])
+            parts.append(pa.StructArray.from_arrays([home, visits], type=_CELLS))
+        return pa.concat_arrays(parts)
 
 
 def embedding_groups(
@@ -58,8 +91,7 @@ def embedding_groups(
         copies = rows.where("key IS NOT NULL").groupBy("key", "scope", "vector")
         distinct = copies.agg(F.min("id").alias("value"), F.count("*").alias("copies"))
         distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        blocks = tiled(_in_cells(distinct, threshold, sample_rows, store), block_rows, store)
-        compared = store(blocks.mapInArrow(partial(_compare, threshold), "node long, other long, links long"))
+        compared = store(_links(distinct, _fit_cells(distinct, threshold, sample_rows, block_rows), block_rows, store))
         links = compared.where("node != other").select("node", "other")
         grouped = component_minima(distinct.drop("scope", "vector"), links, store)
         grouped = grouped.join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -74,42 +106,65 @@ def embedding_groups(
     )
 
 
-def spherical_kmeans(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Unit centroids that the rows of ``sample`` have a high cosine with. An empty cell keeps its centroid."""
+def spherical_kmeans(sample: np.ndarray, cells: int, max_cosine: float = math.inf) -> np.ndarray:
+    """Unit centroids that the rows of ``sample`` have a high cosine with. An empty cell keeps its centroid.
+
+    Of starting points with a cosine above ``max_cosine`` only the first is used, so that near copies share a cell.
+    """
     sample = _unit(sample)
     centroids = sample[np.random.default_rng(SEED).choice(len(sample), cells, replace=False)]
+    centroids = centroids[[not (centroids[:at] @ start > max_cosine).any() for at, start in enumerate(centroids)]]
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
-        for part in np.array_split(sample, math.ceil(len(sample) / _ROWS_AT_ONCE)):
-            np.add.at(sums, (part @ centroids.T).argmax(axis=1), part)
+        np.add.at(sums, _nearest(sample, centroids), sample)
         centroids = _unit(np.where(sums.any(axis=1, keepdims=True), sums, centroids))
     return centroids
 
 
-def _in_cells(distinct: DataFrame, threshold: float, sample_rows: int, store: Store) -> DataFrame:
-    """Each vector as a member of its ``home`` cell, and as a visitor to that and to the cells that it lies near."""
-    assign = partial(_assign, _centroids(distinct, sample_rows), math.sqrt(2 - 2 * threshold) / 2)
-    assigned = store(distinct.withColumn("cells", by_batch(assign, _CELLS, "vector")))
+def _links(distinct: DataFrame, cells: _Cells, block_rows: int, store: Store) -> DataFrame:
+    """Rows that each tie a ``node`` to an ``other`` of its component, and whose ``links`` add up to the node's."""
+
+    def bucket(cell: str) -> Column:
+        return F.xxhash64("scope", F.size("vector"), cell).alias("bucket")
+
+    assigned = store(distinct.withColumn("cells", by_batch(cells.assign, _CELLS, "vector")))
     stops = assigned.select("*", F.posexplode(F.array_prepend("cells.visits", F.col("cells.home"))))
-    return stops.selectExpr(
-        "xxhash64(scope, size(vector), col) AS bucket",
-        "pos = 0 AS is_member",
-        "cells.home",
-        "if(pos = 0, cells.visits, NULL) AS visits",
-        *("node", "copies", "vector"),
-    )
+    is_member = F.col("pos") == 0
+    roles = [is_member.alias("is_member"), "cells.home", F.when(is_member, F.col("cells.visits")).alias("visits")]
+    blocks = tiled(stops.select(bucket("col"), *roles, "node", "copies", "vector"), block_rows, store)
+    compared = blocks.mapInArrow(partial(_compare, cells.threshold), "node long, other long, links long")
+    if not cells.is_crowded.any():
+        return compared
+
+    in_cores = assigned.where(F.col("cells.home") >= len(cells.centroids)).withColumn("bucket", bucket("cells.home"))
+    cores = store(in_cores.groupBy("bucket").agg(F.min("node").alias("other"), F.sum("copies").alias("rows")))
+    return compared.union(in_cores.join(sized_for_join(cores), "bucket").selectExpr("node", "other", "rows - copies"))
 
 
-def _centroids(distinct: DataFrame, sample_rows: int) -> np.ndarray | None:
-    """Centroids of the vectors with the most common number of components, or None if there are no vectors."""
+def _fit_cells(distinct: DataFrame, threshold: float, sample_rows: int, block_rows: int) -> _Cells:
+    """Fitted to vectors with the most common number of components. A core that would overfill a block is a crowd."""
     scopes = distinct.groupBy("scope", F.size("vector").alias("width")).count()
     widths = scopes.groupBy("width").agg(F.sum("count").alias("rows"), F.max("count").alias("largest_scope"))
     if not (usual := widths.orderBy(F.desc("rows"), "width").first()):
-        return None
+        return _Cells(np.ones((1, 1)), np.zeros(1, bool), threshold)
     alike = distinct.where(F.size("vector") == usual.width).select("node", "vector")
-    sample = matrix(bounded_sample(alike, usual.rows, sample_rows)["vector"])
+    sample = _unit(matrix(bounded_sample(alike, usual.rows, sample_rows)["vector"]))
     cells = min(math.sqrt(usual.largest_scope) / 2, len(sample) / _SAMPLE_ROWS_PER_CELL)
-    return spherical_kmeans(sample, math.ceil(cells))
+    centroids = spherical_kmeans(sample, math.ceil(cells), threshold)
+    home = _nearest(sample, centroids)
+    in_core = np.vecdot(sample, centroids[home]) >= _core_cosine(threshold)
+    crowd = max(block_rows * len(sample) / usual.rows, _SAMPLE_ROWS_PER_CELL)
+    return _Cells(centroids, np.bincount(home, in_core, len(centroids)) > crowd, threshold)
+
+
+def _nearest(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = np.array_split(rows, math.ceil(len(rows) / _ROWS_AT_ONCE))
+    return np.concatenate([(part @ centroids.T).argmax(axis=1) for part in parts])
+
+
+def _core_cosine(threshold: float) -> float:
+    """The cosine of a little less than half the angle at which vectors link."""
+    return math.sqrt((1 + threshold) / 2) + _SLACK
 
 
 def _rescaled(rows: np.ndarray) -> np.ndarray:
@@ -132,18 +187,6 @@ def _cosines(vectors: pa.Array, centroids: np.ndarray) -> np.ndarray:
     return cosines
 
 
-def _assign(centroids: np.ndarray, margin: float, vectors: pa.Array) -> pa.Array:
-    parts = []
-    for start in range(0, len(vectors), _ROWS_AT_ONCE):
-        cosines = _cosines(vectors[start : start + _ROWS_AT_ONCE], centroids)
-        home = cosines.argmax(axis=1)
-        spacing = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
-        is_near = cosines.max(axis=1, keepdims=True) - cosines <= margin * spacing + 1e-7
-        visits = pa.ListArray.from_arrays(offsets_of(is_near.sum(axis=1)).astype(np.int32), np.nonzero(is_near)[1])
-        parts.append(pa.StructArray.from_arrays([home, visits], type=_CELLS))
-    return pa.concat_arrays(parts)
-
-
 def _compare(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each linked vector of a block, the rows that it links to there and one vector of its component."""
     for visitors, members in each_tile(batches):
