@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import operator
 import re
 from collections.abc import Callable, Iterator, Mapping
+from fractions import Fraction
 from typing import Any
+from urllib.parse import unquote
 
 from gridtally.llm.canonical_json import canonical
 
@@ -21,46 +24,101 @@ _TESTS: dict[str, tuple[str | None, Callable[[Any, Any], bool]]] = {
     "maximum": ("number", operator.le),
     "exclusiveMinimum": ("number", operator.gt),
     "exclusiveMaximum": ("number", operator.lt),
+    "multipleOf": ("number", lambda value, unit: Fraction(str(value)) % Fraction(str(unit)) == 0),
     "minLength": ("string", lambda value, least: len(value) >= least),
     "maxLength": ("string", lambda value, most: len(value) <= most),
     "pattern": ("string", lambda value, pattern: re.search(pattern, value) is not None),
     "minItems": ("array", lambda value, least: len(value) >= least),
     "maxItems": ("array", lambda value, most: len(value) <= most),
+    "uniqueItems": ("array", lambda value, wanted: not wanted or len(set(map(canonical, value))) == len(value)),
+    "minProperties": ("object", lambda value, least: len(value) >= least),
+    "maxProperties": ("object", lambda value, most: len(value) <= most),
     "required": ("object", lambda value, keys: value.keys() >= set(keys)),
 }
-_NESTING = ("properties", "additionalProperties", "items", "anyOf")
-_ANNOTATIONS = ("$schema", "title", "description", "default", "examples", "format")
-
-
-def check_schema(schema: Schema) -> None:
-    """Refuse a schema with a keyword that ``violations`` would overlook."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - {*_TESTS, *_NESTING, *_ANNOTATIONS}:
-        raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
-    single = [schema.get("additionalProperties", True), schema.get("items", True)]
-    for inner in [*single, *schema.get("properties", {}).values(), *schema.get("anyOf", ())]:
-        check_schema(inner)
-
-
-def violations(value: Any, schema: Schema, is_exempt: Callable[[Any], bool], path: str = "$") -> Iterator[str]:
-    """``path: keyword`` for each rule that ``value`` breaks. Parts for which ``is_exempt`` holds fit any type."""
-    if schema is False:
-        yield f"{path}: not allowed"
-    if isinstance(schema, bool) or is_exempt(value):
-        return
-    for keyword, (applies_to, holds) in _TESTS.items():
-        if keyword in schema and applies_to in (None, _type_name(value)) and not holds(value, schema[keyword]):
-            yield f"{path}: {keyword}"
-    if "anyOf" in schema and all(any(violations(value, option, is_exempt)) for option in schema["anyOf"]):
-        yield f"{path}: anyOf"
+# How many of each keyword's schemas a value has to fit, at least and at most.
+_CHOICES = {"anyOf": (1, math.inf), "oneOf": (1, 1), "not": (0, 0)}
+# Keywords that hold one schema, a list of schemas, and schemas by name.
+_SINGLE = ("additionalProperties", "items", "not")
+_LISTED = ("allOf", "anyOf", "oneOf", "prefixItems")
+_NAMED = ("properties", "$defs", "definitions")
+_ANNOTATIONS = "$schema $comment title description default deprecated discriminator examples format".split()
+
+
+def check_schema(root: Schema) -> None:
+    """Refuse a schema with a keyword that ``violations`` would overlook, or a ``$ref`` to no part of itself."""
+    parts = [part for part in _parts(root) if not isinstance(part, bool)]
+    for part in parts:
+        if unknown := part.keys() - {"$ref", *_TESTS, *_SINGLE, *_LISTED, *_NAMED, *_ANNOTATIONS}:
+            raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+        if "$ref" in part and _resolve(part["$ref"], root) not in (True, False, *parts):
+            raise ValueError(f"{part['$ref']} names no part of the schema")
+
+
+def violations(value: Any, root: Schema, is_exempt: Callable[[Any], bool]) -> Iterator[str]:
+    """``path: keyword`` for each rule that ``value`` breaks.
+
+    Parts for which ``is_exempt`` holds are not known yet. They fit any type, and a value that holds one is not blamed
+    for fitting too much, under ``not`` or ``oneOf``.
+    """
+
+    def broken(value: Any, schema: Schema, path: str) -> Iterator[str]:
+        if schema is False:
+            yield f"{path}: not allowed"
+        if isinstance(schema, bool) or is_exempt(value):
+            return
+        for keyword, (applies_to, holds) in _TESTS.items():
+            if keyword in schema and applies_to in (None, _type_name(value)) and not holds(value, schema[keyword]):
+                yield f"{path}: {keyword}"
+        for keyword, (least, most) in _CHOICES.items():
+            if keyword in schema:
+                options = schema[keyword] if keyword in _LISTED else [schema[keyword]]
+                fitting = sum(not any(broken(value, option, path)) for option in options)
+                if fitting < least or (fitting > most and is_known(value)):
+                    yield f"{path}: {keyword}"
+        if "$ref" in schema:
+            yield from broken(value, _resolve(schema["$ref"], root), path)
+        for inner in schema.get("allOf", ()):
+            yield from broken(value, inner, path)
+        for step, member, inner in _members(value, schema):
+            yield from broken(member, inner, path + step)
+
+    def is_known(value: Any) -> bool:
+        return not is_exempt(value) and all(is_known(member) for _, member, _ in _members(value, {}))
+
+    return broken(value, root, "$")
+
+
+def _members(value: Any, schema: Mapping[str, Any]) -> Iterator[tuple[str, Any, Schema]]:
+    """Each item or property of ``value``, between the step of the path that leads to it and its schema."""
     if isinstance(value, list):
+        leading = schema.get("prefixItems", ())
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), is_exempt, f"{path}[{index}]")
+            yield f"[{index}]", item, leading[index] if index < len(leading) else schema.get("items", True)
     elif isinstance(value, dict):
         for key in sorted(value):
-            inner = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
-            yield from violations(value[key], inner, is_exempt, f"{path}.{key}")
+            yield f".{key}", value[key], schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
+
+
+def _parts(schema: Schema) -> Iterator[Schema]:
+    """The schema and all that are nested in it."""
+    yield schema
+    if not isinstance(schema, bool):
+        nested = [schema[keyword] for keyword in _SINGLE if keyword in schema]
+        nested += [inner for keyword in _LISTED for inner in schema.get(keyword, ())]
+        nested += [inner for keyword in _NAMED for inner in schema.get(keyword, {}).values()]
+        for inner in nested:
+            yield from _parts(inner)
+
+
+def _resolve(reference: str, root: Schema) -> Any:
+    """What a JSON pointer such as ``#/$defs/Point`` names within ``root``, or None."""
+    document, *steps = unquote(reference).split("/")
+    found = root if document == "#" else None
+    for step in steps:
+        if isinstance(found, list):
+            found = {str(index): item for index, item in enumerate(found)}
+        found = found.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(found, Mapping) else None
+    return found
 
 
 def _type_name(value: Any) -> str:

@@ -22,6 +22,10 @@ ADD = {
     "required": ["x"],
     "additionalProperties": False,
 }
+TREE = {
+    "$defs": {"Node": {"properties": {"below": {"items": {"$ref": "#/$defs/Node"}}}, "required": ["below"]}},
+    "$ref": "#/$defs/Node",
+}
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-1e15, 1e15) | st.text()
 
 
@@ -66,9 +70,35 @@ def test_arguments_are_checked_against_their_schema(arguments, broken):
     assert list(violations(arguments, ADD, lambda _: False)) == broken
 
 
+@pytest.mark.parametrize(
+    ("schema", "good", "bad", "broken"),
+    [
+        (TREE, {"below": [{"below": []}]}, {"below": [{"below": [{}]}]}, ["$.below[0].below[0]: required"]),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, 2.5, 3, ["$: oneOf"]),
+        ({"allOf": [{"minimum": 1}, {"maximum": 2}]}, 2, 3, ["$: maximum"]),
+        ({"not": {"items": {"type": "string"}}}, [1], ["a"], ["$: not"]),
+        ({"not": {"items": {"type": "string"}}}, ["not known yet"], [], ["$: not"]),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], [1, 2], ["$[0]: type", "$[1]: not allowed"]),
+        ({"uniqueItems": True}, [1, True, "1"], [{"a": 1}, {"a": 1.0}], ["$: uniqueItems"]),
+        ({"multipleOf": 0.01}, 0.07, 0.075, ["$: multipleOf"]),
+        ({"minProperties": 1, "maxProperties": 1}, {"a": 1}, {}, ["$: minProperties"]),
+    ],
+)
+def test_references_and_combined_schemas_are_followed(schema, good, bad, broken):
+    check_schema(schema)
+    found = [list(violations(value, schema, lambda part: part == "not known yet")) for value in (good, bad)]
+    assert found == [[], broken]
+
+
 def test_a_keyword_that_is_not_checked_is_refused():
-    with pytest.raises(ValueError, match="uniqueItems"):
-        check_schema({"properties": {"tags": {"uniqueItems": True}}})
+    with pytest.raises(ValueError, match="contains"):
+        check_schema({"$defs": {"Tagged": {"properties": {"tags": {"contains": True}}}}})
+
+
+@pytest.mark.parametrize("reference", ["#/$defs/Leaf", "other.json#/$defs/Node", "#/$defs/Node/required"])
+def test_a_reference_to_no_schema_is_refused(reference):
+    with pytest.raises(ValueError, match="names no part"):
+        check_schema(TREE | {"$ref": reference})
 
 
 def test_the_order_is_stable_and_leaves_out_what_waits_for_a_cycle():
