@@ -16,7 +16,10 @@ from gridtally.llm.secret_scan import DICTIONARY, KEY_PREFIXES
 _HEX = digits + "abcdef"
 _BASE62 = ascii_letters + digits
 # What stands before and after a value; the name of the value takes the place of %s.
-_ASSIGNMENTS = (('%s = "', '"'), ("%s=", "\n"), ("%s: ", "\n"), ('"%s": "', '",'), ("%s = '", "';"), ("?%s=", "&"))
+_ASSIGNMENTS = (
+    *(('%s = "', '"'), ("%s=", "\n"), ("%s: ", "\n"), ('"%s": "', '",'), ("%s = '", "';"), ("?%s=", "&")),
+    *(("'%s' => '", "',"), ("<%s>", "</")),
+)
 _MENTIONS = (("%s ", " "), ("%s is ", ". "))
 _PROSE = (("", " "), ("\n", ", "), ("(", ") "), ("| ", " | "))
 _ADDRESSES = (("postgres://admin:", "@db.invalid/main"), ("https://deploy:", "@git.invalid/app"))
@@ -47,6 +50,7 @@ def starter_findings(spark: SparkSession, findings: int = 8000, seed: int = 0) -
         f"upper({draw.joined(DICTIONARY, 2, 4, '_')})",
         f"{draw.joined([word.title() for word in DICTIONARY], 2, 5)} || {draw.text(digits, 1, 2)}",
         f"{draw.word(('', '', '', *KEY_PREFIXES[3:6]))} || repeat({draw.word('xX0*')}, {draw.number(6, 40)})",
+        f"{draw.word(KEY_PREFIXES)} || {draw.joined(DICTIONARY, 3, 5, '_')}",
         long_word,
         f"initcap({draw.joined(_SYLLABLES, 2, 4)})",
     ]

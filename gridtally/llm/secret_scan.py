@@ -21,11 +21,18 @@ PLACEHOLDER = "<SECRET>"
 CONTEXT_CHARACTERS = 48
 
 # How the keys of well-known services begin, and web tokens and private keys.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-")
+KEY_PREFIXES = tuple(
+    "AKIA ASIA AIza ghp_ gho_ ghs_ ghu_ github_pat_ glpat- hf_ npm_ pypi- rk_live_ sk- sk_live_ xoxb- xoxp-".split()
+)
 OTHER_PREFIXES = ("eyJ", "-----BEGIN")
 # Words that announce a credential, and words that announce a harmless random string.
-SECRET_WORDS = ("auth", "bearer", "credential", "key", "pass", "pwd", "secret", "token")
-HARMLESS_WORDS = ("build", "checksum", "commit", "digest", "etag", "hash", "id", "integrity", "md5", "public", "sha")
+SECRET_WORDS = tuple(
+    """
+    accesskey apikey auth authorization bearer credential key pass passphrase passwd password privatekey pwd secret
+    secretkey token
+    """.split()
+)
+HARMLESS_WORDS = tuple("build checksum commit digest etag hash id integrity md5 public sha uuid".split())
 # Parts of paths where credentials tend to be real, and where they tend to be made up.
 CONFIG_PATHS = ("conf", "deploy", ".env", "prod", "secret", "settings")
 SAMPLE_PATHS = ("doc", "example", "fixture", "lock", "readme", "test")
@@ -49,11 +56,15 @@ _KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _WHOLE_KEY = rf"(?:[^-]++|-(?!-))++-----END {_KEY_LABEL}"
 _CUT_KEY = r"(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{20,}+)++"
 _PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_KEY})"
-_QUOTED_VALUE = r"""(?<=["'])(?<=[=:] ?.)[^\s"']{6,}+(?=["'])"""
-_BARE_VALUE = r"""(?<=[=:] ?)(?![/=])[^\s"',;&@<>(){}\[\]]{6,}(?<![.!?])"""
+_QUOTED_VALUE = r"""(?<=["'])(?<=(?:[=:]|=>)[ \t]{0,16}.)[^\s"']{6,}+(?=["'])"""
+_TAGGED_VALUE = r"(?<=\w>)[^\s<>]{6,}+(?=</)"
+_BARE_VALUE = r"""(?<=[=:][ \t]?)(?![/=])[^\s"',;&@<>(){}\[\]]{6,}(?<![.!?])"""
 _LONG_TOKEN = r"(?=[\w+/-]{16})(?=[\w+/-]{20}|[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{16,}+){0,2}(?:={1,2}(?![\w\"']))?"
-CANDIDATE_PATTERN = rf"(?<![\w+/-])(?=\S{{6}})(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_BARE_VALUE}|{_LONG_TOKEN})"
+_SHAPES = (_PRIVATE_KEY, _QUOTED_VALUE, _TAGGED_VALUE, _BARE_VALUE, _LONG_TOKEN)
+CANDIDATE_PATTERN = rf"(?<![\w+/-])(?=\S{{6}})(?:{'|'.join(_SHAPES)})"
 
+# Words up to this length are also the ends of unrelated ones, as "key" is of "monkey".
+_SHORT_WORD = 4
 _FRAGMENT = 4
 _FRAGMENTS = sorted({word[at : at + _FRAGMENT] for word in DICTIONARY for at in range(len(word) - _FRAGMENT + 1)})
 
@@ -147,14 +158,14 @@ def _with_contexts(values: Column, gaps: Column) -> Column:
 
 
 def _features(value: Column, before: Column, after: Column, path: Column) -> Column:
-    length, lowered = F.length(value), F.lower(value)
+    length, lowered, lead = F.length(value), F.lower(value), _plain_words(before)
 
     def rate(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
 
     def is_named(words: Sequence[str]) -> Column:
-        """Whether the last word before the candidate, on its line, holds one of ``words``."""
-        return before.rlike(rf"(?i){_any_of(words)}\w{{0,12}}[^\w\n]{{1,5}}(?:is )?\z")
+        """Whether the last word before the candidate, on its line, has one of ``words`` as a part."""
+        return lead.rlike(rf"{_any_word(words)}\w{{0,12}}[^\w\n]{{1,7}}(?:is |basic )?\z")
 
     fragments = F.regexp_extract_all(lowered, F.lit(f"(?=([a-z]{{{_FRAGMENT}}}))"))
     features = {
@@ -170,8 +181,8 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         "known_prefix": value.rlike("^" + _any_of(KEY_PREFIXES + OTHER_PREFIXES)),
         "named_secret": is_named(SECRET_WORDS),
         "named_harmless": is_named(HARMLESS_WORDS),
-        "secret_word_near": F.concat_ws(" ", before, after).rlike("(?i)" + _any_of(SECRET_WORDS)),
-        "assigned": before.rlike(r"""[=:] ?["']?\z"""),
+        "secret_word_near": _plain_words(F.concat_ws(" ", before, after)).rlike(_any_word(SECRET_WORDS)),
+        "assigned": lead.rlike(r"""[=:>] ?\\?["'`]?\z"""),
         "in_address": before.rlike(r"://[^\s/]*:\z") & after.startswith("@"),
         "config_path": path.rlike("(?i)" + _any_of(CONFIG_PATHS)),
         "sample_path": path.rlike("(?i)" + _any_of(SAMPLE_PATHS)),
@@ -179,5 +190,16 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
     return F.struct(*[feature.cast("double").alias(name) for name, feature in features.items()])
 
 
+def _plain_words(context: Column) -> Column:
+    """In lower case, with single blanks, and with the parts of names like ``authToken`` set apart."""
+    parted = F.regexp_replace(context, "(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_")
+    return F.lower(F.regexp_replace(parted, r"[ \t]+", " "))
+
+
+def _any_word(words: Sequence[str]) -> str:
+    """A pattern for one of ``words`` or its plural, as a part of a name."""
+    return _any_of([word if len(word) > _SHORT_WORD else f"(?<![a-z]){word}" for word in words]) + "s?(?![a-z])"
+
+
 def _any_of(words: Sequence[str]) -> str:
     return "(?:" + "|".join(word.replace(".", r"\.") for word in words) + ")"
