@@ -35,11 +35,11 @@ def keep_files_that_may_hold(files: DataFrame, values: Sequence[str] = (HOME_RES
     return files.where(may_hold_text(F.col("content").cast("string"), values))
 
 
-def touched_days(facts: DataFrame) -> DataFrame:
+def touched_days(facts: DataFrame, coarsen: bool = True) -> DataFrame:
     """The respondent days of a delivery of facts or, if those are too many to broadcast, just its periods.
 
     The calendar bounds the periods. So at any size, the stored rows that the delivery could meet can be
-    picked out without shuffling the others.
+    picked out without shuffling the others. Without ``coarsen``, they are respondent days at any size.
     """
     days = checkpoint(facts.select(RESPONDENT_DAY).distinct())
-    return days if fits_broadcast(days) else checkpoint(days.select("period").distinct())
+    return days if not coarsen or fits_broadcast(days) else checkpoint(days.select("period").distinct())

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.filters import touched_days
 from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw, good_facts
-from gridtally.operators.relational import greatest_per_key, hash_first, join_on_keys, sized_for_join
+from gridtally.operators.relational import greatest_in_order, join_on_keys, rows_without_keys
 from gridtally.operators.rollup import counted_rollup, monthly_rollup
-from gridtally.schemas import FACT_COLUMNS, FACT_SCHEMA, RECORD_KEY, ROLLUP_KEY, ROLLUP_SCHEMA
-from gridtally.session import cached, checkpoint
+from gridtally.schemas import FACT_COLUMNS, FACT_SCHEMA, RECORD_KEY, ROLLUP_KEY, ROLLUP_SCHEMA, SERIES
+from gridtally.session import cached, checkpoint, stored_copy
 from gridtally.sinks.table import Grain, Mark, Spans, Table
 
 # Labels only break ties, so that the winner is the same in whatever order rows are merged.
@@ -30,7 +30,7 @@ class KeyedFacts:
 
     def rebuild(self, facts: DataFrame) -> None:
         """Start over from an append-only fact history."""
-        self.table.replace(greatest_per_key(facts, RECORD_KEY, _PRECEDENCE))
+        self.table.replace(greatest_in_order(facts, RECORD_KEY, _PRECEDENCE), in_order=True)
 
     def merge_documents(self, raw: DataFrame) -> DataFrame:
         """``merge`` the facts of raw rows, and quarantine their bad records."""
@@ -42,9 +42,9 @@ class KeyedFacts:
         """Merge facts in one commit, and return the merged table with the ``action`` taken on each key.
 
         The action is ``inserted`` for a new key, ``updated`` if the amount changed, and otherwise ``kept``.
-        Of the stored rows, only those of the delivery's days are shuffled.
+        Of the stored rows, only those of the delivery's respondent days are merged.
         """
-        days = touched_days(facts)
+        days = touched_days(facts, coarsen=False)
         row = F.struct(*_PRECEDENCE)
         stored = self.table.read_keys(days).select(*RECORD_KEY, row.alias("stored"))
         action = (
@@ -52,16 +52,17 @@ class KeyedFacts:
             .when(F.col("winner.amount_generated").eqNullSafe(F.col("stored.amount_generated")), "kept")
             .otherwise("updated")
         )
-        merged = checkpoint(
+        winners = (
             stored.unionByName(facts.select(*RECORD_KEY, row.alias("offered")), allowMissingColumns=True)
-            .groupBy(*hash_first(RECORD_KEY))
+            .groupBy(*SERIES, "period")
             .agg(F.max("stored").alias("stored"), F.max("offered").alias("offered"))
             .withColumn("winner", F.greatest("stored", "offered"))
             .select(*RECORD_KEY, "winner.*", action.alias("action"))
         )
+        merged = stored_copy(winners, "merged-facts")
         self.table.replace_keys(days, merged)
-        other_days = join_on_keys(self.table.read(), sized_for_join(days), days.columns, "anti")
-        return merged.unionByName(other_days.withColumn("action", F.lit("kept")))
+        unmoved, moved = rows_without_keys(self.table.read(), days)
+        return merged.unionByName(unmoved.union(moved).withColumn("action", F.lit("kept")))
 
 
 class MergedRollup:
