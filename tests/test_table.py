@@ -1,6 +1,7 @@
 import shutil
 from collections import Counter
 from datetime import date
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -157,3 +158,12 @@ def test_a_large_span_is_written_by_several_tasks(spark, table, setting):
     many = spark.range(100_000, numPartitions=4).selectExpr("date'2024-01-01' day", "string(id) name", "1 amount")
     table.append(many)
     assert len(table.read().inputFiles()) > 1
+
+
+def test_rows_that_stay_are_not_shuffled_even_for_many_keys(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", 0)
+    names = [str(number * 37 % 100) for number in range(100)]
+    table.append(rows(*[(JANUARY, name, 1) for name in names]).coalesce(1))
+    table.upsert(rows((JANUARY, "0", 2)), ["day", "name"])
+    files = [[row.name for row in spark.read.parquet(unquote(path)).collect()] for path in table.read().inputFiles()]
+    assert sorted(files) == [names[:1], names[1:]]
