@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.arrays import up_to_a_shift
+from gridtally.functions.dates import month_of
 from gridtally.functions.fuels import fuel_family
 from gridtally.schemas import text_schema
 
@@ -21,9 +22,10 @@ def family_correlations(readings: DataFrame, min_days: int = 30, families_per_ti
     respondent, zone and unit is computed in square tiles. One tile is usually the whole matrix, and however
     many families there are, no task holds more than two tiles' worth.
     """
+    # The month changes no group. It lets readings that are partitioned by month be summed where they are.
     histories = (
         readings.where(F.col("fuel_type_code").isNotNull())
-        .groupBy(*FAMILY_GROUP, fuel_family().alias("family"), F.unix_date("period").alias("day"))
+        .groupBy(*FAMILY_GROUP, month_of("period"), fuel_family().alias("family"), F.unix_date("period").alias("day"))
         .agg(F.sum("amount").alias("amount"))
         .groupBy(*FAMILY_GROUP, "family")
         .agg(F.collect_list(F.struct("day", "amount")).alias("history"))

@@ -16,6 +16,7 @@ from tests.support import assert_matches_sql, bag, fact, frame, physical_plan, w
 # The most shuffles that each whole query may take.
 SHUFFLES = {
     "seasonal_trend_fit": 2,
+    "fuel_correlations": 5,
 }
 # These store results on the way, so their final plans do not show how they get their readings.
 IN_SEVERAL_JOBS = [
