@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql, bag, fact, frame, physical_plan, w
 SHUFFLES = {
     "seasonal_trend_fit": 2,
     "fuel_correlations": 5,
+    "daily_fuel_pivot": 2,
 }
 # These store results on the way, so their final plans do not show how they get their readings.
 IN_SEVERAL_JOBS = [
