@@ -22,6 +22,7 @@ SHUFFLES = {
 # These store results on the way, so their final plans do not show how they get their readings.
 IN_SEVERAL_JOBS = [
     "fuel_mix_share",
+    "next_day_forecast",
 ]
 
 
