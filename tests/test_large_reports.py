@@ -18,6 +18,7 @@ SHUFFLES = {
     "seasonal_trend_fit": 2,
     "fuel_correlations": 5,
     "daily_fuel_pivot": 2,
+    "fill_short_gaps": 2,
 }
 # These store results on the way, so their final plans do not show how they get their readings.
 IN_SEVERAL_JOBS = [
