@@ -20,6 +20,7 @@ SHUFFLES = {
     "daily_fuel_pivot": 2,
     "fill_short_gaps": 2,
     "rolling_daily_stats": 2,
+    "monthly_change": 2,
 }
 # These store results on the way, so their final plans do not show how they get their readings.
 IN_SEVERAL_JOBS = [
