@@ -26,6 +26,7 @@ SHUFFLES = {
 IN_SEVERAL_JOBS = [
     "fuel_mix_share",
     "next_day_forecast",
+    "reconciled_monthly_forecast",
 ]
 
 
