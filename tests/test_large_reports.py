@@ -27,6 +27,7 @@ IN_SEVERAL_JOBS = [
     "fuel_mix_share",
     "next_day_forecast",
     "reconciled_monthly_forecast",
+    "fuel_mix_clusters",
 ]
 
 
