@@ -21,6 +21,7 @@ SHUFFLES = {
     "fill_short_gaps": 2,
     "rolling_daily_stats": 2,
     "monthly_change": 2,
+    "top_respondents_per_fuel": 4,
 }
 # These store results on the way, so their final plans do not show how they get their readings.
 IN_SEVERAL_JOBS = [
