@@ -30,6 +30,7 @@ IN_SEVERAL_JOBS = [
     "reconciled_monthly_forecast",
     "fuel_mix_clusters",
     "corrected_monthly_rollup",
+    "fuel_family_classifier",
 ]
 
 
