@@ -22,6 +22,7 @@ SHUFFLES = {
     "rolling_daily_stats": 2,
     "monthly_change": 2,
     "top_respondents_per_fuel": 4,
+    "smoothed_levels": 2,
 }
 # These store results on the way, so their final plans do not show how they get their readings.
 IN_SEVERAL_JOBS = [
