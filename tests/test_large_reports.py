@@ -25,6 +25,7 @@ SHUFFLES = {
     "smoothed_levels": 2,
     "yearly_output_profile": 2,
     "level_shifts": 2,
+    "outlier_clipping": 2,
 }
 # These store results on the way, so their final plans do not show how they get their readings.
 IN_SEVERAL_JOBS = [
