@@ -35,6 +35,7 @@ IN_SEVERAL_JOBS = [
     "fuel_mix_clusters",
     "corrected_monthly_rollup",
     "fuel_family_classifier",
+    "similar_respondents",
 ]
 
 
