@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from gridtally.functions.dates import month_of
 from gridtally.functions.fuels import fuel_family
 from gridtally.operators.readings import daily_megawatthours
-from gridtally.operators.relational import cannot_overload, first_rows, number_rows, with_group_totals
+from gridtally.operators.relational import cannot_overload, first_rows, join_on_keys, number_rows, with_group_totals
 from gridtally.schemas import SERIES
 from gridtally.session import checkpoint
 
 CORRECTED_SCHEMA = "month date, respondent_code string, fuel_type_code string, days int, megawatthours decimal(38,3)"
 
+# The fuel codes of one respondent and month are shared out among tasks in blocks of this many.
+RANK_BLOCK_ROWS = 2**16
+
 _PEERS = ("month", "respondent_code", "timezone", "units")
 _TIME_LEVELS = ("month", "quarter", "year")
 
@@ -54,14 +57,27 @@ def _ranked_in_windows(months: DataFrame) -> DataFrame:
 
 
 def _ranked_in_ranges(months: DataFrame) -> DataFrame:
-    """The same for a respondent with too many fuel codes for one task: ranks from one sort of all rows."""
-    position = F.col("position")
-    block = F.shiftright(position, 16)
-    ordered = number_rows(months, [*_PEERS, F.desc("amount"), "fuel_type_code"])
-    of_peers = {"first_peer": (F.min, position), "generated": (F.sum, _positive_amount())}
-    in_peers = checkpoint(with_group_totals(ordered, _PEERS, block, of_peers))
-    in_ties = with_group_totals(in_peers, [*_PEERS, "amount"], block, {"first_tied": (F.min, position)})
-    return in_ties.withColumn("fuel_rank", F.col("first_tied") - F.col("first_peer") + 1)
+    """The same for a respondent with too many fuel codes for one task: ranks from one sort of all rows.
+
+    A row ranks by its own position unless its amount is tied, so only the ties have to be looked up.
+    """
+
+    def block_of(position: str) -> Column:
+        return F.expr(f"{position} div {RANK_BLOCK_ROWS}")
+
+    # A sort reads its input twice, first to choose its ranges, and the sums are cheaper to keep than to redo.
+    ordered = number_rows(checkpoint(months), [*_PEERS, F.desc("amount"), "fuel_type_code"])
+    ties = (
+        ordered.groupBy(*_PEERS, "amount")
+        .agg(F.min("position").alias("first_tied"), F.max("position").alias("last_tied"))
+        .where(F.col("first_tied") < F.col("last_tied"))
+        .withColumn("block", F.explode(F.sequence(block_of("first_tied"), block_of("last_tied"))))
+    )
+    block = block_of("position")
+    of_peers = {"first_peer": (F.min, F.col("position")), "generated": (F.sum, _positive_amount())}
+    in_peers = with_group_totals(ordered, _PEERS, block, of_peers).withColumn("block", block)
+    in_ties = join_on_keys(in_peers, ties, [*_PEERS, "amount", "block"], "left")
+    return in_ties.withColumn("fuel_rank", F.coalesce("first_tied", "position") - F.col("first_peer") + 1)
 
 
 def _positive_amount() -> Column:

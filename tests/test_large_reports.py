@@ -4,14 +4,16 @@ import re
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridtally.analytics import monthly
 from gridtally.analytics.correlations import FAMILY_GROUP
 from gridtally.analytics.daily import PIVOT_KEY
 from gridtally.operators import readings, relational
 from gridtally.queries.catalog import catalog
 from gridtally.schemas import SERIES
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, bag, fact, frame, physical_plan, write_dataset
+from tests.support import READING_SCHEMA, assert_matches_sql, bag, fact, frame, physical_plan, series, write_dataset
 
 # The most shuffles that each whole query may take.
 SHUFFLES = {
@@ -90,3 +92,37 @@ def test_a_longer_job_starts_from_unsorted_readings_grouped_by_plant(spark, hist
         catalog()[name].run(spark, str(history))
     assert "Sort" not in str(stopped.value)
     assert re.search(r"hashpartitioning\(respondent_code#\d+, fuel_type_code#.*REPARTITION_BY_COL", str(stopped.value))
+
+
+def test_ranking_fuels_computes_the_monthly_sums_once(spark, monkeypatch):
+    computed, monthly_series = spark.sparkContext.accumulator(0), monthly.monthly_series
+
+    @F.udf("decimal(38,0)")
+    def counted(amount):
+        computed.add(1)
+        return amount
+
+    def watched(daily):
+        return monthly_series(daily).withColumn("amount", counted("amount"))
+
+    monkeypatch.setattr(relational, "HARMLESS_INPUT_BYTES", 0)
+    monkeypatch.setattr(monthly, "monthly_series", watched)
+    daily = frame(spark, series([1, 2, 3]) + series([4, 5], fuel="WAT"), READING_SCHEMA)
+    assert bag(monthly.fuel_mix_share(daily), "fuel_type_code", "fuel_rank") == {("WAT", 1): 1, ("NG", 2): 1}
+    assert computed.value == 2
+
+
+def test_tied_fuels_share_a_rank_across_blocks(spark, monkeypatch):
+    amounts = [9, *[7] * 10, 5, 3, 3, 0, -2, -2]
+    rows = [
+        row
+        for respondent in (None, "NY")
+        for number, amount in enumerate(amounts)
+        for row in series([amount], respondent, f"NG-{number}")
+    ]
+    daily = frame(spark, rows, READING_SCHEMA)
+    monkeypatch.setattr(relational, "HARMLESS_INPUT_BYTES", 2**63)
+    expected = bag(monthly.fuel_mix_share(daily))
+    monkeypatch.setattr(relational, "HARMLESS_INPUT_BYTES", 0)
+    monkeypatch.setattr(monthly, "RANK_BLOCK_ROWS", 4)
+    assert bag(monthly.fuel_mix_share(daily)) == expected
