@@ -215,7 +215,8 @@ def _may_lose_digits(valid_json: Column, fields: Sequence[Field]) -> Column:
         keys = "|".join(re.escape(field.key) for field in fields if (field.type == AMOUNT) == is_amount)
         return rf'(?<="(?:{keys})":)'
 
-    doubtful = r'(?=\s*+(?:\{|\[(?!(?:[\s,]*+"\w*+")*+\s*+\])|-?\d++[.eE]|-?\d{39}))'
+    # Most values are strings, which their opening quote rules out at once.
+    doubtful = r'(?! ?+")(?=\s*+(?:\{|\[(?!(?:[\s,]*+"\w*+")*+\s*+\])|-?\d++[.eE]|-?\d{39}))'
     not_short = r"(?!\s*+-?[\d.]{1,38}+(?![\d.eE]))"
     return valid_json.rlike(rf':{doubtful}(?:{after_key(False)}|{after_key(True)}{not_short}|(?<!"[\w-]{{1,64}}":))')
 

@@ -23,7 +23,7 @@ from gridtally.operators.documents import explode_documents, parse_files
 from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_documents, cast_raw, good_facts
 from gridtally.operators.rollup import as_facts, monthly_rollup, published_order
 from gridtally.schemas import FIELDS, RAW_SCHEMA, ROLLUP_SCHEMA, WAREHOUSE_FOLDERS, Field, fact_schema
-from gridtally.session import cached
+from gridtally.session import cached, reading_facts
 from gridtally.sinks.table import Grain, Mark, Spans, Table
 from gridtally.sources.stage import Stage, list_files, read_files
 from gridtally.streaming.runner import StreamJob
@@ -150,10 +150,11 @@ class Warehouse:
     def import_facts(self, paths: Sequence[str]) -> None:
         """Append a fact history that is kept as Parquet. If it has no ``loaded_at``, it counts as loaded now."""
         history = self.spark.read.parquet(*paths)
-        if "loaded_at" in history.columns:
-            self.facts.append_files(paths)
-        else:
-            self.facts.append(history.withColumn("loaded_at", utc_literal()))
+        with reading_facts(self.spark):
+            if "loaded_at" in history.columns:
+                self.facts.append_files(paths)
+            else:
+                self.facts.append(history.withColumn("loaded_at", utc_literal()))
 
     def has_pending_rows(self) -> bool:
         """Whether the raw table was appended to since it was last consumed. No data is read or listed."""
@@ -198,7 +199,8 @@ class Warehouse:
             facts = self.facts.added_since(published).select(old_sums.columns).union(old_sums)
         else:
             facts = self.facts.read(version)
-        return self.rollup.replace(build(facts), Mark(_FACTS, version))
+        with reading_facts(self.spark):
+            return self.rollup.replace(build(facts), Mark(_FACTS, version))
 
     def create_views(self) -> None:
         """Offer the tables as they are now to ``spark.sql``, with raw documents as variants and the rollup in order."""

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.plans.warehouse import Warehouse
-from gridtally.session import work_folder
+from gridtally.session import reading_facts, work_folder
 from gridtally.sinks.landing import restore_files
 from gridtally.sources.dataset import read_table, table_paths
 from gridtally.sources.stage import FILES_PER_FOLDER, Stage
@@ -33,5 +33,6 @@ def new_warehouse(spark: SparkSession, data_dir: str, *, raw: bool = False, fact
     if raw:
         warehouse.raw.append(read_table(spark, data_dir, "raw_documents"))
     if facts and (history := table_paths(spark, data_dir, "generation_facts")):
-        warehouse.facts.append_files(history)
+        with reading_facts(spark):
+            warehouse.facts.append_files(history)
     return warehouse

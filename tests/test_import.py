@@ -1,8 +1,13 @@
 """How an imported history is laid out."""
 
+from datetime import date
+
 import pytest
 
+from gridtally.plans.warehouse import Warehouse
+from gridtally.session import READ_BATCH_ROWS
 from gridtally.sinks.table import Spans, Table
+from tests.support import bag, fact, write_dataset
 
 
 @pytest.mark.parametrize(("rows", "files"), [(100_000, 2), (100, 1)], ids=["full files", "small files"])
@@ -14,3 +19,28 @@ def test_an_import_is_shuffled_only_to_avoid_small_files(spark, tmp_path, settin
     table.append_files([str(tmp_path / "history")])
     assert len(table.read().inputFiles()) == files
     assert table.read().selectExpr("count(*)", "sum(id)").first() == (rows, sum(range(rows)))
+
+
+@pytest.mark.parametrize(("usual", "for_facts"), [("128", "4096"), ("50", "50")], ids=["default", "own batch size"])
+def test_a_history_is_copied_unsorted_and_read_in_full_batches(spark, tmp_path, monkeypatch, setting, usual, for_facts):
+    write, seen = Table._write, []
+
+    def watched(table, rows, folder):
+        sorts_first = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+        seen.append((spark.conf.get(READ_BATCH_ROWS), bool(table.spans) and sorts_first))
+        return write(table, rows, folder)
+
+    setting(READ_BATCH_ROWS, usual)
+    monkeypatch.setattr(Table, "_write", watched)
+    monkeypatch.setattr("gridtally.sinks.table.MIN_ROWS_PER_FILE", 1)
+    # More months than a task keeps files open for, each of them met twice.
+    months = [date(year, month, 1) for year in (2022, 2023) for month in range(1, 13)] + [None]
+    write_dataset(tmp_path, {"generation_facts": [fact(month, amount=amount) for amount in (1, 2) for month in months]})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.import_facts([str(tmp_path / "generation_facts.parquet")])
+    warehouse.publish_rollup()
+
+    assert seen == [(for_facts, False)] * 2
+    assert spark.conf.get(READ_BATCH_ROWS) == usual
+    assert len(warehouse.facts.current_folders()) == len(months)
+    assert bag(warehouse.rollup.read(), "month", "amount_generated") == {(month, 3): 1 for month in months}
