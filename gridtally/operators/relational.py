upsert_facts: scan the facts fewer times

Symptom: Merging a delivery into 10 million facts read 61.3 million rows.
Evidence: The rebuild scanned the history three times: for hot keys, for range bounds and to shuffle it. A delivery too large to broadcast added two scans of the stored table, only to find the filter's false matches.
Fix: One pass over the keys now gives both the hot keys and the ranges, whose rows are written without being sorted again. A large merge takes false matches along and returns them as kept, so it need not look for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2081 -> 1935 s, shuffle 5.37 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 151 MB; at 6 GB of input CPU 15599 -> 9208 s, shuffle 36.38 -> 35.13 GB, spill 0.00 -> 0.00 GB, read 34.88 -> 26.02 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 570 -> 285 MB; with hot keys, at 1 GB of input CPU 2153 -> 1751 s, shuffle 5.68 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.93 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -9,11 +10,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.session import checkpoint, estimated_bytes
+from gridtally.session import checkpoint, estimated_bytes, shuffle_tasks
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 HARMLESS_INPUT_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 100_000
+# Fewer rows than this are not worth a task and a file of their own.
+MIN_RANGE_ROWS = 50_000
 # The 64-bit words of the filter in ``sift``. It lets a few in a hundred other rows pass at five million keys.
 SIEVE_WORDS = 2**19
 
@@ -79,20 +82,24 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys``, nulls included. At most those that ``sift`` lets pass are shuffled."""
+def rows_with_keys(rows: DataFrame, keys: DataFrame, exact: bool = True) -> DataFrame:
+    """The rows that match a row of ``keys``, nulls included. At most those that ``sift`` lets pass are shuffled.
+
+    Without ``exact``, all that it lets pass count as matches, here and in ``rows_without_keys``. The two still
+    split the rows between them, and each then takes one scan and shuffles none of them.
+    """
     if fits_broadcast(keys):
         return join_on_keys(rows, keys.hint("broadcast"), keys.columns, "semi")
     doubtful, _ = sift(rows, keys)
-    return join_on_keys(doubtful, keys.hint("merge"), keys.columns, "semi")
+    return join_on_keys(doubtful, keys.hint("merge"), keys.columns, "semi") if exact else doubtful
 
 
-def rows_without_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rows_without_keys(rows: DataFrame, keys: DataFrame, exact: bool = True) -> tuple[DataFrame, DataFrame]:
     """All other rows, in two parts: those that stayed in their partitions, and the few that had to be shuffled."""
     if fits_broadcast(keys):
         return join_on_keys(rows, keys.hint("broadcast"), keys.columns, "anti"), rows.limit(0)
     doubtful, unmoved = sift(rows, keys)
-    return unmoved, join_on_keys(doubtful, keys.hint("merge"), keys.columns, "anti")
+    return unmoved, join_on_keys(doubtful, keys.hint("merge"), keys.columns, "anti") if exact else rows.limit(0)
 
 
 def cannot_overload(rows: DataFrame) -> bool:
@@ -138,18 +145,39 @@ def greatest_per_key(
 
 
 def greatest_in_order(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str]) -> DataFrame:
-    """``greatest_per_key`` in ranges of ``keys``, from a single shuffle. Rows in order compress far better.
+    """``greatest_per_key`` in sorted ranges of the first key, from a single shuffle. Rows in order compress far better.
 
-    The keys that a sample shows to be hot collapse beforehand. The sample never affects the result.
+    One pass counts the rows of each first key, which the calendar should bound, and samples whole keys. The counts
+    set the ranges, and the keys that the sample shows to be hot collapse beforehand. Neither affects the result.
     """
     rows = rows.select(*keys, *ranked_by)
-    sampled = rows.select(*keys).sample(_SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS, seed=1).groupBy(*keys).count()
-    hot = checkpoint(sampled.where(F.col("count") >= _SAMPLES_PER_HOT_KEY).drop("count"))
-    if not hot.isEmpty():
+    sampled = F.when(F.rand(seed=1) < _SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS, F.struct(*keys))
+    counts = checkpoint(rows.groupBy(keys[0], sampled.alias("_sampled")).count())
+    is_hot = F.col("_sampled").isNotNull() & (F.col("count") >= _SAMPLES_PER_HOT_KEY)
+    total, hot_keys = counts.agg(F.sum("count"), F.count_if(is_hot)).first()
+    if hot_keys:
+        hot = counts.where(is_hot).select("_sampled.*")
         collapsed = greatest_per_key(rows_with_keys(rows, hot), keys, ranked_by)
         rows = reduce(DataFrame.union, rows_without_keys(rows, hot), collapsed)
+    ranged = _in_ranges(rows, keys, counts, total or 1)
     greatest_first = [F.desc_nulls_last(name) for name in ranked_by]
-    return first_rows(rows.repartitionByRange(*keys), keys, greatest_first, 1, "_place").drop("_place")
+    return first_rows(ranged, [*keys, "_range"], greatest_first, 1, "_place").select(rows.columns)
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], counts: DataFrame, total: int) -> DataFrame:
+    """Shuffle by ``_range``, an even share of the first key's ``counts``. ``repartitionByRange`` would scan again.
+
+    A value that reaches into several ranges is dealt out among them by a hash of all keys.
+    """
+    ranges = min(shuffle_tasks(rows.sparkSession), math.ceil(total / MIN_RANGE_ROWS))
+    sizes = counts.groupBy(keys[0]).agg(F.sum("count").alias("_size"))
+    starts = sizes.withColumn("_start", F.sum("_size").over(Window.orderBy(keys[0])) - F.col("_size"))
+    place = F.coalesce(F.col("_start") + F.pmod(F.xxhash64(*keys), "_size"), F.lit(0))
+    return (
+        join_on_keys(rows, starts.hint("broadcast"), keys[:1], "left")
+        .select(*rows.columns, (place * ranges / total).cast("int").alias("_range"))
+        .repartitionById(ranges, "_range")
+    )
 
 
 def first_rows(

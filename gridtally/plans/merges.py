@@ -10,8 +10,8 @@ from gridtally.operators.records import BAD_RECORD_SCHEMA, bad_records, cast_raw
 from gridtally.operators.relational import greatest_in_order, join_on_keys, rows_without_keys
 from gridtally.operators.rollup import counted_rollup, monthly_rollup
 from gridtally.schemas import FACT_COLUMNS, FACT_SCHEMA, RECORD_KEY, ROLLUP_KEY, ROLLUP_SCHEMA, SERIES
-from gridtally.session import cached, checkpoint, stored_copy
-from gridtally.sinks.table import Grain, Mark, Spans, Table
+from gridtally.session import cached, checkpoint, overridden, stored_copy
+from gridtally.sinks.table import UNSORTED_WRITE, Grain, Mark, Spans, Table
 
 # Labels only break ties, so that the winner is the same in whatever order rows are merged.
 _LABELS = [name for name in FACT_COLUMNS if name not in (*RECORD_KEY, "amount_generated")]
@@ -30,7 +30,8 @@ class KeyedFacts:
 
     def rebuild(self, facts: DataFrame) -> None:
         """Start over from an append-only fact history."""
-        self.table.replace(greatest_in_order(facts, RECORD_KEY, _PRECEDENCE), in_order=True)
+        with overridden(self.table.spark, UNSORTED_WRITE):
+            self.table.replace(greatest_in_order(facts, RECORD_KEY, _PRECEDENCE), in_order=True)
 
     def merge_documents(self, raw: DataFrame) -> DataFrame:
         """``merge`` the facts of raw rows, and quarantine their bad records."""
@@ -42,11 +43,13 @@ class KeyedFacts:
         """Merge facts in one commit, and return the merged table with the ``action`` taken on each key.
 
         The action is ``inserted`` for a new key, ``updated`` if the amount changed, and otherwise ``kept``.
-        Of the stored rows, only those of the delivery's respondent days are merged.
+        Of the stored rows, only those of the delivery's respondent days are merged. A large delivery takes a few
+        others along, which come out as ``kept``, since telling them apart would take further scans of the table.
         """
+        before = self.table.version
         days = touched_days(facts, coarsen=False)
         row = F.struct(*_PRECEDENCE)
-        stored = self.table.read_keys(days).select(*RECORD_KEY, row.alias("stored"))
+        stored = self.table.read_keys(days, exact=False).select(*RECORD_KEY, row.alias("stored"))
         action = (
             F.when(F.col("stored").isNull(), "inserted")
             .when(F.col("winner.amount_generated").eqNullSafe(F.col("stored.amount_generated")), "kept")
@@ -60,9 +63,9 @@ class KeyedFacts:
             .select(*RECORD_KEY, "winner.*", action.alias("action"))
         )
         merged = stored_copy(winners, "merged-facts")
-        self.table.replace_keys(days, merged)
-        unmoved, moved = rows_without_keys(self.table.read(), days)
-        return merged.unionByName(unmoved.union(moved).withColumn("action", F.lit("kept")))
+        self.table.replace_keys(days, merged, exact=False)
+        copied, _ = rows_without_keys(self.table.added_since(before), days, exact=False)
+        return merged.unionByName(copied.union(self.table.kept_since(before)).withColumn("action", F.lit("kept")))
 
 
 class MergedRollup:

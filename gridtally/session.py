@@ -82,6 +82,11 @@ def with_small_tasks(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, which ``with_small_tasks`` raises with the data."""
+    return int(spark.conf.get(SHUFFLE_TASKS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, which for a plain scan is that of its files. Nothing is read."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -43,11 +43,9 @@ _COMMIT_IN_PATH = r".*/commit=(\d+)/"
 _UNSPLIT = "/rows"
 _DATA_FOLDERS = (f"commit=*{_UNSPLIT}", "commit=*/span=*", "_pending-*")
 _NULL_SPAN = "__HIVE_DEFAULT_PARTITION__"
-_IMPORT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # A task keeps a file open for each span, and sorts its rows by span only once it has met this many.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-}
+# A task keeps a file open for each span, and sorts its rows by span only once it has met this many.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_IMPORT_SETTINGS = {"spark.sql.session.timeZone": "UTC"} | UNSORTED_WRITE
 
 
 class ConcurrentChange(RuntimeError):
@@ -142,15 +140,20 @@ class Table:
         """The rows of the days or months that begin at ``starts``. Folders of other spans are not opened."""
         return self._scan(self._in_spans(self._contents(), starts)).where(self.spans.within(starts))
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
+    def read_keys(self, keys: DataFrame, exact: bool = True) -> DataFrame:
         """The rows that ``replace_keys`` would delete. Only the spans of ``keys`` are opened."""
-        return rows_with_keys(self._read_spans_of(keys), keys)
+        return rows_with_keys(self._read_spans_of(keys), keys, exact)
 
     def added_since(self, version: int) -> DataFrame:
         """The rows in folders that were written after ``version``."""
         earlier = set(self._contents(version).folders)
         return self._scan([name for name in self._contents().folders if name not in earlier])
 
+    def kept_since(self, version: int) -> DataFrame:
+        """The rest of the table beside ``added_since``: the rows in folders that ``version`` had already."""
+        earlier = set(self._contents(version).folders)
+        return self._scan([name for name in self._contents().folders if name in earlier])
+
     def read_stream(self, after: int = 0) -> DataFrame:
         """The rows appended after version ``after``, as a stream. Rows of one commit arrive in one batch.
 
@@ -210,19 +213,20 @@ class Table:
         base = self._base()
         return self._commit(base, _without(base.folders, self._in_spans(base, starts)), self._laid_out(rows))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> bool:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None, exact: bool = True) -> bool:
         """Delete the rows that match a row of ``keys``, nulls included, and insert ``rows`` as one change.
 
         Only the spans of ``keys`` are rewritten, so the span column must be one of them; without spans, only
         the commits that hold a key. ``keys`` is read several times. The rows that stay are copied without a
-        shuffle, except for a small share if ``keys`` is too large to broadcast.
+        shuffle, except for a small share if ``keys`` is too large to broadcast. Without ``exact``, that share
+        is deleted too, which saves a scan where ``rows`` puts back all that an inexact ``read_keys`` gave.
         """
         base = self._base()
         touched = self._holding(base, keys)
         if not touched:
             written = self._laid_out(rows)
         else:
-            unmoved, moved = rows_without_keys(self._scan(touched), keys)
+            unmoved, moved = rows_without_keys(self._scan(touched), keys, exact)
             written = self._laid_out(self._typed(rows).union(moved)).union(self._with_span(unmoved))
         return self._commit(base, _without(base.folders, touched), written, mark)
 

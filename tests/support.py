@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -116,6 +118,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that, after the block, holds Spark's figures for each stage that ran in it."""
+    context, stages, tag = spark.sparkContext, [], uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in core.statusTracker().getJobIdsForTag(tag)]
+    stages.extend(core.statusStore().lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds})
+
+
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
     with duckdb.connect(config={"temp_directory": "", "memory_limit": "4GB"}) as connection:
         for path in Path(data_dir).glob("*.parquet"):

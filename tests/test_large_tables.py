@@ -11,7 +11,7 @@ from gridtally.operators import relational
 from gridtally.plans.merges import KeyedFacts
 from gridtally.sources.dataset import read_facts
 from tests.awkward_data import awkward_tables
-from tests.support import bag, fact, frame, physical_plan
+from tests.support import bag, fact, frame, physical_plan, stages_run, write_dataset
 
 
 def test_tasks_grow_in_number_with_the_fact_table(spark, tmp_path, monkeypatch):
@@ -55,3 +55,47 @@ def test_a_large_delivery_is_merged_only_with_its_own_respondents(spark, tmp_pat
     assert bag(merged, "action") == {"kept": 49, "updated": 1, "inserted": 1}
     set_aside = [path for path in merged.inputFiles() if "merged-facts" in path]
     assert bag(spark.read.parquet(*set_aside), "respondent_code") == Counter(["R1", "NY"])
+
+
+def test_a_rebuild_reads_the_history_twice_and_a_large_merge_its_table_thrice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", 0)
+    rows = [fact(respondent=f"R{number}") for number in range(1000)]
+    history = read_facts(spark, write_dataset(tmp_path, {"generation_facts": rows}))
+    keyed = KeyedFacts(spark, str(tmp_path))
+    with stages_run(spark) as rebuild:
+        keyed.rebuild(history)
+    with stages_run(spark) as merge:
+        assert bag(keyed.merge(frame(spark, [fact()], "generation_facts")), "action") == {"kept": 1000, "inserted": 1}
+    assert [sum(stage.inputRecords() for stage in step) // len(rows) for step in (rebuild, merge)] == [2, 3]
+
+
+@pytest.mark.parametrize("crowded", [None, 50], ids=["null day", "one day"])
+def test_ranges_are_even_and_in_order_even_if_one_day_has_most_rows(spark, monkeypatch, crowded):
+    monkeypatch.setattr(relational, "MIN_RANGE_ROWS", 1000)
+    day = F.when(F.col("id") < 1500, F.col("id") % 100).otherwise(crowded)
+    rows = spark.range(4000).select(day.alias("day"), "id", F.lit(1).alias("amount"))
+    winners = relational.greatest_in_order(rows, ["day", "id"], ["amount"])
+    placed = winners.select(F.spark_partition_id().alias("task"), F.coalesce("day", F.lit(-1)).alias("day")).collect()
+    assert list(Counter(row.task for row in placed).values()) == pytest.approx([1000] * 4, rel=0.1)
+    assert [row.day for row in placed] == sorted(row.day for row in placed)
+    assert relational.greatest_in_order(rows.limit(0), ["day", "id"], ["amount"]).isEmpty()
+
+
+def test_rows_that_a_large_merge_takes_along_stay_as_they_are(spark, tmp_path, monkeypatch):
+    days = [None, date(2024, 1, 31), date(2023, 6, 1)]
+    history = [fact(day, respondent=code, amount=None) for day in days for code in (None, "", "R1", "CA")] * 2
+    codes = [None, *[f"R{number}" for number in range(100)]]
+    delivery = [fact(day, respondent=code) for day in days[:2] for code in codes] * 2
+    # A sieve of one word lets every stored row pass, also in the month that the delivery does not touch.
+    monkeypatch.setattr(relational, "SIEVE_WORDS", 1)
+    outcomes = []
+    for limit in (relational.BROADCAST_LIMIT_BYTES, 0):
+        monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", limit)
+        keyed = KeyedFacts(spark, str(tmp_path / str(limit)))
+        keyed.rebuild(frame(spark, history, "generation_facts"))
+        merged, stored = keyed.merge(frame(spark, delivery, "generation_facts")), keyed.table.read()
+        assert bag(merged, "action") == {"kept": 8, "updated": 4, "inserted": 198}
+        assert bag(merged, *stored.columns) == bag(stored)
+        outcomes.append(bag(merged))
+    assert outcomes[0] == outcomes[1]
+    assert bag(keyed.merge(frame(spark, [], "generation_facts")), "action") == {"kept": 210}
