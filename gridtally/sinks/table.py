replace_refetched_days: rewrite months without sorting them

Symptom: Replacing days made each task hold all the facts that it copied, which spill to disk once memory is short.
Evidence: The write sorted 10.7 million rows by month, although they come from month folders or are already shuffled by month. That stage took 222 MB in a task, the most in the job.
Fix: Table.replace_keys keeps a file open per month and writes rows as they come, as an import does. Only a task that meets 16 months sorts its remaining rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1552 -> 1535 s, shuffle 1.26 -> 1.26 GB, spill 0.39 -> 0.00 GB, read 11.09 -> 11.09 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 555 -> 186 MB; at 6 GB of input CPU 7555 -> 7158 s, shuffle 10.55 -> 10.55 GB, spill 2.98 -> 0.00 GB, read 46.47 -> 46.47 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 457 -> 295 MB; with hot keys, at 1 GB of input CPU 1583 -> 1676 s, shuffle 1.26 -> 1.26 GB, spill 0.23 -> 0.00 GB, read 11.51 -> 11.51 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 555 -> 186 MB.

@@ -228,7 +228,9 @@ class Table:
         else:
             unmoved, moved = rows_without_keys(self._scan(touched), keys, exact)
             written = self._laid_out(self._typed(rows).union(moved)).union(self._with_span(unmoved))
-        return self._commit(base, _without(base.folders, touched), written, mark)
+        # A large task has rows of only a few spans, so it can write them as they come instead of holding them all.
+        with overridden(self.spark, UNSORTED_WRITE):
+            return self._commit(base, _without(base.folders, touched), written, mark)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> bool:
         """``replace_keys`` with the keys of the new rows themselves."""

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from gridtally import session
 from gridtally.operators import relational
+from gridtally.plans.corrections import replace_refetched_days
 from gridtally.plans.merges import KeyedFacts
+from gridtally.plans.warehouse import Warehouse
 from gridtally.sources.dataset import read_facts
 from tests.awkward_data import awkward_tables
-from tests.support import bag, fact, frame, physical_plan, stages_run, write_dataset
+from tests.support import bag, envelope, fact, frame, landed, physical_plan, record, stages_run, write_dataset
 
 
 def test_tasks_grow_in_number_with_the_fact_table(spark, tmp_path, monkeypatch):
@@ -99,3 +101,26 @@ def test_rows_that_a_large_merge_takes_along_stay_as_they_are(spark, tmp_path, m
         outcomes.append(bag(merged))
     assert outcomes[0] == outcomes[1]
     assert bag(keyed.merge(frame(spark, [], "generation_facts")), "action") == {"kept": 210}
+
+
+def test_a_rewrite_does_not_sort_the_rows_that_it_copies(spark, tmp_path):
+    facts = Warehouse(spark, str(tmp_path)).facts
+    facts.append(frame(spark, [fact(respondent=f"R{number}") for number in range(1000)], "generation_facts"))
+    facts.upsert(frame(spark, [fact(respondent="R1", amount=7)], "generation_facts"), ["respondent_code", "period"])
+    written_by = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in written_by and "Sort" not in written_by
+    assert bag(facts.read(), "amount_generated") == {100: 999, 7: 1}
+
+
+def test_days_are_replaced_in_more_months_than_a_task_keeps_files_open_for(spark, tmp_path):
+    days = [date(year, month, 1) for year in (2022, 2023) for month in range(1, 13)]
+    warehouse = Warehouse(spark, str(tmp_path))
+    history = [fact(day, respondent=code) for day in [*days, None] for code in ("NY", "", None)] * 2
+    warehouse.facts.append(frame(spark, history, "generation_facts"))
+    page = [record(day and str(day), value="7", respondent=code) for day in [*days, None] for code in ("NY", None)] * 3
+    files = frame(spark, [landed("run_0.json", envelope(*page)), landed("run_1.json", "")], "landed_files")
+
+    assert bag(replace_refetched_days(warehouse, files), "rows_deleted", "rows_inserted") == {(2, 3): 24}
+    stored = bag(warehouse.facts.read(), "respondent_code", "amount_generated")
+    assert stored == {("NY", 7): 72, ("NY", 100): 2, ("", 100): 50, (None, 100): 50}
+    assert bag(warehouse.facts.read_spans(days[-1:]), "amount_generated") == {7: 3, 100: 4}
