@@ -67,6 +67,28 @@ def test_readings_are_the_same_on_either_plan(spark, monkeypatch, together):
     assert bag(readings.daily_readings(facts, together)) == expected
 
 
+def test_amounts_are_regrouped_as_integers_and_lose_no_digit(spark, tmp_path, monkeypatch):
+    amounts = [0, -1, 2**63 - 1, 2**63, -(2**63), -(2**63) - 1, 10**38 - 1, 1 - 10**38]
+    rows = [
+        fact(date(2024, 1, day), amount=offered, respondent=respondent, loaded_at=datetime(2024, 2, load))
+        for respondent in ("NY", "", None)
+        for day, amount in enumerate([*amounts, None], start=1)
+        for load, offered in [(1, 10**30), (1, 5), (2, amount), (2, amount), (2, None)]
+    ]
+    folder = write_dataset(tmp_path, {"generation_facts": [*rows, fact(None)]})
+    rolling = catalog()["rolling_daily_stats"].run
+    expected = bag(rolling(spark, folder))
+    monkeypatch.setattr(relational, "HARMLESS_INPUT_BYTES", 0)
+    result = rolling(spark, folder)
+    assert bag(result) == expected
+    assert bag(result, "amount") == dict.fromkeys(amounts, 3)
+
+    step = result._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "RepartitionByExpression":
+        step = step.child()
+    assert "decimal" not in step.schema().catalogString()
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_a_report_finds_its_readings_without_sorting_the_facts(spark, history, monkeypatch, name):
     monkeypatch.setattr(relational, "HARMLESS_INPUT_BYTES", 0)
